@@ -45,7 +45,9 @@ def pair_affinity(star: Star, min_baskets: int = 5) -> DataFrame:
     )
 
 
-def suggestions(star: Star, before: date, count: int = 5, min_baskets: int = 5) -> DataFrame:
+def suggestions(
+    star: Star, before: date = date.max, count: int = 5, min_baskets: int = 5
+) -> DataFrame:
     """The `count` items to suggest beside each item, learned from baskets dated before a day.
 
     Only items in at least `min_baskets` of those baskets take part. The score estimates the chance

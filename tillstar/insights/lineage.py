@@ -1,26 +1,16 @@
 """Following a product across the ids that it has had.
 
 Stores often delete an item and create it anew instead of editing it, which cuts its history in
-two. Usually the barcode survives and gives the link. Where it does not, the link is guessed.
+two. Usually the barcode survives and gives the link.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.keys import store_of
-from tillstar.functions.measures import or_zero, ratio
-from tillstar.functions.text import normal_name, words
-from tillstar.models.staging import STAGE_SNAPSHOTS
 from tillstar.models.star import Star
 from tillstar.operators.components import connected_components
 from tillstar.operators.joins import lookup_join
-from tillstar.operators.ranking import rank_rows, top_per_group
-from tillstar.operators.rows import union_all
-from tillstar.scratch import materialize
-
-# What each kind of likeness contributes to a match score, and the least score that is reported.
-MATCH_WEIGHTS = {"name_similarity": 0.55, "same_supplier": 0.25, "price_similarity": 0.2}
-MIN_MATCH_SCORE = 0.65
+from tillstar.operators.ranking import rank_rows
 
 
 def product_lineage(star: Star) -> DataFrame:
@@ -29,65 +19,27 @@ def product_lineage(star: Star) -> DataFrame:
     A product is named after its oldest item, and `generation` numbers its items by age.
     """
     snapshots = star.stage_item_snapshots.dropna(subset=["item_id", "export_date"])
-    lifespans = snapshots.groupBy("item_id").agg(
-        F.min("export_date").alias("first_seen"), F.max("export_date").alias("last_seen")
-    )
-    items = rank_rows(
-        _with_family(lifespans, snapshots), ["first_seen", "item_id"], "generation", within=["family"]
-    )
-    products = items.groupBy("family").agg(
+    roots = connected_components(_barcode_links(snapshots)).withColumnRenamed("node", "item_id")
+    members = (
+        snapshots.groupBy("item_id")
+        .agg(F.min("export_date").alias("first_seen"), F.max("export_date").alias("last_seen"))
+        .join(roots, "item_id", "left")
+        .withColumn("root", F.coalesce("root", "item_id"))
+    )
+    items = rank_rows(members, ["first_seen", "item_id"], "generation", within=["root"])
+    products = items.groupBy("root").agg(
         F.min_by("item_id", "generation").alias("product_id"), F.count("*").alias("member_count")
     )
-    return lookup_join(items, products, ["family"], "inner").select(
+    return lookup_join(items, products, ["root"], "inner").select(
         "item_id", "product_id", "generation", "member_count", "first_seen", "last_seen"
     )
 
 
-def likely_successors(star: Star) -> DataFrame:
-    """Pairs of a discontinued item and the new item that probably replaced it.
-
-    A successor first appears in the very export of the store from which the old item is missing,
-    under a name that differs by one word at most. Items that a barcode already hands over are not
-    considered. Each item is in at most one pair, and `score` says how sure that is, up to 1.
-    """
-    store = store_of(F.col("ledger_key")).alias("store")
-    snapshots = STAGE_SNAPSHOTS.apply(star.item_snapshots, store)
-    ends = materialize(_loose_ends(snapshots.dropna(subset=["item_id", "export_date"])))
-
-    old, new = F.col("old"), F.col("new")
-    shared_words = F.size(F.array_intersect(old["words"], new["words"]))
-    prices = F.abs(old["price"]), F.abs(new["price"])
-    likeness = {
-        "name_similarity": 2 * shared_words / (F.size(old["words"]) + F.size(new["words"])),
-        "same_supplier": F.coalesce(old["supplier"] == new["supplier"], F.lit(False)),
-        "price_similarity": or_zero(1 - ratio(F.abs(prices[0] - prices[1]), F.greatest(*prices))),
-    }
-    score = sum(F.col(name).cast("double") * weight for name, weight in MATCH_WEIGHTS.items())
-    matches = (
-        _nearest_namesakes(ends)
-        .select(
-            "store",
-            "replaced_on",
-            old["item_id"].alias("old_item_id"),
-            new["item_id"].alias("new_item_id"),
-            old["item_name"].alias("old_name"),
-            new["item_name"].alias("new_name"),
-            *[value.alias(name) for name, value in likeness.items()],
-        )
-        .withColumn("score", F.round(score, 4))
-        .where(F.col("score") >= MIN_MATCH_SCORE)
-    )
-    best_first = [F.desc("score"), "old_item_id", "new_item_id", "store"]
-    for side in ("old_item_id", "new_item_id"):
-        matches = top_per_group(matches, [side], best_first, 1).drop("position")
-    return matches
-
-
-def _with_family(items: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Add `family`, which is equal for items that shared barcodes connect.
+def _barcode_links(snapshots: DataFrame) -> DataFrame:
+    """An edge from each item to the least item that has had one of its barcodes.
 
-    Each item is linked to the least item with its barcode rather than to all of them, so a
-    placeholder barcode costs one edge per item.
+    That connects the same items as edges between all of them would, but a placeholder barcode
+    costs one edge per item.
     """
     labels = snapshots.where(F.col("barcode") != "").select("item_id", "barcode")
     shared = (
@@ -95,96 +47,4 @@ def _with_family(items: DataFrame, snapshots: DataFrame) -> DataFrame:
         .agg(F.min("item_id").alias("least"), F.max("item_id").alias("greatest"))
         .where(F.col("least") != F.col("greatest"))
     )
-    edges = lookup_join(labels, shared, ["barcode"], "inner").select("item_id", "least")
-    roots = connected_components(edges).withColumnRenamed("node", "item_id")
-    return items.join(roots, "item_id", "left").withColumn("family", F.coalesce("root", "item_id"))
-
-
-def _loose_ends(snapshots: DataFrame) -> DataFrame:
-    """Items as they were on entering or leaving a store's catalog, where no barcode explains it."""
-    day = F.col("export_date")
-    state = F.struct(day, "export_ts", "item_name", "supplier", "price", "barcode")
-    by_store = Window.partitionBy("store").orderBy(day)
-    exports = (
-        snapshots.select("store", day)
-        .distinct()
-        .withColumns({"previous": F.lag(day).over(by_store), "next": F.lead(day).over(by_store)})
-    )
-    ends = (
-        snapshots.groupBy("store", "item_id")
-        .agg(F.create_map(F.lit(True), F.min(state), F.lit(False), F.max(state)).alias("ends"))
-        .select("store", "item_id", F.explode("ends").alias("is_new", "state"))
-        .select("store", "item_id", "is_new", "state.*")
-    )
-    is_new = F.col("is_new")
-    replaced_on = F.when(~is_new, F.col("next")).when(F.col("previous").isNotNull(), day)
-    barcode = F.when(F.col("barcode") != "", F.col("barcode"))
-    handover = Window.partitionBy(
-        "store", "replaced_on", barcode, F.when(barcode.isNull(), F.col("item_id"))
-    )
-    return (
-        lookup_join(ends, exports, ["store", "export_date"], sample_from=snapshots)
-        .withColumn("replaced_on", replaced_on)
-        .dropna(subset="replaced_on")
-        .withColumn("is_loose", F.min(is_new).over(handover) == F.max(is_new).over(handover))
-        .where("is_loose")
-        .select(
-            "store",
-            "replaced_on",
-            is_new,
-            "item_id",
-            "item_name",
-            words(normal_name(F.col("item_name"))).alias("words"),
-            normal_name(F.col("supplier")).alias("supplier"),
-            "price",
-        )
-    )
-
-
-def _nearest_namesakes(ends: DataFrame) -> DataFrame:
-    """Pairs of an `old` and a `new` item: each with the closest in price among its namesakes.
-
-    Namesakes differ only in price and supplier, so the best partner is a neighbour in price,
-    either among all of them or among those of the same supplier. That finds it without pairing
-    everything in a group.
-    """
-    item = F.struct("item_id", "item_name", "words", "supplier", "price")
-    blocks = (
-        ends.where(F.size("words") > 0)
-        .withColumn("signature", F.explode(_name_signatures(F.col("words"))))
-        .withColumn("scope", F.explode(F.array(F.lit(None), "supplier")))
-    )
-    by_price = Window.partitionBy("store", "replaced_on", "signature", "scope")
-    is_new = F.col("is_new")
-
-    def nearest(wanted: Column) -> Column:
-        directions = [by_price.orderBy(way("price"), way("item_id")) for way in (F.asc, F.desc)]
-        return F.array(*[F.last(F.when(wanted, item), True).over(way) for way in directions])
-
-    partner = F.col("partner")
-    return (
-        blocks.withColumn("partners", F.when(is_new, nearest(~is_new)).otherwise(nearest(is_new)))
-        .withColumn("partner", F.explode(F.array_compact("partners")))
-        .select(
-            "store",
-            "replaced_on",
-            F.when(is_new, partner).otherwise(item).alias("old"),
-            F.when(is_new, item).otherwise(partner).alias("new"),
-        )
-    )
-
-
-def _name_signatures(name_words: Column) -> Column:
-    """Hashes of the set of words, whole and with each word left out.
-
-    Two names share one if they are equal up to one word added, dropped or replaced.
-    """
-    hashes = F.transform(name_words, lambda word: F.xxhash64(word))
-    nothing = F.lit(0).cast("long")
-    left_out = F.when(F.size(hashes) > 1, F.array_append(hashes, nothing)).otherwise(F.array(nothing))
-    return F.aggregate(
-        hashes,
-        nothing,
-        lambda whole, word: whole.bitwiseXOR(word),
-        lambda whole: F.transform(left_out, lambda word: whole.bitwiseXOR(word)),
-    )
+    return lookup_join(labels, shared, ["barcode"], "inner").select("item_id", "least")

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.insights import baskets, categorize, forecast, lineage, segments, voids
+from tillstar.insights import baskets, categorize, forecast, lineage, segments, successors, voids
 from tillstar.models.star import Star
 
 # Models learn from the days before this one, so that later days can judge them.
@@ -33,7 +33,7 @@ def recreated_item_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_recreated_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discontinued items with their likely successors, where no barcode links the two."""
-    return lineage.likely_successors(Star.over(spark, data_dir))
+    return successors.likely_successors(Star.over(spark, data_dir))
 
 
 def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

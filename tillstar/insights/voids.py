@@ -16,13 +16,17 @@ PRIOR_ORDERS = 100
 _UNKNOWN = -1
 
 
-def score_void_risk(star: Star, first_scored_day: date) -> DataFrame:
+def score_void_risk(star: Star, first_scored_day: date | None = None) -> DataFrame:
     """The chance of a void for each order from a day on, learned from the orders before it.
 
+    By default the latest business day is scored.
+
     The model is a scorecard. Each trait of an order falls into a band, and each band shifts the
     log-odds by its weight of evidence. Training is one pass of counting, so it is exactly
     repeatable, and a high score can be explained trait by trait.
     """
+    if first_scored_day is None:
+        first_scored_day = star.stage_orders.agg(F.max("export_date")).first()[0]
     traits = _traits()
     orders = (
         star.stage_orders.dropna(subset=["order_id", "export_date", "is_voided"])

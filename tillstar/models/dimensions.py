@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillstar import schemas
 from tillstar.functions.dates import day_name, each_day, is_weekend
 from tillstar.functions.keys import surrogate_key
-from tillstar.operators.history import HistorySpec, all_versions, lasting_versions
+from tillstar.operators.history import HistorySpec, all_versions, is_lasting, lasting_versions
 
 LABELS = ("category_group", "category")
 
@@ -49,8 +49,7 @@ def item_history(snapshots: DataFrame) -> DataFrame:
 
 def versions_in_history(history: DataFrame) -> DataFrame:
     """The versions that a sale can fall into, which leaves out those replaced the same day."""
-    lasting = F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from"))
-    return history.where(lasting).drop(*ITEM_HISTORY.carried, "is_current")
+    return history.where(is_lasting()).drop(*ITEM_HISTORY.carried, "is_current")
 
 
 def versions_in_snapshots(snapshots: DataFrame) -> DataFrame:

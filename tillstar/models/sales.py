@@ -25,9 +25,7 @@ AMOUNTS = {
 }
 
 
-def with_order_voids(
-    lines: DataFrame, orders: DataFrame, sample_from: DataFrame | None = None
-) -> DataFrame:
+def with_order_voids(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """The lines, void if they or their order are.
 
     An order is void if any of its headers says so, and repeated headers never multiply a line.
@@ -35,7 +33,7 @@ def with_order_voids(
     """
     flags = orders.groupBy("order_id").agg(F.max("is_voided").alias("order_is_voided"))
     return (
-        lookup_join(lines, flags, ["order_id"], sample_from=sample_from)
+        lookup_join(lines, flags, ["order_id"])
         .withColumn("is_voided", F.col("is_voided") | F.col("order_is_voided"))
         .drop("order_is_voided")
     )
@@ -71,16 +69,10 @@ def with_catalog(
     )
 
 
-def derive_sales(
-    lines: DataFrame, orders: DataFrame, versions: DataFrame, sample_from: DataFrame | None = None
-) -> DataFrame:
-    """One sale per staged line: the fact's columns, the labels, and the line's other columns.
-
-    A stream of lines cannot be sampled for hot keys; give it stored lines as `sample_from`.
-    """
-    typical = lines if sample_from is None else sample_from
-    flagged = with_order_voids(lines, orders, typical).withColumnRenamed("export_date", "date_key")
-    valued = with_catalog(flagged, versions, typical)
+def derive_sales(lines: DataFrame, orders: DataFrame, versions: DataFrame) -> DataFrame:
+    """One sale per staged line: the fact's columns, the labels, and the line's other columns."""
+    flagged = with_order_voids(lines, orders).withColumnRenamed("export_date", "date_key")
+    valued = with_catalog(flagged, versions, sample_from=lines)
     return valued.withColumn("sales_key", surrogate_key(F.col("item_selection_id")))
 
 

@@ -36,6 +36,11 @@ class Star:
     def __getitem__(self, table_name: str) -> DataFrame:
         return getattr(self, table_name)
 
+    def sales_of(self, raw_lines: DataFrame) -> DataFrame:
+        """Any raw lines as labelled sales, valued by these headers and item versions."""
+        lines = STAGE_LINES.apply(raw_lines)
+        return sales.derive_sales(lines, self.stage_orders, self.item_versions)
+
     @cached_property
     def item_snapshots(self) -> DataFrame:
         return self.raw.rows(CATALOG)
@@ -101,7 +106,7 @@ class Star:
     @cached_property
     def labelled_sales(self) -> DataFrame:
         """The fact's rows with their `category_group` and `category`."""
-        return sales.derive_sales(self.stage_order_lines, self.stage_orders, self.item_versions)
+        return self.sales_of(self.pos_order_lines)
 
     @cached_property
     def counted_sales(self) -> DataFrame:

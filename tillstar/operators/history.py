@@ -1,18 +1,21 @@
 """Type-2 history from dated snapshots.
 
-Conceptually, a key's rows are put in order of time and then of their values, and every row that
-differs from its predecessor opens a version. A window over the raw rows would do that in one task
-per key, however many rows the key has. Here rows are first reduced by ordinary aggregates, which
-combine on the map side, so a window never sees more than two rows per key and snapshot time.
+A key's rows are put in order of time and then of their values, and every row that differs from its
+predecessor opens a version. That takes one shuffle and a window per key.
+
+A hot key would give the window too many rows, so it is thinned out first, by aggregates that
+combine on the map side. Of its rows at one moment, only the first and the last state can belong
+to a version that reaches another moment. The states in between need no window at all.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import lookup_join
 from tillstar.operators.rows import repeat_rows
+from tillstar.operators.skew import split_hot_keys
 
 
 @dataclass(frozen=True)
@@ -33,11 +36,8 @@ class HistorySpec:
     carried: tuple[str, ...] = ()
     required: str | None = None
 
-    def stands_alone(self, prefix: str = "") -> Column:
-        return F.col(prefix + self.required).isNull() if self.required else F.lit(False)
-
-    def usable(self, snapshots: DataFrame) -> DataFrame:
-        return snapshots.dropna(subset=[*self.keys, self.observed_at])
+    def stands_alone(self) -> Column:
+        return F.col(self.required).isNull() if self.required else F.lit(False)
 
 
 def all_versions(snapshots: DataFrame, spec: HistorySpec) -> DataFrame:
@@ -46,91 +46,81 @@ def all_versions(snapshots: DataFrame, spec: HistorySpec) -> DataFrame:
     Rows that conflict within a day give versions with an empty interval. A key's versions follow
     each other in order of `opened_at` and then of their tracked values.
     """
-    rows = spec.usable(snapshots)
-    moment = [*spec.keys, spec.observed_at]
-    own = [F.when(spec.stands_alone(), F.col(name)).alias(name) for name in spec.carried]
-    states = rows.groupBy(*moment, F.struct(*spec.tracked, *own).alias("_state")).agg(
-        *[F.max(name).alias(name) for name in spec.carried],
-        F.greatest(F.count_if(spec.stands_alone()), F.lit(1)).alias("_versions"),
-    )
-    entry = F.struct("_state", *spec.carried)
-    moments = states.groupBy(*moment).agg(
-        F.min(entry).alias("_first"),
-        F.max(entry).alias("_last"),
-        F.sum("_versions").alias("_all_versions"),
-    )
-    crowded = moments.where(F.col("_all_versions") > 2)
-    contested = lookup_join(states, crowded, moment, "inner", sample_from=rows)
-    return _outer_versions(moments, spec).unionByName(_inner_versions(contested, spec))
+    rows, fleeting = _thinned(snapshots, spec)
+    versions = _chain(rows, spec)
+    if fleeting is None:
+        return versions
+    return versions.unionByName(_dated(fleeting, spec, closed_at=F.col(spec.observed_at)))
 
 
 def lasting_versions(snapshots: DataFrame, spec: HistorySpec) -> DataFrame:
     """The versions in force for at least a day: keys, tracked values, `valid_from`, `valid_to`.
 
-    They are all that an as-of join can match, and follow from how each day ends, so they cost
-    less than `all_versions`. A key has at most one per day.
+    They are all that an as-of join can match, and cost less than `all_versions`.
     """
-    state = F.struct(*spec.tracked)
-    days = (
-        spec.usable(snapshots)
-        .groupBy(*spec.keys, F.col(spec.observed_at).cast("date").alias("valid_from"))
-        .agg(
-            F.max(F.struct(spec.observed_at, state.alias("state")))["state"].alias("_state"),
-            (F.min(state) != F.max(state)).alias("_changed_that_day"),
-        )
-    )
-    by_day = Window.partitionBy(*spec.keys).orderBy("valid_from")
-    return (
-        days.withColumn("_opens", F.col("_changed_that_day") | _opens_version(spec, by_day))
-        .where("_opens")
-        .select(
-            *spec.keys,
-            "_state.*",
-            "valid_from",
-            F.lead("valid_from").over(by_day).alias("valid_to"),
-        )
-    )
+    spec = replace(spec, carried=())
+    rows, _ = _thinned(snapshots, spec)
+    return _chain(rows, spec).where(is_lasting()).drop("opened_at")
 
 
-def _opens_version(spec: HistorySpec, order: WindowSpec) -> Column:
-    unchanged = F.col("_state").eqNullSafe(F.lag("_state").over(order))
-    return spec.stands_alone("_state.") | ~unchanged
+def is_lasting() -> Column:
+    """Whether a version is in force for at least a day. A key has at most one such per day."""
+    return F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from"))
 
 
-def _outer_versions(moments: DataFrame, spec: HistorySpec) -> DataFrame:
-    """Versions made of the first and last state of each moment, which can span moments."""
-    both = F.col("_all_versions") > 1
-    ends = F.when(both, F.array("_first", "_last")).otherwise(F.array("_last"))
-    in_time = Window.partitionBy(*spec.keys).orderBy(spec.observed_at, "_place")
-    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    by_number = Window.partitionBy(*spec.keys).orderBy("_number")
+def _chain(rows: DataFrame, spec: HistorySpec) -> DataFrame:
+    by_key = Window.partitionBy(*spec.keys)
+    order = by_key.orderBy(spec.observed_at, *spec.tracked, *spec.carried)
+    state = F.struct(*spec.tracked)
+    flagged = rows.withColumn(
+        "_opens", spec.stands_alone() | ~state.eqNullSafe(F.lag(state).over(order))
+    )
+    if not spec.carried:
+        return _dated(flagged.where("_opens"), spec, F.lead(spec.observed_at).over(order))
+
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     versions = (
-        moments.select(*spec.keys, spec.observed_at, F.posexplode(ends).alias("_place", "_end"))
-        .select(*spec.keys, spec.observed_at, "_place", "_end.*")
-        .withColumn("_opens", _opens_version(spec, in_time))
-        .withColumn("_number", F.count_if("_opens").over(so_far))
-        .groupBy(*spec.keys, "_number")
+        flagged.withColumn("_number", F.sum(F.col("_opens").cast("int")).over(so_far))
+        .groupBy(*spec.keys, "_number", *spec.tracked)
         .agg(
             F.min(spec.observed_at).alias(spec.observed_at),
-            F.first("_state").alias("_state"),
             *[F.max(name).alias(name) for name in spec.carried],
         )
     )
-    return _dated(versions, spec, closed_at=F.lead(spec.observed_at).over(by_number))
+    return _dated(versions, spec, F.lead(spec.observed_at).over(by_key.orderBy("_number")))
 
 
-def _inner_versions(contested: DataFrame, spec: HistorySpec) -> DataFrame:
-    """Versions between the first and last state of a moment, which end as they begin."""
-    is_first = (F.col("_state") == F.col("_first._state")).cast("int")
-    is_last = (F.col("_state") == F.col("_last._state")).cast("int")
-    versions = repeat_rows(contested, F.col("_versions") - is_first - is_last)
-    return _dated(versions, spec, closed_at=F.col(spec.observed_at))
+def _thinned(snapshots: DataFrame, spec: HistorySpec) -> tuple[DataFrame, DataFrame | None]:
+    """The rows that the window has to see, and those of hot keys that end as they begin."""
+    moment = [*spec.keys, spec.observed_at]
+    values = [*spec.tracked, *spec.carried]
+    rows = snapshots.select(*moment, *values).dropna(subset=moment)
+    ordinary, hot = split_hot_keys(rows, spec.keys, sample_from=snapshots)
+    if hot is None:
+        return ordinary, None
+
+    apart = [F.when(spec.stands_alone(), F.col(name)) for name in spec.carried]
+    states = hot.groupBy(*moment, *spec.tracked, *apart).agg(
+        *[F.max(name).alias(name) for name in spec.carried],
+        F.greatest(F.count_if(spec.stands_alone()), F.lit(1)).alias("_versions"),
+    )
+    state, first, last = F.struct(*values), F.col("_first"), F.col("_last")
+    moments = states.groupBy(*moment).agg(
+        F.min(state).alias("_first"), F.max(state).alias("_last"), F.sum("_versions").alias("_all")
+    )
+    ends = F.when(F.col("_all") > 1, F.array(first, last)).otherwise(F.array(last))
+    crowded = lookup_join(states, moments.where(F.col("_all") > 2), moment, "inner", sample_from=hot)
+    between = F.col("_versions") - (state == first).cast("int") - (state == last).cast("int")
+    return (
+        ordinary.unionByName(moments.select(*moment, F.inline(ends))),
+        repeat_rows(crowded.select(*moment, *values, between.alias("_copies")), "_copies"),
+    )
 
 
 def _dated(versions: DataFrame, spec: HistorySpec, closed_at: Column) -> DataFrame:
     return versions.select(
         *spec.keys,
-        *[f"_state.{name}" for name in spec.tracked],
+        *spec.tracked,
         *spec.carried,
         F.col(spec.observed_at).alias("opened_at"),
         F.col(spec.observed_at).cast("date").alias("valid_from"),

@@ -1,6 +1,5 @@
 """Joins from a large table to a lookup that stay balanced when a few keys dominate."""
 
-import math
 import operator
 from collections.abc import Sequence
 from functools import reduce
@@ -8,47 +7,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.operators.skew import hot_key_lanes, is_small
 from tillstar.schemas import INT, LONG, columns
-from tillstar.session import shuffle_partitions, small_frame
-
-SAMPLE_FRACTION = 0.01
-MIN_SAMPLED_ROWS = 20
-MAX_HOT_KEYS = 10_000
-LANES_PER_PARTITION = 4
+from tillstar.session import small_frame
 
 _SUPPORTED = ("inner", "left", "left_semi", "left_anti")
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
-
-
-def hot_key_lanes(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """For each key that would fill half a shuffle partition, its hash and how far to split it.
-
-    The sample only steers where rows are joined, never which rows come out. Null is a key too.
-    """
-    counts = (
-        rows.select(F.xxhash64(*keys).alias("key_hash"))
-        .sample(SAMPLE_FRACTION, seed=0)
-        .rollup("key_hash")
-        .count()
-        .orderBy(F.desc("count"), F.asc_nulls_first("key_hash"))
-        .take(MAX_HOT_KEYS + 1)
-    )
-    if not counts:
-        return {}
-    (_, sampled), *commonest = counts
-    fair_share = sampled / shuffle_partitions(rows.sparkSession)
-    return {
-        key_hash: math.ceil(LANES_PER_PARTITION * count / fair_share)
-        for key_hash, count in commonest
-        if count >= max(fair_share / 2, MIN_SAMPLED_ROWS)
-    }
-
-
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -72,7 +37,7 @@ def lookup_join(
     if how not in _SUPPORTED:
         raise ValueError(f"A lookup join is one of {_SUPPORTED}, not {how!r}")
     keys = list(keys)
-    if fits_broadcast(lookup):
+    if is_small(lookup):
         lookup = F.broadcast(lookup)
     elif lanes := hot_key_lanes(rows if sample_from is None else sample_from, keys):
         # The input partition decides the lane. Unlike a hash of the row it separates identical

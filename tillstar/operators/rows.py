@@ -16,17 +16,19 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
-    """Each row `times` times. A large count is cut into chunks that different tasks expand."""
-    chunk_starts = F.sequence(F.lit(0), F.col("_times") - 1, F.lit(COPIES_PER_CHUNK))
-    chunk_size = F.least(F.col("_times") - F.col("_start"), F.lit(COPIES_PER_CHUNK))
+def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
+    """Each row as often as its column `times` says, without that column.
+
+    A large count is cut into chunks, which different tasks expand.
+    """
+    chunk_starts = F.sequence(F.lit(0), F.col(times) - 1, F.lit(COPIES_PER_CHUNK))
+    chunk_size = F.least(F.col(times) - F.col("_start"), F.lit(COPIES_PER_CHUNK))
     return (
-        rows.withColumn("_times", times)
-        .where(F.col("_times") > 0)
+        rows.where(F.col(times) > 0)
         .withColumn("_start", F.explode(chunk_starts))
         .repartition(shuffle_partitions(rows.sparkSession), "_start", *rows.columns)
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), chunk_size)))
-        .select(*rows.columns)
+        .drop(times, "_start", "_copy")
     )
 
 

@@ -44,6 +44,7 @@ MODEL_LAYERS = (
     },
     {"daily_sales_summary": ("fact_sales", "dim_category")},
 )
+TABLE_NAMES = tuple(name for layer in (RAW_LAYER, *MODEL_LAYERS) for name in layer)
 
 _REPORT = columns(table_name=TEXT, status=TEXT, row_count=LONG, failures=LONG)
 

@@ -10,8 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.models.sales import EMPTY_MARK, derive_sales, with_catalog
-from tillstar.models.staging import STAGE_LINES
+from tillstar.models.sales import EMPTY_MARK, with_catalog
 from tillstar.models.star import PublishedStar, Star
 from tillstar.operators.joins import lookup_join
 from tillstar.operators.rows import greatest_per_key, union_all
@@ -44,10 +43,10 @@ def extend_fact(warehouse: Warehouse, star: Star, *, full_refresh: bool = False)
     """
     fact = warehouse.writable(FACT_SALES)
     if full_refresh or not fact.exists():
-        fact.overwrite(_sales_of(star.pos_order_lines, star))
+        fact.overwrite(star.sales_of(star.pos_order_lines))
     else:
         new_days = star.raw.rows(LINES, dated_after=high_water_mark(warehouse))
-        fact.delete_insert(_sales_of(new_days, star), ["sales_key"])
+        fact.delete_insert(star.sales_of(new_days), ["sales_key"])
 
 
 def merge_new_lines(warehouse: Warehouse, star: Star) -> None:
@@ -57,7 +56,7 @@ def merge_new_lines(warehouse: Warehouse, star: Star) -> None:
         unseen_rows(warehouse, "merged_lines", star.raw, LINES) as lines,
         Workspace(warehouse.spark) as work,
     ):
-        fact.delete_insert(_sales_of(work.save(latest_lines(lines)), star), ["sales_key"])
+        fact.delete_insert(star.sales_of(work.save(latest_lines(lines))), ["sales_key"])
 
 
 def restate_fact(warehouse: Warehouse, corrected: DataFrame) -> DataFrame:
@@ -110,7 +109,3 @@ def compact_fact(warehouse: Warehouse) -> list[str]:
     merged = fact.scan().where(fact.within(months)).withColumn("day", F.lit(WHOLE_MONTH))
     fact.replace_partitions(merged, months)
     return sorted(month for (month,) in months)
-
-
-def _sales_of(raw_lines: DataFrame, star: Star) -> DataFrame:
-    return derive_sales(STAGE_LINES.apply(raw_lines), star.stage_orders, star.item_versions)

@@ -99,4 +99,4 @@ def _superseded(raw: RawTables, feed: Feed, winners: DataFrame) -> DataFrame:
         .groupBy(*rows.columns)
         .agg((F.count("*") - F.max(whole_row == F.col("winner")).cast("int")).alias("copies"))
     )
-    return repeat_rows(losers, F.col("copies")).withColumn("reason", F.lit("superseded"))
+    return repeat_rows(losers, "copies").withColumn("reason", F.lit("superseded"))

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstar.operators.joins import lookup_join
+from tillstar.operators.skew import is_small
 from tillstar.paths import SharedPath
 from tillstar.schemas import BINARY_FILE, TEXT, columns
 from tillstar.scratch import Workspace
-from tillstar.session import concurrently, small_frame
+from tillstar.session import concurrently, shuffle_partitions, small_frame
 from tillstar.sinks.journal import Journal
 
 Partition = tuple[str, ...]
@@ -106,6 +107,10 @@ class StoredTable:
         if not (self._folder((batch,)) / "_SUCCESS").exists():
             self._write(self._placed(rows.withColumn(self._levels[0], F.lit(batch))), (batch,))
 
+    def rewrite(self, rows: DataFrame) -> None:
+        """Replace the table by `rows`, which may be derived from it."""
+        self.replace_partitions(rows, {WHOLE_TABLE})
+
     def replace_partitions(self, rows: DataFrame, partitions: set[Partition]) -> None:
         """Make `rows`, which may be derived from the table, the content of these partitions."""
         if partitions:
@@ -174,11 +179,14 @@ class StoredTable:
     def _write(self, rows: DataFrame, partition: Partition, mode: str = "static") -> None:
         """Overwrite one folder of the table.
 
-        Rebalancing gives a small partition one file and splits a large one over many tasks.
+        Rebalancing gives a small partition one file and splits a large one over many tasks. It
+        would leave a small table to a single task, though, however many files that has to open.
         """
         above, below = self._levels[: len(partition)], self._levels[len(partition) :]
         rows = rows.drop(*above)
-        if below:
+        if below and is_small(rows):
+            rows = rows.repartition(shuffle_partitions(self.spark), *below)
+        elif below:
             rows = rows.hint("rebalance", *below)
         if order := [*below, *self.spec.cluster_by]:
             rows = rows.sortWithinPartitions(*order)

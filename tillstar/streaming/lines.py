@@ -11,7 +11,9 @@ from tillstar.schemas import LOCAL_TIME, LONG, STAGED_LINES, TEXT, TOTAL_MONEY,
 from tillstar.scratch import Workspace
 from tillstar.sinks.table import TableSpec
 from tillstar.sinks.warehouse import Warehouse, by_month
-from tillstar.streaming.runner import start
+from tillstar.sources.feeds import LINES
+from tillstar.sources.raw import RawTables
+from tillstar.streaming.runner import raw_stream, start
 
 DISTINCT_LINES = TableSpec("live", "distinct_lines", STAGED_LINES)
 HOURLY_REVENUE = TableSpec(
@@ -25,21 +27,21 @@ HOURLY_REVENUE = TableSpec(
 
 
 def start_deduplication(
-    raw_lines: DataFrame, warehouse: Warehouse, interval: str | None = None
+    raw: RawTables, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
     """Append each staged line to `live/distinct_lines` the first time that it is seen.
 
     Retries and re-exports deliver the same values again and are dropped, even months later. A
     correction differs in some value and passes.
     """
-    first_sightings = STAGE_LINES.apply(raw_lines).dropDuplicates()
+    first_sightings = STAGE_LINES.apply(raw_stream(raw, LINES)).dropDuplicates()
     location = warehouse.table(DISTINCT_LINES).path.uri
     writer = first_sightings.writeStream.format("parquet").option("path", location)
     return start(writer, warehouse, DISTINCT_LINES.name, interval)
 
 
 def start_hourly_revenue(
-    raw_lines: DataFrame, warehouse: Warehouse, interval: str | None = None
+    raw: RawTables, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
     """Keep `live/hourly_revenue`, the takings per store and hour of till time, current.
 
@@ -54,7 +56,7 @@ def start_hourly_revenue(
             table.delete_insert(hours, ["store", "hour_start"], search=table.partitions_of(hours))
 
     totals = (
-        STAGE_LINES.apply(raw_lines, store_of(F.col("ledger_key")).alias("store"))
+        STAGE_LINES.apply(raw_stream(raw, LINES), store_of(F.col("ledger_key")).alias("store"))
         .where(~F.col("is_voided"))
         .groupBy("store", F.window("sent_at", "1 hour"))
         .agg(

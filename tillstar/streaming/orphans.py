@@ -21,7 +21,7 @@ from tillstar.sinks.table import TableSpec
 from tillstar.sinks.warehouse import BY_LOAD, Warehouse
 from tillstar.sources.feeds import LINES, ORDERS, Feed
 from tillstar.sources.raw import RawTables
-from tillstar.streaming.runner import raw_stream, start
+from tillstar.streaming.runner import raw_stream, start, table_stream
 
 PATIENCE = timedelta(hours=72)
 
@@ -35,7 +35,11 @@ ORPHAN_ALERTS = TableSpec(
     columns(columns(item_selection_id=TEXT, order_id=TEXT), PROVENANCE, net_price=MONEY),
     BY_LOAD,
 )
-_CLOCK = TableSpec("state", "orphan_clock", columns(loaded_at=LOCAL_TIME), BY_LOAD)
+
+# Both sides of the join read these ticks, which move the watermark and match each other. Their key
+# must be data: were it a literal, the optimizer would filter one side by it whenever the other
+# side's batch held nothing else.
+_CLOCK = TableSpec("state", "orphan_clock", columns(order=TEXT, loaded_at=LOCAL_TIME), BY_LOAD)
 
 
 def start_orphan_alerts(
@@ -65,12 +69,8 @@ def start_orphan_alerts(
     warehouse.writable(_CLOCK).create_if_absent()
     lines = _arrivals(raw, LINES, warehouse).alias("line")
     headers = _arrivals(raw, ORDERS, warehouse).alias("header")
-    line_time = F.col("line.event_time")
-    matches = (F.col("line.order") == F.col("header.order")) & F.col("header.event_time").between(
-        line_time - F.lit(PATIENCE), line_time + F.lit(PATIENCE)
-    )
     unmatched = (
-        lines.join(headers, matches, "left")
+        lines.join(headers, _header_in_time(), "left")
         .where(F.col("header.order").isNull())
         .select("line.order", "line.loaded_at")
     )
@@ -79,7 +79,7 @@ def start_orphan_alerts(
 
 def advance_clock(warehouse: Warehouse, now: datetime) -> None:
     """Declare that every load up to `now` has arrived, so alerts fall due while a feed is silent."""
-    tick = small_frame(warehouse.spark, [(now,)], _CLOCK.schema)
+    tick = small_frame(warehouse.spark, [("clock", now)], _CLOCK.schema)
     warehouse.writable(_CLOCK).append_once(tick, f"{now:%Y%m%dT%H%M%S%f}")
 
 
@@ -89,6 +89,18 @@ def end_input(raw: RawTables, warehouse: Warehouse) -> None:
         advance_clock(warehouse, last_load + PATIENCE + 2 * _DISORDER)
 
 
+def _header_in_time() -> Column:
+    """The join condition. Its bound in whole seconds tells Spark when an arrival can be dropped;
+    an interval added to the event time would follow the session zone's daylight saving."""
+    line, header = (F.col(f"{side}.event_time").cast("long") for side in ("line", "header"))
+    seconds = int(PATIENCE.total_seconds())
+    return (
+        (F.col("line.order") == F.col("header.order"))
+        & header.between(line - seconds, line + seconds)
+        & (F.abs(F.col("header.loaded_at") - F.col("line.loaded_at")) <= F.lit(PATIENCE))
+    )
+
+
 def _order_key(feed: Feed) -> Column:
     """The order id, made so that a missing one matches nothing in the other feed."""
     return F.coalesce(F.concat(F.lit("#"), "order_id"), F.lit(feed.table))
@@ -96,12 +108,9 @@ def _order_key(feed: Feed) -> Column:
 
 def _arrivals(raw: RawTables, feed: Feed, warehouse: Warehouse) -> DataFrame:
     rows = raw_stream(raw, feed).select(_order_key(feed).alias("order"), "loaded_at")
-    # Both sides read the same ticks. They move the watermark, and match each other.
-    ticks = (
-        raw.spark.readStream.schema(_CLOCK.schema)
-        .parquet(warehouse.table(_CLOCK).path.uri, recursiveFileLookup=True)
-        .withColumn("order", F.lit("clock"))
-    )
+    ticks = table_stream(raw.spark, warehouse.table(_CLOCK).path.uri, _CLOCK.schema)
+    # The state's key type must not depend on which sources have rows: it is never nullable.
+    ticks = ticks.fillna("", "order")
     # Watermarks need instants. Counting from the epoch keeps daylight saving out of it.
     since_epoch = F.col("loaded_at") - local_time_literal(datetime(1970, 1, 1))
     return (

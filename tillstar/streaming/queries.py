@@ -5,6 +5,7 @@ The job is started for each wave and stops after it, so every query also exercis
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,10 +14,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.models.star import Star
 from tillstar.sandbox import Sandbox
+from tillstar.sinks.warehouse import Warehouse
 from tillstar.sources.feeds import CATALOG, LINES, ORDERS, Feed
 from tillstar.sources.raw import RawTables
 from tillstar.streaming import ingest, lines, marts, orphans
-from tillstar.streaming.runner import raw_stream
 
 WAVES = 3
 
@@ -32,65 +33,50 @@ def stream_ingest_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live fact after all lines have streamed in: the latest state of every line."""
     box = Sandbox(spark, data_dir)
-    star = Star(box.raw)
-    _replay(box, [LINES], lambda raw: marts.start_fact(raw_stream(raw, LINES), star, box.warehouse))
+    _replay(box, [LINES], partial(marts.start_fact, star=Star(box.raw)))
     return box.warehouse.read(marts.LIVE_FACT)
 
 
 def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live summary after all lines have streamed in."""
     box = Sandbox(spark, data_dir)
-    star = Star(box.raw)
-    _replay(
-        box, [LINES], lambda raw: marts.start_summary(raw_stream(raw, LINES), star, box.warehouse)
-    )
-    return box.warehouse.read(marts.LIVE_SUMMARY)
+    _replay(box, [LINES], partial(marts.start_summary, star=Star(box.raw)))
+    return box.warehouse.read(marts.LIVE_SUMMARY).drop("last_batch")
 
 
 def stream_item_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live item history after all catalog rows have streamed in."""
     box = Sandbox(spark, data_dir)
-    _replay(
-        box, [CATALOG], lambda raw: marts.start_history(raw_stream(raw, CATALOG), box.warehouse)
-    )
+    _replay(box, [CATALOG], marts.start_history)
     return box.warehouse.read(marts.LIVE_HISTORY)
 
 
 def stream_dedupe_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged lines that the deduplicating stream lets through."""
     box = Sandbox(spark, data_dir)
-    _replay(
-        box, [LINES], lambda raw: lines.start_deduplication(raw_stream(raw, LINES), box.warehouse)
-    )
+    _replay(box, [LINES], lines.start_deduplication)
     return box.warehouse.read(lines.DISTINCT_LINES)
 
 
 def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The takings per store and hour after all lines have streamed in."""
     box = Sandbox(spark, data_dir)
-    _replay(
-        box, [LINES], lambda raw: lines.start_hourly_revenue(raw_stream(raw, LINES), box.warehouse)
-    )
+    _replay(box, [LINES], lines.start_hourly_revenue)
     return box.warehouse.read(lines.HOURLY_REVENUE)
 
 
 def stream_orphan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts for lines whose header did not come in time, once both streams have ended."""
     box = Sandbox(spark, data_dir)
-    _replay(
-        box,
-        [LINES, ORDERS],
-        lambda raw: orphans.start_orphan_alerts(raw, box.warehouse),
-        at_end=lambda raw: orphans.end_input(raw, box.warehouse),
-    )
+    _replay(box, [LINES, ORDERS], orphans.start_orphan_alerts, at_end=orphans.end_input)
     return box.warehouse.read(orphans.ORPHAN_ALERTS)
 
 
 def _replay(
     box: Sandbox,
     feeds: Sequence[Feed],
-    start_job: Callable[[RawTables], StreamingQuery],
-    at_end: Callable[[RawTables], None] | None = None,
+    start_job: Callable[[RawTables, Warehouse], StreamingQuery],
+    at_end: Callable[[RawTables, Warehouse], None] | None = None,
 ) -> None:
     """Grow copies of the feeds' tables wave by wave, and run the job on them after each."""
     growing = RawTables(box.spark, f"{box.folder}/arrivals")
@@ -100,8 +86,8 @@ def _replay(
         for feed in feeds:
             box.raw.rows(feed).where(wave).write.parquet(growing.location(feed.table), "append")
         if at_end and wave is waves[-1]:
-            at_end(growing)
-        start_job(growing).awaitTermination()
+            at_end(growing, box.warehouse)
+        start_job(growing, box.warehouse).awaitTermination()
 
 
 def _waves(rows: DataFrame, arrival: Column) -> list[Column]:

@@ -1,30 +1,40 @@
 """What all streaming jobs share: their sources, checkpoints and triggers."""
 
-from pyspark.sql import DataFrame
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from tillstar.sinks.warehouse import Warehouse
 from tillstar.sources.feeds import Feed
 from tillstar.sources.landing import ANY_FILE_AGE
 from tillstar.sources.raw import RawTables
 
-# Most of these jobs accept rows however late they come, so their state outgrows the heap. The
-# settings apply unless the session has its own.
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+
+# Most of these jobs accept rows however late they come, so their state outgrows the heap. These
+# settings apply unless the session has chosen a state store of its own.
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
+_starting = threading.Lock()
+
+
+def table_stream(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+    """The rows of a Parquet table as they are appended to it."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_FILE_AGE)
+    return reader.parquet(location, recursiveFileLookup=True)
+
 
 def raw_stream(raw: RawTables, feed: Feed) -> DataFrame:
-    """The rows of a raw table as they are appended to it."""
-    return (
-        raw.spark.readStream.schema(feed.raw_schema)
-        .options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
-        .parquet(raw.location(feed.table))
-    )
+    """A raw table as a stream. The table must only be appended to."""
+    return table_stream(raw.spark, raw.location(feed.table), feed.raw_schema)
 
 
 def start(
@@ -32,14 +42,21 @@ def start(
 ) -> StreamingQuery:
     """Start a job from its checkpoint, to run every `interval` or until its input is used up."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    conf = warehouse.spark.conf
-    added = [name for name in STATE_SETTINGS if conf.get(name, None) is None]
-    try:
-        for name in added:
-            conf.set(name, STATE_SETTINGS[name])
+    with _state_settings(warehouse.spark):
         checkpoint = f"{warehouse.root}/checkpoints/{job}"
         return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
-    finally:
-        # A query works on a copy of the settings that it was started with.
-        for name in added:
-            conf.unset(name)
+
+
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply the settings just while a query starts, which is when it takes a copy of them."""
+    with _starting:
+        unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+        added = unset if _PROVIDER in unset else []
+        try:
+            for name in added:
+                spark.conf.set(name, STATE_SETTINGS[name])
+            yield
+        finally:
+            for name in added:
+                spark.conf.unset(name)
