@@ -15,17 +15,21 @@ from tillstar.schemas import DOUBLE, TEXT, columns
 from tillstar.session import small_frame
 from tillstar.sinks.warehouse import LEDGER, raw_table
 from tillstar.sources.feeds import CATALOG, LINES, ORDERS
-from tillstar.sources.landing import unpack
+from tillstar.sources.landing import PIECE_BYTES, in_pieces, unpack
 from tillstar.sources.records import accepted_rows, file_verdicts, malformed_records, read_records
 
 
 def records_of(spark, feed, contents):
-    files = [(key, feed.table, content) for key, content in contents.items()]
-    schema = columns(ledger_key=TEXT, source_type=TEXT, content=TEXT)
-    return read_records(small_frame(spark, files, schema))
+    files = [(key, feed.table, 0.0, content) for key, content in contents.items()]
+    schema = columns(ledger_key=TEXT, source_type=TEXT, file_mtime=DOUBLE, content=TEXT)
+    return read_records(in_pieces(small_frame(spark, files, schema)))
 
 
 class TestRecords:
+    @pytest.fixture(autouse=True, params=[PIECE_BYTES, 3], ids=["whole", "in pieces"])
+    def piece_size(self, request, monkeypatch):
+        monkeypatch.setattr("tillstar.sources.landing.PIECE_BYTES", request.param)
+
     def test_any_text_survives_a_round_trip_through_the_csv_module(self, spark):
         rng = random.Random(4)
         texts = ["".join(rng.choices('a ,"\\\r\n\t#', k=rng.randint(1, 6))) for _ in range(300)]

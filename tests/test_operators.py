@@ -51,6 +51,13 @@ class TestLookupJoin:
         plan = plan_of(lookup_join(*sides, ["key"]))
         assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
+    def test_a_few_rows_narrow_a_large_lookup_before_it_is_aggregated(self, spark):
+        few = spark.range(3).select((F.col("id") - 1).alias("key"))
+        lookup = spark.range(3_000_000).groupBy((F.col("id") % 1_000_000).alias("key")).count()
+        joined = lookup_join(few, lookup, ["key"])
+        assert plan_of(joined).index("partial_count") < plan_of(joined).index("LeftSemi")
+        assert rows_of(joined) == [(-1, None), (0, 3), (1, 3)]
+
     def test_joins_that_keep_lookup_rows_are_refused(self, sides):
         with pytest.raises(ValueError):
             lookup_join(*sides, ["key"], "full")

@@ -53,6 +53,14 @@ def test_extending_skips_late_lines_until_a_full_refresh(shop, warehouse, fact):
     assert stored_ids(fact) == ["a", "a", "b", "c", "late"]
 
 
+def test_a_limit_on_reopening_spares_the_older_months(shop, warehouse, fact):
+    stored = [line("january", "2026-01-31"), line("undated", None), *FIRST_LINES]
+    returning = [line(name, "2026-03-02") for name in ("january", "undated", "a")]
+    extend_fact(warehouse, shop(stored))
+    extend_fact(warehouse, shop(stored + returning), reopen_days=20)
+    assert stored_ids(fact) == ["a", "b", "c", "january", "january", "undated"]
+
+
 def test_an_empty_fact_takes_every_dated_line(shop, warehouse, fact):
     extend_fact(warehouse, shop([]))
     assert high_water_mark(warehouse) == date(1900, 1, 1)
@@ -134,7 +142,7 @@ def test_reads_skip_the_months_that_they_do_not_need(shop, warehouse):
 
     extend_fact(warehouse, star)
     february = category_days(warehouse, star, date(2026, 2, 1), "Kitchen", "Cups")
-    assert "PartitionFilters: [isnotnull(month" in plan_of(february)
+    assert not any("month=2026-03" in path for path in february.inputFiles())
     assert "EqualTo(category_key" in plan_of(february)
     assert february.count() == 2
 

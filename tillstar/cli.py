@@ -14,7 +14,13 @@ from tillstar.ingest.loader import load_pending
 from tillstar.insights import baskets, categorize, forecast, lineage, segments, successors, voids
 from tillstar.models.dimensions import Calendar
 from tillstar.models.star import PublishedStar
-from tillstar.plans.build import TABLE_NAMES, BuildFailed, build_marts, build_with_gates
+from tillstar.plans.build import (
+    TABLE_NAMES,
+    BuildFailed,
+    BuildOptions,
+    build_marts,
+    build_with_gates,
+)
 from tillstar.plans.fact import compact_fact, merge_new_lines
 from tillstar.plans.history import apply_catalog_corrections, update_history
 from tillstar.plans.nightly import run_warehouse
@@ -100,13 +106,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _run(star: PublishedStar, options: argparse.Namespace) -> bool:
     """Load pending files, build the marts, and test them."""
-    return run_warehouse(
-        star.spark,
-        options.landing,
-        options.warehouse,
-        full_refresh=options.full_refresh,
-        calendar=star.calendar,
-    ).succeeded
+    report = run_warehouse(star.spark, options.landing, options.warehouse, _build_options(options))
+    return report.succeeded
 
 
 def _load(star: PublishedStar, options: argparse.Namespace) -> None:
@@ -119,13 +120,7 @@ def _build(star: PublishedStar, options: argparse.Namespace) -> bool:
     raw = clean_raw_tables(star.raw, star.warehouse) if options.clean else star.raw
     build = build_with_gates if options.gated else build_marts
     try:
-        build(
-            star.spark,
-            raw.folder,
-            options.warehouse,
-            full_refresh=options.full_refresh,
-            calendar=star.calendar,
-        )
+        build(star.spark, raw.folder, options.warehouse, _build_options(options))
     except BuildFailed as failure:
         log.error("%s; held back: %s", failure, ", ".join(failure.report.tables("skipped")))
         return False
@@ -165,6 +160,10 @@ def _sql(star: PublishedStar, options: argparse.Namespace) -> None:
     _deliver(star.spark.sql(options.statement), options)
 
 
+def _build_options(options: argparse.Namespace) -> BuildOptions:
+    return BuildOptions(Calendar(*options.calendar), options.full_refresh, options.reopen_days)
+
+
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
@@ -185,6 +184,7 @@ def _parser() -> argparse.ArgumentParser:
             help="the days of the date dimension",
         ),
         "--full-refresh": dict(action="store_true", help="rebuild the fact from all lines"),
+        "--reopen-days": dict(type=int, metavar="N", help="no order is reopened after N days"),
         "--replace": dict(action="store_true", help="let a file replace its earlier rows"),
         "--gated": dict(action="store_true", help="build nothing downstream of a failed check"),
         "--clean": dict(action="store_true", help="quarantine unfit raw rows first"),
@@ -197,9 +197,9 @@ def _parser() -> argparse.ArgumentParser:
         "statement": dict(help="a SELECT statement"),
     }
     commands: dict[Callable, Sequence[str]] = {
-        _run: ("--landing", "--full-refresh", "--calendar"),
+        _run: ("--landing", "--full-refresh", "--reopen-days", "--calendar"),
         _load: ("--landing", "--replace"),
-        _build: ("--raw", "--full-refresh", "--gated", "--clean", "--calendar"),
+        _build: ("--raw", "--full-refresh", "--reopen-days", "--gated", "--clean", "--calendar"),
         _test: ("--raw",),
         _maintain: ("jobs", "--raw"),
         _watch: ("--landing", "--every"),

@@ -12,6 +12,7 @@ from tillstar.sandbox import Sandbox
 from tillstar.scratch import materialize
 from tillstar.sinks.warehouse import LEDGER
 from tillstar.sources.feeds import CATALOG, DAILY_FEEDS, route
+from tillstar.sources.landing import in_pieces
 from tillstar.sources.records import file_verdicts, malformed_records, read_records
 
 
@@ -23,9 +24,9 @@ def pending_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def malformed_export_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that make an export file unloadable, whether the file is pending or not."""
-    files = Sandbox(spark, data_dir).archive.spread_files()
+    files = Sandbox(spark, data_dir).archive.files()
     routed = files.withColumn("source_type", route(F.col("ledger_key"))).dropna()
-    return malformed_records(read_records(routed))
+    return malformed_records(read_records(in_pieces(routed)))
 
 
 def ledger_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +34,7 @@ def ledger_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     box = Sandbox(spark, data_dir)
     box.copy_raw(feeds=())
     pending = pending_files(file_manifest(box.archive.listing(), box.raw.ledger()))
-    files = file_verdicts(read_records(box.archive.with_content(pending)))
+    files = file_verdicts(read_records(box.archive.read(pending)))
     entries = materialize(files).where(~F.col("is_rejected"))
     now = run_time(spark)
     record_files(box.warehouse, entries, now)

@@ -32,7 +32,7 @@ def pair_affinity(star: Star, min_baskets: int = 5) -> DataFrame:
     pairs = measured = _pairs(sets)
     for side in "ab":
         singles = _singles(sets).toDF(f"item_{side}", f"count_{side}")
-        measured = lookup_join(measured, singles, [f"item_{side}"], "inner", sample_from=pairs)
+        measured = lookup_join(measured, singles, [f"item_{side}"], "inner", keys_from=pairs)
     together = F.col("pair_count")
     return measured.withColumns(
         {
@@ -55,19 +55,18 @@ def suggestions(
     suggestion's general popularity. Meeting just once is no evidence, so an item without regular
     companions gets the best sellers.
     """
-    lines = star.counted_lines
-    first_days = lines.groupBy("order_id").agg(F.min("date_key").alias("day"))
-    earlier = first_days.where(F.col("day") < before).select("order_id")
-    training = lookup_join(
-        lines, earlier, ["order_id"], "left_semi", sample_from=star.stage_order_lines
-    )
-    sets, basket_total = _mine(training, min(2, min_baskets), max_size=2)
+    with Workspace(star.spark) as work:
+        lines = work.save(star.counted_lines.select("order_id", "item_id", "date_key"))
+        earlier = lines.where(F.col("date_key") < before).select("order_id").distinct()
+        training = lookup_join(lines, earlier, ["order_id"], "left_semi")
+        sets, basket_total = _mine(training, min(2, min_baskets), max_size=2)
 
     known = _singles(sets).where(F.col("basket_count") >= min_baskets).toDF("item_id", "baskets")
     offered = known.toDF("suggested_item_id", "suggested_baskets")
     pairs = _pairs(sets).toDF("item_id", "suggested_item_id", "together")
     companions = pairs.unionByName(pairs.toDF("suggested_item_id", "item_id", "together"))
-    favourites = [row.item_id for row in known.orderBy(F.desc("baskets"), "item_id").take(count + 1)]
+    by_popularity = known.orderBy(F.desc("baskets"), "item_id")
+    favourites = [row.item_id for row in by_popularity.take(count + 1)]
     fallbacks = known.select(
         "item_id",
         F.explode(F.lit(favourites).cast("array<string>")).alias("suggested_item_id"),
@@ -80,7 +79,7 @@ def suggestions(
         .agg(F.max("together").alias("together"))
     )
     for counts in (offered, known):
-        options = lookup_join(options, counts, counts.columns[:1], "inner", sample_from=candidates)
+        options = lookup_join(options, counts, counts.columns[:1], "inner", keys_from=candidates)
 
     expected = POPULARITY_WEIGHT * F.col("suggested_baskets") / basket_total
     score = (F.col("together") + expected) / (F.col("baskets") + POPULARITY_WEIGHT)

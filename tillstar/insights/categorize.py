@@ -69,5 +69,5 @@ def _votes(training: DataFrame) -> DataFrame:
     totals = training.groupBy("clue").agg(F.count("*").alias("total"))
     share = F.col("count") / (F.col("total") + 1)
     votes = F.ceil(F.pow(share, SHARPNESS) * 1e9)
-    counted = lookup_join(seen, totals, ["clue"], "inner", sample_from=training)
+    counted = lookup_join(seen, totals, ["clue"], "inner", keys_from=training)
     return counted.select("clue", "suggested_category", votes.alias("votes"))

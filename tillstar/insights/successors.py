@@ -89,7 +89,7 @@ def _loose_ends(snapshots: DataFrame) -> DataFrame:
     exports = snapshots.select("store", day).distinct().withColumn("following", F.array(*following))
     days = F.when(is_new, F.array(day)).otherwise(F.array_compact("following"))
     return (
-        lookup_join(loose, exports, ["store", "export_date"], sample_from=ends)
+        lookup_join(loose, exports, ["store", "export_date"], keys_from=ends)
         .withColumn("replaced_on", F.explode(days))
         .select(
             "store",

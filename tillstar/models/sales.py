@@ -40,7 +40,7 @@ def with_order_voids(lines: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def with_catalog(
-    lines: DataFrame, versions: DataFrame, sample_from: DataFrame | None = None
+    lines: DataFrame, versions: DataFrame, keys_from: DataFrame | None = None
 ) -> DataFrame:
     """Value each line by the item version in force on its `date_key`.
 
@@ -61,7 +61,7 @@ def with_catalog(
     )
     net = F.col("net_price")
     return (
-        as_of_join(lines, terms, ["item_id"], "date_key", sample_from=sample_from)
+        as_of_join(lines, terms, ["item_id"], "date_key", keys_from=keys_from)
         .withColumn("extended_cost", (F.col("cost") * F.col("qty")).try_cast(schemas.LINE_MONEY))
         .withColumn("margin_amount", (net - F.col("extended_cost")).try_cast(schemas.LINE_MONEY))
         .withColumn("margin_pct", rounded_ratio(F.col("margin_amount"), net))
@@ -72,7 +72,7 @@ def with_catalog(
 def derive_sales(lines: DataFrame, orders: DataFrame, versions: DataFrame) -> DataFrame:
     """One sale per staged line: the fact's columns, the labels, and the line's other columns."""
     flagged = with_order_voids(lines, orders).withColumnRenamed("export_date", "date_key")
-    valued = with_catalog(flagged, versions, sample_from=lines)
+    valued = with_catalog(flagged, versions, keys_from=lines)
     return valued.withColumn("sales_key", surrogate_key(F.col("item_selection_id")))
 
 
@@ -101,7 +101,7 @@ def with_labels(fact: DataFrame, categories: DataFrame, versions: DataFrame) ->
             labels.alias("_own_labels"),
         )
         labelled = lookup_join(
-            labelled, by_version, ["item_history_key", "category_key"], sample_from=fact
+            labelled, by_version, ["item_history_key", "category_key"], keys_from=fact
         ).withColumn("_labels", F.coalesce("_own_labels", "_labels"))
     return labelled.select(*fact.columns, "_labels.*")
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillstar.models import dimensions, sales
 from tillstar.models.dimensions import Calendar
 from tillstar.models.staging import STAGE_LINES, STAGE_ORDERS, STAGE_SNAPSHOTS
+from tillstar.scratch import materialize
 from tillstar.sinks import warehouse as tables
 from tillstar.sinks.warehouse import Warehouse
 from tillstar.sources.feeds import CATALOG, LINES, ORDERS
@@ -36,6 +37,12 @@ class Star:
     def __getitem__(self, table_name: str) -> DataFrame:
         return getattr(self, table_name)
 
+    def with_saved_history(self) -> Star:
+        """Compute the item history now, for a reader of several tables that build on it."""
+        self.dim_item_history = materialize(self.dim_item_history)
+        self.item_versions = dimensions.versions_in_history(self.dim_item_history)
+        return self
+
     def sales_of(self, raw_lines: DataFrame) -> DataFrame:
         """Any raw lines as labelled sales, valued by these headers and item versions."""
         lines = STAGE_LINES.apply(raw_lines)

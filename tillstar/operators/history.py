@@ -95,7 +95,7 @@ def _thinned(snapshots: DataFrame, spec: HistorySpec) -> tuple[DataFrame, DataFr
     moment = [*spec.keys, spec.observed_at]
     values = [*spec.tracked, *spec.carried]
     rows = snapshots.select(*moment, *values).dropna(subset=moment)
-    ordinary, hot = split_hot_keys(rows, spec.keys, sample_from=snapshots)
+    ordinary, hot = split_hot_keys(rows, spec.keys, keys_from=snapshots)
     if hot is None:
         return ordinary, None
 
@@ -109,7 +109,7 @@ def _thinned(snapshots: DataFrame, spec: HistorySpec) -> tuple[DataFrame, DataFr
         F.min(state).alias("_first"), F.max(state).alias("_last"), F.sum("_versions").alias("_all")
     )
     ends = F.when(F.col("_all") > 1, F.array(first, last)).otherwise(F.array(last))
-    crowded = lookup_join(states, moments.where(F.col("_all") > 2), moment, "inner", sample_from=hot)
+    crowded = lookup_join(states, moments.where(F.col("_all") > 2), moment, "inner", keys_from=hot)
     between = F.col("_versions") - (state == first).cast("int") - (state == last).cast("int")
     return (
         ordinary.unionByName(moments.select(*moment, F.inline(ends))),

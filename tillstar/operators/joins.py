@@ -21,25 +21,31 @@ def lookup_join(
     how: str = "left",
     *,
     where: Column | None = None,
-    sample_from: DataFrame | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows` to `lookup` on equal `keys` and the further condition `where`.
 
-    A lookup whose size passes the broadcast check is broadcast. A larger one is shuffled, and
-    each hot key of `rows` is salted: its rows are dealt over several lanes and its lookup rows
-    are copied into each. Adaptive skew handling is not enough here, because it does not apply
-    when the lookup has just been aggregated on the join key.
+    The method follows from the sizes:
 
-    Finding hot keys takes one pass over the key columns. When `rows` is costly to compute, pass
-    a plain scan with the same keys as `sample_from`. Columns other than the keys must have
-    different names on the two sides.
+    - A small lookup is broadcast.
+    - For a few rows, their keys are broadcast to narrow the lookup before it is shuffled.
+    - Otherwise both sides are shuffled, and each hot key of `rows` is salted: its rows are dealt
+      over several lanes and its lookup rows are copied into each. Adaptive skew handling is not
+      enough, because it does not apply when the lookup has just been aggregated on the join key.
+
+    The last two read the keys an extra time. When `rows` is costly to compute, pass a plain scan
+    that has all of its keys as `keys_from`. Columns other than the keys must have different names
+    on the two sides.
     """
     if how not in _SUPPORTED:
         raise ValueError(f"A lookup join is one of {_SUPPORTED}, not {how!r}")
     keys = list(keys)
+    source = rows if keys_from is None else keys_from
     if is_small(lookup):
         lookup = F.broadcast(lookup)
-    elif lanes := hot_key_lanes(rows if sample_from is None else sample_from, keys):
+    elif is_small(source):
+        lookup = lookup.join(F.broadcast(source.select(*keys).distinct()), keys, "left_semi")
+    elif lanes := hot_key_lanes(source, keys):
         # The input partition decides the lane. Unlike a hash of the row it separates identical
         # rows, and unlike a random number it is the same when a lost task is run again.
         rows = _with_lane(rows, keys, lanes, F.spark_partition_id() % F.col("_lanes"))
@@ -62,7 +68,7 @@ def as_of_join(
     *,
     start: str = "valid_from",
     end: str = "valid_to",
-    sample_from: DataFrame | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Attach to each row the version of its key that is valid at `at`, or nulls.
 
@@ -70,7 +76,7 @@ def as_of_join(
     """
     moment = F.col(at)
     valid = (F.col(start) <= moment) & (F.col(end).isNull() | (moment < F.col(end)))
-    return lookup_join(rows, versions, keys, where=valid, sample_from=sample_from)
+    return lookup_join(rows, versions, keys, where=valid, keys_from=keys_from)
 
 
 def _with_lane(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.measures import or_zero
-from tillstar.scratch import materialize
+from tillstar.scratch import Workspace, materialize
 
 
 def rank_rows(
@@ -30,11 +30,9 @@ def rank_rows(
     totals = dict(running_totals or {})
     # Saved twice: the range shuffle would otherwise compute its input a second time to sample
     # it, and both readers of the slices must see the same boundaries.
-    sliced = materialize(
-        materialize(rows)
-        .repartitionByRange(*within, *order)
-        .withColumn("_slice", F.spark_partition_id())
-    )
+    with Workspace(rows.sparkSession) as work:
+        ranges = work.save(rows).repartitionByRange(*within, *order)
+        sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
     in_slice = Window.partitionBy(*within, "_slice").orderBy(*order)
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = {name: (F.rank() if share_ties else F.row_number()).over(in_slice)}

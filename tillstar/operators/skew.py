@@ -48,10 +48,10 @@ def hot_key_lanes(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
 
 
 def split_hot_keys(
-    rows: DataFrame, keys: Sequence[str], sample_from: DataFrame | None = None
+    rows: DataFrame, keys: Sequence[str], keys_from: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary keys, and those of hot keys if there are any."""
-    sampled = rows if sample_from is None else sample_from
+    sampled = rows if keys_from is None else keys_from
     if is_small(rows) or not (hot := hot_key_lanes(sampled, keys)):
         return rows, None
     is_hot = F.xxhash64(*keys).isin(*hot)

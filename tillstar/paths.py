@@ -29,6 +29,10 @@ class SharedPath:
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 
+    def child_names(self) -> list[str]:
+        entries = self.file_system.listStatus(self.hadoop_path)
+        return [entry.getPath().getName() for entry in entries]
+
     def make_folder(self) -> None:
         self.file_system.mkdirs(self.hadoop_path)
 

@@ -49,6 +49,19 @@ TABLE_NAMES = tuple(name for layer in (RAW_LAYER, *MODEL_LAYERS) for name in lay
 _REPORT = columns(table_name=TEXT, status=TEXT, row_count=LONG, failures=LONG)
 
 
+@dataclass(frozen=True)
+class BuildOptions:
+    """The days of the date dimension, and how `extend_fact` is to treat the stored fact."""
+
+    calendar: Calendar = Calendar()
+    full_refresh: bool = False
+    reopen_days: int | None = None
+
+
+INCREMENTAL = BuildOptions()
+FULL_REFRESH = BuildOptions(full_refresh=True)
+
+
 @dataclass(frozen=True)
 class Outcome:
     """How one table fared in a gated build: passed, failed or skipped."""
@@ -81,42 +94,34 @@ class BuildFailed(RuntimeError):
 
 
 def build_marts(
-    spark: SparkSession,
-    raw_dir: str,
-    warehouse_dir: str,
-    *,
-    full_refresh: bool = True,
-    calendar: Calendar = Calendar(),
+    spark: SparkSession, raw_dir: str, warehouse_dir: str, options: BuildOptions = FULL_REFRESH
 ) -> None:
     """Publish the staging views and all seven marts, each from its stored inputs.
 
-    Dimensions and summary are always replaced. Without `full_refresh` the fact is only extended.
+    Dimensions and summary are always replaced. `options` say whether the fact is too.
     """
-    star, warehouse = Star(RawTables(spark, raw_dir), calendar), Warehouse(spark, warehouse_dir)
+    star = Star(RawTables(spark, raw_dir), options.calendar)
+    warehouse = Warehouse(spark, warehouse_dir)
     for layer in MODEL_LAYERS:
-        concurrently(spark, lambda name: _build(name, star, warehouse, full_refresh), layer)
+        concurrently(spark, lambda name: _build(name, star, warehouse, options), layer)
 
 
 def build_with_gates(
-    spark: SparkSession,
-    raw_dir: str,
-    warehouse_dir: str,
-    *,
-    full_refresh: bool = True,
-    calendar: Calendar = Calendar(),
+    spark: SparkSession, raw_dir: str, warehouse_dir: str, options: BuildOptions = FULL_REFRESH
 ) -> BuildReport:
     """Like `build_marts`, but a table is built only if all that it needs passed their checks.
 
     Branches that do not depend on a failed table go on. At the end, any failure raises
     `BuildFailed`.
     """
-    star, warehouse = Star(RawTables(spark, raw_dir), calendar), Warehouse(spark, warehouse_dir)
+    star = Star(RawTables(spark, raw_dir), options.calendar)
+    warehouse = Warehouse(spark, warehouse_dir)
     report = BuildReport({})
     for layer in (RAW_LAYER, *MODEL_LAYERS):
         passed = set(report.tables("passed"))
         ready = [name for name, needs in layer.items() if passed.issuperset(needs)]
         if layer is not RAW_LAYER:
-            concurrently(spark, lambda name: _build(name, star, warehouse, full_refresh), ready)
+            concurrently(spark, lambda name: _build(name, star, warehouse, options), ready)
         checks = [check for check in CHECKS if check.table in ready]
         found = run_checks(PublishedStar(warehouse, star.raw), checks)
         report.outcomes.update(dict.fromkeys(layer, Outcome("skipped")))
@@ -129,12 +134,14 @@ def build_with_gates(
     return report
 
 
-def _build(name: str, star: Star, warehouse: Warehouse, full_refresh: bool) -> None:
+def _build(name: str, star: Star, warehouse: Warehouse, options: BuildOptions) -> None:
     published = PublishedStar(warehouse, star.raw)
     if name not in MARTS:
         star[name].createOrReplaceTempView(name)
     elif name == "fact_sales":
-        extend_fact(warehouse, published, full_refresh=full_refresh)
+        extend_fact(
+            warehouse, published, full_refresh=options.full_refresh, reopen_days=options.reopen_days
+        )
     elif name == "dim_item":
         warehouse.publish(MARTS[name], dimensions.current_items(published.dim_item_history))
     elif name == "daily_sales_summary":

@@ -5,7 +5,7 @@ of two ways to do that for a warehouse: `extend_fact` goes by business date and
 day, while `merge_new_lines` goes by load and so lets late and corrected lines in.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from tillstar.operators.joins import lookup_join
 from tillstar.operators.rows import greatest_per_key, union_all
 from tillstar.scratch import Workspace, materialize
 from tillstar.sinks.progress import unseen_rows
-from tillstar.sinks.warehouse import FACT_SALES, UNDATED, WHOLE_MONTH, Warehouse
+from tillstar.sinks.warehouse import FACT_SALES, UNDATED, WHOLE_MONTH, Warehouse, month_folder
 from tillstar.sources.feeds import LINES
 
 # The fact columns that a catalog correction can change, and those that follow from them.
@@ -25,8 +25,12 @@ _MARGINS = ("margin_amount", "margin_pct")
 
 
 def high_water_mark(warehouse: Warehouse) -> date:
-    """The latest business date in the stored fact."""
-    return warehouse.read(FACT_SALES).agg(F.max("date_key")).first()[0] or EMPTY_MARK
+    """The latest business date in the stored fact, read from its latest month with rows."""
+    fact = warehouse.table(FACT_SALES)
+    for month in reversed(fact.top_partitions()):
+        if month != UNDATED and (mark := fact.scan((month,)).agg(F.max("date_key")).first()[0]):
+            return mark
+    return EMPTY_MARK
 
 
 def latest_lines(raw_lines: DataFrame) -> DataFrame:
@@ -35,18 +39,29 @@ def latest_lines(raw_lines: DataFrame) -> DataFrame:
     return greatest_per_key(identified, ["item_selection_id"], by=["loaded_at"])
 
 
-def extend_fact(warehouse: Warehouse, star: Star, *, full_refresh: bool = False) -> None:
+def extend_fact(
+    warehouse: Warehouse, star: Star, *, full_refresh: bool = False, reopen_days: int | None = None
+) -> None:
     """Add the lines dated after the fact's high-water mark; they replace rows with their key.
 
     Lines that arrive for earlier days stay out, and stored rows keep their cost and void flag.
     `full_refresh` repairs both by rebuilding the table from all lines, as the first run does.
+
+    A reopened order brings old keys back, so the key column of the whole fact is searched for
+    them. If the tills cannot reopen an order after `reopen_days`, say so, and older months are
+    not read at all.
     """
     fact = warehouse.writable(FACT_SALES)
     if full_refresh or not fact.exists():
         fact.overwrite(star.sales_of(star.pos_order_lines))
-    else:
-        new_days = star.raw.rows(LINES, dated_after=high_water_mark(warehouse))
-        fact.delete_insert(star.sales_of(new_days), ["sales_key"])
+        return
+    mark, search = high_water_mark(warehouse), None
+    if reopen_days is not None:
+        oldest = month_folder(mark - timedelta(days=reopen_days))
+        search = {(UNDATED,)} | {(month,) for month in fact.top_partitions() if month >= oldest}
+    with Workspace(warehouse.spark) as work:
+        new_days = work.save(star.raw.rows(LINES, dated_after=mark))
+        fact.delete_insert(star.sales_of(new_days), ["sales_key"], search=search)
 
 
 def merge_new_lines(warehouse: Warehouse, star: Star) -> None:
@@ -72,7 +87,7 @@ def restate_fact(warehouse: Warehouse, corrected: DataFrame) -> DataFrame:
     def revalued(rows: DataFrame) -> DataFrame:
         affected = lookup_join(rows, items, ["item_id"], "left_semi")
         before = affected.withColumnsRenamed({name: f"old_{name}" for name in _RESTATED + _MARGINS})
-        return with_catalog(before, versions, sample_from=rows)
+        return with_catalog(before, versions, keys_from=rows)
 
     stored = fact.scan()
     old_values = F.struct(*[F.col(f"old_{name}").alias(name) for name in _RESTATED])
@@ -100,7 +115,7 @@ def compact_fact(warehouse: Warehouse) -> list[str]:
     get day partitions again, which the next compaction folds in.
     """
     fact = warehouse.writable(FACT_SALES)
-    open_month = high_water_mark(warehouse).isoformat()[:7]
+    open_month = month_folder(high_water_mark(warehouse))
     months = {
         (month,)
         for month, day in fact.partition_stamps()

@@ -8,8 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from tillstar.ingest.loader import LoadReport, load_pending
-from tillstar.models.dimensions import Calendar
-from tillstar.plans.build import build_marts
+from tillstar.plans.build import INCREMENTAL, BuildOptions, build_marts
 from tillstar.quality.checks import CheckReport
 from tillstar.quality.suite import check_warehouse
 from tillstar.sinks.warehouse import Warehouse
@@ -30,12 +29,7 @@ class RunReport:
 
 
 def run_warehouse(
-    spark: SparkSession,
-    landing_dir: str,
-    warehouse_dir: str,
-    *,
-    full_refresh: bool = False,
-    calendar: Calendar = Calendar(),
+    spark: SparkSession, landing_dir: str, warehouse_dir: str, options: BuildOptions = INCREMENTAL
 ) -> RunReport:
     """Take the landing area's pending files all the way to tested marts.
 
@@ -47,7 +41,7 @@ def run_warehouse(
     with _stage("load"):
         load = load_pending(spark, landing_dir, warehouse_dir)
     with _stage("build"):
-        build_marts(spark, raw_dir, warehouse_dir, full_refresh=full_refresh, calendar=calendar)
+        build_marts(spark, raw_dir, warehouse_dir, options)
     with _stage("test"):
         checks = check_warehouse(spark, warehouse_dir)
     if checks.passed:

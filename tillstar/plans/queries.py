@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillstar.models.star import PublishedStar, Star
 from tillstar.operators.rows import union_all
-from tillstar.plans.build import BuildFailed, build_marts, build_with_gates
+from tillstar.plans.build import FULL_REFRESH, BuildFailed, build_marts, build_with_gates
 from tillstar.plans.fact import compact_fact, extend_fact, merge_new_lines
 from tillstar.plans.history import (
     apply_catalog_corrections,
@@ -77,7 +77,7 @@ def nightly_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebuild_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact of a warehouse that was built from the landed files and nothing else."""
     box = Sandbox(spark, data_dir)
-    run_warehouse(spark, box.deliver(), box.warehouse_dir, full_refresh=True)
+    run_warehouse(spark, box.deliver(), box.warehouse_dir, FULL_REFRESH)
     return box.warehouse.read(FACT_SALES)
 
 

@@ -79,7 +79,7 @@ def till_mismatches(star: Star) -> DataFrame:
     catalog = star.item_versions.select("item_id", "valid_from", "valid_to", "price", "category")
     expected = (F.col("price") * F.col("qty")).cast(TOTAL_MONEY)
     return (
-        as_of_join(lines, catalog, ["item_id"], "export_date", sample_from=star.stage_order_lines)
+        as_of_join(lines, catalog, ["item_id"], "export_date", keys_from=star.stage_order_lines)
         .select(
             "item_selection_id",
             F.col("export_date").alias("date_key"),

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.models.sales import fact_columns
 from tillstar.models.star import Star
 from tillstar.operators.rows import union_all
 from tillstar.quality import consistency, loads, suite
@@ -17,12 +18,12 @@ from tillstar.sources.raw import RawTables
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids of the rows that break a not-null check, once per check broken."""
     ids = ("item_id", "order_id", "item_selection_id")
-    return failing_rows(Star.over(spark, data_dir), suite.NOT_NULL, ids)
+    return failing_rows(Star.over(spark, data_dir).with_saved_history(), suite.NOT_NULL, ids)
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that break a uniqueness check, and how often each occurs."""
-    star = Star.over(spark, data_dir)
+    star = Star.over(spark, data_dir).with_saved_history()
     return union_all(
         check.violations(star).select(*check.labels(), F.col("value").cast("string"), "occurrences")
         for check in suite.UNIQUE
@@ -31,7 +32,7 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that refer to an order, item version or calendar day that does not exist."""
-    star = Star.over(spark, data_dir)
+    star = Star.over(spark, data_dir).with_saved_history()
     return union_all(
         check.violations(star).select(
             *check.labels(), F.col(check.column).cast("string").alias("value"), "item_selection_id"
@@ -47,7 +48,10 @@ def check_margin_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_negative_net_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales, void or not, with a net price below zero."""
-    return suite.NEGATIVE_NET_PRICE.violations(Star.over(spark, data_dir))
+    star = Star.over(spark, data_dir)
+    # Only a negative raw amount can be staged as one, and that filter reaches the files.
+    suspects = star.sales_of(star.pos_order_lines.where(F.col("net_price") < 0))
+    return fact_columns(suspects).where(suite.NEGATIVE_NET_PRICE.fails_when)
 
 
 def quarantine_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,7 +81,7 @@ def assortment_changes(star: Star) -> DataFrame:
         F.when(~F.col("next_listing").eqNullSafe(F.col("next_export")), departure),
     )
     return (
-        lookup_join(listings, exports, ["store", "export_date"], sample_from=rows)
+        lookup_join(listings, exports, ["store", "export_date"], keys_from=rows)
         .select("store", "item_id", F.inline(events))
         .dropna(subset="change")
         .select("store", "export_date", "item_id", "previous_date", "change")

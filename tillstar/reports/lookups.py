@@ -9,7 +9,7 @@ from tillstar.functions.keys import surrogate_key
 from tillstar.models.dimensions import LABELS
 from tillstar.models.sales import counted, sales_totals, with_labels
 from tillstar.models.star import Star
-from tillstar.sinks.warehouse import DAILY_SALES_SUMMARY, FACT_SALES, Warehouse
+from tillstar.sinks.warehouse import DAILY_SALES_SUMMARY, FACT_SALES, Warehouse, month_folder
 
 
 def category_days(
@@ -20,12 +20,8 @@ def category_days(
     Only that month's partitions are opened, and the filter on the key that the files are sorted
     by skips most of their pages.
     """
-    rows = (
-        warehouse.table(FACT_SALES)
-        .scan()
-        .where(F.col("month") == month.isoformat()[:7])
-        .where(F.col("category_key") == surrogate_key(F.lit(group), F.lit(category)))
-    )
+    rows = warehouse.table(FACT_SALES).scan((month_folder(month),))
+    rows = rows.where(F.col("category_key") == surrogate_key(F.lit(group), F.lit(category)))
     totals = ("line_item_count", "units_sold", "net_revenue", "total_margin", "blended_margin_pct")
     return (
         with_labels(counted(rows), star.dim_category, star.item_versions)

@@ -62,11 +62,24 @@ class StoredTable:
         """Whether the table has been built. One whose rebuild was stopped has not."""
         return self.path.exists() and self._journal.unfinished() != _REBUILDING
 
-    def scan(self) -> DataFrame:
-        """The rows with their partition columns, filters on which skip whole folders."""
+    def scan(self, partition: Partition = WHOLE_TABLE) -> DataFrame:
+        """The rows with their partition columns, filters on which skip whole folders.
+
+        Naming one `partition` saves even the listing of the others.
+        """
         if self._journal.unfinished():
             raise UnfinishedWrite(f"{self.spec.name} is half written; rerun the job that writes it")
-        return self.spark.read.schema(self._layout).parquet(self.path.uri)
+        folder = self._folder(partition)
+        if partition and not folder.exists():
+            return small_frame(self.spark, [], self._layout)
+        reader = self.spark.read.schema(self._layout).option("basePath", self.path.uri)
+        return reader.parquet(folder.uri)
+
+    def top_partitions(self) -> list[str]:
+        """The stored values of the first partition column, in order."""
+        prefix = f"{self._levels[0]}="
+        names = self.path.child_names()
+        return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
 
     def read(self) -> DataFrame:
         return self.scan().select(*self.spec.schema.names)

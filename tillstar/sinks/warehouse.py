@@ -10,6 +10,8 @@
     ROOT/checkpoints/  progress and state of streaming jobs
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar import schemas
@@ -39,6 +41,11 @@ def by_day(column: str) -> dict[str, str]:
     return by_month(column) | {"day": f"coalesce(cast({column} AS string), '{UNDATED}')"}
 
 
+def month_folder(day: date) -> str:
+    """The value of the `month` level for a day."""
+    return day.isoformat()[:7]
+
+
 def raw_table(feed: Feed) -> TableSpec:
     """A feed's raw table: one folder per load, so that appending can be repeated safely, and
     within it one per business month, so that incremental builds skip old months."""

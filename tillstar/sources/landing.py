@@ -3,27 +3,26 @@
 It is a folder tree, or an archive of one: a Parquet table with a row per file. Every day's files
 have the same names, so a file is identified by its path below the root, its `ledger_key`.
 
-The functions that run in tasks are nested, so that they travel by value and executors need not
-have this package installed.
+Content is handed on in pieces that end with a record. Parsing costs far more than reading, and
+this way one store's huge export is parsed by many tasks.
 """
 
-from __future__ import annotations
-
 import os
 import re
-from collections.abc import Iterator
+from functools import partial
 from typing import Protocol
 
-import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillstar.paths import SharedPath
-from tillstar.schemas import BINARY_FILE, BYTES, DOUBLE, LANDING_ARCHIVE, TEXT, columns
+from tillstar.schemas import BINARY_FILE, BYTES, DOUBLE, LANDING_ARCHIVE, LONG, TEXT, columns
 from tillstar.session import shuffle_partitions, small_frame
+from tillstar.sources import tasks
 
-BATCH_BYTES = 16 * 2**20
+PIECE_BYTES = 2**20
 
 # A file stream ignores files a week older than its newest. Late exports are older than that.
 ANY_FILE_AGE = "36500d"
@@ -37,8 +36,8 @@ class Landing(Protocol):
     def listing(self) -> DataFrame:
         """`ledger_key` and `file_mtime` (epoch seconds) of every file, without reading any."""
 
-    def with_content(self, files: DataFrame) -> DataFrame:
-        """The given rows of the listing with each file's text added as `content`."""
+    def read(self, files: DataFrame) -> DataFrame:
+        """For the given rows of the listing, one row per `piece` with its `content`."""
 
     def stream(self, files_per_batch: int) -> DataFrame:
         """A stream of `ledger_key`, `file_mtime` and `content` that delivers each file once."""
@@ -61,15 +60,13 @@ class LandingArchive:
         rows = self.spark.read.schema(LANDING_ARCHIVE).parquet(self.location)
         return rows.withColumnRenamed("file_path", "ledger_key")
 
-    def spread_files(self) -> DataFrame:
-        """The files, dealt over all tasks: text packs so well that a scan makes few of them."""
-        return self.files().repartition(shuffle_partitions(self.spark), "ledger_key")
-
     def listing(self) -> DataFrame:
         return self.files().drop("content")
 
-    def with_content(self, files: DataFrame) -> DataFrame:
-        return self.spread_files().drop("file_mtime").join(files.hint("shuffle_hash"), "ledger_key")
+    def read(self, files: DataFrame) -> DataFrame:
+        # Text packs so well that Spark might take the archive for the smaller side.
+        wanted = files.hint("shuffle_hash")
+        return in_pieces(self.files().drop("file_mtime").join(wanted, "ledger_key"))
 
     def stream(self, files_per_batch: int) -> DataFrame:
         return (
@@ -93,87 +90,57 @@ class LandingFolder:
         self.root = SharedPath(spark, location)
 
     def listing(self) -> DataFrame:
-        _, base = self._file_system()
-        stores = self._expand(small_frame(self.spark, [(base, None)], _ENTRY), recursive=False)
-        spread = stores.repartition(shuffle_partitions(self.spark), "path")
+        expand = partial(tasks.expand_folders, file_system=self._subtree())
         return (
-            self._expand(spread, recursive=True)
+            small_frame(self.spark, [("", None)], _ENTRY)
+            .mapInArrow(partial(expand, recursive=False), _ENTRY)
+            .repartition(shuffle_partitions(self.spark), "path")
+            .mapInArrow(partial(expand, recursive=True), _ENTRY)
             .where(F.col("file_mtime").isNotNull())
-            .select(F.substr("path", F.lit(len(base) + 2)).alias("ledger_key"), "file_mtime")
+            .withColumnRenamed("path", "ledger_key")
         )
 
-    def with_content(self, files: DataFrame) -> DataFrame:
-        file_system, base = self._file_system()
-
-        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                contents, size = [], 0
-                for done, key in enumerate(batch["ledger_key"].to_pylist(), start=1):
-                    with file_system.open_input_file(f"{base}/{key}") as file:
-                        contents.append(file.read())
-                    size += len(contents[-1])
-                    if size >= BATCH_BYTES or done == batch.num_rows:
-                        described = batch.slice(done - len(contents), len(contents))
-                        yield described.append_column("content", pa.array(contents, pa.binary()))
-                        contents, size = [], 0
-
-        return (
-            files.repartition(shuffle_partitions(self.spark), "ledger_key")
-            .mapInArrow(read, columns(files.schema, content=BYTES))
-            .withColumn("content", F.col("content").cast(TEXT))
-        )
+    def read(self, files: DataFrame) -> DataFrame:
+        spread = files.repartition(shuffle_partitions(self.spark), "ledger_key")
+        return _read_pieces(spread, columns(files.schema, content=BYTES), self._subtree())
 
     def stream(self, files_per_batch: int) -> DataFrame:
         files = (
             self.spark.readStream.format("binaryFile")
             .schema(BINARY_FILE)
-            .options(
-                recursiveFileLookup=True,
-                maxFilesPerTrigger=files_per_batch,
-                maxFileAge=ANY_FILE_AGE,
-            )
-            .load(self.root.uri)
+            .options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
+            .load(self.root.uri, recursiveFileLookup=True)
         )
         return files.select(
             F.substr("path", F.lit(len(self.root.uri) + 2)).alias("ledger_key"),
             (F.unix_millis("modificationTime") / 1000).alias("file_mtime"),
-            F.col("content").cast(TEXT),
+            "content",
         )
 
-    def _file_system(self) -> tuple[fs.FileSystem, str]:
+    def _subtree(self) -> fs.FileSystem:
+        """The folder as a file system that Python tasks can use."""
         if self.root.mounted_path:
-            return fs.LocalFileSystem(), self.root.mounted_path
-        return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", self.root.uri))
-
-    def _expand(self, entries: DataFrame, recursive: bool) -> DataFrame:
-        """Replace each folder, an entry without a `file_mtime`, by the entries in it."""
-        file_system, _ = self._file_system()
+            return fs.SubTreeFileSystem(self.root.mounted_path, fs.LocalFileSystem())
+        file_system, path = fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", self.root.uri))
+        return fs.SubTreeFileSystem(path, file_system)
 
-        def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield batch.drop_null()
-                for folder in batch.filter(batch["file_mtime"].is_null())["path"].to_pylist():
-                    inside = fs.FileSelector(folder, allow_not_found=True, recursive=recursive)
-                    found = file_system.get_file_info(inside)
-                    paths = [entry.path for entry in found]
-                    times = [entry.mtime_ns / 10**9 if entry.is_file else None for entry in found]
-                    yield pa.record_batch([paths, times], schema=batch.schema)
 
-        return entries.mapInArrow(expand, _ENTRY)
+def in_pieces(files: DataFrame) -> DataFrame:
+    """Files that come with their `content` as one row per `piece`."""
+    files = files.select(*files.drop("content").columns, F.col("content").cast(BYTES))
+    return _read_pieces(files, files.schema, None)
 
 
 def unpack(files: DataFrame, folder: str) -> None:
     """Restore archived files, with their modification times, below a mounted shared folder."""
-    root = os.path.abspath(folder)
-
-    def write(rows: Iterator[Row]) -> None:
-        for row in rows:
-            path = os.path.normpath(os.path.join(root, row.ledger_key))
-            if not path.startswith(root + os.sep):
-                raise ValueError(f"{row.ledger_key!r} lies outside the landing folder")
-            os.makedirs(os.path.dirname(path), exist_ok=True)
-            with open(path, "wb") as file:
-                file.write(row.content.encode())
-            os.utime(path, (row.file_mtime, row.file_mtime))
-
-    files.repartition(shuffle_partitions(files.sparkSession), "ledger_key").foreachPartition(write)
+    spread = files.repartition(shuffle_partitions(files.sparkSession), "ledger_key")
+    spread.foreachPartition(partial(tasks.write_files, root=os.path.abspath(folder)))
+
+
+def _read_pieces(files: DataFrame, schema: StructType, root: fs.FileSystem | None) -> DataFrame:
+    read = partial(tasks.read_pieces, piece_bytes=PIECE_BYTES, root=root)
+    return (
+        files.mapInArrow(read, columns(schema, piece=LONG))
+        .repartition(shuffle_partitions(files.sparkSession), "ledger_key", "piece")
+        .withColumn("content", F.col("content").cast(TEXT))
+    )
