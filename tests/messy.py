@@ -54,6 +54,7 @@ LABELS = [
 ]
 NAMES = [None, "", 'Pot 12", "big"', "back\\slash\\", "two\r\nlines\n", "\uffee", "\U0001f375"]
 SUPPLIERS = [None, "", " ", "Caf\u00e9 Co", "Cafe\u0301 Co", " CAF\u00c9\tCO ", "Clay Works"]
+FILE_KEYS = ["x/1/f", "y/1/f", "bare"]
 ITEMS = [None, "", "mug", "MUG", "mug ", "1e5", "pot", "jar", "tin"]
 
 
@@ -65,7 +66,7 @@ def messy_tables(seed=7):
         return rng.choice(odd if rng.random() < rate else usual)
 
     def provenance():
-        return {"ledger_key": rng.choice(["x/1/f", "y/1/f", "bare"]), "loaded_at": rng.choice(LOADS)}
+        return {"ledger_key": rng.choice(FILE_KEYS), "loaded_at": rng.choice(LOADS)}
 
     def time():
         return usually(TIMES, BAD_TIMES, 0.1)
@@ -145,10 +146,11 @@ def _landing(rng, tables):
                 lineterminator=rng.choice(["\n", "\r\n"]),
                 quoting=rng.choice([csv.QUOTE_ALL, csv.QUOTE_NONNUMERIC]),
             )
-            variants = [text, "\ufeff" + text, "\r\n" + text + "\n", text.rstrip(), "", text + "1,2"]
+            variants = [text, f"\ufeff{text}", f"\r\n{text}\n", text.rstrip(), "", f"{text}1,2"]
             name = rng.choice([feed.file_name] * 8 + [feed.file_name.upper()])
             path = f"x 1/{day}/{name}"
-            files.append({"file_path": path, "file_mtime": 1.8e9 + 0.1, "content": rng.choice(variants)})
+            content = rng.choice(variants)
+            files.append({"file_path": path, "file_mtime": 1.8e9 + 0.1, "content": content})
             if rng.random() < 0.5:
                 ledger.append(
                     {
@@ -160,5 +162,5 @@ def _landing(rng, tables):
                     }
                 )
     for key in ("x/1/f", "bare", "z/20260230/f", "z/20261130/sub/f", "/20261130/"):
-        ledger.append({"ledger_key": key, "source_type": ORDERS.table, "row_count": 1, "file_mtime": 0.0})
+        ledger.append(dict(ledger_key=key, source_type=ORDERS.table, row_count=1, file_mtime=0.0))
     return files, ledger

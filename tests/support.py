@@ -44,12 +44,12 @@ def assert_matches_sql(frame, sql, data_dir):
     assert frame.columns == columns, f"{frame.columns} are not {columns}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(actual, expected):
-        assert all(map(_same_value, got, wanted)), f"{got} is not {wanted}"
+        assert _same_row(got, wanted), f"{got} is not {wanted}"
 
 
 def same_rows(left, right):
     """Whether two sorted lists of rows are equal, but for floating-point noise."""
-    return len(left) == len(right) and all(all(map(_same_value, *pair)) for pair in zip(left, right))
+    return len(left) == len(right) and all(map(_same_row, left, right))
 
 
 def files_of(table):
@@ -84,6 +84,10 @@ def _sort_key(row):
     return exact + [f"{value + 0.0:.6g}" for value in row if isinstance(value, float)]
 
 
+def _same_row(got, wanted):
+    return all(map(_same_value, got, wanted))
+
+
 def _same_value(got, wanted):
     if isinstance(got, float) and isinstance(wanted, float):
         both_nan = math.isnan(got) and math.isnan(wanted)

@@ -109,8 +109,8 @@ class TestBasketSuggestions:
         later = [known.intersection(items) for day, items in baskets if day >= cutoff]
         trials = [pair for items in later for pair in permutations(items, 2)]
         hits = sum(second in suggested[first] for first, second in trials)
-        plain = sum(second in [item for item in best if item != first][:5] for first, second in trials)
-        assert hits > 1.2 * plain
+        popular = {first: [item for item in best if item != first][:5] for first in known}
+        assert hits > 1.2 * sum(second in popular[first] for first, second in trials)
 
     def test_with_few_items_all_others_are_suggested_companions_first(self, star_of):
         baskets = {"o1": "ab", "o2": "ab", "o3": "c", "o4": "c", "o5": "d"}
@@ -118,7 +118,7 @@ class TestBasketSuggestions:
             orders=[order(name) for name in baskets],
             lines=[line(order_id=name, item_id=item) for name in baskets for item in baskets[name]],
         )
-        found = rows_of(suggestions(star, min_baskets=2), "item_id", "position", "suggested_item_id")
+        found = rows_of(suggestions(star, min_baskets=2).drop("score"))
         assert ["".join(map(str, row)) for row in found] == "a1b a2c b1a b2c c1a c2b".split()
 
 

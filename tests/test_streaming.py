@@ -43,6 +43,10 @@ def forget_last_commit(warehouse):
 
 def test_files_load_once_however_old_they_are(tmp_path, warehouse):
     landing = tmp_path / "landing area"
+    landing.mkdir()
+    ingest.start_ingest(str(landing), warehouse).awaitTermination()
+    assert warehouse.raw.rows(LINES).isEmpty()
+
     land(landing, "s1/20260301", ORDERS, [order("a")])
     land(landing, "s1/20260301", LINES, "header\ncut,off")
     ingest.start_ingest(str(landing), warehouse).awaitTermination()

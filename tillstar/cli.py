@@ -21,7 +21,7 @@ from tillstar.plans.build import (
     build_marts,
     build_with_gates,
 )
-from tillstar.plans.fact import compact_fact, merge_new_lines
+from tillstar.plans.fact import backfill_fact, compact_fact, merge_new_lines
 from tillstar.plans.history import apply_catalog_corrections, update_history
 from tillstar.plans.nightly import run_warehouse
 from tillstar.plans.summary import refresh_summary
@@ -37,6 +37,7 @@ from tillstar.streaming import ingest, lines, marts, orphans
 log = logging.getLogger(__name__)
 
 MAINTENANCE = {
+    "backfill": lambda star: backfill_fact(star.warehouse, star),
     "merge-lines": lambda star: merge_new_lines(star.warehouse, star),
     "merge-history": lambda star: update_history(star.warehouse, star.raw),
     "restate": lambda star: apply_catalog_corrections(star.warehouse, star.raw),
@@ -62,6 +63,7 @@ REPORTS = {
     "vendor-ranking": margins.vendor_ranking,
     "current-catalog-shift": margins.current_catalog_shift,
     "price-change-effects": margins.price_change_effects,
+    "prices-below-cost": margins.versions_below_cost,
     "price-elasticity": margins.category_elasticity,
     "top-items": items.top_items,
     "abc-classes": items.abc_classes,
@@ -79,6 +81,8 @@ REPORTS = {
     "till-mismatches": consistency.till_mismatches,
     "ledger-reconciliation": lambda star: loads.reconcile_ledger(star.raw),
     "missing-days": lambda star: loads.missing_days(star.raw.ledger()),
+    "freshness": lambda star: loads.freshness(star.raw.ledger()),
+    "reexports": lambda star: loads.reexport_differences(star.pos_order_lines),
     "late-lines": lambda star: loads.late_lines(star.pos_order_lines),
     "item-sets": baskets.item_sets,
     "pair-affinity": baskets.pair_affinity,

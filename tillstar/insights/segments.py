@@ -68,7 +68,9 @@ def segment_items(profiles: DataFrame, segments: int = 6) -> DataFrame:
 def _standardized(profiles: DataFrame) -> Column:
     """The features as a vector with mean 0 and variance 1; a constant feature is 0."""
     # Rounded, because the last digits of a distributed sum depend on the order of its terms.
-    moments = [F.array(F.round(F.avg(name), 9), F.round(F.stddev_pop(name), 9)) for name in FEATURES]
+    moments = [
+        F.array(F.round(F.avg(name), 9), F.round(F.stddev_pop(name), 9)) for name in FEATURES
+    ]
     scores = [
         (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
         for name, (mean, deviation) in zip(FEATURES, profiles.agg(*moments).first())

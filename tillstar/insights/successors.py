@@ -25,7 +25,7 @@ def likely_successors(star: Star) -> DataFrame:
 
     A successor enters the same store's catalog soon after the old item has left it, under a name
     that differs by one word at most. Items that a barcode already hands over are not considered.
-    Each item is in at most one pair, and `score` says how alike the two are, up to 1.
+    An item has at most one successor and one predecessor; `score` says how alike they are, up to 1.
     """
     store = store_of(F.col("ledger_key")).alias("store")
     snapshots = STAGE_SNAPSHOTS.apply(star.item_snapshots, store)

@@ -5,7 +5,8 @@ A value that cannot be converted becomes null, so one damaged row never stops a
 """
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,16 +38,20 @@ class Stage:
     name: str
     feed: Feed
     columns: Mapping[str, str | Converted]
-    keys: Mapping[str, tuple[str, ...]]
+    keys: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
 
     def apply(self, raw: DataFrame, *keep: Column | str) -> DataFrame:
         """The staged rows, followed by the raw columns or expressions in `keep`."""
+        return raw.select(*self._expressions, *keep)
+
+    @cached_property
+    def _expressions(self) -> list[Column]:
         staged = [
             (F.col(origin) if isinstance(origin, str) else origin.value()).alias(name)
             for name, origin in self.columns.items()
         ]
         keys = [surrogate_key(*map(F.col, parts)).alias(name) for name, parts in self.keys.items()]
-        return raw.select(*staged, *keys, *keep)
+        return staged + keys
 
     def conversion_losses(self, raw: DataFrame) -> DataFrame:
         """Per converted column, how many raw values are not null and how many of them were lost."""
@@ -95,7 +100,6 @@ STAGE_ORDERS = Stage(
         "order_total": Converted("total", to_money),
         "is_voided": Converted("voided", to_flag),
     },
-    keys={},
 )
 
 STAGE_LINES = Stage(
@@ -115,7 +119,6 @@ STAGE_LINES = Stage(
         "qty": "qty",
         "is_voided": Converted("void_flag", to_flag),
     },
-    keys={},
 )
 
 STAGES = (STAGE_SNAPSHOTS, STAGE_ORDERS, STAGE_LINES)

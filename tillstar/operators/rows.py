@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.session import shuffle_partitions
+from tillstar.session import task_count
 
 COPIES_PER_CHUNK = 10_000
 
@@ -26,7 +26,7 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     return (
         rows.where(F.col(times) > 0)
         .withColumn("_start", F.explode(chunk_starts))
-        .repartition(shuffle_partitions(rows.sparkSession), "_start", *rows.columns)
+        .repartition(task_count(rows.sparkSession), "_start", *rows.columns)
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), chunk_size)))
         .drop(times, "_start", "_copy")
     )

@@ -10,12 +10,14 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.functions.conversions import to_day
 from tillstar.models.sales import EMPTY_MARK, with_catalog
 from tillstar.models.star import PublishedStar, Star
 from tillstar.operators.joins import lookup_join
 from tillstar.operators.rows import greatest_per_key, union_all
 from tillstar.scratch import Workspace, materialize
 from tillstar.sinks.progress import unseen_rows
+from tillstar.sinks.table import Partition, StoredTable
 from tillstar.sinks.warehouse import FACT_SALES, UNDATED, WHOLE_MONTH, Warehouse, month_folder
 from tillstar.sources.feeds import LINES
 
@@ -57,20 +59,34 @@ def extend_fact(
         return
     mark, search = high_water_mark(warehouse), None
     if reopen_days is not None:
-        oldest = month_folder(mark - timedelta(days=reopen_days))
-        search = {(UNDATED,)} | {(month,) for month in fact.top_partitions() if month >= oldest}
+        search = _months_from(fact, mark - timedelta(days=reopen_days)) | {(UNDATED,)}
     with Workspace(warehouse.spark) as work:
         new_days = work.save(star.raw.rows(LINES, dated_after=mark))
         fact.delete_insert(star.sales_of(new_days), ["sales_key"], search=search)
 
 
+def backfill_fact(warehouse: Warehouse, star: Star, days: int = 60) -> None:
+    """A full refresh of just the months that the last `days` before the high-water mark touch.
+
+    Late lines and corrections are mostly recent, and this costs the same however long the fact is.
+    """
+    fact = warehouse.writable(FACT_SALES)
+    first_day = (high_water_mark(warehouse) - timedelta(days=days)).replace(day=1)
+    with Workspace(warehouse.spark) as work:
+        lines = work.save(star.raw.rows(LINES, dated_after=first_day - timedelta(days=1)))
+        dates = lines.select(to_day(F.col("export_date")).alias("date_key"))
+        months = _months_from(fact, first_day) | {day[:1] for day in fact.partitions_of(dates)}
+        fact.replace_partitions(star.sales_of(lines), months)
+
+
 def merge_new_lines(warehouse: Warehouse, star: Star) -> None:
     """Upsert the lines loaded since the last merge, whatever their date: one row per line id."""
     fact = warehouse.writable(FACT_SALES)
     with (
-        unseen_rows(warehouse, "merged_lines", star.raw, LINES) as lines,
+        unseen_rows(warehouse, "merged_lines", star.raw, LINES) as unseen,
         Workspace(warehouse.spark) as work,
     ):
+        lines = unseen if fact.exists() else star.pos_order_lines
         fact.delete_insert(star.sales_of(work.save(latest_lines(lines))), ["sales_key"])
 
 
@@ -124,3 +140,8 @@ def compact_fact(warehouse: Warehouse) -> list[str]:
     merged = fact.scan().where(fact.within(months)).withColumn("day", F.lit(WHOLE_MONTH))
     fact.replace_partitions(merged, months)
     return sorted(month for (month,) in months)
+
+
+def _months_from(fact: StoredTable, day: date) -> set[Partition]:
+    months = set(fact.top_partitions()) - {UNDATED}
+    return {(month,) for month in months if month >= month_folder(day)}

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillstar.models.star import PublishedStar, Star
 from tillstar.operators.rows import union_all
 from tillstar.plans.build import FULL_REFRESH, BuildFailed, build_marts, build_with_gates
-from tillstar.plans.fact import compact_fact, extend_fact, merge_new_lines
+from tillstar.plans.fact import backfill_fact, compact_fact, extend_fact, merge_new_lines
 from tillstar.plans.history import (
     apply_catalog_corrections,
     is_late_snapshot,
@@ -99,6 +99,15 @@ def fact_sales_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_days(before, day_totals(box.warehouse))
 
 
+def fact_sales_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The incrementally grown fact after its recent months have been rebuilt from all lines."""
+    box = Sandbox(spark, data_dir)
+    for _, star in _replay(box):
+        extend_fact(box.warehouse, star)
+    backfill_fact(box.warehouse, Star(box.raw))
+    return box.warehouse.read(FACT_SALES)
+
+
 def fact_sales_keyed_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact as it grows by upserts, with the latest state of every line."""
     box = Sandbox(spark, data_dir)

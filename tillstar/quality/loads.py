@@ -8,6 +8,7 @@ from tillstar.functions.keys import store_of
 from tillstar.functions.measures import money_sum, money_sum_or_zero, or_zero
 from tillstar.models.sales import EMPTY_MARK
 from tillstar.models.staging import STAGE_LINES
+from tillstar.operators.joins import lookup_join
 from tillstar.operators.rows import union_all
 from tillstar.sources.feeds import CATALOG, DAILY_FEEDS, FEEDS, LINES, ORDERS
 from tillstar.sources.raw import RawTables
@@ -103,6 +104,54 @@ def missing_days(ledger: DataFrame) -> DataFrame:
     )
 
 
+def freshness(ledger: DataFrame) -> DataFrame:
+    """Per store and daily feed, how far it lags behind the chain and how often it came late.
+
+    A file is late if it was last loaded after the morning that follows its day.
+    """
+    delivered = daily_deliveries(ledger)
+    delay = F.datediff(F.col("ingested_at").cast("date"), "day")
+    latest_of_all = delivered.agg(F.max("day")).scalar()
+    return (
+        delivered.groupBy("store", "source_type")
+        .agg(
+            F.count("*").alias("file_count"),
+            F.count_if(delay > 1).alias("late_files"),
+            F.max(delay).alias("longest_delay"),
+            F.max("day").alias("last_day"),
+        )
+        .withColumn("days_behind", F.datediff(latest_of_all, "last_day"))
+    )
+
+
+def reexport_differences(raw_lines: DataFrame) -> DataFrame:
+    """For each line file that was loaded more than once, how its last load differs from its first.
+
+    A corrected line counts as one dropped and one added. A file without differences was only
+    loaded again, and doubles its revenue for nothing.
+    """
+    first_load, last_load = F.col("first_load"), F.col("last_load")
+    files = (
+        raw_lines.groupBy("ledger_key")
+        .agg(F.min("loaded_at").alias("first_load"), F.max("loaded_at").alias("last_load"))
+        .where(first_load < last_load)
+    )
+    sign = F.when(F.col("loaded_at") == first_load, -1).when(F.col("loaded_at") == last_load, 1)
+    reloaded = lookup_join(raw_lines, files, ["ledger_key"], "inner")
+    gain = F.col("gain")
+    return (
+        STAGE_LINES.apply(reloaded, *files.columns, sign.alias("sign"))
+        .groupBy(*files.columns, *STAGE_LINES.columns)
+        .agg(F.sum("sign").alias("gain"))
+        .groupBy(*files.columns)
+        .agg(
+            F.sum(F.greatest(gain, F.lit(0))).alias("lines_added"),
+            F.sum(F.greatest(-gain, F.lit(0))).alias("lines_dropped"),
+            money_sum_or_zero(gain * F.col("net_price")).alias("net_change"),
+        )
+    )
+
+
 def late_lines(raw_lines: DataFrame) -> DataFrame:
     """Per load, the lines that a strict high-water mark would skip, and their revenue.
 

@@ -9,7 +9,7 @@ from tillstar.schemas import INT, LONG, TEXT
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
-    """Per column, from one pass: rows, nulls, blanks, longest text and estimated distinct values."""
+    """Per column, in one pass: rows, nulls, blanks, longest text and estimated distinct values."""
     profiles = F.array(*map(_profile, rows.schema))
     return rows.agg(profiles.alias("profiles")).select(F.inline("profiles"))
 

@@ -71,6 +71,16 @@ def missing_daily_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.missing_days(RawTables(spark, data_dir).ledger())
 
 
+def export_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How current and how punctual each store's daily exports are."""
+    return loads.freshness(RawTables(spark, data_dir).ledger())
+
+
+def reexport_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each re-exported line file added, dropped, and changed in revenue."""
+    return loads.reexport_differences(RawTables(spark, data_dir).rows(LINES))
+
+
 def late_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load by load, the lines that came too late for a high-water mark."""
     return loads.late_lines(RawTables(spark, data_dir).rows(LINES))

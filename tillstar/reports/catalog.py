@@ -59,9 +59,8 @@ def assortment_changes(star: Star) -> DataFrame:
     exports = (
         rows.select("store", day)
         .distinct()
-        .withColumns(
-            {"previous_export": F.lag(day).over(by_store), "next_export": F.lead(day).over(by_store)}
-        )
+        .withColumn("previous_export", F.lag(day).over(by_store))
+        .withColumn("next_export", F.lead(day).over(by_store))
     )
     listings = rows.distinct().withColumns(
         {"previous_listing": F.lag(day).over(by_item), "next_listing": F.lead(day).over(by_item)}

@@ -144,6 +144,29 @@ def price_change_effects(star: Star) -> DataFrame:
     )
 
 
+def versions_below_cost(star: Star) -> DataFrame:
+    """The item versions that are priced below their cost, and what was sold under each.
+
+    They are the usual cause when the check on margin bounds fails.
+    """
+    sold = star.counted_sales.groupBy("item_history_key").agg(
+        *sales_totals("line_item_count", "net_revenue", "total_margin")
+    )
+    return (
+        star.item_versions.where(F.col("price") < F.col("cost"))
+        .join(sold, "item_history_key", "left")
+        .select(
+            "item_id",
+            "item_name",
+            "valid_from",
+            "valid_to",
+            "price",
+            "cost",
+            *[or_zero(total).alias(total) for total in sold.columns[1:]],
+        )
+    )
+
+
 def category_elasticity(star: Star) -> DataFrame:
     """Per category, the percentage by which monthly units move when the price moves by one.
 

@@ -69,6 +69,11 @@ def price_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return margins.price_change_effects(Star.over(spark, data_dir))
 
 
+def prices_below_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches in which an item was listed below its cost, and the margin that they made."""
+    return margins.versions_below_cost(Star.over(spark, data_dir))
+
+
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each category's units respond to price."""
     return margins.category_elasticity(Star.over(spark, data_dir))

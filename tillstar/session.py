@@ -14,6 +14,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 4
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -36,7 +37,19 @@ def build_session(
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session shuffles into."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_SETTING))
+
+
+def task_count(spark: SparkSession) -> int:
+    """Into how many tasks to cut work that adaptive execution will not regroup.
+
+    It is the session's number of shuffle partitions, unless a single machine was left with Spark's
+    default, which is meant for a cluster.
+    """
+    context = spark.sparkContext
+    if context.master.startswith("local") and spark.conf.get(SHUFFLE_SETTING, None) is None:
+        return context.defaultParallelism
+    return shuffle_partitions(spark)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:

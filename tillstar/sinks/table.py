@@ -17,7 +17,7 @@ from tillstar.operators.skew import is_small
 from tillstar.paths import SharedPath
 from tillstar.schemas import BINARY_FILE, TEXT, columns
 from tillstar.scratch import Workspace
-from tillstar.session import concurrently, shuffle_partitions, small_frame
+from tillstar.session import concurrently, small_frame, task_count
 from tillstar.sinks.journal import Journal
 
 Partition = tuple[str, ...]
@@ -90,6 +90,8 @@ class StoredTable:
 
     def partition_stamps(self) -> dict[Partition, int]:
         """Per stored partition, a number that changes when it is rewritten. No file is opened."""
+        if not self.top_partitions():
+            return {}
         listing = columns(BINARY_FILE, **dict.fromkeys(self._levels, TEXT))
         files = self.spark.read.load(self.path.uri, "binaryFile", listing)
         stamps = files.groupBy(*self._levels).agg(F.bit_xor(F.xxhash64("path")))
@@ -198,7 +200,7 @@ class StoredTable:
         above, below = self._levels[: len(partition)], self._levels[len(partition) :]
         rows = rows.drop(*above)
         if below and is_small(rows):
-            rows = rows.repartition(shuffle_partitions(self.spark), *below)
+            rows = rows.repartition(task_count(self.spark), *below)
         elif below:
             rows = rows.hint("rebalance", *below)
         if order := [*below, *self.spec.cluster_by]:

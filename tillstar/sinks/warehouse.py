@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar import schemas
 from tillstar.paths import SharedPath
+from tillstar.session import concurrently
 from tillstar.sinks.table import StoredTable, TableSpec
 from tillstar.sources.feeds import Feed
 from tillstar.sources.raw import RawTables
@@ -90,6 +91,10 @@ class Warehouse:
         table.recover()
         return table
 
+    def ensure(self, *specs: TableSpec) -> None:
+        """Create those of the tables that are absent, without rows."""
+        concurrently(self.spark, lambda spec: self.writable(spec).create_if_absent(), specs)
+
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()
 

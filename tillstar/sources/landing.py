@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from tillstar.paths import SharedPath
 from tillstar.schemas import BINARY_FILE, BYTES, DOUBLE, LANDING_ARCHIVE, LONG, TEXT, columns
-from tillstar.session import shuffle_partitions, small_frame
+from tillstar.session import small_frame, task_count
 from tillstar.sources import tasks
 
 PIECE_BYTES = 2**20
@@ -94,14 +94,14 @@ class LandingFolder:
         return (
             small_frame(self.spark, [("", None)], _ENTRY)
             .mapInArrow(partial(expand, recursive=False), _ENTRY)
-            .repartition(shuffle_partitions(self.spark), "path")
+            .repartition(task_count(self.spark), "path")
             .mapInArrow(partial(expand, recursive=True), _ENTRY)
             .where(F.col("file_mtime").isNotNull())
             .withColumnRenamed("path", "ledger_key")
         )
 
     def read(self, files: DataFrame) -> DataFrame:
-        spread = files.repartition(shuffle_partitions(self.spark), "ledger_key")
+        spread = files.repartition(task_count(self.spark), "ledger_key")
         return _read_pieces(spread, columns(files.schema, content=BYTES), self._subtree())
 
     def stream(self, files_per_batch: int) -> DataFrame:
@@ -133,7 +133,7 @@ def in_pieces(files: DataFrame) -> DataFrame:
 
 def unpack(files: DataFrame, folder: str) -> None:
     """Restore archived files, with their modification times, below a mounted shared folder."""
-    spread = files.repartition(shuffle_partitions(files.sparkSession), "ledger_key")
+    spread = files.repartition(task_count(files.sparkSession), "ledger_key")
     spread.foreachPartition(partial(tasks.write_files, root=os.path.abspath(folder)))
 
 
@@ -141,6 +141,6 @@ def _read_pieces(files: DataFrame, schema: StructType, root: fs.FileSystem | Non
     read = partial(tasks.read_pieces, piece_bytes=PIECE_BYTES, root=root)
     return (
         files.mapInArrow(read, columns(schema, piece=LONG))
-        .repartition(shuffle_partitions(files.sparkSession), "ledger_key", "piece")
+        .repartition(task_count(files.sparkSession), "ledger_key", "piece")
         .withColumn("content", F.col("content").cast(TEXT))
     )

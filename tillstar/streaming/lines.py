@@ -10,12 +10,12 @@ from tillstar.models.staging import STAGE_LINES
 from tillstar.schemas import LOCAL_TIME, LONG, STAGED_LINES, TEXT, TOTAL_MONEY, columns
 from tillstar.scratch import Workspace
 from tillstar.sinks.table import TableSpec
-from tillstar.sinks.warehouse import Warehouse, by_month
+from tillstar.sinks.warehouse import BY_LOAD, Warehouse, by_month
 from tillstar.sources.feeds import LINES
 from tillstar.sources.raw import RawTables
 from tillstar.streaming.runner import raw_stream, start
 
-DISTINCT_LINES = TableSpec("live", "distinct_lines", STAGED_LINES)
+DISTINCT_LINES = TableSpec("live", "distinct_lines", STAGED_LINES, BY_LOAD)
 HOURLY_REVENUE = TableSpec(
     "live",
     "hourly_revenue",
@@ -33,10 +33,22 @@ def start_deduplication(
 
     Retries and re-exports deliver the same values again and are dropped, even months later. A
     correction differs in some value and passes.
+
+    A streaming `dropDuplicates` would shuffle every copy of a row to one task. An aggregate merges
+    the copies first; a row is new while all its sightings have the same batch time.
     """
-    first_sightings = STAGE_LINES.apply(raw_stream(raw, LINES)).dropDuplicates()
-    location = warehouse.table(DISTINCT_LINES).path.uri
-    writer = first_sightings.writeStream.format("parquet").option("path", location)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        warehouse.writable(DISTINCT_LINES).append_once(batch, str(batch_id))
+
+    staged = STAGE_LINES.apply(raw_stream(raw, LINES))
+    first_sightings = (
+        staged.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*staged.columns)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+    )
+    writer = first_sightings.writeStream.outputMode("update").foreachBatch(append)
     return start(writer, warehouse, DISTINCT_LINES.name, interval)
 
 

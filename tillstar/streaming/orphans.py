@@ -62,11 +62,9 @@ def start_orphan_alerts(
                 {"order": _order_key(LINES), "net_price": to_money(F.col("net_price"))}
             )
             orphans = lookup_join(lines, due, ["order", "loaded_at"], "left_semi")
-            alerts.append_once(orphans, str(batch_id))
+            warehouse.writable(ORPHAN_ALERTS).append_once(orphans, str(batch_id))
 
-    alerts = warehouse.writable(ORPHAN_ALERTS)
-    alerts.create_if_absent()
-    warehouse.writable(_CLOCK).create_if_absent()
+    warehouse.ensure(ORPHAN_ALERTS, _CLOCK)
     lines = _arrivals(raw, LINES, warehouse).alias("line")
     headers = _arrivals(raw, ORDERS, warehouse).alias("header")
     unmatched = (
@@ -78,7 +76,7 @@ def start_orphan_alerts(
 
 
 def advance_clock(warehouse: Warehouse, now: datetime) -> None:
-    """Declare that every load up to `now` has arrived, so alerts fall due while a feed is silent."""
+    """Declare that all loads up to `now` have come, so alerts fall due while a feed is silent."""
     tick = small_frame(warehouse.spark, [("clock", now)], _CLOCK.schema)
     warehouse.writable(_CLOCK).append_once(tick, f"{now:%Y%m%dT%H%M%S%f}")
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillstar.session import SHUFFLE_SETTING, task_count
 from tillstar.sinks.warehouse import Warehouse
 from tillstar.sources.feeds import Feed
 from tillstar.sources.landing import ANY_FILE_AGE
@@ -51,11 +52,13 @@ def start(
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Apply the settings just while a query starts, which is when it takes a copy of them."""
     with _starting:
-        unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-        added = unset if _PROVIDER in unset else []
+        wanted = {SHUFFLE_SETTING: str(task_count(spark))}
+        if spark.conf.get(_PROVIDER, None) is None:
+            wanted |= STATE_SETTINGS
+        added = [name for name in wanted if spark.conf.get(name, None) is None]
         try:
             for name in added:
-                spark.conf.set(name, STATE_SETTINGS[name])
+                spark.conf.set(name, wanted[name])
             yield
         finally:
             for name in added:
