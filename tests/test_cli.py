@@ -30,6 +30,14 @@ def test_failed_checks_set_the_exit_status(built):
     assert cli.main(["test", "--warehouse", built, "--raw", f"{built}/cleaned"]) == 0
 
 
+def test_pending_lists_only_what_is_not_loaded(built, tmp_path, capsys):
+    for day in ("20260301", "20260302"):
+        land(tmp_path, f"s1/{day}", ORDERS, [order()])
+    assert cli.main(["pending", "--landing", str(tmp_path), "--warehouse", built]) == 0
+    listed = capsys.readouterr().out
+    assert "20260302" in listed and "20260301" not in listed
+
+
 def test_sql_after_maintenance(built, capsys):
     assert cli.main(["maintain", "compact", "refresh-summary", "--warehouse", built]) == 0
     assert cli.main(["sql", "SELECT sum(net_price) FROM fact_sales", "--warehouse", built]) == 0

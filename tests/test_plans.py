@@ -2,7 +2,9 @@
 
 import logging
 from datetime import date, datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import Stopped, files_of, land, plan_of, rewritten, rows_of, stop, values_of
@@ -115,6 +117,24 @@ def test_compaction_resumes_and_later_changes_find_its_rows(shop, warehouse, fac
     assert stored_ids(fact) == ["a", "b", "c", "undated"]
 
 
+def test_files_stay_sorted_by_category_whichever_job_writes_them(star_of, warehouse, fact):
+    def star_until(*days):
+        catalog = [snapshot(item, category=item) for item in "abcdefgh"]
+        sold = [line(item + day, day, item_id=item) for day in days for item in "abcdefgh"]
+        return star_of(snapshots=catalog, lines=sold)
+
+    def assert_sorted():
+        for path in Path(fact.path.mounted_path).rglob("part-*.parquet"):
+            keys = pq.ParquetFile(path).read()["category_key"].to_pylist()
+            assert len(keys) >= 8 and keys == sorted(keys)
+
+    extend_fact(warehouse, star_until("2026-02-01"))
+    extend_fact(warehouse, star_until("2026-02-01", "2026-02-02", "2026-03-01"))
+    assert_sorted()
+    compact_fact(warehouse)
+    assert_sorted()
+
+
 def test_a_correction_restates_only_its_days_even_after_a_stop(star_of, warehouse, monkeypatch):
     lines = [*FIRST_LINES, line("other", item_id="pot")]
     catalog = [snapshot("mug"), snapshot("pot")]

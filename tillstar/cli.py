@@ -11,8 +11,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tillstar.ingest.loader import load_pending
+from tillstar.ingest.manifest import file_manifest, with_load_order
 from tillstar.insights import baskets, categorize, forecast, lineage, segments, successors, voids
 from tillstar.models.dimensions import Calendar
+from tillstar.models.staging import all_conversion_losses
 from tillstar.models.star import PublishedStar
 from tillstar.plans.build import (
     TABLE_NAMES,
@@ -25,12 +27,13 @@ from tillstar.plans.fact import backfill_fact, compact_fact, merge_new_lines
 from tillstar.plans.history import apply_catalog_corrections, update_history
 from tillstar.plans.nightly import run_warehouse
 from tillstar.plans.summary import refresh_summary
-from tillstar.quality import consistency, loads
+from tillstar.quality import consistency, loads, profile
 from tillstar.quality.quarantine import clean_raw_tables
 from tillstar.quality.suite import check_warehouse
 from tillstar.reports import catalog, estimates, items, margins, revenue, stores
 from tillstar.session import build_session
 from tillstar.sinks.warehouse import Warehouse
+from tillstar.sources.landing import open_landing
 from tillstar.sources.raw import RawTables
 from tillstar.streaming import ingest, lines, marts, orphans
 
@@ -42,6 +45,7 @@ MAINTENANCE = {
     "merge-history": lambda star: update_history(star.warehouse, star.raw),
     "restate": lambda star: apply_catalog_corrections(star.warehouse, star.raw),
     "refresh-summary": lambda star: refresh_summary(star.warehouse, star),
+    "refresh-sketches": lambda star: estimates.publish_sketches(star.warehouse, star),
     "compact": lambda star: compact_fact(star.warehouse),
 }
 
@@ -76,6 +80,8 @@ REPORTS = {
     "leakage": stores.leakage,
     "margin-quantiles": estimates.margin_quantiles,
     "best-sellers": estimates.best_sellers,
+    "column-profile": lambda star: profile.profile_exports(star.raw),
+    "conversion-losses": lambda star: all_conversion_losses(star.raw),
     "order-discrepancies": consistency.order_discrepancies,
     "uncovered-sales": consistency.uncovered_sales,
     "till-mismatches": consistency.till_mismatches,
@@ -114,6 +120,13 @@ def _run(star: PublishedStar, options: argparse.Namespace) -> bool:
     return report.succeeded
 
 
+def _pending(star: PublishedStar, options: argparse.Namespace) -> None:
+    """List the files that a load would take."""
+    listing = open_landing(star.spark, options.landing).listing()
+    files = with_load_order(file_manifest(listing, star.raw.ledger()))
+    _deliver(files.dropna(subset="load_order").orderBy("load_order"), options)
+
+
 def _load(star: PublishedStar, options: argparse.Namespace) -> None:
     """Load new and changed export files into the raw tables."""
     load_pending(star.spark, options.landing, options.warehouse, replace=options.replace)
@@ -202,6 +215,7 @@ def _parser() -> argparse.ArgumentParser:
     }
     commands: dict[Callable, Sequence[str]] = {
         _run: ("--landing", "--full-refresh", "--reopen-days", "--calendar"),
+        _pending: ("--landing", "--output", "--rows"),
         _load: ("--landing", "--replace"),
         _build: ("--raw", "--full-refresh", "--reopen-days", "--gated", "--clean", "--calendar"),
         _test: ("--raw",),

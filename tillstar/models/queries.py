@@ -1,39 +1,33 @@
 """Each model as a query over a data folder: built, published, and read back."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.models.staging import STAGE_LINES, STAGE_ORDERS, STAGE_SNAPSHOTS, STAGES, Stage
+from tillstar.models import staging
 from tillstar.models.star import Star
-from tillstar.operators.rows import union_all
 from tillstar.sandbox import Sandbox
 from tillstar.sinks import warehouse as tables
 from tillstar.sinks.table import TableSpec
 from tillstar.sources.raw import RawTables
 
-log = logging.getLogger(__name__)
-
 
 def stage_item_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog snapshots, typed and keyed."""
-    return _staging_view(STAGE_SNAPSHOTS, RawTables(spark, data_dir))
+    return staging.STAGE_SNAPSHOTS.publish(RawTables(spark, data_dir))
 
 
 def stage_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order headers, typed and renamed."""
-    return _staging_view(STAGE_ORDERS, RawTables(spark, data_dir))
+    return staging.STAGE_ORDERS.publish(RawTables(spark, data_dir))
 
 
 def stage_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order lines, typed and renamed."""
-    return _staging_view(STAGE_LINES, RawTables(spark, data_dir))
+    return staging.STAGE_LINES.publish(RawTables(spark, data_dir))
 
 
 def staging_conversion_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every converted staging column, how many raw values could not be converted."""
-    raw = RawTables(spark, data_dir)
-    return union_all(stage.conversion_losses(raw.rows(stage.feed)) for stage in STAGES)
+    return staging.all_conversion_losses(RawTables(spark, data_dir))
 
 
 def dim_item_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,15 +60,6 @@ def daily_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return _mart(tables.DAILY_SALES_SUMMARY, Sandbox(spark, data_dir))
 
 
-def _staging_view(stage: Stage, raw: RawTables) -> DataFrame:
-    rows = raw.rows(stage.feed)
-    stage.apply(rows).createOrReplaceTempView(stage.name)
-    for table, column, values, lost in stage.conversion_losses(rows).collect():
-        level = logging.WARNING if lost else logging.INFO
-        log.log(level, "%s.%s: %d of %d values could not be converted", table, column, lost, values)
-    return raw.spark.table(stage.name)
-
-
 def _mart(spec: TableSpec, box: Sandbox) -> DataFrame:
     box.warehouse.publish(spec, Star(box.raw)[spec.name])
     return box.warehouse.read(spec)

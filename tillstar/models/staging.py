@@ -4,6 +4,7 @@ A value that cannot be converted becomes null, so one damaged row never stops a
 `conversion_losses` says how often that happened.
 """
 
+import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -13,7 +14,11 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.conversions import to_day, to_flag, to_fraction, to_local_time, to_money
 from tillstar.functions.keys import surrogate_key
+from tillstar.operators.rows import union_all
 from tillstar.sources.feeds import CATALOG, LINES, ORDERS, Feed
+from tillstar.sources.raw import RawTables
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -67,6 +72,15 @@ class Stage:
         ]
         return raw.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
 
+    def publish(self, raw: RawTables) -> DataFrame:
+        """Publish the staged rows as a view under the stage's name, and log what they lost."""
+        rows = raw.rows(self.feed)
+        self.apply(rows).createOrReplaceTempView(self.name)
+        for table, column, values, lost in self.conversion_losses(rows).collect():
+            level = logging.WARNING if lost else logging.INFO
+            log.log(level, "%s.%s: %d of %d values not converted", table, column, lost, values)
+        return raw.spark.table(self.name)
+
 
 STAGE_SNAPSHOTS = Stage(
     "stage_item_snapshots",
@@ -122,3 +136,8 @@ STAGE_LINES = Stage(
 )
 
 STAGES = (STAGE_SNAPSHOTS, STAGE_ORDERS, STAGE_LINES)
+
+
+def all_conversion_losses(raw: RawTables) -> DataFrame:
+    """The `conversion_losses` of the three stages together."""
+    return union_all(stage.conversion_losses(raw.rows(stage.feed)) for stage in STAGES)

@@ -5,7 +5,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from tillstar.functions.sketches import distinct_sketch
+from tillstar.operators.rows import union_all
 from tillstar.schemas import INT, LONG, TEXT
+from tillstar.sources.feeds import FEEDS
+from tillstar.sources.raw import RawTables
+
+
+def profile_exports(raw: RawTables) -> DataFrame:
+    """The profile of every export column of the three raw tables."""
+    return union_all(
+        profile_columns(raw.rows(feed).select(*feed.export_schema.names)).select(
+            F.lit(feed.table).alias("table_name"), "*"
+        )
+        for feed in FEEDS
+    )
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:

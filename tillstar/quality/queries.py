@@ -8,10 +8,10 @@ from tillstar.models.star import Star
 from tillstar.operators.rows import union_all
 from tillstar.quality import consistency, loads, suite
 from tillstar.quality.checks import failing_rows
-from tillstar.quality.profile import profile_columns
+from tillstar.quality.profile import profile_exports
 from tillstar.quality.quarantine import clean_raw_tables, quarantine_listing
 from tillstar.sandbox import Sandbox
-from tillstar.sources.feeds import FEEDS, LINES
+from tillstar.sources.feeds import LINES
 from tillstar.sources.raw import RawTables
 
 
@@ -103,10 +103,4 @@ def till_catalog_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks, lengths and distinct values of every export column."""
-    raw = RawTables(spark, data_dir)
-    return union_all(
-        profile_columns(raw.rows(feed).select(*feed.export_schema.names)).select(
-            F.lit(feed.table).alias("table_name"), "*"
-        )
-        for feed in FEEDS
-    )
+    return profile_exports(RawTables(spark, data_dir))

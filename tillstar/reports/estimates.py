@@ -10,6 +10,7 @@ from tillstar.models.sales import SUMMARY_GRAIN
 from tillstar.models.star import Star
 from tillstar.schemas import BYTES, DATE, LONG, TEXT, columns
 from tillstar.sinks.table import TableSpec
+from tillstar.sinks.warehouse import Warehouse
 
 DAILY_SKETCHES = TableSpec(
     "marts",
@@ -46,7 +47,12 @@ def daily_sketches(star: Star) -> DataFrame:
     )
 
 
-def distinct_rollup(sketches: DataFrame) -> DataFrame:
+def publish_sketches(warehouse: Warehouse, star: Star) -> None:
+    """Store the `daily_sketches`, from which `distinct_rollup` answers."""
+    warehouse.publish(DAILY_SKETCHES, daily_sketches(star))
+
+
+def distinct_rollup(warehouse: Warehouse) -> DataFrame:
     """Distinct orders and items per month and category, per month, and in all, without the fact."""
     level = (
         F.when(F.grouping("month") == 1, "total")
@@ -55,7 +61,8 @@ def distinct_rollup(sketches: DataFrame) -> DataFrame:
     )
     grain = ["month", *LABELS]
     return (
-        sketches.withColumn("month", month_start("date_key"))
+        warehouse.read(DAILY_SKETCHES)
+        .withColumn("month", month_start("date_key"))
         .groupingSets([grain, ["month"], []], *grain)
         .agg(
             level.alias("level"),

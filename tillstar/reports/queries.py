@@ -127,8 +127,8 @@ def discount_void_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct orders and items at three levels, from stored daily sketches."""
     box = Sandbox(spark, data_dir)
-    box.warehouse.publish(estimates.DAILY_SKETCHES, estimates.daily_sketches(Star(box.raw)))
-    return estimates.distinct_rollup(box.warehouse.read(estimates.DAILY_SKETCHES))
+    estimates.publish_sketches(box.warehouse, Star(box.raw))
+    return estimates.distinct_rollup(box.warehouse)
 
 
 def approx_margin_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,15 +88,11 @@ def end_input(raw: RawTables, warehouse: Warehouse) -> None:
 
 
 def _header_in_time() -> Column:
-    """The join condition. Its bound in whole seconds tells Spark when an arrival can be dropped;
-    an interval added to the event time would follow the session zone's daylight saving."""
-    line, header = (F.col(f"{side}.event_time").cast("long") for side in ("line", "header"))
-    seconds = int(PATIENCE.total_seconds())
-    return (
-        (F.col("line.order") == F.col("header.order"))
-        & header.between(line - seconds, line + seconds)
-        & (F.abs(F.col("header.loaded_at") - F.col("line.loaded_at")) <= F.lit(PATIENCE))
-    )
+    """The join condition, in seconds: adding an interval would follow daylight saving."""
+    line, header = (F.col(f"{side}.event_time").cast("double") for side in ("line", "header"))
+    seconds = PATIENCE.total_seconds()
+    same_order = F.col("line.order") == F.col("header.order")
+    return same_order & header.between(line - seconds, line + seconds)
 
 
 def _order_key(feed: Feed) -> Column:
