@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.support import configured
 from tests.tables import write_tables
 from tillstar.models.star import Star
 from tillstar.operators import skew
@@ -17,9 +18,14 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.codegen.cache.maxEntries": "2000",
+            # Compiling takes longer than interpreting a few rows. The SQL comparisons do compile.
+            "spark.sql.codegen.wholeStage": "false",
+            "spark.sql.codegen.factoryMode": "NO_CODEGEN",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         },
@@ -50,6 +56,5 @@ def star_of(spark, tmp_path_factory):
 def as_if_large(spark, monkeypatch):
     """Makes small tables take the paths of large ones: nothing is broadcast, hot keys are found."""
     monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield

@@ -2,6 +2,7 @@
 
 import math
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -20,6 +21,19 @@ def stop(*_args, **_kwargs):
     raise Stopped
 
 
+@contextmanager
+def configured(spark, settings):
+    """Change session settings for the duration of a block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def rows_of(frame, *columns):
     """The rows as sorted tuples."""
     return sorted(map(tuple, frame.select(*columns or "*").collect()), key=_sort_key)

@@ -11,7 +11,7 @@ from tests.tables import line, order, snapshot
 from tillstar.insights import queries
 from tillstar.insights.baskets import suggestions
 from tillstar.insights.categorize import suggest_categories
-from tillstar.insights.forecast import backtest_demand
+from tillstar.insights.forecast import backtest_demand, forecast_demand
 from tillstar.insights.segments import FEATURES, segment_items
 from tillstar.insights.successors import likely_successors
 from tillstar.insights.voids import score_void_risk
@@ -38,6 +38,12 @@ class TestForecast:
         week = rows_of(backtest_demand(star, horizon_days=7), "actual_units", "forecast_units")
         assert week == [(0, 0)] * 6 + [(500, pytest.approx(7))]
 
+    def test_steady_sales_are_forecast_to_go_on(self, star_of):
+        sales = [line(export_date=f"2026-03-{day:02}", qty=3) for day in range(1, 15)]
+        star = star_of(snapshots=[snapshot()], orders=[order()], lines=sales)
+        ahead = rows_of(forecast_demand(star, horizon_days=2), "date_key", "forecast_units")
+        assert ahead == [(date(2026, 3, day), pytest.approx(3)) for day in (15, 16)]
+
 
 class TestCategorySuggestions:
     def test_held_out_accuracy(self, spark, data_dir):

@@ -160,3 +160,10 @@ def test_the_summary_plan_is_lean(spark, sample_dirs):
     assert plan.count("Exchange hashpartitioning") == 3
     for unwanted in ("NestedLoop", "Cartesian", "EvalPython", "sent_date", "barcode", "md5"):
         assert unwanted not in plan
+
+
+def test_salting_keeps_columns_pruned(spark, sample_dirs, as_if_large):
+    plan = plan_of(Star.over(spark, str(sample_dirs / "sf0.001")).daily_sales_summary)
+    assert "_lane" in plan
+    for unwanted in ("NestedLoop", "sent_date", "menu_item", "md5"):
+        assert unwanted not in plan

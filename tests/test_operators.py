@@ -8,7 +8,7 @@ from itertools import accumulate, combinations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import plan_of, rows_of
+from tests.support import configured, plan_of, rows_of
 from tillstar.operators import itemsets, rows
 from tillstar.operators.components import connected_components
 from tillstar.operators.joins import lookup_join
@@ -21,9 +21,8 @@ from tillstar.session import small_frame
 @pytest.fixture
 def uncoalesced(spark):
     """Keeps all shuffle partitions apart, as they would be for a large table."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
 
 
 class TestLookupJoin:

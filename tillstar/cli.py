@@ -96,6 +96,7 @@ REPORTS = {
     "product-lineage": lineage.product_lineage,
     "likely-successors": successors.likely_successors,
     "demand-backtest": forecast.backtest_demand,
+    "demand-forecast": forecast.forecast_demand,
     "category-suggestions": categorize.suggest_categories,
     "void-risk": voids.score_void_risk,
     "item-segments": lambda star: segments.segment_items(segments.selling_profiles(star)),

@@ -1,5 +1,7 @@
 """Normal forms of hand-typed names."""
 
+from unicodedata import normalize
+
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ def normal_name(name: Column) -> Column:
     # Defined here so that it travels by value and executors need not have this package.
     @F.pandas_udf("string")
     def fold(names: pd.Series) -> pd.Series:
-        return names.astype("string").str.normalize("NFC").str.lower()
+        return names.map(lambda text: normalize("NFC", text).lower(), na_action="ignore")
 
     return F.trim(F.regexp_replace(fold(name), r"[ \t\r\n]+", " "))
 

@@ -5,11 +5,11 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.functions.dates import each_day
 from tillstar.functions.measures import or_zero, ratio
 from tillstar.models.dimensions import LABELS
 from tillstar.models.sales import SUMMARY_GRAIN
 from tillstar.models.star import Star
+from tillstar.operators.series import fill_days
 from tillstar.scratch import materialize
 
 # A day counts half as much towards the current level as one this many days later.
@@ -22,37 +22,59 @@ RHYTHM_UNITS = 1000
 def backtest_demand(star: Star, horizon_days: int = 28) -> DataFrame:
     """Forecast the last `horizon_days` of sales from the days before, beside what really sold.
 
-    A forecast is the category's recent level times its factor for the weekday. `baseline_units`,
-    the plain mean of the training days, is the figure to beat.
+    `baseline_units`, the plain mean of the training days, is the figure to beat.
     """
+    sales, first_day, last_day = _daily_units(star)
+    return _forecast(sales, first_day, last_day - timedelta(days=horizon_days), last_day)
+
+
+def forecast_demand(star: Star, horizon_days: int = 28) -> DataFrame:
+    """Forecast the `horizon_days` that follow the latest sale."""
+    sales, first_day, last_day = _daily_units(star)
+    days = _forecast(sales, first_day, last_day, last_day + timedelta(days=horizon_days))
+    return days.select(*SUMMARY_GRAIN, "forecast_units")
+
+
+def _daily_units(star: Star) -> tuple[DataFrame, date, date]:
+    """The `units` per calendar day and category, and the first and last day that has any."""
     day = F.col("date_key")
-    sales = materialize(
-        star.daily_sales_summary.where(F.col("category").isNotNull() & star.calendar.contains(day))
-        .select(*SUMMARY_GRAIN, or_zero("units_sold").alias("units"))
-    )
+    usable = F.col("category").isNotNull() & star.calendar.contains(day)
+    units = or_zero("units_sold").alias("units")
+    sales = materialize(star.daily_sales_summary.where(usable).select(*SUMMARY_GRAIN, units))
     first_day, last_day = sales.agg(F.min(day), F.max(day)).first()
-    if last_day is None:
-        first_day = last_day = star.calendar.last_day
-    training = day <= last_day - timedelta(days=horizon_days)
+    return sales, first_day or star.calendar.first_day, last_day or star.calendar.first_day
+
+
+def _forecast(sales: DataFrame, first_day: date, last_known: date, last_day: date) -> DataFrame:
+    """The days after `last_known`: a category's recent level times its factor for the weekday."""
+    day = F.col("date_key")
+    is_known = day <= last_known
+    training = sales.where(is_known)
+    trained = sales.join(training.select(*LABELS).distinct(), list(LABELS), "left_semi")
+
+    # Null on the days to be forecast, so that nothing learned below can depend on them.
+    units = F.when(is_known, F.col("units"))
+    demand = F.when(is_known, F.greatest("units", F.lit(0)))
+    weight = F.when(is_known, F.pow(0.5, F.datediff(F.lit(last_known), day) / HALF_LIFE_DAYS))
 
     series = Window.partitionBy(*LABELS)
-    demand = F.when(training, F.greatest("units", F.lit(0)))
-    weekday_demand = F.sum(demand).over(Window.partitionBy(*LABELS, F.weekday(day)))
-    usual_share = _weekday_shares(sales.where(training))[F.weekday(day)]
-    factor = 7 * (weekday_demand + RHYTHM_UNITS * usual_share)
-    factor = or_zero(factor / (F.sum(demand).over(series) + RHYTHM_UNITS))
-    weight = F.when(training, F.pow(0.5, F.datediff(F.lit(last_day), day) / HALF_LIFE_DAYS))
-    level = ratio(F.sum(weight * demand).over(series), F.sum(weight * F.col("factor")).over(series))
+    same_weekday = Window.partitionBy(*LABELS, F.weekday(day))
+    borrowed = RHYTHM_UNITS * _weekday_shares(training)[F.weekday(day)]
+    share = (F.sum(demand).over(same_weekday) + borrowed) / (
+        F.sum(demand).over(series) + RHYTHM_UNITS
+    )
+    factor = F.col("factor")
+    level = ratio(F.sum(weight * demand).over(series), F.sum(weight * factor).over(series))
     return (
-        _every_day(sales, first_day, last_day, training)
-        .withColumn("factor", factor)
+        fill_days(trained, LABELS, "date_key", "units", first_day, last_day)
+        .withColumn("factor", F.coalesce(7 * share, F.lit(1)))
         .select(
             *SUMMARY_GRAIN,
             F.col("units").alias("actual_units"),
-            F.avg(F.when(training, F.col("units"))).over(series).alias("baseline_units"),
-            (or_zero(level) * F.col("factor")).alias("forecast_units"),
+            F.avg(units).over(series).alias("baseline_units"),
+            (or_zero(level) * factor).alias("forecast_units"),
         )
-        .where(~training)
+        .where(~is_known)
     )
 
 
@@ -62,17 +84,3 @@ def _weekday_shares(sales: DataFrame) -> Column:
     units = dict(by_weekday.collect())
     total = sum(units.values())
     return F.lit([units.get(weekday, 0) / total if total else 1 / 7 for weekday in range(7)])
-
-
-def _every_day(sales: DataFrame, first_day: date, last_day: date, training: Column) -> DataFrame:
-    """The series of the categories that have a training row, with 0 on days without one."""
-    return (
-        sales.groupBy(*LABELS)
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("date_key", "units"))).alias("by_day"),
-            F.bool_or(training).alias("has_history"),
-        )
-        .where("has_history")
-        .withColumn("date_key", each_day(F.lit(first_day), F.lit(last_day)))
-        .select(*SUMMARY_GRAIN, or_zero(F.try_element_at("by_day", "date_key")).alias("units"))
-    )

@@ -86,10 +86,15 @@ def _loose_ends(snapshots: DataFrame) -> DataFrame:
 
     by_store = Window.partitionBy("store").orderBy(day)
     following = [F.lead(day, steps).over(by_store) for steps in range(1, EXPORTS_TO_WAIT + 1)]
-    exports = snapshots.select("store", day).distinct().withColumn("following", F.array(*following))
+    exports = (
+        snapshots.select("store", day)
+        .distinct()
+        .withColumns({"previous": F.lag(day).over(by_store), "following": F.array(*following)})
+    )
     days = F.when(is_new, F.array(day)).otherwise(F.array_compact("following"))
     return (
         lookup_join(loose, exports, ["store", "export_date"], keys_from=ends)
+        .where(~is_new | F.col("previous").isNotNull())
         .withColumn("replaced_on", F.explode(days))
         .select(
             "store",

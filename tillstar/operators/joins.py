@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.skew import hot_key_lanes, is_small
+from tillstar.operators.skew import hot_key_lanes, is_small, is_small_per_partition
 from tillstar.schemas import INT, LONG, columns
 from tillstar.session import small_frame
 
@@ -45,12 +45,14 @@ def lookup_join(
         lookup = F.broadcast(lookup)
     elif is_small(source):
         lookup = lookup.join(F.broadcast(source.select(*keys).distinct()), keys, "left_semi")
-    elif lanes := hot_key_lanes(source, keys):
-        # The input partition decides the lane. Unlike a hash of the row it separates identical
-        # rows, and unlike a random number it is the same when a lost task is run again.
-        rows = _with_lane(rows, keys, lanes, F.spark_partition_id() % F.col("_lanes"))
-        lookup = _with_lane(lookup, keys, lanes, F.expr("explode(sequence(0, _lanes - 1))"))
-        keys.append("_lane")
+    else:
+        hashable = is_small_per_partition(lookup)
+        if lanes := hot_key_lanes(source, keys):
+            rows, lookup = _salted(rows, lookup, keys, lanes)
+            keys.append("_lane")
+        if hashable:
+            # Spares the sort of the large side.
+            lookup = lookup.hint("shuffle_hash")
 
     theirs = {key: f"_lookup_{key}" for key in keys}
     conditions = [F.col(key) == F.col(their_key) for key, their_key in theirs.items()]
@@ -79,14 +81,22 @@ def as_of_join(
     return lookup_join(rows, versions, keys, where=valid, keys_from=keys_from)
 
 
-def _with_lane(
-    rows: DataFrame, keys: Sequence[str], lanes: dict[int, int], lane: Column
-) -> DataFrame:
-    """Add `_lane`, computed from `_lanes`: the number of lanes that the row's key has."""
+def _salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], lanes: dict[int, int]
+) -> tuple[DataFrame, DataFrame]:
+    """Add `_lane`: one of its key's lanes to each row, and all of them to each lookup row.
+
+    The input partition decides a row's lane. Unlike a hash of the row it separates identical rows,
+    and unlike a random number it is the same when a lost task is run again.
+    """
     hot = small_frame(rows.sparkSession, lanes.items(), columns(_key_hash=LONG, _lanes=INT))
+    count = F.coalesce("_lanes", F.lit(1))
+
+    def with_lane(side: DataFrame, lane: Column) -> DataFrame:
+        marked = side.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_key_hash"), "left")
+        return marked.select(*side.columns, lane.alias("_lane"))
+
     return (
-        rows.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_key_hash"), "left")
-        .withColumn("_lanes", F.coalesce("_lanes", F.lit(1)))
-        .withColumn("_lane", lane)
-        .drop("_key_hash", "_lanes")
+        with_lane(rows, F.spark_partition_id() % count),
+        with_lane(lookup, F.explode(F.sequence(F.lit(0), count - 1))),
     )

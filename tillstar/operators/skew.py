@@ -6,7 +6,7 @@ The answers only steer where rows are processed, never which rows come out.
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.session import shuffle_partitions
@@ -19,8 +19,13 @@ LANES_PER_PARTITION = 4
 
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return _estimated_bytes(rows) <= _broadcast_limit(rows.sparkSession)
+
+
+def is_small_per_partition(rows: DataFrame) -> bool:
+    """Whether an even share of the rows for one shuffle partition would be small."""
+    spark = rows.sparkSession
+    return _estimated_bytes(rows) <= _broadcast_limit(spark) * shuffle_partitions(spark)
 
 
 def hot_key_lanes(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
@@ -56,3 +61,11 @@ def split_hot_keys(
         return rows, None
     is_hot = F.xxhash64(*keys).isin(*hot)
     return rows.where(~is_hot), rows.where(is_hot)
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -33,6 +33,9 @@ def clean_raw_tables(raw: RawTables, warehouse: Warehouse) -> RawTables:
     - `superseded`: a later load has the same id (for snapshots, on the same day), or the same
       load has a greater or identical row;
     - `orphan`: it is a line, and no header of its order is kept.
+
+    Whole rows are shuffled once, to find the winners. The contested ids and the missing orders are
+    saved, so that they can be broadcast when they turn out to be few.
     """
     with Workspace(raw.spark) as work:
         saved = concurrently(raw.spark, lambda feed: work.save(_winners(raw, feed)), FEEDS)
@@ -41,12 +44,14 @@ def clean_raw_tables(raw: RawTables, warehouse: Warehouse) -> RawTables:
         def split(feed: Feed) -> None:
             kept = winners[feed.table]
             unusable = raw.rows(feed).withColumn("reason", _defect(feed)).dropna(subset="reason")
-            rejects = [unusable, _superseded(raw, feed, kept)]
+            rejects = [unusable, _superseded(raw, feed, kept, work)]
             if feed is LINES:
                 headers = winners[ORDERS.table].select("order_id")
-                orphans = lookup_join(kept, headers, ["order_id"], "left_anti")
+                wanted = kept.select("order_id").distinct()
+                missing = work.save(wanted.join(headers, "order_id", "left_anti"))
+                orphans = lookup_join(kept, missing, ["order_id"], "left_semi")
                 rejects.append(orphans.withColumn("reason", F.lit("orphan")))
-                kept = lookup_join(kept, headers, ["order_id"], "left_semi")
+                kept = lookup_join(kept, missing, ["order_id"], "left_anti")
             warehouse.publish(cleaned_table(feed), kept)
             warehouse.publish(quarantine_table(feed), union_all(rejects))
 
@@ -89,13 +94,13 @@ def _winners(raw: RawTables, feed: Feed) -> DataFrame:
     return greatest_per_key(rows, identity, by=["loaded_at"], contenders=F.count("*"))
 
 
-def _superseded(raw: RawTables, feed: Feed, winners: DataFrame) -> DataFrame:
+def _superseded(raw: RawTables, feed: Feed, winners: DataFrame, work: Workspace) -> DataFrame:
     """All rows of the contested ids, less one copy of each winner."""
     rows, identity = _usable(raw, feed)
     whole_row = F.struct(*rows.columns)
     contested = winners.where(F.col("contenders") > 1).select(*identity, whole_row.alias("winner"))
     losers = (
-        lookup_join(rows, contested, identity, "inner")
+        lookup_join(rows, work.save(contested), identity, "inner")
         .groupBy(*rows.columns)
         .agg((F.count("*") - F.max(whole_row == F.col("winner")).cast("int")).alias("copies"))
     )

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import is_weekend, month_start, week_start
-from tillstar.functions.measures import money_sum_or_zero, or_zero, ratio
+from tillstar.functions.measures import money_sum_or_zero, ratio
 from tillstar.models.dimensions import LABELS
 from tillstar.models.sales import SUMMARY_GRAIN, sales_totals
 from tillstar.models.star import Star
+from tillstar.operators.series import fill_days
 
 BASELINE_DAYS = 28
 ANOMALY_SPREADS = 5
@@ -64,18 +65,11 @@ def weekly_growth(star: Star) -> DataFrame:
 def rolling_revenue(star: Star) -> DataFrame:
     """Every calendar day's revenue per category, with 7-day, 28-day and month-to-date totals."""
     day = F.col("date_key")
-    by_day = F.map_from_entries(F.collect_list(F.struct(day, "net_revenue")))
-    days = (
-        star.daily_sales_summary.where(star.calendar.contains(day))
-        .groupBy(*LABELS)
-        .agg(by_day.alias("by_day"))
-        .select(star.calendar.days().alias("date_key"), *LABELS, "by_day")
-        .select(
-            *SUMMARY_GRAIN,
-            is_weekend(day).alias("is_weekend"),
-            or_zero(F.try_element_at("by_day", day)).alias("net_revenue"),
-        )
-    )
+    calendar = star.calendar
+    sold = star.daily_sales_summary.where(calendar.contains(day))
+    days = fill_days(
+        sold, LABELS, "date_key", "net_revenue", calendar.first_day, calendar.last_day
+    ).select(*SUMMARY_GRAIN, is_weekend(day).alias("is_weekend"), "net_revenue")
     series = Window.partitionBy(*LABELS).orderBy(day)
     month = Window.partitionBy(*LABELS, month_start(day)).orderBy(day)
     revenue = F.sum("net_revenue")

@@ -82,6 +82,7 @@ class StoredTable:
         return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
 
     def read(self) -> DataFrame:
+        """The rows, with just the table's own columns."""
         return self.scan().select(*self.spec.schema.names)
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
@@ -106,6 +107,7 @@ class StoredTable:
         return keep
 
     def create_if_absent(self) -> None:
+        """Create the table without rows, unless it exists."""
         if not self.exists():
             self.overwrite(small_frame(self.spark, [], self._layout))
 

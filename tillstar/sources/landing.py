@@ -40,7 +40,7 @@ class Landing(Protocol):
         """For the given rows of the listing, one row per `piece` with its `content`."""
 
     def stream(self, files_per_batch: int) -> DataFrame:
-        """A stream of `ledger_key`, `file_mtime` and `content` that delivers each file once."""
+        """The listing as a stream, in which each file appears once, when it has landed."""
 
 
 def open_landing(spark: SparkSession, location: str) -> Landing:
@@ -73,7 +73,7 @@ class LandingArchive:
             self.spark.readStream.schema(LANDING_ARCHIVE)
             .options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
             .parquet(self.location)
-            .withColumnRenamed("file_path", "ledger_key")
+            .select(F.col("file_path").alias("ledger_key"), "file_mtime")
         )
 
 
@@ -114,7 +114,6 @@ class LandingFolder:
         return files.select(
             F.substr("path", F.lit(len(self.root.uri) + 2)).alias("ledger_key"),
             (F.unix_millis("modificationTime") / 1000).alias("file_mtime"),
-            "content",
         )
 
     def _subtree(self) -> fs.FileSystem:

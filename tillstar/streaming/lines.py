@@ -8,7 +8,6 @@ from tillstar.functions.keys import store_of
 from tillstar.functions.measures import money_sum
 from tillstar.models.staging import STAGE_LINES
 from tillstar.schemas import LOCAL_TIME, LONG, STAGED_LINES, TEXT, TOTAL_MONEY, columns
-from tillstar.scratch import Workspace
 from tillstar.sinks.table import TableSpec
 from tillstar.sinks.warehouse import BY_LOAD, Warehouse, by_month
 from tillstar.sources.feeds import LINES
@@ -48,8 +47,7 @@ def start_deduplication(
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
         .where("is_new")
     )
-    writer = first_sightings.writeStream.outputMode("update").foreachBatch(append)
-    return start(writer, warehouse, DISTINCT_LINES.name, interval)
+    return start(DISTINCT_LINES.name, first_sightings, append, warehouse, interval, "update")
 
 
 def start_hourly_revenue(
@@ -61,11 +59,9 @@ def start_hourly_revenue(
     a batch upserts the totals of whichever hours it has lines for.
     """
 
-    def upsert(batch: DataFrame, _batch_id: int) -> None:
+    def upsert(hours: DataFrame, _batch_id: int) -> None:
         table = warehouse.writable(HOURLY_REVENUE)
-        with Workspace(warehouse.spark) as work:
-            hours = work.save(batch)
-            table.delete_insert(hours, ["store", "hour_start"], search=table.partitions_of(hours))
+        table.delete_insert(hours, ["store", "hour_start"], search=table.partitions_of(hours))
 
     totals = (
         STAGE_LINES.apply(raw_stream(raw, LINES), store_of(F.col("ledger_key")).alias("store"))
@@ -78,5 +74,4 @@ def start_hourly_revenue(
         )
         .withColumn("hour_start", F.col("window.start"))
     )
-    writer = totals.writeStream.outputMode("update").foreachBatch(upsert)
-    return start(writer, warehouse, HOURLY_REVENUE.name, interval)
+    return start(HOURLY_REVENUE.name, totals, upsert, warehouse, interval, "update")

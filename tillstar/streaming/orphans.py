@@ -15,7 +15,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstar.functions.conversions import local_time_literal, to_money
 from tillstar.operators.joins import lookup_join
 from tillstar.schemas import LOCAL_TIME, MONEY, PROVENANCE, TEXT, columns
-from tillstar.scratch import Workspace
 from tillstar.session import small_frame
 from tillstar.sinks.table import TableSpec
 from tillstar.sinks.warehouse import BY_LOAD, Warehouse
@@ -51,18 +50,17 @@ def start_orphan_alerts(
     the line's deadline, or `advance_clock` has.
     """
 
-    def alert(batch: DataFrame, batch_id: int) -> None:
-        with Workspace(warehouse.spark) as work:
-            due = work.save(batch)
-            first, last = due.agg(F.min("loaded_at"), F.max("loaded_at")).first()
-            if first is None:
-                return
-            lines = raw.loaded_between(first, last + _DISORDER).rows(LINES)
-            lines = lines.withColumns(
-                {"order": _order_key(LINES), "net_price": to_money(F.col("net_price"))}
-            )
-            orphans = lookup_join(lines, due, ["order", "loaded_at"], "left_semi")
-            warehouse.writable(ORPHAN_ALERTS).append_once(orphans, str(batch_id))
+    def alert(due: DataFrame, batch_id: int) -> None:
+        first, last = due.agg(F.min("loaded_at"), F.max("loaded_at")).first()
+        if first is None:
+            return
+        lines = (
+            raw.loaded_between(first, last + _DISORDER)
+            .rows(LINES)
+            .withColumns({"order": _order_key(LINES), "net_price": to_money(F.col("net_price"))})
+        )
+        orphans = lookup_join(lines, due, ["order", "loaded_at"], "left_semi")
+        warehouse.writable(ORPHAN_ALERTS).append_once(orphans, str(batch_id))
 
     warehouse.ensure(ORPHAN_ALERTS, _CLOCK)
     lines = _arrivals(raw, LINES, warehouse).alias("line")
@@ -72,7 +70,7 @@ def start_orphan_alerts(
         .where(F.col("header.order").isNull())
         .select("line.order", "line.loaded_at")
     )
-    return start(unmatched.writeStream.foreachBatch(alert), warehouse, ORPHAN_ALERTS.name, interval)
+    return start(ORPHAN_ALERTS.name, unmatched, alert, warehouse, interval)
 
 
 def advance_clock(warehouse: Warehouse, now: datetime) -> None:

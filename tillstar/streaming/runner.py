@@ -1,13 +1,14 @@
 """What all streaming jobs share: their sources, checkpoints and triggers."""
 
 import threading
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillstar.scratch import Workspace
 from tillstar.session import SHUFFLE_SETTING, task_count
 from tillstar.sinks.warehouse import Warehouse
 from tillstar.sources.feeds import Feed
@@ -39,13 +40,28 @@ def raw_stream(raw: RawTables, feed: Feed) -> DataFrame:
 
 
 def start(
-    writer: DataStreamWriter, warehouse: Warehouse, job: str, interval: str | None
+    job: str,
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    warehouse: Warehouse,
+    interval: str | None,
+    mode: str = "append",
 ) -> StreamingQuery:
-    """Start a job from its checkpoint, to run every `interval` or until its input is used up."""
+    """Start a job from its checkpoint, to run every `interval` or until its input is used up.
+
+    `handle` gets each batch as a saved table, with its id. A stateful stream's batch must be
+    computed once and in full, even if the handler reads it several times, or not at all because a
+    stopped run has dealt with it.
+    """
+
+    def save_and_handle(batch: DataFrame, batch_id: int) -> None:
+        with Workspace(warehouse.spark) as work:
+            handle(work.save(batch), batch_id)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = stream.writeStream.outputMode(mode).foreachBatch(save_and_handle).trigger(**trigger)
     with _state_settings(warehouse.spark):
-        checkpoint = f"{warehouse.root}/checkpoints/{job}"
-        return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
+        return writer.start(checkpointLocation=f"{warehouse.root}/checkpoints/{job}")
 
 
 @contextmanager
