@@ -1,9 +1,12 @@
 """Reading export files and loading them. The damaged file contents are made up for the tests."""
 
 import csv
+import io
 import random
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import Stopped, assert_matches_sql, files_of, land, rows_of, stop, values_of
@@ -17,6 +20,7 @@ from tillstar.sinks.warehouse import LEDGER, raw_table
 from tillstar.sources.feeds import CATALOG, LINES, ORDERS
 from tillstar.sources.landing import PIECE_BYTES, in_pieces, unpack
 from tillstar.sources.records import accepted_rows, file_verdicts, malformed_records, read_records
+from tillstar.sources.tasks import cut_between_records
 
 
 def records_of(spark, feed, contents):
@@ -70,6 +74,19 @@ class TestRecords:
         assert accepted_rows(records, ORDERS).isEmpty()
 
 
+@settings(database=None, deadline=None, derandomize=True)
+@given(
+    rows=st.lists(st.lists(st.text('a,"\r\n', max_size=4), min_size=2, max_size=3), max_size=6),
+    piece_bytes=st.integers(1, 12),
+)
+def test_files_are_cut_only_between_records(rows, piece_bytes):
+    text = io.StringIO(newline="")
+    csv.writer(text).writerows(rows)
+    pieces = cut_between_records(io.BytesIO(text.getvalue().encode()), piece_bytes)
+    readers = [csv.reader(io.StringIO(piece.decode(), newline="")) for piece in pieces]
+    assert [row for reader in readers for row in reader] == rows
+
+
 class TestLoad:
     @pytest.fixture
     def landing(self, tmp_path):

@@ -33,14 +33,13 @@ def pair_affinity(star: Star, min_baskets: int = 5) -> DataFrame:
     for side in "ab":
         singles = _singles(sets).toDF(f"item_{side}", f"count_{side}")
         measured = lookup_join(measured, singles, [f"item_{side}"], "inner", keys_from=pairs)
-    together = F.col("pair_count")
+    together, count_a, count_b = map(F.col, ("pair_count", "count_a", "count_b"))
+    by_chance = count_a.cast("double") * count_b
     return measured.withColumns(
         {
-            "confidence_a_b": together / F.col("count_a"),
-            "confidence_b_a": together / F.col("count_b"),
-            "lift": together.cast("double")
-            * basket_total
-            / (F.col("count_a").cast("double") * F.col("count_b")),
+            "confidence_a_b": together / count_a,
+            "confidence_b_a": together / count_b,
+            "lift": together.cast("double") * basket_total / by_chance,
         }
     )
 
@@ -63,16 +62,7 @@ def suggestions(
 
     known = _singles(sets).where(F.col("basket_count") >= min_baskets).toDF("item_id", "baskets")
     offered = known.toDF("suggested_item_id", "suggested_baskets")
-    pairs = _pairs(sets).toDF("item_id", "suggested_item_id", "together")
-    companions = pairs.unionByName(pairs.toDF("suggested_item_id", "item_id", "together"))
-    by_popularity = known.orderBy(F.desc("baskets"), "item_id")
-    favourites = [row.item_id for row in by_popularity.take(count + 1)]
-    fallbacks = known.select(
-        "item_id",
-        F.explode(F.lit(favourites).cast("array<string>")).alias("suggested_item_id"),
-        F.lit(0).alias("together"),
-    )
-    candidates = companions.unionByName(fallbacks)
+    candidates = _companions(sets).unionByName(_fallbacks(known, count + 1))
     options = (
         candidates.where(F.col("item_id") != F.col("suggested_item_id"))
         .groupBy("item_id", "suggested_item_id")
@@ -88,6 +78,19 @@ def suggestions(
     return best.select("item_id", "position", "suggested_item_id", "score")
 
 
+def _companions(sets: DataFrame) -> DataFrame:
+    """Each pair as two candidates, one for each of its items."""
+    pairs = _pairs(sets).toDF("item_id", "suggested_item_id", "together")
+    return pairs.unionByName(pairs.toDF("suggested_item_id", "item_id", "together"))
+
+
+def _fallbacks(known: DataFrame, count: int) -> DataFrame:
+    """The `count` most popular items as candidates for every item."""
+    favourites = [row.item_id for row in known.orderBy(F.desc("baskets"), "item_id").take(count)]
+    suggested = F.explode(F.lit(favourites).cast("array<string>"))
+    return known.select("item_id", suggested.alias("suggested_item_id"), F.lit(0).alias("together"))
+
+
 def _mine(lines: DataFrame, min_baskets: int, max_size: int | None = None) -> tuple[DataFrame, int]:
     """The frequent sets in the baskets of these lines, and the number of baskets."""
     members = lines.select("order_id", "item_id").toDF("basket", "item").dropna().distinct()

@@ -1,6 +1,6 @@
 """Where margin comes from, and what moves it."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_start
@@ -33,7 +33,9 @@ def monthly_bridge(star: Star) -> DataFrame:
                 F.sum("margin_amount").alias("margin"),
             ).alias("now")
         )
-        .withColumn("before", _last_month("now", "item_id"))
+    )
+    month_earlier = items.select(
+        "item_id", F.add_months("month", 1).alias("month"), F.col("now").alias("before")
     )
     now, before = F.col("now"), F.col("before")
     effects = {
@@ -41,19 +43,17 @@ def monthly_bridge(star: Star) -> DataFrame:
         "price_effect": now["units"] * (now["price"] - before["price"]),
         "cost_effect": now["units"] * (before["cost"] - now["cost"]),
     }
-    months = items.groupBy("month").agg(
-        *[or_zero(F.sum(effect)).alias(name) for name, effect in effects.items()],
-        money_sum_or_zero(F.when(before.isNull(), now["margin"])).alias("gained_margin"),
-        money_sum_or_zero(before["margin"]).alias("continued_margin"),
-        money_sum(now["margin"]).alias("margin"),
-    )
-    return months.withColumn("previous_margin", or_zero(_last_month("margin"))).select(
-        "month",
-        "previous_margin",
-        *effects,
-        "gained_margin",
-        (F.col("previous_margin") - F.col("continued_margin")).alias("lost_margin"),
-        "margin",
+    return (
+        items.join(month_earlier, ["item_id", "month"], "full")
+        .groupBy("month")
+        .agg(
+            money_sum_or_zero(before["margin"]).alias("previous_margin"),
+            *[or_zero(F.sum(effect)).alias(name) for name, effect in effects.items()],
+            money_sum_or_zero(F.when(before.isNull(), now["margin"])).alias("gained_margin"),
+            money_sum_or_zero(F.when(now.isNull(), before["margin"])).alias("lost_margin"),
+            money_sum(now["margin"]).alias("margin"),
+        )
+        .dropna(subset="margin")
     )
 
 
@@ -191,10 +191,3 @@ def category_elasticity(star: Star) -> DataFrame:
         F.sum("months").alias("observation_count"),
         F.when(variation >= MIN_PRICE_VARIATION, F.sum("xy") / variation).alias("elasticity"),
     )
-
-
-def _last_month(name: str, *series: str) -> Column:
-    """A column's value in the calendar month before, in a series with one row per month."""
-    by_month = Window.partitionBy(*series).orderBy("month")
-    adjacent = F.lag("month").over(by_month) == F.add_months("month", -1)
-    return F.when(adjacent, F.lag(name).over(by_month))

@@ -110,5 +110,7 @@ def revenue_anomalies(star: Star) -> DataFrame:
 
 
 def _baseline_median(values: Column) -> Column:
+    """The median as a generator of one row, which Spark does not copy into each of its uses."""
     ordered, middle = F.sort_array(values), BASELINE_DAYS // 2
-    return (F.get(ordered, middle - 1) + F.get(ordered, middle)) * F.expr("0.5")
+    median = (F.get(ordered, middle - 1) + F.get(ordered, middle)) * F.expr("0.5")
+    return F.explode(F.array(median))
