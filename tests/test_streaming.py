@@ -48,6 +48,7 @@ def test_files_load_once_however_old_they_are(tmp_path, warehouse):
     assert warehouse.raw.rows(LINES).isEmpty()
 
     land(landing, "s1/20260301", ORDERS, [order("a")])
+    # A truncated file, made up for the test.
     land(landing, "s1/20260301", LINES, "header\ncut,off")
     ingest.start_ingest(str(landing), warehouse).awaitTermination()
     forget_last_commit(warehouse)

@@ -15,7 +15,7 @@ from tillstar.ingest.manifest import file_manifest, with_load_order
 from tillstar.insights import baskets, categorize, forecast, lineage, segments, successors, voids
 from tillstar.models.dimensions import Calendar
 from tillstar.models.staging import all_conversion_losses
-from tillstar.models.star import PublishedStar
+from tillstar.models.star import PublishedStar, Star
 from tillstar.plans.build import (
     TABLE_NAMES,
     BuildFailed,
@@ -44,7 +44,7 @@ MAINTENANCE = {
     "merge-lines": lambda star: merge_new_lines(star.warehouse, star),
     "merge-history": lambda star: update_history(star.warehouse, star.raw),
     "restate": lambda star: apply_catalog_corrections(star.warehouse, star.raw),
-    "refresh-summary": lambda star: refresh_summary(star.warehouse, star),
+    "refresh-summary": lambda star: refresh_summary(star.warehouse, Star(star.raw)),
     "refresh-sketches": lambda star: estimates.publish_sketches(star.warehouse, star),
     "compact": lambda star: compact_fact(star.warehouse),
 }

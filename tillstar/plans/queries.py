@@ -1,11 +1,11 @@
 """The warehouse jobs as queries over a data folder, each run in a sandbox.
 
-Incremental jobs replay the folder's load history: they run once for each of `REPLAY_CUTOFFS`, and
-see the raw rows that had been loaded by then.
+Incremental jobs replay the folder's load history: they run once for each of the `cutoffs`, on the
+raw rows that had been loaded by then, and a last time on all rows.
 """
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +33,7 @@ from tillstar.sources.feeds import CATALOG
 
 log = logging.getLogger(__name__)
 
-REPLAY_CUTOFFS = (datetime(2026, 7, 1), datetime(2026, 12, 1), None)
+REPLAY_CUTOFFS = (datetime(2026, 7, 1), datetime(2026, 12, 1))
 
 
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,37 +81,45 @@ def rebuild_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return box.warehouse.read(FACT_SALES)
 
 
-def fact_sales_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_sales_incremental(
+    spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = REPLAY_CUTOFFS
+) -> DataFrame:
     """The fact as it grows past its high-water mark, without the lines that came late."""
     box = Sandbox(spark, data_dir)
-    for _, star in _replay(box):
+    for _, star in _replay(box, cutoffs):
         extend_fact(box.warehouse, star)
     return box.warehouse.read(FACT_SALES)
 
 
-def fact_sales_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_sales_full_refresh(
+    spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = REPLAY_CUTOFFS
+) -> DataFrame:
     """Per day, what a full refresh changes in an incrementally grown fact."""
     box = Sandbox(spark, data_dir)
-    for _, star in _replay(box):
+    for _, star in _replay(box, cutoffs):
         extend_fact(box.warehouse, star)
     before = materialize(day_totals(box.warehouse))
     extend_fact(box.warehouse, Star(box.raw), full_refresh=True)
     return compare_days(before, day_totals(box.warehouse))
 
 
-def fact_sales_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_sales_backfill(
+    spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = REPLAY_CUTOFFS
+) -> DataFrame:
     """The incrementally grown fact after its recent months have been rebuilt from all lines."""
     box = Sandbox(spark, data_dir)
-    for _, star in _replay(box):
+    for _, star in _replay(box, cutoffs):
         extend_fact(box.warehouse, star)
     backfill_fact(box.warehouse, Star(box.raw))
     return box.warehouse.read(FACT_SALES)
 
 
-def fact_sales_keyed_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_sales_keyed_merge(
+    spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = REPLAY_CUTOFFS
+) -> DataFrame:
     """The fact as it grows by upserts, with the latest state of every line."""
     box = Sandbox(spark, data_dir)
-    for _, star in _replay(box):
+    for _, star in _replay(box, cutoffs):
         merge_new_lines(box.warehouse, star)
     return box.warehouse.read(FACT_SALES)
 
@@ -133,29 +141,33 @@ def restate_after_catalog_corrections(spark: SparkSession, data_dir: str) -> Dat
     return apply_catalog_corrections(box.warehouse, box.raw)
 
 
-def item_history_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_history_incremental(
+    spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = REPLAY_CUTOFFS
+) -> DataFrame:
     """The stored item history after each run that merges newly loaded exports into it."""
     box = Sandbox(spark, data_dir)
     states = []
-    for run, star in _replay(box):
+    for run, star in _replay(box, cutoffs):
         update_history(box.warehouse, star.raw)
         states.append(_state_after(run, box.warehouse.read(DIM_ITEM_HISTORY)))
     return union_all(states)
 
 
-def daily_summary_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_summary_incremental(
+    spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = REPLAY_CUTOFFS
+) -> DataFrame:
     """The stored summary after each run that extends the fact and refreshes the changed days."""
     box = Sandbox(spark, data_dir)
     states = []
-    for run, star in _replay(box):
+    for run, star in _replay(box, cutoffs):
         extend_fact(box.warehouse, star)
         refresh_summary(box.warehouse, star)
         states.append(_state_after(run, box.warehouse.read(INCREMENTAL_SUMMARY)))
     return union_all(states)
 
 
-def _replay(box: Sandbox) -> Iterator[tuple[int, Star]]:
-    for run, cutoff in enumerate(REPLAY_CUTOFFS, start=1):
+def _replay(box: Sandbox, cutoffs: Sequence[datetime]) -> Iterator[tuple[int, Star]]:
+    for run, cutoff in enumerate([*cutoffs, None], start=1):
         yield run, Star(box.raw.loaded_between(None, cutoff))
 
 

@@ -16,7 +16,7 @@ from tillstar.operators.joins import lookup_join
 from tillstar.operators.skew import is_small
 from tillstar.paths import SharedPath
 from tillstar.schemas import BINARY_FILE, TEXT, columns
-from tillstar.scratch import Workspace
+from tillstar.scratch import CODEC, Workspace
 from tillstar.session import concurrently, small_frame, task_count
 from tillstar.sinks.journal import Journal
 
@@ -208,7 +208,7 @@ class StoredTable:
         if order := [*below, *self.spec.cluster_by]:
             rows = rows.sortWithinPartitions(*order)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
-        writer.parquet(self._folder(partition).uri, partitionBy=below or None)
+        writer.parquet(self._folder(partition).uri, partitionBy=below or None, compression=CODEC)
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*self.spec.schema.names, *self._folders_of(rows))

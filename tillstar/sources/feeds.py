@@ -27,6 +27,7 @@ class Feed:
         return self.export_schema.names[0]
 
 
+# The raw tables, and the file names that the tills give their exports.
 CATALOG = Feed("item_snapshots", "retail_items_export.csv", schemas.CATALOG_EXPORT)
 ORDERS = Feed("pos_orders", "OrderDetails.csv", schemas.ORDER_EXPORT)
 LINES = Feed("pos_order_lines", "ItemSelectionDetails.csv", schemas.LINE_EXPORT)
