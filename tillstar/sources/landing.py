@@ -130,10 +130,11 @@ def in_pieces(files: DataFrame) -> DataFrame:
     return _read_pieces(files, files.schema, None)
 
 
-def unpack(files: DataFrame, folder: str) -> None:
-    """Restore archived files, with their modification times, below a mounted shared folder."""
+def unpack(files: DataFrame, folder: str) -> int:
+    """Restore archived files and their times below a mounted shared folder; return how many."""
     spread = files.repartition(task_count(files.sparkSession), "ledger_key")
-    spread.foreachPartition(partial(tasks.write_files, root=os.path.abspath(folder)))
+    write = partial(tasks.write_files, root=os.path.abspath(folder))
+    return spread.mapInArrow(write, columns(ledger_key=TEXT)).count()
 
 
 def _read_pieces(files: DataFrame, schema: StructType, root: fs.FileSystem | None) -> DataFrame:

@@ -15,7 +15,6 @@ from typing import BinaryIO
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import Row
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -77,13 +76,15 @@ def cut_between_records(file: BinaryIO, piece_bytes: int) -> Iterator[bytes]:
     yield unsent
 
 
-def write_files(files: Iterator[Row], root: str) -> None:
-    """Write each file's `content` to its `ledger_key` below a folder, and set its `file_mtime`."""
-    for file in files:
-        path = os.path.normpath(os.path.join(root, file.ledger_key))
-        if not path.startswith(root + os.sep):
-            raise ValueError(f"{file.ledger_key!r} lies outside the landing folder")
-        os.makedirs(os.path.dirname(path), exist_ok=True)
-        with open(path, "wb") as target:
-            target.write(file.content.encode())
-        os.utime(path, (file.file_mtime, file.file_mtime))
+def write_files(files: Batches, root: str) -> Batches:
+    """Write each file's `content` to its `ledger_key` below a folder, and pass the key on."""
+    for batch in files:
+        for file in batch.to_pylist():
+            path = os.path.normpath(os.path.join(root, file["ledger_key"]))
+            if not path.startswith(root + os.sep):
+                raise ValueError(f"{file['ledger_key']!r} lies outside the landing folder")
+            os.makedirs(os.path.dirname(path), exist_ok=True)
+            with open(path, "wb") as target:
+                target.write(file["content"].encode())
+            os.utime(path, (file["file_mtime"], file["file_mtime"]))
+        yield batch.select(["ledger_key"])
