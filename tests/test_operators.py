@@ -114,6 +114,15 @@ def test_frequent_sets_are_exact_with_and_without_bulk_baskets(spark, monkeypatc
     assert sorted(rows_of(found)) == sorted(expected)
 
 
+def test_a_basket_with_every_item_is_counted_but_not_paired_up(spark):
+    # Pairing up the tab's 100,000 items would take five billion rows.
+    items = spark.range(100_000).select("id", F.col("id").cast("string").alias("item"))
+    couples = items.select(F.floor(F.col("id") / 2).cast("string").alias("basket"), "item")
+    tab = items.select(F.lit("tab").alias("basket"), "item")
+    pairs = itemsets.frequent_sets(couples.union(tab), 2, max_size=2).where(F.size("items") == 2)
+    assert rows_of(pairs.groupBy("basket_count").count()) == [(2, 50_000)]
+
+
 def test_repeat_rows_across_chunks(spark, monkeypatch):
     monkeypatch.setattr(rows, "COPIES_PER_CHUNK", 3)
     counts = {"none": 0, "one": 1, "chunk": 3, "many": 8}
