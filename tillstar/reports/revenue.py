@@ -8,34 +8,49 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import is_weekend, month_start, week_start
-from tillstar.functions.measures import money_sum_or_zero, ratio
+from tillstar.functions.measures import money_sum, money_sum_or_zero, ratio, rounded_ratio
 from tillstar.models.dimensions import LABELS
 from tillstar.models.sales import SUMMARY_GRAIN, sales_totals
 from tillstar.models.star import Star
 from tillstar.operators.series import fill_days
 
+ROLLUP_LEVELS = ("total", "month", "group", "category")
 BASELINE_DAYS = 28
 ANOMALY_SPREADS = 5
 
 
 def monthly_rollup(star: Star) -> DataFrame:
-    """Monthly totals per category, with subtotals per group and month and a grand total."""
-    level = (
-        F.when(F.grouping("month") == 1, "total")
-        .when(F.grouping("category_group") == 1, "month")
-        .when(F.grouping("category") == 1, "group")
-        .otherwise("category")
-    )
-    totals = (
+    """Monthly totals per category, with subtotals per group and month and a grand total.
+
+    A distinct count in a rollup would shuffle every line once per level. Instead, an order's first
+    row in each group is marked, level by level, and those marks simply add up.
+    """
+    grain = ["month", *LABELS]
+    counts, amounts = ("line_item_count", "units_sold"), ("net_revenue", "total_margin")
+    within_order = Window.partitionBy("order_id").orderBy(*grain)
+    marks = {}
+    for depth, level in enumerate(ROLLUP_LEVELS):
+        group = F.struct("order_id", *grain[:depth])
+        is_first = ~group.eqNullSafe(F.lag(group).over(within_order))
+        marks[f"first_in_{level}"] = is_first.cast("int")
+
+    categories = (
         star.counted_sales.where(F.col("date_key").isNotNull())
         .withColumn("month", month_start("date_key"))
-        .rollup("month", *LABELS)
-        .agg(
-            *sales_totals("line_item_count"),
-            F.count_distinct("order_id").alias("order_count"),
-            *sales_totals("units_sold", "net_revenue", "total_margin", "blended_margin_pct"),
-            level.alias("level"),
-        )
+        .groupBy("order_id", *grain)
+        .agg(*sales_totals(*counts, *amounts))
+        .withColumns(marks)
+        .groupBy(*grain)
+        .agg(*[F.sum(name).alias(name) for name in (*counts, *amounts, *marks)])
+    )
+    own_depth = sum(1 - F.grouping(name) for name in grain)
+    totals = categories.rollup(*grain).agg(
+        F.sum("line_item_count").alias("line_item_count"),
+        F.array(*map(F.sum, marks))[own_depth].alias("order_count"),
+        F.sum("units_sold").alias("units_sold"),
+        *[money_sum(name).alias(name) for name in amounts],
+        rounded_ratio(F.sum("total_margin"), F.sum("net_revenue")).alias("blended_margin_pct"),
+        F.lit(list(ROLLUP_LEVELS))[own_depth].alias("level"),
     )
     return totals.select("level", *totals.columns[:-1])
 
