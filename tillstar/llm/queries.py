@@ -8,18 +8,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.llm import urls
-from tillstar.llm.corpus import ascii_lower
+from tillstar.llm.corpus import ascii_lower, in_fold
 from tillstar.llm.decontamination import Decontaminator
 from tillstar.llm.exact import ExactDeduplicator
+from tillstar.llm.extraction import MainTextExtractor
+from tillstar.llm.jaccard import JaccardJoin
+from tillstar.llm.language_model import score_documents
+from tillstar.llm.license_texts import FAMILY_NAMES
+from tillstar.llm.licenses import scan_licenses
 from tillstar.llm.packing import cut_into_pieces, pack
 from tillstar.llm.shards import TokenShards
 from tillstar.llm.tokens import Encoder, vocabulary_file
+from tillstar.llm.toxicity import ToxicityModel, train_toxicity_model
 from tillstar.scratch import Workspace
 
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = 2
 SEQUENCE_TOKENS = 1024
 
+# The folds that the two learned models never see, so that they can be judged on them.
+TOXICITY_TEST_FOLD = 0
+LANGUAGE_TEST_FOLD = 1
+
 SITE_POLICY = {
     "com/": urls.ALLOW,
     "example.com/en/": urls.BLOCK,
@@ -37,6 +47,52 @@ def production_encoder() -> Encoder:
     return Encoder(vocabulary_file(VOCABULARY), END_ID)
 
 
+def production_toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    labels = read_table(spark, data_dir, "labels").where(~in_fold(TOXICITY_TEST_FOLD))
+    return train_toxicity_model(read_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, by a model that saw no `held_out` label."""
+    model = production_toxicity_model(spark, data_dir)
+    scores = model.score(read_table(spark, data_dir, "documents"))
+    held_out = in_fold(TOXICITY_TEST_FOLD).alias("held_out")
+    return scores.select("doc_id", held_out, "score", "predicted")
+
+
+def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component under links of 0.9 Jaccard similarity of three-word shingles."""
+    join = JaccardJoin(shingle_words=3, threshold=0.9)
+    return join.components(read_table(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability by context mixing and by plain word frequencies."""
+    return score_documents(read_table(spark, data_dir, "documents"), in_fold(LANGUAGE_TEST_FOLD))
+
+
+def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document names a licence family, and the labels of all templates that it fits.
+
+    The `base` columns cover the bare family names. `score` is the share of words in any match.
+    """
+    families = [label for label, _ in FAMILY_NAMES]
+    base = F.filter("matches", lambda match: match["label"].isin(families))
+    labels = {
+        name: F.array_join(F.sort_array(F.array_distinct(matches["label"])), ",")
+        for name, matches in (("base_labels", base), ("labels", F.col("matches")))
+    }
+    return scan_licenses(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["start"]).alias("first_word"),
+        F.array_max(base["start"]).alias("last_word"),
+        *(listed.alias(name) for name, listed in labels.items()),
+        F.col("coverage").alias("score"),
+    )
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of texts that are equal but for A to Z case; the largest id stays."""
     deduplicator = ExactDeduplicator(normalize=ascii_lower, keep_largest=True)
@@ -71,3 +127,9 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     pieces = cut_into_pieces(docs, production_encoder(), SEQUENCE_TOKENS)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS).pieces
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, without the menus, adverts, comments and markup around it."""
+    texts = MainTextExtractor.train().extract(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.char_length("text").cast("long"))
