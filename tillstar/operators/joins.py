@@ -4,10 +4,12 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.skew import hot_key_lanes, is_small, is_small_per_partition
+from tillstar.operators.bloom import possibly_in
+from tillstar.operators.skew import hot_key_lanes, is_small
 from tillstar.schemas import INT, LONG, columns
 from tillstar.session import small_frame
 
@@ -45,14 +47,9 @@ def lookup_join(
         lookup = F.broadcast(lookup)
     elif is_small(source):
         lookup = lookup.join(F.broadcast(source.select(*keys).distinct()), keys, "left_semi")
-    else:
-        hashable = is_small_per_partition(lookup)
-        if lanes := hot_key_lanes(source, keys):
-            rows, lookup = _salted(rows, lookup, keys, lanes)
-            keys.append("_lane")
-        if hashable:
-            # Spares the sort of the large side.
-            lookup = lookup.hint("shuffle_hash")
+    elif lanes := hot_key_lanes(source, keys):
+        rows, lookup = _salted(rows, lookup, keys, lanes)
+        keys.append("_lane")
 
     theirs = {key: f"_lookup_{key}" for key in keys}
     conditions = [F.col(key) == F.col(their_key) for key, their_key in theirs.items()]
@@ -76,19 +73,31 @@ def as_of_join(
 
     A version is valid from `start` up to but not including `end`; a null `end` is open.
     """
+    return lookup_join(rows, versions, keys, where=valid_at(at, start, end), keys_from=keys_from)
+
+
+def valid_at(at: str, start: str = "valid_from", end: str = "valid_to") -> Column:
     moment = F.col(at)
-    valid = (F.col(start) <= moment) & (F.col(end).isNull() | (moment < F.col(end)))
-    return lookup_join(rows, versions, keys, where=valid, keys_from=keys_from)
+    return (F.col(start) <= moment) & (F.col(end).isNull() | (moment < F.col(end)))
+
+
+def narrowed_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop, without a shuffle, most rows whose keys are not in `wanted`, a table of just keys."""
+    keys = F.struct(*wanted.columns)
+    return possibly_in(rows, keys, wanted.select(keys))
+
+
+def rows_with_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The few rows of a large table whose keys are in `wanted`. The others are not shuffled."""
+    if not is_small(wanted):
+        rows = narrowed_to(rows, wanted)
+    return lookup_join(rows, wanted.distinct(), wanted.columns, "left_semi")
 
 
 def _salted(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], lanes: dict[int, int]
 ) -> tuple[DataFrame, DataFrame]:
-    """Add `_lane`: one of its key's lanes to each row, and all of them to each lookup row.
-
-    The input partition decides a row's lane. Unlike a hash of the row it separates identical rows,
-    and unlike a random number it is the same when a lost task is run again.
-    """
+    """Add `_lane`: one of its key's lanes to each row, and all of them to each lookup row."""
     hot = small_frame(rows.sparkSession, lanes.items(), columns(_key_hash=LONG, _lanes=INT))
     count = F.coalesce("_lanes", F.lit(1))
 
@@ -97,6 +106,21 @@ def _salted(
         return marked.select(*side.columns, lane.alias("_lane"))
 
     return (
-        with_lane(rows, F.spark_partition_id() % count),
+        with_lane(rows, F.pmod(_salt(rows), count).cast(INT)),
         with_lane(lookup, F.explode(F.sequence(F.lit(0), count - 1))),
     )
+
+
+def _salt(rows: DataFrame) -> Column:
+    """A number that tells even identical rows apart, and is the same when a task is run again.
+
+    It comes from a row's place in its file, which unlike a random number or a partition id lets
+    filters pass down to the scan. Rows that come from no file go by their input partition.
+    """
+    try:
+        origin = rows.metadataColumn("_metadata")
+        place = F.xxhash64(origin["file_size"], origin["row_index"])
+        rows.select(place)
+    except AnalysisException:
+        return F.spark_partition_id()
+    return place

@@ -20,6 +20,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Hash a lookup whose partitions turn out small, which spares the sort of the large side.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording a Python call site for every column expression slows down planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
