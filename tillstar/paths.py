@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -26,6 +29,14 @@ class SharedPath:
         """The operating system's name for this path, or None on HDFS and object stores."""
         return self.uri.removeprefix("file:") if self.uri.startswith("file:") else None
 
+    def for_tasks(self) -> fs.FileSystem:
+        """This folder as a file system that Python tasks can use, past any Hadoop mount table."""
+        uri = self.file_system.resolvePath(self.hadoop_path).toString() if self.exists() else self.uri
+        if uri.startswith("file:"):
+            return fs.SubTreeFileSystem(uri.removeprefix("file:"), fs.LocalFileSystem())
+        file_system, path = fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
+        return fs.SubTreeFileSystem(path, file_system)
+
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 

@@ -8,6 +8,9 @@ its real size.
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstar.paths import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_JOB_SETTING = "spark.tillstar.jobScratch"
 
 # Hex keys make up much of the data. This packs the fact a third smaller than Snappy, just as fast.
 CODEC = "zstd"
@@ -23,13 +27,16 @@ CODEC = "zstd"
 def scratch_root(spark: SparkSession) -> SharedPath:
     """The session's checkpoint folder. Only a single-machine session may do without one."""
     context = spark.sparkContext
-    location = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not location:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillstar-"))
-        location = context.getCheckpointDir()
-    return SharedPath(spark, location)
+    location = spark.conf.get(_JOB_SETTING, None) or spark.conf.get(CHECKPOINT_SETTING, None)
+    location = location or context.getCheckpointDir()
+    if not location and context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+    return SharedPath(spark, location or _local_scratch())
+
+
+@cache
+def _local_scratch() -> str:
+    return tempfile.mkdtemp(prefix="tillstar-")
 
 
 class Workspace:
@@ -60,3 +67,14 @@ class Workspace:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into the checkpoint folder, for a result that outlives the call."""
     return Workspace(rows.sparkSession).save(rows)
+
+
+@contextmanager
+def job_scratch(spark: SparkSession) -> Iterator[None]:
+    """Gather all that the session saves during the block in one workspace, which ends with it."""
+    with Workspace(spark) as work:
+        spark.conf.set(_JOB_SETTING, work.folder.uri)
+        try:
+            yield
+        finally:
+            spark.conf.unset(_JOB_SETTING)
