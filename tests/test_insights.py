@@ -146,6 +146,13 @@ class TestSuccessors:
         found = likely_successors(star_of(snapshots=january + february))
         assert rows_of(found, "old_item_id", "new_item_id") == [("old", "new")]
 
+    def test_an_item_that_loses_its_first_choice_gets_its_second(self, star_of):
+        january = [snapshot("a", price=10), snapshot("b", price=11)]
+        february = [snapshot(name, "2026-02-01", price=p) for name, p in (("c", 11.5), ("d", 12.5))]
+        found = likely_successors(star_of(snapshots=january + february))
+        links = rows_of(found, "old_item_id", "new_item_id", "score")
+        assert links == [("a", "d", 0.96), ("b", "c", 0.9913)]
+
     def test_hidden_barcode_links_are_found_again(self, spark, data_dir):
         _, links = run_sql(
             """

@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import configured, plan_of, rows_of
-from tillstar.operators import itemsets, rows
+from tillstar.operators import bloom, itemsets, rows
+from tillstar.operators.bloom import possibly_in, surely_not_in
 from tillstar.operators.components import connected_components
 from tillstar.operators.joins import lookup_join
 from tillstar.operators.ranking import rank_rows
@@ -46,6 +47,14 @@ class TestLookupJoin:
         [(_, largest)] = Counter(rows_of(placed)).most_common(1)
         assert largest < 1000
 
+    def test_identical_rows_of_one_file_are_spread(
+        self, spark, sides, as_if_large, uncoalesced, tmp_path
+    ):
+        sides[0].coalesce(1).write.parquet(str(tmp_path), "overwrite")
+        joined = lookup_join(spark.read.parquet(str(tmp_path)), sides[1], ["key"])
+        [(_, largest)] = Counter(rows_of(joined, "key", F.spark_partition_id())).most_common(1)
+        assert largest < 1000 and "SPARK_PARTITION_ID" not in plan_of(joined)
+
     def test_a_small_lookup_is_broadcast(self, sides):
         plan = plan_of(lookup_join(*sides, ["key"]))
         assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
@@ -62,6 +71,16 @@ class TestLookupJoin:
             lookup_join(*sides, ["key"], "full")
 
 
+@pytest.mark.parametrize(("words", "most_strangers"), [(2**20, 5), (2**8, 200), (1, 9_000)])
+def test_a_bloom_filter_of_any_size_splits_without_loss(spark, monkeypatch, words, most_strangers):
+    monkeypatch.setattr(bloom, "MAX_WORDS", words)
+    keys = spark.range(10_000).select(F.nullif("id", F.lit(0)).alias("key"))
+    wanted = keys.where("key % 10 = 0 OR key IS NULL")
+    passed, held = (rows_of(sieve(keys, "key", wanted)) for sieve in (possibly_in, surely_not_in))
+    assert set(rows_of(wanted)) <= set(passed) and len(passed) <= 1_000 + most_strangers
+    assert Counter(passed + held) == Counter(rows_of(keys))
+
+
 class TestRanking:
     @pytest.fixture
     def scores(self):
@@ -99,6 +118,7 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
 @pytest.mark.parametrize("bulk_size", [50, 3])
 def test_frequent_sets_are_exact_with_and_without_bulk_baskets(spark, monkeypatch, bulk_size):
     monkeypatch.setattr(itemsets, "BULK_SIZE", bulk_size)
+    monkeypatch.setattr(itemsets, "BLOCK_ITEMS", 2)
     rng = random.Random(3)
     baskets = [rng.sample("abcdefghijkl", rng.randint(1, 5)) for _ in range(200)]
     baskets += [list("wxyz")] * 6 + [list("stuv")] * 5 + [list("abcdefghijkl")]
@@ -123,6 +143,24 @@ def test_a_basket_with_every_item_is_counted_but_not_paired_up(spark):
     assert rows_of(pairs.groupBy("basket_count").count()) == [(2, 50_000)]
 
 
+@pytest.mark.parametrize("tabs", [2, 200])
+def test_any_number_of_bulk_baskets_proposes_no_pairs(spark, monkeypatch, tabs):
+    proposals, extend = [], itemsets._extend
+
+    def counting(*arguments):
+        proposals.append(extend(*arguments).count())
+        return extend(*arguments)
+
+    def baskets_of(size):
+        basket = F.concat(F.lit(f"{size}-"), F.floor(F.col("id") / size)).alias("basket")
+        return spark.range(tabs * 100).select(basket, F.col("id").cast("string").alias("item"))
+
+    monkeypatch.setattr(itemsets, "_extend", counting)
+    found = itemsets.frequent_sets(baskets_of(2).union(baskets_of(100)), 2, max_size=2)
+    assert found.where("size(items) = 2 AND basket_count = 2").count() == tabs * 50
+    assert proposals == [tabs * 50]
+
+
 def test_repeat_rows_across_chunks(spark, monkeypatch):
     monkeypatch.setattr(rows, "COPIES_PER_CHUNK", 3)
     counts = {"none": 0, "one": 1, "chunk": 3, "many": 8}

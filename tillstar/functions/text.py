@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 def normal_name(name: Column) -> Column:
     """The name in Unicode form NFC and lower case, with single spaces between its words.
 
-    Spark has no Unicode normalization, so this runs a pandas function. Apply it to distinct
-    names or to a dimension, not to a fact.
+    Spark has no Unicode normalization, so this runs a pandas function, once for each distinct
+    name of a batch. Apply it to a dimension, not to a fact.
     """
 
     # Defined here so that it travels by value and executors need not have this package.
     @F.pandas_udf("string")
     def fold(names: pd.Series) -> pd.Series:
-        return names.map(lambda text: normalize("NFC", text).lower(), na_action="ignore")
+        folded = {text: normalize("NFC", text).lower() for text in names.dropna().unique()}
+        return names.map(folded) if folded else names
 
     return F.trim(F.regexp_replace(fold(name), r"[ \t\r\n]+", " "))
 

@@ -10,27 +10,47 @@ from tillstar.models.staging import STAGE_SNAPSHOTS
 from tillstar.models.star import Star
 from tillstar.operators.joins import lookup_join
 from tillstar.operators.ranking import top_per_group
-from tillstar.scratch import materialize
+from tillstar.operators.rows import union_all
+from tillstar.scratch import Workspace, materialize
 
 # What each kind of likeness contributes to a match score, and the least score that is reported.
 MATCH_WEIGHTS = {"name_similarity": 0.55, "same_supplier": 0.25, "price_similarity": 0.2}
 MIN_MATCH_SCORE = 0.75
 
-# A successor first appears in one of this many exports after the old item's last.
-EXPORTS_TO_WAIT = 2
 
-
-def likely_successors(star: Star) -> DataFrame:
+def likely_successors(star: Star, exports_to_wait: int = 2) -> DataFrame:
     """Pairs of a discontinued item and the new item that probably replaced it.
 
-    A successor enters the same store's catalog soon after the old item has left it, under a name
-    that differs by one word at most. Items that a barcode already hands over are not considered.
-    An item has at most one successor and one predecessor; `score` says how alike they are, up to 1.
+    A successor enters the same store's catalog in one of the `exports_to_wait` exports after the
+    old item's last, under a name that differs by one word at most. Items that a barcode already
+    hands over are not considered. An item has at most one successor and one predecessor; `score`
+    says how alike they are, up to 1. Items that are each other's best choice are paired, and the
+    rest choose again until no pair is left.
     """
     store = store_of(F.col("ledger_key")).alias("store")
     snapshots = STAGE_SNAPSHOTS.apply(star.item_snapshots, store)
-    ends = _loose_ends(snapshots.dropna(subset=["item_id", "export_date"]))
+    ends = _loose_ends(snapshots.dropna(subset=["item_id", "export_date"]), exports_to_wait)
+    found = []
+    with Workspace(star.spark) as work:
+        while True:
+            ends = work.save(ends)
+            found.append(materialize(_mutual_best(work.save(_scored_pairs(ends)))))
+            if found[-1].isEmpty():
+                return union_all(found)
+            taken = F.explode(F.create_map(F.lit(False), "old_item_id", F.lit(True), "new_item_id"))
+            paired = found[-1].select(taken.alias("is_new", "item_id"))
+            ends = ends.join(paired, paired.columns, "left_anti")
+
+
+def _mutual_best(pairs: DataFrame) -> DataFrame:
+    best_first = [F.desc("score"), "replaced_on", "old_item_id", "new_item_id", "store"]
+    sides = ["old_item_id", "new_item_id"]
+    of_old, of_new = (top_per_group(pairs, [side], best_first, 1) for side in sides)
+    return of_old.join(of_new, sides, "left_semi").select(*pairs.columns)
+
 
+def _scored_pairs(ends: DataFrame) -> DataFrame:
+    """The nearest namesakes that are alike enough to be reported."""
     old, new = F.col("old"), F.col("new")
     shared_words = F.size(F.array_intersect(old["words"], new["words"]))
     prices = F.abs(old["price"]), F.abs(new["price"])
@@ -40,7 +60,7 @@ def likely_successors(star: Star) -> DataFrame:
         "price_similarity": or_zero(1 - ratio(F.abs(prices[0] - prices[1]), F.greatest(*prices))),
     }
     score = sum(F.col(name).cast("double") * weight for name, weight in MATCH_WEIGHTS.items())
-    matches = (
+    return (
         _nearest_namesakes(ends)
         .select(
             "store",
@@ -54,13 +74,9 @@ def likely_successors(star: Star) -> DataFrame:
         .withColumn("score", F.round(score, 4))
         .where(F.col("score") >= MIN_MATCH_SCORE)
     )
-    best_first = [F.desc("score"), "replaced_on", "old_item_id", "new_item_id", "store"]
-    for side in ("old_item_id", "new_item_id"):
-        matches = top_per_group(matches, [side], best_first, 1).drop("position")
-    return matches
 
 
-def _loose_ends(snapshots: DataFrame) -> DataFrame:
+def _loose_ends(snapshots: DataFrame, exports_to_wait: int) -> DataFrame:
     """Items as they were on entering or leaving a store's catalog, where no barcode explains it.
 
     `replaced_on` is a day on which the handover may have happened.
@@ -85,7 +101,7 @@ def _loose_ends(snapshots: DataFrame) -> DataFrame:
     loose = lookup_join(ends, barcodes, ["store", "barcode"]).where(~handed_over.eqNullSafe(True))
 
     by_store = Window.partitionBy("store").orderBy(day)
-    following = [F.lead(day, steps).over(by_store) for steps in range(1, EXPORTS_TO_WAIT + 1)]
+    following = [F.lead(day, steps).over(by_store) for steps in range(1, exports_to_wait + 1)]
     exports = (
         snapshots.select("store", day)
         .distinct()

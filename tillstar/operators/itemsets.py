@@ -1,25 +1,29 @@
 """Exact counts of the sets of items that occur together in enough baskets.
 
 Sets grow one item at a time, and only within a basket that holds two frequent sets with the same
-beginning (the AprioriTid method of Agrawal and Srikant, 1994). Rare items and rare sets therefore
-never get combined, and no basket is ever gathered into one row or one task.
+beginning (the AprioriTid method of Agrawal and Srikant, 1994). Rare items, rare pairs and rare sets
+therefore never get combined, and no basket is ever gathered into one row or one task.
 
 Bulk baskets, such as a house account that stays open all year, would still propose a quadratic
-number of pairs. So they are counted without being enumerated: each gets one bit, every set carries
-the bits of the bulk baskets that contain it, and a larger set's bits are the AND of its parts'.
-A frequent set is in `min_count` baskets and needs only the smallest of them to propose it. Hence
-a bulk basket proposes nothing from a set that is not also in `min_count - 1` larger ones.
+number of pairs. But a frequent set is in `min_count` baskets and needs only the smallest of them to
+propose it. So the `min_count - 1` largest bulk baskets of each set *rest*: they propose nothing
+from it, and are asked afterwards whether they hold what the others proposed. What a bulk basket
+must still pair up is cut into blocks for different tasks, however many such baskets there are.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.operators.bloom import possibly_in
 from tillstar.operators.joins import lookup_join
+from tillstar.operators.ranking import top_per_group
 from tillstar.operators.rows import union_all
 from tillstar.scratch import Workspace, materialize
+from tillstar.session import task_count
 
+# These only decide how the work is spread, never which sets are found.
 BULK_SIZE = 50
-BULK_BITS = 63
+BLOCK_ITEMS = 256
 
 
 def frequent_sets(members: DataFrame, min_count: int, max_size: int | None = None) -> DataFrame:
@@ -28,63 +32,57 @@ def frequent_sets(members: DataFrame, min_count: int, max_size: int | None = Non
     `members` has one row per `basket` and `item`, neither null. It is read several times, so it
     should be a saved table. Single items are sets too.
     """
-    candidates = members.withColumn("bit", _bulk_bit(members)).select(
-        "basket", "bit", F.array("item").alias("items"), F.col("bit").alias("bulk")
-    )
     levels = []
     with Workspace(members.sparkSession) as work:
+        sizes = members.groupBy("basket").agg(F.count("*").alias("bulk_size"))
+        sized = lookup_join(members, work.save(sizes.where(F.col("bulk_size") > BULK_SIZE)), ["basket"])
+        found = sized.select("basket", "bulk_size", F.array("item").alias("items"))
         while True:
-            frequent = materialize(_count(candidates).where(F.col("basket_count") >= min_count))
-            levels.append(frequent.drop("bulk"))
+            counts = found.groupBy("items").agg(F.count("*").alias("basket_count"))
+            frequent = materialize(counts.where(F.col("basket_count") >= min_count))
+            levels.append(frequent)
             # A set of n + 1 items has n + 1 subsets of n items, and all must be frequent.
             if len(levels) == max_size or frequent.count() <= len(levels):
                 return union_all(levels)
-            candidates = _extend(work.save(_proposers(candidates, frequent, min_count)))
-
-
-def _bulk_bit(members: DataFrame) -> Column:
-    """One bit for each of the largest baskets, lowest for the largest, and 0 for all others."""
-    sizes = members.groupBy("basket").count().where(F.col("count") > BULK_SIZE)
-    bulk = [row.basket for row in sizes.orderBy(F.desc("count"), "basket").take(BULK_BITS)]
-    none = F.lit(0).cast("long")
-    if not bulk:
-        return none
-    bits = F.map_from_arrays(F.lit(bulk), F.lit([1 << place for place in range(len(bulk))]))
-    return F.when(F.col("basket").isin(bulk), bits[F.col("basket")]).otherwise(none)
-
-
-def _count(candidates: DataFrame) -> DataFrame:
-    bulk = F.bit_or("bulk")
-    total = F.count_if(F.col("bit") == 0) + F.bit_count(bulk)
-    return candidates.groupBy("items").agg(total.alias("basket_count"), bulk.alias("bulk"))
-
-
-def _proposers(candidates: DataFrame, frequent: DataFrame, min_count: int) -> DataFrame:
-    """The occurrences of frequent sets from which larger sets have to be proposed."""
-    bit = F.col("bit")
-    larger_baskets = F.bit_count(F.col("bulk").bitwiseAND(bit - 1))
-    return (
-        lookup_join(candidates.drop("bulk"), frequent.select("items", "bulk"), ["items"], "inner")
-        .where((bit == 0) | (larger_baskets >= min_count - 1))
-        .select(
-            "basket",
-            bit,
-            "bulk",
-            F.slice("items", 1, F.size("items") - 1).alias("stem"),
-            F.element_at("items", -1).alias("last"),
-        )
-    )
-
-
-def _extend(proposers: DataFrame) -> DataFrame:
-    """Within a basket, merge sets that differ only in their last item."""
-    partners = proposers.select(
-        "basket", "stem", F.col("last").alias("next"), F.col("bulk").alias("next_bulk")
-    )
-    ascending = F.col("last") < F.col("next")
-    return lookup_join(proposers, partners, ["basket", "stem"], "inner", where=ascending).select(
-        "basket",
-        "bit",
-        F.concat("stem", F.array("last", "next")).alias("items"),
-        F.col("bulk").bitwiseAND(F.col("next_bulk")).alias("bulk"),
-    )
+            held = work.save(lookup_join(found, frequent.select("items"), ["items"], "left_semi"))
+            pairs = levels[1].select("items") if len(levels) > 1 else None
+            found = _larger_sets(held, pairs, min_count, work)
+
+
+def _larger_sets(
+    held: DataFrame, pairs: DataFrame | None, min_count: int, work: Workspace
+) -> DataFrame:
+    """All occurrences of the sets, one item larger than those `held`, that may be frequent."""
+    in_bulk = held.where(F.col("bulk_size").isNotNull())
+    largest = top_per_group(in_bulk, ["items"], [F.desc("bulk_size"), "basket"], min_count - 1)
+    resting = work.save(largest.drop("position"))
+    proposers = lookup_join(held, resting.drop("bulk_size"), ["basket", "items"], "left_anti")
+    proposed = work.save(_extend(proposers, pairs))
+    return proposed.unionByName(work.save(_in_resting_baskets(proposed, resting, in_bulk)))
+
+
+def _extend(proposers: DataFrame, pairs: DataFrame | None) -> DataFrame:
+    """Within a basket, merge sets that differ only in their last items, if those are a pair."""
+    stem, last = F.slice("items", 1, F.size("items") - 1).alias("stem"), F.element_at("items", -1)
+    blocks = F.coalesce(F.ceil(F.col("bulk_size") / BLOCK_ITEMS), F.lit(1))
+    own_block = F.pmod(F.xxhash64(last), blocks).alias("block")
+    every_block = F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block")
+    keys, tasks = ["basket", "stem", "block"], task_count(proposers.sparkSession)
+    sets = proposers.select("basket", "bulk_size", stem, last.alias("last"), own_block)
+    partners = proposers.select("basket", stem, last.alias("next"), every_block)
+    merged = sets.repartition(tasks, *keys).join(partners, keys).where(F.col("last") < F.col("next"))
+    ending = F.array("last", "next")
+    if pairs is not None:
+        merged = possibly_in(merged, ending, pairs)
+    return merged.select("basket", "bulk_size", F.concat("stem", ending).alias("items"))
+
+
+def _in_resting_baskets(proposed: DataFrame, resting: DataFrame, in_bulk: DataFrame) -> DataFrame:
+    """Where a proposed set occurs in a basket that rests for one of the two sets it was made of."""
+    without = [F.array_remove("items", F.element_at("items", place)) for place in (-1, -2)]
+    halves = F.explode(F.create_map(*without, *reversed(without))).alias("half", "other_half")
+    asked = proposed.select("items").distinct().select("items", halves)
+    asked = lookup_join(asked, resting.withColumnRenamed("items", "half"), ["half"], "inner")
+    present = in_bulk.select("basket", F.col("items").alias("other_half"))
+    confirmed = asked.join(present, present.columns, "left_semi")
+    return confirmed.select("basket", "bulk_size", "items").distinct()
