@@ -24,14 +24,17 @@ def stop(*_args, **_kwargs):
 @contextmanager
 def configured(spark, settings):
     """Change session settings for the duration of a block."""
-    before = {name: spark.conf.get(name) for name in settings}
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def rows_of(frame, *columns):
@@ -93,6 +96,22 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(frame):
+    """Run the frame, and return how many rows each of its shuffles moved."""
+    frame.collect()
+    counts, nodes = [], [frame._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        elif node.nodeName() == "Exchange":
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+        nodes += [node.children().apply(place) for place in range(node.children().size())]
+    return counts
+
+
 def _sort_key(row):
     exact = [str(value) for value in row if not isinstance(value, float)]
     return exact + [f"{value + 0.0:.6g}" for value in row if isinstance(value, float)]

@@ -3,22 +3,35 @@
 import csv
 import io
 import random
+from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.support import Stopped, assert_matches_sql, files_of, land, rows_of, stop, values_of
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    configured,
+    files_of,
+    land,
+    rows_of,
+    shuffled_rows,
+    stop,
+    values_of,
+)
 from tests.tables import export_text, line, order, snapshot, write_tables
 from tillstar.definitions import definition
 from tillstar.ingest import queries
 from tillstar.ingest.loader import REJECTED_RECORDS, Intake, load_pending
+from tillstar.sandbox import Sandbox
 from tillstar.schemas import DOUBLE, TEXT, columns
+from tillstar.scratch import materialize
 from tillstar.session import small_frame
 from tillstar.sinks.warehouse import LEDGER, raw_table
 from tillstar.sources.feeds import CATALOG, LINES, ORDERS
-from tillstar.sources.landing import PIECE_BYTES, in_pieces, unpack
+from tillstar.sources.landing import PIECE_BYTES, LandingFolder, in_pieces, unpack
 from tillstar.sources.records import accepted_rows, file_verdicts, malformed_records, read_records
 from tillstar.sources.tasks import cut_between_records
 
@@ -140,12 +153,33 @@ def test_unpacking_refuses_paths_outside_its_folder(spark, tmp_path):
     assert not (tmp_path / "escaped").exists()
 
 
-def test_paths_that_no_folder_can_hold_are_loaded_from_the_archive(spark, tmp_path):
-    paths = ["../a:b//OrderDetails.csv", "OrderDetails.csv"]
+def test_paths_that_no_folder_can_hold_do_not_change_how_the_others_are_read(spark, tmp_path):
+    paths = ["../a:b//OrderDetails.csv", "OrderDetails.csv", "s1/20260301/OrderDetails.csv"]
     content = export_text(ORDERS, [order()])
     files = [{"file_path": path, "file_mtime": -1.5, "content": content} for path in paths]
-    loaded = queries.load_daily_exports(spark, write_tables(tmp_path, files=files))
-    assert values_of(loaded, "ledger_key") == paths
+    box = Sandbox(spark, write_tables(tmp_path, files=files))
+    landing = box.deliver()
+    on_disk = Path(landing.removeprefix("file:"), paths[-1])
+    on_disk.write_text(export_text(ORDERS, [order("from the folder")]))
+    load_pending(spark, landing, box.warehouse_dir)
+    loaded = rows_of(box.warehouse.raw.rows(ORDERS), "ledger_key", "order_id")
+    assert loaded == list(zip(paths, ["o1", "o1", "from the folder"]))
+    assert values_of(box.warehouse.read(LEDGER), "file_mtime") == [-1.5] * 3
+
+
+def test_only_the_pieces_of_large_files_are_shuffled(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillstar.sources.landing.PIECE_BYTES", 1000)
+    land(tmp_path, "s1/20260301", ORDERS, [order()])
+    land(tmp_path, "s1/20260302", ORDERS, [order(str(number)) for number in range(2000)])
+    folder = LandingFolder(spark, str(tmp_path))
+    files = materialize(folder.listing().withColumn("source_type", F.lit(ORDERS.table)))
+    small = folder.read(files.where("file_bytes < 1000"))
+    assert sum(shuffled_rows(small)) == 1
+
+    records = materialize(read_records(folder.read(files)))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "2000"}):
+        rows = accepted_rows(records, ORDERS)
+        assert shuffled_rows(rows) == [] and rows.count() == 2001
 
 
 def test_the_upserted_ledger_matches_its_definition(spark, sample_dirs):

@@ -29,7 +29,7 @@ def file_manifest(
     return listing.join(known, "ledger_key", "left").select(
         "ledger_key",
         source_type.alias("source_type"),
-        "file_mtime",
+        *listing.drop("ledger_key").columns,
         "ledger_mtime",
         status.alias("status"),
     )
@@ -37,8 +37,7 @@ def file_manifest(
 
 def pending_files(manifest: DataFrame) -> DataFrame:
     """The files that a load would take."""
-    pending = manifest.where(F.col("status").isin(*PENDING))
-    return pending.select("ledger_key", "source_type", "file_mtime")
+    return manifest.where(F.col("status").isin(*PENDING)).drop("ledger_mtime", "status")
 
 
 def with_load_order(manifest: DataFrame) -> DataFrame:

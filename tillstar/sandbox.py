@@ -3,19 +3,14 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
 
 from tillstar.scratch import Workspace
 from tillstar.session import concurrently
 from tillstar.sinks.warehouse import LEDGER, Warehouse, raw_table
 from tillstar.sources.feeds import FEEDS, Feed
-from tillstar.sources.landing import LandingArchive, unpack
+from tillstar.sources.landing import LandingArchive, RestoredFolder
 from tillstar.sources.raw import RawTables
 
-# A store, a day and a file name that every file system accepts and Spark does not hide.
-_NAME = r"[A-Za-z0-9][\w .()-]{0,200}"
-_PLAIN_PATH = rf"\A{_NAME}/{_NAME}/{_NAME}\z"
-
 
 class Sandbox:
     """A new, empty warehouse in the session's checkpoint folder, next to a data folder.
@@ -39,19 +34,7 @@ class Sandbox:
         concurrently(self.spark, lambda copy: self.warehouse.publish(*copy), copies)
 
     def deliver(self, which: Column | None = None) -> str:
-        """Add the archived files, or some of them, to a landing area and return its location.
-
-        They become real files in dated folders wherever that can be done faithfully. An object
-        store cannot be given modification times, so there they are delivered as an archive.
-        """
-        everything = self.archive.files()
-        files = everything if which is None else everything.where(which)
-        folder = self.folder / "landing"
-        awkward = everything.where(~F.col("ledger_key").rlike(_PLAIN_PATH))
-        if folder.mounted_path and awkward.isEmpty():
-            folder.make_folder()
-            unpack(files, folder.mounted_path)
-            return folder.uri
-        packed = f"{folder}.parquet"
-        files.withColumnRenamed("ledger_key", "file_path").write.mode("append").parquet(packed)
-        return packed
+        """Add the archived files, or some of them, to a landing folder and return its location."""
+        files, landing = self.archive.files(), RestoredFolder(self.spark, f"{self.folder}/landing")
+        landing.restore(files if which is None else files.where(which))
+        return landing.root.uri

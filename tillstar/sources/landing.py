@@ -7,15 +7,12 @@ Content is handed on in pieces that end with a record. Parsing costs far more th
 this way one store's huge export is parsed by many tasks.
 """
 
-import os
-import re
 from functools import partial
 from typing import Protocol
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillstar.paths import SharedPath
 from tillstar.schemas import BINARY_FILE, BYTES, DOUBLE, LANDING_ARCHIVE, LONG, TEXT, columns
@@ -27,7 +24,11 @@ PIECE_BYTES = 2**20
 # A file stream ignores files a week older than its newest. Late exports are older than that.
 ANY_FILE_AGE = "36500d"
 
-_ENTRY = columns(path=TEXT, file_mtime=DOUBLE)
+_ENTRY = columns(path=TEXT, file_mtime=DOUBLE, file_bytes=LONG)
+
+# A store, a day and a file name that every file system accepts and Spark does not hide.
+_NAME = r"[A-Za-z0-9][\w .()-]{0,200}"
+_PLAIN_PATH = rf"\A{_NAME}/{_NAME}/{_NAME}\z"
 
 
 class Landing(Protocol):
@@ -45,8 +46,10 @@ class Landing(Protocol):
 
 def open_landing(spark: SparkSession, location: str) -> Landing:
     """The landing area at `location`; a name that ends in `.parquet` is an archive."""
-    kind = LandingArchive if str(location).endswith(".parquet") else LandingFolder
-    return kind(spark, location)
+    if str(location).endswith(".parquet"):
+        return LandingArchive(spark, location)
+    restored = RestoredFolder(spark, location)
+    return restored if restored.has_notes() else LandingFolder(spark, location)
 
 
 class LandingArchive:
@@ -90,9 +93,9 @@ class LandingFolder:
         self.root = SharedPath(spark, location)
 
     def listing(self) -> DataFrame:
-        expand = partial(tasks.expand_folders, file_system=self._subtree())
+        expand = partial(tasks.expand_folders, file_system=self.root.for_tasks())
         return (
-            small_frame(self.spark, [("", None)], _ENTRY)
+            small_frame(self.spark, [("", None, None)], _ENTRY)
             .mapInArrow(partial(expand, recursive=False), _ENTRY)
             .repartition(task_count(self.spark), "path")
             .mapInArrow(partial(expand, recursive=True), _ENTRY)
@@ -101,8 +104,12 @@ class LandingFolder:
         )
 
     def read(self, files: DataFrame) -> DataFrame:
+        """Files of one piece are parsed by the task that reads them; only larger ones move."""
         spread = files.repartition(task_count(self.spark), "ledger_key")
-        return _read_pieces(spread, columns(files.schema, content=BYTES), self._subtree())
+        is_whole = F.coalesce(F.col("file_bytes") <= PIECE_BYTES, F.lit(False))
+        root = self.root.for_tasks()
+        large = _scattered(_read_pieces(spread.where(~is_whole), root))
+        return _read_pieces(spread.where(is_whole), root).union(large)
 
     def stream(self, files_per_batch: int) -> DataFrame:
         files = (
@@ -114,33 +121,67 @@ class LandingFolder:
         return files.select(
             F.substr("path", F.lit(len(self.root.uri) + 2)).alias("ledger_key"),
             (F.unix_millis("modificationTime") / 1000).alias("file_mtime"),
+            F.col("length").alias("file_bytes"),
         )
 
-    def _subtree(self) -> fs.FileSystem:
-        """The folder as a file system that Python tasks can use."""
-        if self.root.mounted_path:
-            return fs.SubTreeFileSystem(self.root.mounted_path, fs.LocalFileSystem())
-        file_system, path = fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", self.root.uri))
-        return fs.SubTreeFileSystem(path, file_system)
+
+class RestoredFolder(LandingFolder):
+    """A folder tree made from archived files, on any shared file system.
+
+    Not every file system can be given modification times, and none takes every path. So a table of
+    notes beside the folder has each file's time, and the content of those that cannot be files.
+    """
+
+    def __init__(self, spark: SparkSession, location: str):
+        super().__init__(spark, location)
+        self._notes = LandingArchive(spark, f"{self.root}.notes.parquet")
+
+    def has_notes(self) -> bool:
+        return SharedPath(self.spark, self._notes.location).exists()
+
+    def restore(self, files: DataFrame) -> None:
+        """Add these rows of `LandingArchive.files` to the folder."""
+        is_plain = F.col("ledger_key").rlike(_PLAIN_PATH)
+        unpack(files.where(is_plain), self.root.uri)
+        notes = files.withColumn("content", F.when(~is_plain, F.col("content")))
+        notes = notes.withColumnRenamed("ledger_key", "file_path")
+        notes.write.parquet(self._notes.location, "append")
+
+    def listing(self) -> DataFrame:
+        found = super().listing().withColumnRenamed("file_mtime", "written")
+        mtime = F.coalesce("file_mtime", "written").alias("file_mtime")
+        noted = found.join(self._notes.listing(), "ledger_key", "full")
+        return noted.select("ledger_key", mtime, "file_bytes")
+
+    def read(self, files: DataFrame) -> DataFrame:
+        set_aside = self._notes.files().select("ledger_key", F.col("content").cast(BYTES)).dropna()
+        return super().read(files.join(set_aside, "ledger_key", "left"))
+
+    def stream(self, files_per_batch: int) -> DataFrame:
+        set_aside = self._notes.stream(files_per_batch).where(~F.col("ledger_key").rlike(_PLAIN_PATH))
+        return super().stream(files_per_batch).unionByName(set_aside, allowMissingColumns=True)
 
 
 def in_pieces(files: DataFrame) -> DataFrame:
     """Files that come with their `content` as one row per `piece`."""
     files = files.select(*files.drop("content").columns, F.col("content").cast(BYTES))
-    return _read_pieces(files, files.schema, None)
+    return _scattered(_read_pieces(files, None))
 
 
 def unpack(files: DataFrame, folder: str) -> int:
-    """Restore archived files and their times below a mounted shared folder; return how many."""
+    """Write archived files below a shared folder; return how many."""
+    root = SharedPath(files.sparkSession, folder)
+    root.make_folder()
     spread = files.repartition(task_count(files.sparkSession), "ledger_key")
-    write = partial(tasks.write_files, root=os.path.abspath(folder))
+    write = partial(tasks.write_files, root=root.for_tasks())
     return spread.mapInArrow(write, columns(ledger_key=TEXT)).count()
 
 
-def _read_pieces(files: DataFrame, schema: StructType, root: fs.FileSystem | None) -> DataFrame:
+def _read_pieces(files: DataFrame, root: fs.FileSystem | None) -> DataFrame:
     read = partial(tasks.read_pieces, piece_bytes=PIECE_BYTES, root=root)
-    return (
-        files.mapInArrow(read, columns(schema, piece=LONG))
-        .repartition(task_count(files.sparkSession), "ledger_key", "piece")
-        .withColumn("content", F.col("content").cast(TEXT))
-    )
+    pieces = files.mapInArrow(read, columns(files.drop("content").schema, content=BYTES, piece=LONG))
+    return pieces.withColumn("content", F.col("content").cast(TEXT))
+
+
+def _scattered(pieces: DataFrame) -> DataFrame:
+    return pieces.repartition(task_count(pieces.sparkSession), "ledger_key", "piece")

@@ -5,7 +5,7 @@ therefore import nothing from the package.
 """
 
 import io
-import os
+import posixpath
 import re
 import sys
 from codecs import BOM_UTF8
@@ -33,13 +33,14 @@ def expand_folders(entries: Batches, file_system: fs.FileSystem, recursive: bool
             found = file_system.get_file_info(inside)
             paths = [entry.path for entry in found]
             times = [entry.mtime_ns / 10**9 if entry.is_file else None for entry in found]
-            yield pa.record_batch([paths, times], schema=batch.schema)
+            sizes = [entry.size for entry in found]
+            yield pa.record_batch([paths, times, sizes], schema=batch.schema)
 
 
 def read_pieces(files: Batches, piece_bytes: int, root: fs.FileSystem | None) -> Batches:
     """Turn each file's row into one per piece, with the `piece` number and its `content`.
 
-    Files are opened by their `ledger_key` below `root`; without a root they bring their content.
+    A file that does not bring its content is opened by its `ledger_key` below `root`.
     """
     rows, size = [], 0
     for batch in files:
@@ -56,7 +57,8 @@ def read_pieces(files: Batches, piece_bytes: int, root: fs.FileSystem | None) ->
 
 
 def _open(file: dict, root: fs.FileSystem | None) -> BinaryIO:
-    return root.open_input_file(file["ledger_key"]) if root else io.BytesIO(file["content"])
+    content = file.get("content")
+    return root.open_input_file(file["ledger_key"]) if content is None else io.BytesIO(content)
 
 
 def cut_between_records(file: BinaryIO, piece_bytes: int) -> Iterator[bytes]:
@@ -76,15 +78,15 @@ def cut_between_records(file: BinaryIO, piece_bytes: int) -> Iterator[bytes]:
     yield unsent
 
 
-def write_files(files: Batches, root: str) -> Batches:
-    """Write each file's `content` to its `ledger_key` below a folder, and pass the key on."""
+def write_files(files: Batches, root: fs.FileSystem) -> Batches:
+    """Write each file's `content` to its `ledger_key` below `root`, and pass the key on."""
     for batch in files:
         for file in batch.to_pylist():
-            path = os.path.normpath(os.path.join(root, file["ledger_key"]))
-            if not path.startswith(root + os.sep):
+            path = posixpath.normpath(file["ledger_key"])
+            if path.split("/")[0] in ("", ".", ".."):
                 raise ValueError(f"{file['ledger_key']!r} lies outside the landing folder")
-            os.makedirs(os.path.dirname(path), exist_ok=True)
-            with open(path, "wb") as target:
+            if folder := posixpath.dirname(path):
+                root.create_dir(folder)
+            with root.open_output_stream(path, compression=None) as target:
                 target.write(file["content"].encode())
-            os.utime(path, (file["file_mtime"], file["file_mtime"]))
         yield batch.select(["ledger_key"])
