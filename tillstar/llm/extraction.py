@@ -18,6 +18,7 @@ from tillstar.llm.batches import Batches, text_slices
 from tillstar.llm.corpus import whole_text
 from tillstar.llm.dom import Node, parse_page
 from tillstar.llm.layouts import MAIN, SKIP, starter_pages
+from tillstar.llm.page_features import node_features
 from tillstar.llm.tree_model import BOILERPLATE, CONTENT, WRAPPER, TreeModel
 
 MAX_TRAINING_PAGES = 2_000
@@ -57,7 +58,7 @@ class MainTextExtractor:
         return cls(TreeModel.fit(pages, [marked_states(page) for page in pages]))
 
     def blocks(self, pages: DataFrame) -> DataFrame:
-        """`page_id`, `url` and all visible `blocks`, each a `text` and its `content` probability."""
+        """`page_id`, `url` and the visible `blocks`: each `text` with its `content` probability."""
         keys = F.col("page_id").cast("long"), F.col("url").cast("string")
         rows = pages.select(*keys, whole_text("html").alias("html"))
         return rows.mapInArrow(partial(_judge_pages, model=self.model), _JUDGED)
@@ -70,7 +71,7 @@ class MainTextExtractor:
 
 
 def marked_states(page: list[Node]) -> list[int]:
-    """The state of each node of a labelled page."""
+    """The state of each node of a labelled page. Of nested equals, the innermost is the content."""
     states = [WRAPPER]
     for node in page[1:]:
         is_main = MAIN in node.attributes or states[node.parent] == CONTENT
@@ -79,6 +80,9 @@ def marked_states(page: list[Node]) -> list[int]:
         parent = page[number].parent
         if states[number] < states[parent]:
             states[parent] = WRAPPER
+    for number, features in enumerate(node_features(page)[0][1:], 1):
+        if not features and states[page[number].parent] == WRAPPER:
+            states[number] = WRAPPER
     return states
 
 

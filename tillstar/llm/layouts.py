@@ -8,11 +8,11 @@ from random import Random
 
 MAIN, SKIP = "data-main", "data-skip"
 
-_WORDS = "harbour lantern meadow quietly over the a of and river stone carried morning under".split()
+_WORDS = "harbor lantern meadow quietly over the a of and river stone carried morning under".split()
 _MANNERS = ("semantic", "named", "bare")
 
 
-def starter_pages(count: int = 240, seed: int = 0) -> list[str]:
+def starter_pages(count: int = 360, seed: int = 0) -> list[str]:
     """Pages in which `data-main` marks the main text and `data-skip` what interrupts it."""
     chance = Random(seed)
     return [_Composer(chance, _MANNERS[number % 3]).page() for number in range(count)]
@@ -28,11 +28,13 @@ class _Composer:
             return self._flat_page()
         column = self._some(0.3, self._menu) + self._article()
         column += self._some(0.4, self._related, self._advert, self._comments, self._form)
+        if self.manner == "semantic":
+            column += self._some(0.3, lambda: f"<div>{self._paragraphs(1, 6)}</div>")
         if self.chance.random() < 0.6:
             column = self._box("main", "main content column", column)
         columns = self.chance.sample([column, self._some(0.6, self._sidebar)], 2)
-        if self.chance.random() < 0.1:
-            middle = f"<table><tr><td>{columns[0]}<td>{columns[1]}</table>"
+        if self.chance.random() < 0.2:
+            middle = f"<table><tr><td>{self._menu()}<td>{columns[0]}<td>{columns[1]}</table>"
         else:
             middle = self._wrapped("".join(columns))
         top = self._some(0.6, self._notice, self._masthead, self._menu, self._advert)
@@ -52,7 +54,10 @@ class _Composer:
             title = self._box("header", "entry-header headline", title + self._paragraphs(0, 1))
         body = "".join(self._passage() for _ in range(self.chance.choice([1, 2, 4, 8, 12])))
         if self.chance.random() < 0.4:
-            body = self._box("div", "entry-content article-body text", body)
+            name = self.chance.choice(["entry-content", "article-body", "part"])
+            parts = [body, self._paragraphs(1, 2)][: self.chance.randint(1, 2)]
+            parts = parts[:1] if self.manner == "bare" else parts
+            body = "".join(self._box("div", name, part) for part in parts)
         if self.manner == "semantic" and self.chance.random() < 0.3:
             body = self._paragraphs(0, 1) + f"<section>{body}</section>"
             body += f"<section>{self._heading()}{self._passage()}</section>{self._paragraphs(0, 1)}"
@@ -76,9 +81,12 @@ class _Composer:
             f"<p>{self._link(8)}</p>",
             f"{self._words(5, 40)}<br>",
         ]
-        passage = self.chance.choice(special) if self.chance.random() < 0.4 else self._paragraphs(1, 1)
+        is_special = self.chance.random() < 0.4
+        passage = self.chance.choice(special) if is_special else self._paragraphs(1, 1)
         # Without a name, an advert among paragraphs looks like one of them and would teach nothing.
-        inserts = [self._related, self._form] + [self._advert, self._sidebar] * (self.manner != "bare")
+        inserts = [self._related, self._form]
+        if self.manner != "bare":
+            inserts += [self._advert, self._sidebar]
         return passage + self._some(0.06, *inserts, mark=SKIP)
 
     def _masthead(self, mark: str = "") -> str:
@@ -91,7 +99,8 @@ class _Composer:
         return self._box("nav", "menu navbar breadcrumbs", self._links(2), mark)
 
     def _related(self, mark: str = "") -> str:
-        return self._box("aside", "related share tags", self._some(0.5, self._heading) + self._links(8), mark)
+        inner = self._some(0.5, self._heading) + self._links(8)
+        return self._box("aside", "related share tags", inner, mark)
 
     def _sidebar(self, mark: str = "") -> str:
         inner = self._some(0.6, self._heading, lambda: self._links(6)) + self._paragraphs(1, 2, 30)
@@ -116,14 +125,15 @@ class _Composer:
         if mark and self.manner == "bare":
             return ""
         thread = "".join(comment() for _ in range(self.chance.randint(1, 6)))
-        return self._box("div", "comments", self._some(0.5, lambda: "<h3>Comments</h3>") + thread, mark)
+        heading = self._some(0.5, lambda: "<h3>Comments</h3>")
+        return self._box("div", "comments", heading + thread, mark)
 
     def _footer(self, mark: str = "") -> str:
         line = self.chance.choice(["© {}", "<p>© {}</p>", "<p>{}</p>"]).format(self._words(2, 20))
         return self._box("footer", "footer legal", self._some(0.5, self._menu) + line, mark)
 
     def _box(self, tag: str, names: str, inner: str, mark: str = "") -> str:
-        """An element for one purpose, which shows in its `tag`, in one of its `names`, or nowhere."""
+        """An element whose purpose shows in its `tag`, in one of its `names`, or nowhere."""
         if self.manner == "semantic" and tag != "div":
             return f"<{tag} {mark}>{inner}</{tag}>"
         name = "" if self.manner == "bare" else self.chance.choice(names.split())

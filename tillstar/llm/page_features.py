@@ -2,7 +2,7 @@
 
 import re
 from bisect import bisect
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 from tillstar.llm.dom import TEXT, Node
 
@@ -19,11 +19,11 @@ _KINDS = {
 }
 _HINTS = {
     "aside": "ad ads advert advertisement advertising adverts affiliate alert banner breadcrumb "
-    "breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright crumbs "
-    "dialog disclaimer discussion disqus feedback foot footer gdpr legal login masthead menu modal "
+    "breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright "
+    "crumbs dialog disclaimer discussion feedback foot footer gdpr legal login masthead menu modal "
     "nav navbar navigation newsletter notice pager pagination popular popup promo rail recommended "
-    "related replies reply respond responses search share sharing side sidebar signup social sponsor "
-    "sponsored subscribe tags teaser toolbar topbar trending widget",
+    "related replies reply respond responses search share sharing side sidebar signup social "
+    "sponsor sponsored subscribe tags teaser toolbar topbar trending widget",
     "main": "article body content entry main post prose story text",
     "top": "head header top",
     "modifier": "has no with without",
@@ -39,47 +39,127 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 KIND_OF_TAG = {tag: kind for kind, tags in _KINDS.items() for tag in tags.split()}
 HINT_OF_WORD = {word: hint for hint, words in _HINTS.items() for word in words.split()}
+_RUNNING_TEXT = {TEXT, "prose", "item", "row", "cell"}
 _HOLDS_TEXT = {TEXT, "h1", "heading", "list", "item", "prose"}
 
 
-def node_features(nodes: list[Node]) -> tuple[list[list[str]], list[float]]:
-    """The names of each node's features, and each node's own share of the page's text.
+def node_features(nodes: list[Node]) -> tuple[list[tuple[str, ...]], list[float]]:
+    """The names of each node's features, and each node's own share of the page's text."""
+    page = _Outline(nodes)
+    shares = [len(node.text) / max(page.chars[0], 1) for node in nodes]
+    return [tuple(page.features(number)) for number in range(len(nodes))], shares
 
-    A plain box that only wraps what its parent holds has no features.
+
+class _Outline:
+    """Totals over each node's subtree, and where it lies as seen from the page's *core*.
+
+    The core is the container with the most running text of its own. It is only a landmark: whether
+    it is content, and how far the content reaches around it, is for the model to say.
     """
-    kinds = [KIND_OF_TAG.get(node.tag, node.tag) for node in nodes]
-    hints = [_hints(node, kind) for node, kind in zip(nodes, kinds, strict=True)]
-    chars = _subtree_sums(nodes, [len(node.text) for node in nodes])
-    linked = _subtree_sums(nodes, [node.linked_chars for node in nodes])
-    controls = _subtree_sums(nodes, [node.controls for node in nodes])
-    titles = _subtree_sums(nodes, [kind == "h1" for kind in kinds])
-    notices = _subtree_sums(nodes, [_notice_chars(node.text) for node in nodes])
-    places = _places(nodes, kinds, _core(nodes, kinds, hints, titles))
-
-    def features(number: int, node: Node) -> Iterator[str]:
-        place, kind, size = places[number], kinds[number], max(chars[number], 1)
-        on_path = place in ("core", "above")
-        if "aside" in hints[number] and not titles[number] and place != "above":
-            yield from ("set aside", f"{place} set aside")
-            return
-        if place == "above" and kind == "box" and not hints[number] and size == chars[node.parent]:
+
+    def __init__(self, nodes: list[Node]):
+        self.nodes = nodes
+        self.kinds = [KIND_OF_TAG.get(node.tag, node.tag) for node in nodes]
+        self.hints = list(map(_hints, nodes, self.kinds))
+        self.chars = self._totals(len(node.text) for node in nodes)
+        self.linked = self._totals(node.linked_chars for node in nodes)
+        self.controls = self._totals(node.controls for node in nodes)
+        self.titles = self._totals(kind == "h1" for kind in self.kinds)
+        self.notices = self._totals(_notice_chars(node.text) for node in nodes)
+
+        self.core = step = self._find_core()
+        self.toward_core: dict[int, int] = {}
+        while step:
+            self.toward_core[nodes[step].parent], step = step, nodes[step].parent
+        articles = [n for n in (self.core, *self.toward_core) if self.kinds[n] == "article"]
+        self.article = max(articles, default=None)
+        self.in_aside = self._within_asides(spared={self.core, *self.toward_core})
+
+    def features(self, number: int) -> Iterator[str]:
+        """What lies within an aside has none, and so shares that aside's fate."""
+        if number in self.toward_core:
+            yield from self._above_core(number)
+        elif "aside" in self.hints[number] and not (number == self.core and self.titles[number]):
+            yield from ("set aside", f"core set aside: {number == self.core}")
+        elif number == self.core:
+            yield from self._described(number, "core")
+        elif not self.in_aside[number]:
+            yield from self._off_the_path(number)
+
+    def _above_core(self, number: int) -> Iterator[str]:
+        """An element that holds no text beside its child's has no features."""
+        inner = self.toward_core[number]
+        adds_title = self.titles[number] and not self.titles[inner]
+        if self.chars[number] > self.chars[inner]:
+            place = "above, first with a title" if adds_title else "above"
+            yield from self._described(number, place)
+
+    def _off_the_path(self, number: int) -> Iterator[str]:
+        node, kind = self.nodes[number], self.kinds[number]
+        if node.parent in self.toward_core:
+            side = "before" if number < self.core else "after"
+            yield from self._described(number, side)
+            yield f"length {bisect((30, 100, 400), self.chars[number])}"
+            if self.article is not None:
+                yield f"in the core's article: {node.parent >= self.article}"
+            beside = self.nodes[self.toward_core[node.parent]]
+            if (node.attributes.get("class") or 0) == beside.attributes.get("class"):
+                yield "named like the core's branch"
+        elif kind in _RUNNING_TEXT:
+            yield "running text"
             return
-        yield from (place, f"{place} {kind}", *(f"{place} {hint} hint" for hint in hints[number]))
-        if titles[number]:
-            yield f"{place} with title"
-        if place != "inside" or kind not in (TEXT, "prose", "item", "cell", "row"):
-            yield f"{place} links {bisect((0.3, 0.7), linked[number] / size)}"
-        if not on_path:
-            yield from (kind, f"{kind} in {kinds[node.parent]}")
-            yield from (f"{hint} hint" for hint in hints[number])
-        if not on_path and place != "inside":
-            yield f"length {bisect((30, 100, 400), size)}"
-        if not on_path and kind not in _HOLDS_TEXT:
-            yield from ["controls"] * bool(controls[number])
-            yield from ["notice"] * (notices[number] > size / 2)
-
-    shares = [len(node.text) / max(chars[0], 1) for node in nodes]
-    return [list(features(number, node)) for number, node in enumerate(nodes)], shares
+        else:
+            yield from self._described(number, "inside")
+        yield from (f"links {self._link_level(number)}", f"{kind} in {self.kinds[node.parent]}")
+        if kind not in _HOLDS_TEXT:
+            yield from ["controls"] * bool(self.controls[number])
+            yield from ["notice"] * (2 * self.notices[number] > self.chars[number])
+
+    def _described(self, number: int, place: str) -> Iterator[str]:
+        yield place
+        yield f"{place}: {self.kinds[number]}"
+        yield f"{place}: links {self._link_level(number)}"
+        yield from (f"{place}: {hint} hint" for hint in self.hints[number])
+        yield from [f"{place}: title"] * bool(self.titles[number])
+
+    def _link_level(self, number: int) -> int:
+        return bisect((0.3, 0.7), self.linked[number] / max(self.chars[number], 1))
+
+    def _totals(self, own: Iterable[int]) -> list[int]:
+        totals = list(own)
+        for number in range(len(totals) - 1, 0, -1):
+            totals[self.nodes[number].parent] += totals[number]
+        return totals
+
+    def _within_asides(self, spared: set[int]) -> list[bool]:
+        within = [False]
+        for number, node in enumerate(self.nodes[1:], 1):
+            is_aside = "aside" in self.hints[number] and number not in spared
+            within.append(is_aside or within[node.parent])
+        return within
+
+    def _find_core(self) -> int:
+        """Text counts for more inside an article or beside the title, and hardly in an aside."""
+        in_aside = self._within_asides(spared={n for n, titles in enumerate(self.titles) if titles})
+        container, emphasis = [0], [1]
+        mass = [0.0] * len(self.nodes)
+        for number, node in enumerate(self.nodes[1:], 1):
+            kind, hints, has_title = self.kinds[number], self.hints[number], self.titles[number]
+            own = 4 if kind in ("article", "main") or "main" in hints else 1
+            own = 1_000 if kind == "article" and has_title else own
+            emphasis.append(max(emphasis[node.parent], own))
+            container.append(container[node.parent] if kind in _HOLDS_TEXT else number)
+            is_top = self.kinds[container[-1]] == "header" or "top" in self.hints[container[-1]]
+            worth = 0.1 if is_top else 4 if self.titles[container[-1]] else 1
+            worth *= 1e-6 if in_aside[number] else emphasis[-1]
+            mass[container[-1]] += worth * (len(node.text) - 0.99 * node.linked_chars)
+        sizes = self._totals(1 for _ in self.nodes)
+        for number, node in enumerate(self.nodes):
+            # Paragraphs that each have a plain box of their own belong to the box around them all.
+            if self.kinds[number] == "box" and not self.hints[number] and not self.titles[number]:
+                is_paragraph = emphasis[node.parent] > 1 and sizes[number] == 2
+                mass[container[node.parent]] += (1 if is_paragraph else 0.6) * mass[number]
+        return max(range(len(mass)), key=mass.__getitem__)
 
 
 def _hints(node: Node, kind: str) -> list[str]:
@@ -98,53 +178,3 @@ def _hints(node: Node, kind: str) -> list[str]:
 
 def _notice_chars(text: str) -> int:
     return len(text) if len(text) <= _NOTICE_CHARS and _NOTICE.search(text) else 0
-
-
-def _subtree_sums(nodes: list[Node], values: list[int]) -> list[int]:
-    for number in range(len(nodes) - 1, 0, -1):
-        values[nodes[number].parent] += values[number]
-    return values
-
-
-def _core(nodes: list[Node], kinds: list[str], hints: list[list[str]], titles: list[int]) -> int:
-    """The container with the most running text of its own, as a landmark to place others by.
-
-    Text counts for more inside an article or beside the title, and for far less inside an aside.
-    """
-    container, in_article, in_aside = [0], [False], [False]
-    mass = [0.0] * len(nodes)
-    for number, node in enumerate(nodes[1:], 1):
-        is_article = kinds[number] in ("article", "main") or "main" in hints[number]
-        container.append(container[node.parent] if kinds[number] in _HOLDS_TEXT else number)
-        in_article.append(in_article[node.parent] or is_article)
-        in_aside.append(in_aside[node.parent] or "aside" in hints[number] and not titles[number])
-        clues = in_article[number] + bool(titles[container[number]])
-        worth = (1, 4, 1_000)[clues] / (1e6 if in_aside[number] else 1)
-        mass[container[number]] += worth * (len(node.text) - 0.99 * node.linked_chars)
-    for number in range(1, len(nodes)):
-        # Paragraphs that each have a plain box of their own belong to the box around them all.
-        if mass[number] and kinds[number] == "box" and not hints[number]:
-            mass[container[nodes[number].parent]] += 0.6 * mass[number]
-    return max(range(len(nodes)), key=mass.__getitem__)
-
-
-def _places(nodes: list[Node], kinds: list[str], core: int) -> list[str]:
-    """Where each node lies as seen from the core, and whether in one `article` element with it."""
-    path, step = set(), core
-    while step >= 0:
-        path.add(step)
-        step = nodes[step].parent
-    article = max((number for number in path if kinds[number] == "article"), default=None)
-    places: list[str] = []
-    in_article: list[bool] = []
-    for number, node in enumerate(nodes):
-        in_article.append(number == article or number > 0 and in_article[node.parent])
-        if number in path:
-            places.append("core" if number == core else "above")
-        elif places[node.parent] in ("core", "inside") or node.parent not in path:
-            places.append("inside")
-        else:
-            side = "before" if number < core else "after"
-            where = "in" if in_article[number] else "outside"
-            places.append(side if article is None else f"{side}, {where} the article")
-    return places

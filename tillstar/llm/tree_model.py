@@ -31,7 +31,10 @@ _WEIGHTS_PER_FEATURE = 12
 
 
 class Forest:
-    """The nodes of several pages in flat arrays, so that a whole level sends its messages at once."""
+    """The nodes of several pages in flat arrays, so that a whole level sends its messages at once.
+
+    Nodes with the same features share a `pattern`, whose potentials are worked out only once.
+    """
 
     def __init__(self, pages: Sequence[list[Node]]):
         self.bounds = bounds_of([len(page) for page in pages])
@@ -41,8 +44,10 @@ class Forest:
         depths = np.array([node.depth for node in nodes], int)
         self.levels = np.split(np.argsort(depths), np.cumsum(np.bincount(depths))[:-1])
         described = [node_features(page) for page in pages]
-        self.features = [names for features, _ in described for names in features]
-        self.is_featureless = np.array([not names for names in self.features], bool)
+        numbering: dict[tuple[str, ...], int] = {}
+        each = (names for features, _ in described for names in features)
+        self.pattern = np.array([numbering.setdefault(names, len(numbering)) for names in each])
+        self.patterns = list(numbering)
         self.shares = np.array([share for _, shares in described for share in shares])
 
     def marginals(self, potentials: np.ndarray) -> tuple[np.ndarray, float]:
@@ -76,9 +81,9 @@ class TreeModel:
     def fit(cls, pages: Sequence[list[Node]], states: Sequence[list[int]]) -> TreeModel:
         """Maximize the conditional likelihood of the pages' known states, with a ridge penalty."""
         forest = Forest(pages)
-        names = sorted({name for names in forest.features for name in names})
+        names = sorted({name for names in forest.patterns for name in names})
         vocabulary = {name: number for number, name in enumerate(names)}
-        node, feature = _occurrences(forest, vocabulary)
+        design = _design(forest, vocabulary)
         own = np.array([state for page in states for state in page], int)
         above = own[forest.parents]
         above[forest.levels[0]] = WRAPPER
@@ -86,15 +91,14 @@ class TreeModel:
         observed[np.arange(len(own)), above, own] = 1
 
         def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-            weights = point.reshape(-1, _WEIGHTS_PER_FEATURE)
-            edges, evidence = _potentials(forest, _sums(node, weights[feature], len(own)))
-            joint, log_partition = forest.marginals(edges + evidence)
+            edges, potentials = _potentials(forest, design, point.reshape(-1, _WEIGHTS_PER_FEATURE))
+            joint, log_partition = forest.marginals(potentials)
             excess = joint - observed
-            by_edge = excess - np.exp(edges) * excess.sum(axis=2, keepdims=True)
-            by_text = excess.sum(axis=1) * forest.shares[:, None]
-            by_node = np.hstack([by_edge.reshape(-1, 9), by_text])
-            loss = log_partition - (observed * (edges + evidence)).sum()
-            gradient = _sums(feature, by_node[node], len(names)).ravel()
+            by_text = _sums(forest.pattern, excess.sum(axis=1) * forest.shares[:, None])
+            by_edge = _sums(forest.pattern, excess.reshape(-1, 9)).reshape(-1, 3, 3)
+            by_edge -= np.exp(edges) * by_edge.sum(axis=2, keepdims=True)
+            loss = log_partition - (observed * potentials).sum()
+            gradient = (design.T @ np.hstack([by_edge.reshape(-1, 9), by_text])).ravel()
             return loss + PENALTY / 2 * point @ point, gradient + PENALTY * point
 
         point = minimize(objective, len(names) * _WEIGHTS_PER_FEATURE, steps=80, tolerance=1e-5)
@@ -103,25 +107,30 @@ class TreeModel:
     def content_probabilities(self, pages: Sequence[list[Node]]) -> list[np.ndarray]:
         """For each node of each page, the marginal probability that it is content."""
         forest = Forest(pages)
-        node, feature = _occurrences(forest, self.vocabulary)
-        edges, evidence = _potentials(forest, _sums(node, self.weights[feature], forest.bounds[-1]))
-        joint, _ = forest.marginals(edges + evidence)
+        _, potentials = _potentials(forest, _design(forest, self.vocabulary), self.weights)
+        joint, _ = forest.marginals(potentials)
         return np.split(joint[:, :, CONTENT].sum(axis=1), forest.bounds[1:-1])
 
 
-def _occurrences(forest: Forest, vocabulary: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
-    known = [[vocabulary[n] for n in names if n in vocabulary] for names in forest.features]
-    features = np.array([feature for features in known for feature in features], int)
-    return owners(bounds_of([len(features) for features in known])), features
+def _design(forest: Forest, vocabulary: dict[str, int]) -> np.ndarray:
+    """For each pattern, a row with 1 for each known feature that it has."""
+    design = np.zeros((len(forest.patterns), len(vocabulary)))
+    for row, names in zip(design, forest.patterns, strict=True):
+        row[[vocabulary[name] for name in names if name in vocabulary]] = 1
+    return design
 
 
-def _sums(groups: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
-    return np.column_stack([np.bincount(groups, column, size) for column in rows.T])
+def _sums(groups: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    return np.column_stack([np.bincount(groups, column) for column in rows.T])
 
 
-def _potentials(forest: Forest, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Edge potentials, scaled to add up to one per parent state, and the evidence of texts."""
+def _potentials(
+    forest: Forest, design: np.ndarray, weights: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each pattern's edge potentials, normalized per parent state, and each node's whole ones."""
+    scores = design @ weights
     edges = scores[:, :9].reshape(-1, 3, 3) + _ORDER
-    edges[forest.is_featureless] += _SAME_AS_PARENT
+    edges[~design.any(axis=1)] += _SAME_AS_PARENT
     edges -= np.logaddexp.reduce(edges, axis=2, keepdims=True)
-    return edges, (scores[:, 9:] * forest.shares[:, None])[:, None]
+    evidence = scores[forest.pattern, 9:] * forest.shares[:, None]
+    return edges, edges[forest.pattern] + evidence[:, None]
