@@ -27,7 +27,7 @@ WORD = r"[\p{L}\p{M}\p{N}]+"
 
 # A candidate shares at least this many hashes with a sketch, so one stock phrase does not make one.
 MIN_HITS = 3
-# A shingle of more items than this is a question template, and enters a sketch only for want of others.
+# A shingle of more items than this is a question template. Sketches take those last.
 TEMPLATE_ITEMS = 16
 
 
@@ -97,9 +97,8 @@ class Decontaminator:
         return (
             texts.select(key, words.alias("words"))
             .withColumn("place", F.explode(F.when(count > 0, F.sequence(F.lit(0), places - 1))))
-            .withColumns(
-                {"shingle": F.concat_ws(" ", *window), "hash": F.xxhash64(*window), "places": places}
-            )
+            .withColumns({"shingle": F.concat_ws(" ", *window), "hash": F.xxhash64(*window)})
+            .withColumn("places", places)
             .drop("words", "place")
         )
 

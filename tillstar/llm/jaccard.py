@@ -35,7 +35,7 @@ from tillstar.operators.components import connected_components
 from tillstar.operators.joins import lookup_join
 from tillstar.scratch import Workspace, materialize
 
-_BANDS = pa.list_(pa.struct({"band": pa.int32(), "spare": pa.int32(), "keys": pa.list_(pa.int64())}))
+_BAND = pa.struct({"band": pa.int32(), "spare": pa.int32(), "keys": pa.list_(pa.int64())})
 _SKETCHED = (
     "row_key struct<doc_id: long, text_hash: long>, node binary, n_shingles long, "
     "bands array<struct<band: int, spare: int, keys: array<long>>>"
@@ -98,7 +98,7 @@ class JaccardJoin:
         return ParityScheme(self.shingle_words, exact_share(self.threshold))
 
     def _grouped(self, docs: DataFrame, work: Workspace) -> DataFrame:
-        """`row_key`, `n_shingles` and, for a row that is not alone, the `first` key of its group."""
+        """`row_key`, `n_shingles` and, unless the row is alone, the `first` key of its group."""
         sketched = work.save(self._sketch(docs))
         roots = connected_components(self._links(docs, sketched, work, spanning=True))
         rows = lookup_join(sketched.drop("bands"), roots, ["node"])
@@ -179,7 +179,7 @@ class JaccardJoin:
 
 
 def _postings(sketched: DataFrame, work: Workspace) -> DataFrame:
-    """Per `node`, the shared block `key`s that it keeps, and as `weight` how common they all are."""
+    """Per `node`, each shared block `key` that it keeps. Its `weight` says how common all are."""
     nodes = sketched.where(F.size("bands") > 0).drop("row_key")
     repeated = work.save(nodes.groupBy("node").count().where("count > 1").select("node"))
     copies = possibly_in(nodes, "node", repeated).dropDuplicates(["node"])
@@ -249,7 +249,7 @@ def _sketch_texts(batches: Batches, scheme: ParityScheme) -> Batches:
                 "row_key": part["row_key"],
                 "node": _node_ids(sets),
                 "n_shingles": pa.array(map(len, sets), pa.int64()),
-                "bands": pa.array([list(scheme.block_keys(s)) for s in sets], _BANDS),
+                "bands": pa.array([list(scheme.block_keys(s)) for s in sets], pa.list_(_BAND)),
             }
         )
 

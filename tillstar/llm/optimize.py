@@ -10,8 +10,10 @@ Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 _MEMORY = 10
 
 
-def minimize(objective: Objective, size: int, steps: int = 200, tolerance: float = 1e-7) -> np.ndarray:
-    """The point, searched from zero, where a smooth function that gives its gradient too is least."""
+def minimize(
+    objective: Objective, size: int, steps: int = 200, tolerance: float = 1e-7
+) -> np.ndarray:
+    """Where a smooth function, which returns its gradient too, is least. The search starts at 0."""
     point = np.zeros(size)
     loss, gradient = objective(point)
     history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_MEMORY)

@@ -43,7 +43,7 @@ class Packing:
     certificates: DataFrame
 
     def sequences(self) -> DataFrame:
-        """Per `sequence_id`: its pieces' `doc_ids` and `lengths` in order, and their joined `ids`."""
+        """Per `sequence_id`: its pieces' `doc_ids` and `lengths` in order, and all their `ids`."""
         parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
         ids = F.aggregate("parts.ids", F.lit(b""), lambda joined, part: F.concat(joined, part))
         return (

@@ -50,7 +50,6 @@ class TokenShards:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.folder = SharedPath(spark, location)
-        self._task_location = self.folder.mounted_path or self.folder.uri
 
     def write(self, docs: DataFrame, encoder: Encoder, shard_tokens: int = SHARD_TOKENS) -> None:
         """Encode and store every row, in ascending `doc_id` order across all shards.
@@ -61,9 +60,9 @@ class TokenShards:
         """
         order = ["doc_id", F.xxhash64("text")]
         ranges = texts_of(docs).repartitionByRange(task_count(self.spark), *order)
-        write = partial(_write_shards, location=self._task_location, shard_tokens=shard_tokens)
-        shards = tokenize(ranges.sortWithinPartitions(*order), encoder).mapInArrow(write, _MANIFEST)
         self.folder.make_folder()
+        write = partial(_write_shards, folder=self.folder.for_tasks(), shard_tokens=shard_tokens)
+        shards = tokenize(ranges.sortWithinPartitions(*order), encoder).mapInArrow(write, _MANIFEST)
         shards.write.parquet(str(self.folder / "manifest"))
 
     def manifest(self) -> DataFrame:
@@ -82,7 +81,7 @@ class TokenShards:
         requests = self.manifest().select("file", start.alias("start"))
         if wanted is not None:
             requests = requests.join(self._frames_of(wanted), "file")
-        read = partial(_read_shards, location=self._task_location)
+        read = partial(_read_shards, folder=self.folder.for_tasks())
         return requests.repartition(task_count(self.spark)).mapInArrow(read, _DOCUMENT)
 
     def _frames_of(self, wanted: DataFrame) -> DataFrame:
@@ -92,15 +91,8 @@ class TokenShards:
         return found.groupBy("file").agg(F.sort_array(F.collect_list("frame")).alias("frames"))
 
 
-def _open_folder(location: str) -> fs.FileSystem:
-    if location.startswith("/"):
-        return fs.SubTreeFileSystem(location, fs.LocalFileSystem())
-    file_system, path = fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
-    return fs.SubTreeFileSystem(path, file_system)
-
-
-def _write_shards(batches: Batches, location: str, shard_tokens: int) -> Batches:
-    folder, partition = _open_folder(location), TaskContext.get().partitionId()
+def _write_shards(batches: Batches, folder: fs.FileSystem, shard_tokens: int) -> Batches:
+    partition = TaskContext.get().partitionId()
     documents = (document for batch in batches for document in batch.to_pylist())
     for number, first in enumerate(documents):
         name = f"shard-{partition:07d}-{number:07d}-{uuid4().hex}.zst"
@@ -123,8 +115,7 @@ def _fill_shard(shard: SeekableWriter, documents: Iterable[dict], shard_tokens:
     return {"n_tokens": tokens, "doc_ids": doc_ids}
 
 
-def _read_shards(requests: Batches, location: str) -> Batches:
-    folder = _open_folder(location)
+def _read_shards(requests: Batches, folder: fs.FileSystem) -> Batches:
     documents, size = [], 0
     for request in (request for batch in requests for request in batch.to_pylist()):
         for document in _read_shard(folder, **request):

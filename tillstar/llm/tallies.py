@@ -15,11 +15,13 @@ _SECTIONS = "section int, counts binary"
 _SAFE_ADDITIONS = 1 << 31
 
 
-def tally(texts: DataFrame, cells_of: Callable[[pa.RecordBatch], np.ndarray], size: int) -> np.ndarray:
+def tally(
+    texts: DataFrame, cells_of: Callable[[pa.RecordBatch], np.ndarray], size: int
+) -> np.ndarray:
     """How often each of `size` cells is named by `cells_of`, over all slices of a table of `text`.
 
-    Every task counts for itself. Its array is cut into sections, which are added up in a shuffle, so
-    that only one array is collected however many tasks there were.
+    Every task counts for itself. Its array is cut into sections, which are added up in a shuffle,
+    so that only one array is collected however many tasks there were.
     """
     sections = -(-size // SECTION_CELLS)
     counted = texts.mapInArrow(partial(_count, cells_of=cells_of, sections=sections), _SECTIONS)

@@ -1,8 +1,8 @@
 """Licence templates, compiled to automata over words.
 
 The markup is that of the SPDX licence list. `<<beginOptional>>` and `<<endOptional>>` enclose words
-that may be left out, and may nest. `<<var;name="holder";words="1,12">>` stands for any one to twelve
-words. All other words are mandatory. Case, punctuation and line breaks never matter.
+that may be left out, and may nest. `<<var;name="holder";words="1,12">>` stands for any one to
+twelve words. All other words are mandatory. Case, punctuation and line breaks never matter.
 """
 
 import re
@@ -61,7 +61,7 @@ class Template:
             raise ValueError(f"The template for {label!r} must not begin with a needed variable")
 
     def matches(self, words: Sequence[int]) -> Iterator[Match]:
-        """From left to right, the longest matches that begin with a literal word and do not overlap."""
+        """The longest matches from left to right, without overlap. Each opens on a literal word."""
         end = 0
         for start in [place for place, word in enumerate(words) if word in self._openers]:
             if start >= end and (reached := self._longest_from(words, start)):

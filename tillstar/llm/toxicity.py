@@ -122,7 +122,7 @@ def _labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def _distinct_ngrams(
     texts: pa.Array, wanted: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each distinct pair of a text's number and one of its n-grams' buckets, if that is `wanted`."""
+    """Each distinct pair of a text's number and a `wanted` bucket of one of its n-grams."""
     padded = [f" {' '.join(text.lower().split())} " for text in texts.to_pylist()]
     owner = owners(bounds_of([len(text) for text in padded]))
     points = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")
@@ -178,7 +178,9 @@ def _feature_bits(batches: Batches, features: NgramFeatures) -> Batches:
         yield pa.record_batch({"draw": part["draw"], "toxic": part["toxic"], "bits": bits})
 
 
-def _regression(bits: np.ndarray, labels: np.ndarray, ratios: np.ndarray) -> tuple[np.ndarray, float]:
+def _regression(
+    bits: np.ndarray, labels: np.ndarray, ratios: np.ndarray
+) -> tuple[np.ndarray, float]:
     """Weights and bias of a ridge logistic regression on the features times their ratios."""
     row, byte = np.nonzero(bits)
     cell = byte * 256 + bits[row, byte]

@@ -81,7 +81,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
 
 def _url_parts(url: Column) -> list[Column]:
     """The `host`, the `path`, and the `target` that patterns see."""
-    host, path, rest = (F.regexp_extract(url, r"(?s)://([^/?#]*)([^?#]*)(.*)", n) for n in (1, 2, 3))
+    parts = r"(?s)://([^/?#]*)([^?#]*)(.*)"
+    host, path, rest = (F.regexp_extract(url, parts, group) for group in (1, 2, 3))
     host = ascii_lower(host)
     return [host.alias("host"), path.alias("path"), F.concat(host, path, rest).alias("target")]
 
