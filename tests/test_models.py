@@ -6,12 +6,13 @@ from datetime import date, datetime
 from decimal import Decimal
 
 from tests.messy import BAD_TIMES
-from tests.support import assert_matches_sql, plan_of, rows_of, values_of
+from tests.support import assert_matches_sql, configured, plan_of, rows_of, shuffled_rows, values_of
 from tests.tables import line, order, snapshot
 from tillstar import schemas
 from tillstar.definitions import definition
 from tillstar.models.dimensions import Calendar, calendar_days, versions_in_history
 from tillstar.models.sales import with_labels
+from tillstar.models.sales import daily_summary
 from tillstar.models.staging import STAGE_LINES
 from tillstar.models.star import Star
 from tillstar.sinks.warehouse import MARTS
@@ -162,8 +163,30 @@ def test_the_summary_plan_is_lean(spark, sample_dirs):
         assert unwanted not in plan
 
 
-def test_salting_keeps_columns_pruned(spark, sample_dirs, as_if_large):
-    plan = plan_of(Star.over(spark, str(sample_dirs / "sf0.001")).daily_sales_summary)
-    assert "_lane" in plan
+def test_salting_keeps_columns_pruned_and_filters_pushed(spark, sample_dirs, as_if_large):
+    sold = Star.over(spark, str(sample_dirs / "sf0.001")).counted_sales.where("qty > 0")
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(sold.groupBy("category").sum("margin_amount"))
+    for wanted in ("_lane", "EqualTo(void_flag,0)", "GreaterThan(qty,0)"):
+        assert wanted in plan
     for unwanted in ("NestedLoop", "sent_date", "menu_item", "md5"):
         assert unwanted not in plan
+
+
+def test_summing_before_the_as_of_join_keeps_the_rules_of_single_lines(star_of, as_if_large):
+    # The largest quantity whose cost still fits: a return's margin then overflows, a sale's not.
+    edge = {"item_id": "gold", "qty": 100_000_000}
+    lines = [line(), line(), line(net_price=None), line(qty=None), line(item_id=None)]
+    lines += [line(**edge), line(**edge, net_price=-2e6), line(item_id="gold", qty=2_000_000_000)]
+    catalog = [snapshot(), snapshot("gold", cost=99_999_999.99)]
+    star = star_of(snapshots=catalog, orders=[order()], lines=lines)
+    assert values_of(star.summed_sales(), "lines") == [1, 1, 1, 1, 1, 1, 2]
+    assert rows_of(star.daily_sales_summary) == rows_of(daily_summary(star.labelled_sales))
+
+
+def test_a_batch_of_any_size_shuffles_only_its_own_headers(star_of, as_if_large):
+    headers = [order(f"o{number}") for number in range(1000)]
+    star = star_of(snapshots=[snapshot()], orders=headers, lines=[line()])
+    sold = star.sales_of_batch(star.pos_order_lines)
+    assert max(shuffled_rows(sold)) < 10
+    assert rows_of(sold) == rows_of(star.labelled_sales)

@@ -55,6 +55,11 @@ def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return _mart(tables.FACT_SALES, Sandbox(spark, data_dir))
 
 
+def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order with its store, opening time and guests, and the revenue and margin it made."""
+    return _mart(tables.FACT_ORDERS, Sandbox(spark, data_dir))
+
+
 def daily_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and blended margin per day and category."""
     return _mart(tables.DAILY_SALES_SUMMARY, Sandbox(spark, data_dir))

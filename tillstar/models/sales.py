@@ -9,7 +9,9 @@ from tillstar import schemas
 from tillstar.functions.keys import surrogate_key
 from tillstar.functions.measures import money_sum, rounded_ratio
 from tillstar.models.dimensions import LABELS
-from tillstar.operators.joins import as_of_join, lookup_join
+from tillstar.operators.joins import as_of_join, lookup_join, valid_at
+from tillstar.operators.skew import is_small
+from tillstar.scratch import materialize
 
 SUMMARY_GRAIN = ("date_key", *LABELS)
 
@@ -24,6 +26,9 @@ AMOUNTS = {
     "total_margin": "margin_amount",
 }
 
+# Up to this many units, no price can make a line's cost or margin overflow.
+_SAFE_UNITS = 10**7
+
 
 def with_order_voids(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """The lines, void if they or their order are.
@@ -47,9 +52,45 @@ def with_catalog(
     Adds the three dimension keys, the category labels, cost and margin; all are null for a line
     without a version. Keys are computed once per version, so the lines are joined only once.
     """
+    valued = as_of_join(lines, _terms(versions), ["item_id"], "date_key", keys_from=keys_from)
+    return _with_margins(valued)
+
+
+def summed_sales(lines: DataFrame, versions: DataFrame) -> DataFrame:
+    """Lines valued for readers that only add up: a row may stand for several, counted in `lines`.
+
+    It has their `item_id`, `date_key`, keys and labels, and the totals of their units and amounts.
+    Unless the versions can be broadcast, lines of one item, day and quantity are summed before they
+    meet their version. That shuffles less, and the busiest item becomes a few rows a day.
+    """
+    if is_small(versions):
+        return with_catalog(lines, versions).withColumn("lines", F.lit(1))
+
+    # Lines that are summed must agree on whether they have a margin. This price stands for theirs.
+    net, count = F.col("net_price"), F.col("lines")
+    stand_in = F.when(F.col("qty").between(-_SAFE_UNITS, _SAFE_UNITS), net - net).otherwise(net)
+    sums = lines.groupBy("item_id", "date_key", "qty", stand_in.alias("net_price")).agg(
+        F.count("*").alias("lines"),
+        F.sum(net).alias("net_total"),
+        *[F.sum(amount).alias(amount) for amount in ("gross_price", "discount")],
+    )
+    terms = _terms(versions).withColumnRenamed("item_id", "version_of")
+    in_force = (F.col("item_id") == F.col("version_of")) & valid_at("date_key")
+    cost = F.col("extended_cost") * count
+    totals = {
+        "qty": F.col("qty") * count,
+        "net_price": F.col("net_total"),
+        "extended_cost": cost,
+        "margin_amount": F.when(F.col("margin_amount").isNotNull(), F.col("net_total") - cost),
+    }
+    valued = _with_margins(sums.join(terms, in_force, "left"))
+    return valued.withColumns(totals).drop("version_of", "net_total", "margin_pct")
+
+
+def _terms(versions: DataFrame) -> DataFrame:
     group, category = map(F.col, LABELS)
     labelled = group.isNotNull() & category.isNotNull()
-    terms = versions.select(
+    return versions.select(
         "item_id",
         "valid_from",
         "valid_to",
@@ -59,10 +100,12 @@ def with_catalog(
         surrogate_key(group, category).alias("category_key"),
         *[F.when(labelled, F.col(label)).alias(label) for label in LABELS],
     )
-    net = F.col("net_price")
+
+
+def _with_margins(lines: DataFrame) -> DataFrame:
+    net, cost = F.col("net_price"), F.col("cost") * F.col("qty")
     return (
-        as_of_join(lines, terms, ["item_id"], "date_key", keys_from=keys_from)
-        .withColumn("extended_cost", (F.col("cost") * F.col("qty")).try_cast(schemas.LINE_MONEY))
+        lines.withColumn("extended_cost", cost.try_cast(schemas.LINE_MONEY))
         .withColumn("margin_amount", (net - F.col("extended_cost")).try_cast(schemas.LINE_MONEY))
         .withColumn("margin_pct", rounded_ratio(F.col("margin_amount"), net))
         .drop("valid_from", "valid_to", "cost")
@@ -93,6 +136,9 @@ def with_labels(fact: DataFrame, categories: DataFrame, versions: DataFrame) ->
         .groupBy("category_key")
         .agg(F.min(labels).alias("_labels"), F.count("*").alias("_spellings"))
     )
+    if not is_small(by_key):
+        # A dimension that is still to be derived is estimated at the size of its source.
+        by_key = materialize(by_key)
     labelled = lookup_join(fact, by_key.drop("_spellings"), ["category_key"])
     if not by_key.where(F.col("_spellings") > 1).isEmpty():
         by_version = versions.select(
@@ -111,10 +157,10 @@ def counted(sales: DataFrame) -> DataFrame:
     return sales.where(~F.col("is_voided"))
 
 
-def sales_totals(*names: str) -> list[Column]:
-    """The named measures of the summary, or all of them, as aggregates over fact rows."""
+def sales_totals(*names: str, summed: bool = False) -> list[Column]:
+    """The named measures of the summary, or all, as aggregates over fact rows or `summed` sales."""
     measures = {
-        "line_item_count": F.count("*"),
+        "line_item_count": F.sum("lines") if summed else F.count("*"),
         "units_sold": F.sum("qty"),
         **{name: money_sum(source) for name, source in AMOUNTS.items()},
         "blended_margin_pct": rounded_ratio(F.sum("margin_amount"), F.sum("net_price")),
@@ -130,6 +176,11 @@ def daily_summary(sales: DataFrame) -> DataFrame:
     return counted(sales).groupBy(*SUMMARY_GRAIN).agg(*sales_totals())
 
 
+def summary_of_sums(summed: DataFrame) -> DataFrame:
+    """The `daily_summary` of counted lines, from their `summed_sales`."""
+    return summed.groupBy(*SUMMARY_GRAIN).agg(*sales_totals(summed=True))
+
+
 def combine_summaries(summaries: DataFrame) -> DataFrame:
     """Add up summary rows of the same day and category that cover different lines."""
     return summaries.groupBy(*SUMMARY_GRAIN).agg(

@@ -8,12 +8,14 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.models import dimensions, sales
+from tillstar.models import dimensions, orders, sales
 from tillstar.models.dimensions import Calendar
 from tillstar.models.staging import STAGE_LINES, STAGE_ORDERS, STAGE_SNAPSHOTS
+from tillstar.operators.joins import narrowed_to
+from tillstar.operators.skew import is_small
 from tillstar.scratch import materialize
 from tillstar.sinks import warehouse as tables
 from tillstar.sinks.warehouse import Warehouse
@@ -37,6 +39,10 @@ class Star:
     def __getitem__(self, table_name: str) -> DataFrame:
         return getattr(self, table_name)
 
+    def with_raw(self, raw: RawTables) -> Star:
+        """The same kind of star schema over other raw tables."""
+        return Star(raw, self.calendar)
+
     def with_saved_history(self) -> Star:
         """Compute the item history now, for a reader of several tables that build on it."""
         self.dim_item_history = materialize(self.dim_item_history)
@@ -48,6 +54,19 @@ class Star:
         lines = STAGE_LINES.apply(raw_lines)
         return sales.derive_sales(lines, self.stage_orders, self.item_versions)
 
+    def sales_of_batch(self, raw_lines: DataFrame) -> DataFrame:
+        """The `sales_of` a saved batch of lines. Only its own headers and versions are shuffled."""
+        if is_small(raw_lines):
+            return self.sales_of(raw_lines)
+        headers = narrowed_to(self.stage_orders, raw_lines.select("order_id"))
+        versions = narrowed_to(self.item_versions, raw_lines.select("item_id"))
+        return sales.derive_sales(STAGE_LINES.apply(raw_lines), headers, versions)
+
+    def summed_sales(self, only: Column | None = None) -> DataFrame:
+        """The counted sales, or `only` some lines of them, in rows that may stand for several."""
+        lines = self.counted_lines if only is None else self.counted_lines.where(only)
+        return sales.summed_sales(lines, self.item_versions)
+
     @cached_property
     def item_snapshots(self) -> DataFrame:
         return self.raw.rows(CATALOG)
@@ -96,9 +115,13 @@ class Star:
     def fact_sales(self) -> DataFrame:
         return sales.fact_columns(self.labelled_sales)
 
+    @cached_property
+    def fact_orders(self) -> DataFrame:
+        return orders.order_fact(self.pos_orders, self.stage_order_lines, self.item_versions)
+
     @cached_property
     def daily_sales_summary(self) -> DataFrame:
-        return sales.daily_summary(self.labelled_sales)
+        return sales.summary_of_sums(self.summed_sales())
 
     @cached_property
     def item_versions(self) -> DataFrame:
@@ -136,6 +159,13 @@ class PublishedStar(Star):
         super().__init__(raw or warehouse.raw, calendar)
         self.warehouse = warehouse
 
+    def with_raw(self, raw: RawTables) -> PublishedStar:
+        return PublishedStar(self.warehouse, raw, self.calendar)
+
+    def summed_sales(self, only: Column | None = None) -> DataFrame:
+        lines = self.counted_sales if only is None else self.counted_sales.where(only)
+        return lines.withColumn("lines", F.lit(1))
+
     @cached_property
     def dim_item_history(self) -> DataFrame:
         return self.warehouse.read(tables.DIM_ITEM_HISTORY)

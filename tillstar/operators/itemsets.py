@@ -35,7 +35,8 @@ def frequent_sets(members: DataFrame, min_count: int, max_size: int | None = Non
     levels = []
     with Workspace(members.sparkSession) as work:
         sizes = members.groupBy("basket").agg(F.count("*").alias("bulk_size"))
-        sized = lookup_join(members, work.save(sizes.where(F.col("bulk_size") > BULK_SIZE)), ["basket"])
+        bulk = work.save(sizes.where(F.col("bulk_size") > BULK_SIZE))
+        sized = lookup_join(members, bulk, ["basket"])
         found = sized.select("basket", "bulk_size", F.array("item").alias("items"))
         while True:
             counts = found.groupBy("items").agg(F.count("*").alias("basket_count"))
@@ -70,7 +71,8 @@ def _extend(proposers: DataFrame, pairs: DataFrame | None) -> DataFrame:
     keys, tasks = ["basket", "stem", "block"], task_count(proposers.sparkSession)
     sets = proposers.select("basket", "bulk_size", stem, last.alias("last"), own_block)
     partners = proposers.select("basket", stem, last.alias("next"), every_block)
-    merged = sets.repartition(tasks, *keys).join(partners, keys).where(F.col("last") < F.col("next"))
+    ascending = F.col("last") < F.col("next")
+    merged = sets.repartition(tasks, *keys).join(partners, keys).where(ascending)
     ending = F.array("last", "next")
     if pairs is not None:
         merged = possibly_in(merged, ending, pairs)

@@ -16,6 +16,13 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each distinct row that `after` has more or fewer times than `before`, with that `gain`."""
+    signed = [before.withColumn("gain", F.lit(-1)), after.withColumn("gain", F.lit(1))]
+    gains = union_all(signed).groupBy(*before.columns).agg(F.sum("gain").alias("gain"))
+    return gains.where(F.col("gain") != 0)
+
+
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Each row as often as its column `times` says, without that column.
 

@@ -31,7 +31,8 @@ class SharedPath:
 
     def for_tasks(self) -> fs.FileSystem:
         """This folder as a file system that Python tasks can use, past any Hadoop mount table."""
-        uri = self.file_system.resolvePath(self.hadoop_path).toString() if self.exists() else self.uri
+        real = self.file_system.resolvePath(self.hadoop_path) if self.exists() else self.hadoop_path
+        uri = real.toString()
         if uri.startswith("file:"):
             return fs.SubTreeFileSystem(uri.removeprefix("file:"), fs.LocalFileSystem())
         file_system, path = fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))

@@ -19,7 +19,8 @@ def top_items(star: Star, count: int = 5) -> DataFrame:
     """The items with the most revenue in each category and month, under their current names."""
     contest = ["month", *LABELS]
     items = (
-        star.counted_sales.where(F.col("category").isNotNull())
+        star.summed_sales()
+        .where(F.col("category").isNotNull())
         .withColumn("month", month_start("date_key"))
         .groupBy(*contest, "item_id")
         .agg(

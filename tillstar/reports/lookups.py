@@ -18,13 +18,13 @@ def category_days(
     """One category's daily totals in the month of `month`; `star` supplies the labels.
 
     Only that month's partitions are opened, and the filter on the key that the files are sorted
-    by skips most of their pages.
+    by skips most of their pages. Item versions are read only if other labels share this one's key.
     """
-    rows = warehouse.table(FACT_SALES).scan((month_folder(month),))
-    rows = rows.where(F.col("category_key") == surrogate_key(F.lit(group), F.lit(category)))
+    has_key = F.col("category_key") == surrogate_key(F.lit(group), F.lit(category))
+    rows = warehouse.table(FACT_SALES).scan((month_folder(month),)).where(has_key)
     totals = ("line_item_count", "units_sold", "net_revenue", "total_margin", "blended_margin_pct")
     return (
-        with_labels(counted(rows), star.dim_category, star.item_versions)
+        with_labels(counted(rows), star.dim_category.where(has_key), star.item_versions)
         .where((F.col("category_group") == group) & (F.col("category") == category))
         .groupBy("date_key")
         .agg(*sales_totals(*totals))

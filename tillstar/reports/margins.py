@@ -23,7 +23,8 @@ def monthly_bridge(star: Star) -> DataFrame:
     gained and the lost margin.
     """
     items = (
-        star.counted_sales.where((F.col("qty") > 0) & F.col("margin_amount").isNotNull())
+        star.summed_sales(F.col("qty") > 0)
+        .where(F.col("margin_amount").isNotNull())
         .groupBy("item_id", month_start("date_key").alias("month"))
         .agg(
             F.struct(
@@ -85,10 +86,11 @@ def current_catalog_shift(star: Star) -> DataFrame:
     """
     net, qty = F.col("net_price"), F.col("qty")
     items = (
-        star.counted_sales.where(F.col("item_history_key").isNotNull())
+        star.summed_sales()
+        .where(F.col("item_history_key").isNotNull())
         .groupBy(month_start("date_key").alias("month"), *LABELS, "item_id")
         .agg(
-            F.count("*").alias("lines"),
+            F.sum("lines").alias("lines"),
             F.sum(net).alias("net"),
             F.sum("margin_amount").alias("margin"),
             F.sum(F.when(qty.isNotNull(), net)).alias("costed_net"),
@@ -124,7 +126,7 @@ def price_change_effects(star: Star) -> DataFrame:
         F.lag("price").over(by_start).alias("old_price"),
         F.col("price").alias("new_price"),
     ).where(F.col("old_price") != F.col("new_price"))
-    days = star.counted_sales.groupBy(F.col("item_id").alias("sold_item"), "date_key").agg(
+    days = star.summed_sales().groupBy(F.col("item_id").alias("sold_item"), "date_key").agg(
         F.sum("qty").alias("units"), F.sum("margin_amount").alias("margin")
     )
     offset = F.datediff("date_key", "changed_on")
@@ -149,8 +151,8 @@ def versions_below_cost(star: Star) -> DataFrame:
 
     They are the usual cause when the check on margin bounds fails.
     """
-    sold = star.counted_sales.groupBy("item_history_key").agg(
-        *sales_totals("line_item_count", "net_revenue", "total_margin")
+    sold = star.summed_sales().groupBy("item_history_key").agg(
+        *sales_totals("line_item_count", "net_revenue", "total_margin", summed=True)
     )
     return (
         star.item_versions.where(F.col("price") < F.col("cost"))
@@ -175,8 +177,8 @@ def category_elasticity(star: Star) -> DataFrame:
     """
     units = F.sum("qty")
     observations = (
-        star.counted_sales.where(F.col("category").isNotNull())
-        .where((F.col("qty") > 0) & (F.col("gross_price") > 0))
+        star.summed_sales((F.col("qty") > 0) & (F.col("gross_price") > 0))
+        .where(F.col("category").isNotNull())
         .groupBy(*LABELS, "item_id", month_start("date_key"))
         .agg(F.log(ratio(F.sum("gross_price"), units)).alias("x"), F.log(units).alias("y"))
     )

@@ -4,11 +4,11 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.models.star import Star
+from tillstar.models.star import PublishedStar, Star
 from tillstar.plans.fact import extend_fact, high_water_mark
 from tillstar.reports import catalog, estimates, items, lookups, margins, revenue, stores
 from tillstar.sandbox import Sandbox
-from tillstar.sinks.warehouse import DAILY_SALES_SUMMARY
+from tillstar.sinks.warehouse import DAILY_SALES_SUMMARY, DIM_CATEGORY, DIM_ITEM_HISTORY
 
 
 def category_month_lookup(
@@ -16,7 +16,9 @@ def category_month_lookup(
 ) -> DataFrame:
     """One category's daily totals for the last complete month, from the stored fact."""
     box = Sandbox(spark, data_dir)
-    star = Star(box.raw)
+    for dimension in (DIM_ITEM_HISTORY, DIM_CATEGORY):
+        box.warehouse.publish(dimension, Star(box.raw)[dimension.name])
+    star = PublishedStar(box.warehouse, box.raw)
     extend_fact(box.warehouse, star)
     last_month = high_water_mark(box.warehouse).replace(day=1) - timedelta(days=1)
     return lookups.category_days(box.warehouse, star, last_month, group, category)

@@ -58,7 +58,7 @@ def monthly_rollup(star: Star) -> DataFrame:
 def weekly_growth(star: Star) -> DataFrame:
     """Each category's weekly revenue against the week before and the same week last year."""
     weeks = (
-        star.counted_sales.where(F.col("date_key").isNotNull())
+        star.summed_sales(F.col("date_key").isNotNull())
         .groupBy(week_start("date_key").alias("week_start"), *LABELS)
         .agg(money_sum_or_zero("net_price").alias("net_revenue"))
     )

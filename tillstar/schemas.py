@@ -151,6 +151,21 @@ FACT_SALES = columns(
     margin_pct=DOUBLE,
     is_voided=FLAG,
 )
+FACT_ORDERS = columns(
+    order_id=TEXT,
+    store=TEXT,
+    date_key=DATE,
+    opened_at=LOCAL_TIME,
+    guest_count=INT,
+    order_total=MONEY,
+    is_voided=FLAG,
+    line_count=LONG,
+    item_count=LONG,
+    units_sold=LONG,
+    net_revenue=TOTAL_MONEY,
+    total_margin=TOTAL_MONEY,
+    blended_margin_pct=DOUBLE,
+)
 DAILY_SALES_SUMMARY = columns(
     date_key=DATE,
     category_group=TEXT,

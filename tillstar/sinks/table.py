@@ -5,6 +5,9 @@ one of Spark's overwrite modes. A change that builds on the table's own rows sav
 first and notes it in a journal, so a stop in the middle loses nothing.
 """
 
+from __future__ import annotations
+
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -12,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillstar.operators.joins import lookup_join
+from tillstar.operators.joins import lookup_join, narrowed_to
+from tillstar.operators.rows import union_all
 from tillstar.operators.skew import is_small
 from tillstar.paths import SharedPath
 from tillstar.schemas import BINARY_FILE, TEXT, columns
@@ -46,14 +50,24 @@ class TableSpec:
     partition_by: Mapping[str, str] = field(default_factory=dict)
     cluster_by: tuple[str, ...] = ()
 
+    def to_json(self) -> str:
+        return json.dumps(vars(self) | {"schema": self.schema.jsonValue()})
+
+    @staticmethod
+    def from_json(text: str) -> TableSpec:
+        fields = json.loads(text)
+        schema, cluster_by = StructType.fromJson(fields["schema"]), tuple(fields["cluster_by"])
+        return TableSpec(**fields | {"schema": schema, "cluster_by": cluster_by})
+
 
 class StoredTable:
-    """One table below a warehouse's root folder."""
+    """One table below a warehouse's root folder: `NAME.parquet`, and its spec as `NAME.json`."""
 
     def __init__(self, root: SharedPath, spec: TableSpec):
         self.spark = root.spark
         self.spec = spec
         self.path = root / f"{spec.layer}/{spec.name}.parquet"
+        self._spec_file = root / f"{spec.layer}/{spec.name}.json"
         self._journal = Journal(root / f"journal/{spec.layer}/{spec.name}")
         self._levels = list(spec.partition_by)
         self._layout = columns(spec.schema, **dict.fromkeys(self._levels, TEXT))
@@ -85,10 +99,28 @@ class StoredTable:
         """The rows, with just the table's own columns."""
         return self.scan().select(*self.spec.schema.names)
 
+    def placed(self, rows: DataFrame) -> DataFrame:
+        """The rows as `scan` would return them: the table's columns and the partition columns."""
+        return rows.selectExpr(*self.spec.schema.names, *self._folders_of(rows))
+
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
-        """The partitions that `rows` lie in or belong in. The calendar bounds their number."""
+        """The partitions that `rows` lie in or belong in, which are days, loads or buckets."""
         return set(map(tuple, rows.selectExpr(*self._folders_of(rows)).distinct().collect()))
 
+    def rows_per_partition(self, keys: DataFrame, *by: str) -> DataFrame:
+        """The `count` of stored rows with one of these `keys`, per partition and columns `by`.
+
+        The key columns of the whole table are read, but hardly any besides those sought get past
+        a Bloom filter in the scan and into a shuffle.
+        """
+        stored = self.scan()
+        if is_small(keys):
+            found = stored.join(F.broadcast(keys), keys.columns, "left_semi")
+            return found.groupBy(*self._levels, *by).count()
+        suspects = narrowed_to(stored, keys).groupBy(*keys.columns, *self._levels, *by).count()
+        found = suspects.join(keys.distinct(), keys.columns, "left_semi")
+        return found.groupBy(*self._levels, *by).agg(F.sum("count").alias("count"))
+
     def partition_stamps(self) -> dict[Partition, int]:
         """Per stored partition, a number that changes when it is rewritten. No file is opened."""
         if not self.top_partitions():
@@ -115,14 +147,14 @@ class StoredTable:
         """Replace the table by `rows`, which must not be derived from it."""
         if self._journal.unfinished() != _REBUILDING:
             self._journal.begin(_REBUILDING)
-        self._write(self._placed(rows), WHOLE_TABLE)
+        self._write(self.placed(rows), WHOLE_TABLE)
         self._journal.finish()
 
     def append_once(self, rows: DataFrame, batch: str) -> None:
         """Add `rows` as the top-level partition `batch`. Repeating the call adds nothing."""
         self.create_if_absent()
         if not (self._folder((batch,)) / "_SUCCESS").exists():
-            self._write(self._placed(rows.withColumn(self._levels[0], F.lit(batch))), (batch,))
+            self._write(self.placed(rows.withColumn(self._levels[0], F.lit(batch))), (batch,))
 
     def rewrite(self, rows: DataFrame) -> None:
         """Replace the table by `rows`, which may be derived from it."""
@@ -132,7 +164,7 @@ class StoredTable:
         """Make `rows`, which may be derived from the table, the content of these partitions."""
         if partitions:
             with self._journal.workspace() as work:
-                work.save(self._placed(rows))
+                work.save(self.placed(rows))
                 self._commit(work, partitions)
 
     def delete_insert(
@@ -146,18 +178,21 @@ class StoredTable:
         """Delete the stored rows whose keys occur in `delete` (by default `rows`), insert `rows`.
 
         Null keys delete nothing, and repeats among `rows` all stay. Only partitions that gain or
-        lose a row are rewritten. To find them the key columns of all partitions are read, or of
-        those in `search` if the caller knows that the keys cannot be anywhere else.
+        lose a row are rewritten. They are looked for in the whole table, or in `search` if the
+        caller knows that the keys cannot be anywhere else.
         """
         if not self.exists():
             self.overwrite(rows)
             return
         with self._journal.workspace() as work:
-            incoming = work.save(self._placed(rows))
+            incoming = work.save(self.placed(rows))
             doomed = (incoming if delete is None else delete).select(*keys).distinct()
-            stored = self.scan() if search is None else self.scan().where(self.within(search))
-            losing = lookup_join(stored, doomed, keys, "left_semi")
-            if touched := self.partitions_of(losing.unionByName(incoming)):
+            stored = self.scan()
+            if search is None:
+                losing = self.rows_per_partition(doomed).where(F.col("count") > 0)
+            else:
+                losing = lookup_join(stored.where(self.within(search)), doomed, keys, "left_semi")
+            if touched := self.partitions_of(union_all([incoming, losing])):
                 neighbours = stored.where(self.within(touched))
                 work.save(lookup_join(neighbours, doomed, keys, "left_anti"))
                 self._commit(work, touched)
@@ -209,9 +244,8 @@ class StoredTable:
             rows = rows.sortWithinPartitions(*order)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
         writer.parquet(self._folder(partition).uri, partitionBy=below or None, compression=CODEC)
-
-    def _placed(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*self.spec.schema.names, *self._folders_of(rows))
+        if partition == WHOLE_TABLE and mode == "static":
+            self._spec_file.write_text(self.spec.to_json())
 
     def _folders_of(self, rows: DataFrame) -> list[str]:
         """The partition columns as SQL: derived, unless the rows have them already."""

@@ -23,6 +23,7 @@ from tillstar.sources.raw import RawTables
 
 UNDATED = "undated"
 WHOLE_MONTH = "all"
+EXPORTED, INFERRED = "exported", "inferred"
 
 # One folder per appended batch. Rows that are written to the table as a whole share the first.
 BY_LOAD = {"load_id": "'initial'"}
@@ -56,7 +57,17 @@ def raw_table(feed: Feed) -> TableSpec:
 
 LEDGER = TableSpec("raw", "ingested_files", schemas.LEDGER)
 
-DIM_ITEM_HISTORY = TableSpec("marts", "dim_item_history", schemas.DIM_ITEM_HISTORY)
+# Versions that no export showed lie apart, and a change to a few items rewrites only their buckets.
+HISTORY_BUCKETS = 16
+DIM_ITEM_HISTORY = TableSpec(
+    "marts",
+    "dim_item_history",
+    schemas.DIM_ITEM_HISTORY,
+    {
+        "origin": f"'{EXPORTED}'",
+        "bucket": f"cast(pmod(xxhash64(item_id), {HISTORY_BUCKETS}) AS string)",
+    },
+)
 DIM_ITEM = TableSpec("marts", "dim_item", schemas.DIM_ITEM)
 DIM_VENDOR = TableSpec("marts", "dim_vendor", schemas.DIM_VENDOR)
 DIM_CATEGORY = TableSpec("marts", "dim_category", schemas.DIM_CATEGORY)
@@ -64,6 +75,9 @@ DIM_DATE = TableSpec("marts", "dim_date", schemas.DIM_DATE)
 FACT_SALES = TableSpec(
     "marts", "fact_sales", schemas.FACT_SALES, by_day("date_key"), cluster_by=("category_key",)
 )
+FACT_ORDERS = TableSpec(
+    "marts", "fact_orders", schemas.FACT_ORDERS, by_day("date_key"), cluster_by=("store",)
+)
 DAILY_SALES_SUMMARY = TableSpec("marts", "daily_sales_summary", schemas.DAILY_SALES_SUMMARY)
 
 DIMENSIONS = (DIM_ITEM_HISTORY, DIM_ITEM, DIM_VENDOR, DIM_CATEGORY, DIM_DATE)

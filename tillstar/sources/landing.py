@@ -158,7 +158,8 @@ class RestoredFolder(LandingFolder):
         return super().read(files.join(set_aside, "ledger_key", "left"))
 
     def stream(self, files_per_batch: int) -> DataFrame:
-        set_aside = self._notes.stream(files_per_batch).where(~F.col("ledger_key").rlike(_PLAIN_PATH))
+        noted = self._notes.stream(files_per_batch)
+        set_aside = noted.where(~F.col("ledger_key").rlike(_PLAIN_PATH))
         return super().stream(files_per_batch).unionByName(set_aside, allowMissingColumns=True)
 
 
@@ -179,7 +180,8 @@ def unpack(files: DataFrame, folder: str) -> int:
 
 def _read_pieces(files: DataFrame, root: fs.FileSystem | None) -> DataFrame:
     read = partial(tasks.read_pieces, piece_bytes=PIECE_BYTES, root=root)
-    pieces = files.mapInArrow(read, columns(files.drop("content").schema, content=BYTES, piece=LONG))
+    schema = columns(files.drop("content").schema, content=BYTES, piece=LONG)
+    pieces = files.mapInArrow(read, schema)
     return pieces.withColumn("content", F.col("content").cast(TEXT))
 
 
