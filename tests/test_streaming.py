@@ -6,13 +6,16 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import land, rows_of, values_of
+from tests.support import configured, files_of, land, rewritten, rows_of, values_of
 from tests.tables import line, order, snapshot
 from tillstar.models.star import Star
+from tillstar.operators.violations import overlapping_intervals
+from tillstar.plans.history import merge_versions
 from tillstar.session import small_frame
 from tillstar.sinks.warehouse import raw_table
 from tillstar.sources.feeds import CATALOG, LINES, ORDERS
 from tillstar.streaming import ingest, lines, marts, orphans
+from tillstar.streaming.runner import BATCH_BYTES_SETTING
 
 
 @pytest.fixture
@@ -77,14 +80,16 @@ def test_the_last_loaded_line_stands_whenever_it_arrives(warehouse, arrive, run)
 def test_the_summary_counts_a_replayed_batch_once_and_sees_new_headers(warehouse, arrive, run):
     arrive(CATALOG, snapshot())
     arrive(ORDERS, order("o1"))
-    arrive(LINES, line(qty=None), line(qty=None))
+    arrive(LINES, line(qty=None), line(qty=None), line("earlier", "2026-02-01"))
     run(marts.start_summary)
+    before = files_of(warehouse.table(marts.LIVE_SUMMARY))
     forget_last_commit(warehouse)
     arrive(ORDERS, order("o2"))
     arrive(LINES, line(order_id="o2", qty=2))
     run(marts.start_summary)
     live = warehouse.read(marts.LIVE_SUMMARY).drop("last_batch")
-    assert rows_of(live, "line_item_count", "units_sold") == [(3, 2)]
+    assert rows_of(live, "line_item_count", "units_sold") == [(1, 1), (3, 2)]
+    assert rewritten(before, files_of(warehouse.table(marts.LIVE_SUMMARY))) == ["2026-03"]
     assert rows_of(live) == rows_of(Star(warehouse.raw).daily_sales_summary)
 
 
@@ -99,6 +104,23 @@ def test_an_old_snapshot_splits_a_version(warehouse, arrive, run):
     assert rows_of(live) == rows_of(Star(warehouse.raw).dim_item_history)
 
 
+def test_one_start_works_off_a_backlog_in_batches(spark, warehouse, arrive, run, monkeypatch):
+    overlaps = []
+
+    def merge_and_check(history, received, new):
+        merge_versions(history, received, new)
+        crossing = overlapping_intervals(history.read(), ["item_id"], "valid_from", "valid_to")
+        overlaps.append(crossing.count())
+
+    monkeypatch.setattr(marts, "merge_versions", merge_and_check)
+    for month in (3, 1, 2):
+        arrive(CATALOG, snapshot("mug", f"2026-0{month}-01", cost=month))
+    with configured(spark, {BATCH_BYTES_SETTING: "1"}):
+        run(marts.start_history)
+    assert overlaps == [0, 0, 0]
+    assert values_of(warehouse.read(marts.LIVE_HISTORY), "cost") == [1, 2, 3]
+
+
 def test_copies_are_dropped_and_corrections_pass(warehouse, arrive, run):
     arrive(LINES, line(qty=1), line(qty=1))
     run(lines.start_deduplication)

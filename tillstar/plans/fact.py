@@ -7,10 +7,11 @@ day, while `merge_new_lines` goes by load and so lets late and corrected lines i
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.conversions import to_day
+from tillstar.functions.keys import surrogate_key
 from tillstar.models.sales import EMPTY_MARK, with_catalog
 from tillstar.models.star import PublishedStar, Star
 from tillstar.operators.joins import lookup_join
@@ -21,18 +22,25 @@ from tillstar.sinks.table import Partition, StoredTable
 from tillstar.sinks.warehouse import FACT_SALES, UNDATED, WHOLE_MONTH, Warehouse, month_folder
 from tillstar.sources.feeds import LINES
 
+BACKFILL_DAYS = 60
+
 # The fact columns that a catalog correction can change, and those that follow from them.
 _RESTATED = ("item_history_key", "vendor_key", "category_key", "extended_cost")
 _MARGINS = ("margin_amount", "margin_pct")
 
 
-def high_water_mark(warehouse: Warehouse) -> date:
+def latest_day(warehouse: Warehouse) -> date | None:
     """The latest business date in the stored fact, read from its latest month with rows."""
     fact = warehouse.table(FACT_SALES)
     for month in reversed(fact.top_partitions()):
-        if month != UNDATED and (mark := fact.scan((month,)).agg(F.max("date_key")).first()[0]):
-            return mark
-    return EMPTY_MARK
+        if month != UNDATED and (day := fact.scan((month,)).agg(F.max("date_key")).first()[0]):
+            return day
+    return None
+
+
+def high_water_mark(warehouse: Warehouse) -> date:
+    """The day after which `extend_fact` takes lines."""
+    return latest_day(warehouse) or EMPTY_MARK
 
 
 def latest_lines(raw_lines: DataFrame) -> DataFrame:
@@ -42,41 +50,57 @@ def latest_lines(raw_lines: DataFrame) -> DataFrame:
 
 
 def extend_fact(
-    warehouse: Warehouse, star: Star, *, full_refresh: bool = False, reopen_days: int | None = None
+    warehouse: Warehouse,
+    star: Star,
+    *,
+    full_refresh: bool = False,
+    losing: set[Partition] | None = None,
 ) -> None:
     """Add the lines dated after the fact's high-water mark; they replace rows with their key.
 
     Lines that arrive for earlier days stay out, and stored rows keep their cost and void flag.
     `full_refresh` repairs both by rebuilding the table from all lines, as the first run does.
 
-    A reopened order brings old keys back, so the key column of the whole fact is searched for
-    them. If the tills cannot reopen an order after `reopen_days`, say so, and older months are
-    not read at all.
+    A reopened order brings old keys back, and their rows are found however old they are. A caller
+    that has already looked for them passes the partitions that are `losing` a row.
     """
     fact = warehouse.writable(FACT_SALES)
     if full_refresh or not fact.exists():
         fact.overwrite(star.sales_of(star.pos_order_lines))
         return
-    mark, search = high_water_mark(warehouse), None
-    if reopen_days is not None:
-        search = _months_from(fact, mark - timedelta(days=reopen_days)) | {(UNDATED,)}
     with Workspace(warehouse.spark) as work:
-        new_days = work.save(star.raw.rows(LINES, dated_after=mark))
-        fact.delete_insert(star.sales_of(new_days), ["sales_key"], search=search)
+        new_days = work.save(star.raw.rows(LINES, dated_after=high_water_mark(warehouse)))
+        fact.delete_insert(star.sales_of_batch(new_days), ["sales_key"], search=losing)
 
 
-def backfill_fact(warehouse: Warehouse, star: Star, days: int = 60) -> None:
-    """A full refresh of just the months that the last `days` before the high-water mark touch.
+def backfill_fact(warehouse: Warehouse, star: Star, days: int = BACKFILL_DAYS) -> None:
+    """Derive again the months that the last `days` before the high-water mark touch.
 
-    Late lines and corrections are mostly recent, and this costs the same however long the fact is.
+    That takes in late lines and corrections, which are mostly recent. A line id that has been
+    replaced stays replaced: an id with a line in those months ends up on its latest business date
+    only, and its earlier rows go, inside those months or before. Repeats on that date all stay.
     """
     fact = warehouse.writable(FACT_SALES)
     first_day = (high_water_mark(warehouse) - timedelta(days=days)).replace(day=1)
+    day = to_day(F.col("export_date"))
     with Workspace(warehouse.spark) as work:
         lines = work.save(star.raw.rows(LINES, dated_after=first_day - timedelta(days=1)))
-        dates = lines.select(to_day(F.col("export_date")).alias("date_key"))
-        months = _months_from(fact, first_day) | {day[:1] for day in fact.partitions_of(dates)}
-        fact.replace_partitions(star.sales_of(lines), months)
+        moved = lines.groupBy("item_selection_id").agg(
+            F.min(day).alias("first_day"), F.max(day).alias("last_day")
+        )
+        moved = work.save(moved.where(F.col("first_day") < F.col("last_day")))
+        outdated = F.col("date_key") < F.col("last_day")
+        sales = star.sales_of_batch(lines)
+        sales = lookup_join(sales, moved, ["item_selection_id"], "left_anti", where=outdated)
+        dated = fact.partitions_of(lines.select(day.alias("date_key")))
+        months = _months_from(fact, first_day) | {(month,) for month, _ in dated}
+
+        keys = lines.select(surrogate_key(F.col("item_selection_id")).alias("sales_key")).distinct()
+        holding = fact.partitions_of(fact.rows_per_partition(keys))
+        earlier = {partition for partition in holding if partition[:1] not in months}
+        neighbours = fact.scan().where(fact.within(earlier))
+        kept = lookup_join(neighbours, keys, ["sales_key"], "left_anti")
+        fact.replace_partitions(fact.placed(sales).unionByName(kept), months | earlier)
 
 
 def merge_new_lines(warehouse: Warehouse, star: Star) -> None:
@@ -87,21 +111,23 @@ def merge_new_lines(warehouse: Warehouse, star: Star) -> None:
         Workspace(warehouse.spark) as work,
     ):
         lines = unseen if fact.exists() else star.pos_order_lines
-        fact.delete_insert(star.sales_of(work.save(latest_lines(lines))), ["sales_key"])
+        fact.delete_insert(star.sales_of_batch(work.save(latest_lines(lines))), ["sales_key"])
 
 
-def restate_fact(warehouse: Warehouse, corrected: DataFrame) -> DataFrame:
-    """Revalue the stored sales of the items in `corrected` by the stored item history.
+def restate_fact(
+    warehouse: Warehouse, corrected: DataFrame, only: Column | None = None
+) -> DataFrame:
+    """Revalue the stored sales of the items in `corrected`, or `only` some, by the stored history.
 
     Only days on which a value changes are rewritten. Returns the changed lines, with their keys,
     cost and margin before and after.
     """
     fact = warehouse.writable(FACT_SALES)
-    items = corrected.select("item_id").distinct()
+    items = materialize(corrected.select("item_id").distinct())
     versions = PublishedStar(warehouse).item_versions.join(items, "item_id", "left_semi")
 
     def revalued(rows: DataFrame) -> DataFrame:
-        affected = lookup_join(rows, items, ["item_id"], "left_semi")
+        affected = lookup_join(rows, items, ["item_id"], "left_semi", where=only)
         before = affected.withColumnsRenamed({name: f"old_{name}" for name in _RESTATED + _MARGINS})
         return with_catalog(before, versions, keys_from=rows)
 
@@ -119,7 +145,7 @@ def restate_fact(warehouse: Warehouse, corrected: DataFrame) -> DataFrame:
     )
     days = fact.partitions_of(changes)
     rows = stored.where(fact.within(days))
-    unaffected = lookup_join(rows, items, ["item_id"], "left_anti")
+    unaffected = lookup_join(rows, items, ["item_id"], "left_anti", where=only)
     fact.replace_partitions(union_all([unaffected, revalued(rows)]), days)
     return changes
 

@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from tillstar.functions.conversions import to_day
 from tillstar.models.dimensions import item_history
 from tillstar.models.staging import STAGE_SNAPSHOTS
-from tillstar.operators.joins import lookup_join
+from tillstar.operators.joins import rows_with_keys
+from tillstar.operators.rows import row_changes
 from tillstar.plans.fact import restate_fact
+from tillstar.scratch import Workspace
 from tillstar.sinks.progress import unseen_rows
 from tillstar.sinks.table import StoredTable
-from tillstar.sinks.warehouse import DIM_ITEM_HISTORY, Warehouse
+from tillstar.sinks.warehouse import DIM_ITEM_HISTORY, EXPORTED, Warehouse
 from tillstar.sources.feeds import CATALOG
 from tillstar.sources.raw import RawTables
 
@@ -19,11 +21,18 @@ def merge_versions(history: StoredTable, received: DataFrame, new: DataFrame) ->
     """Replace the versions of the items in `new` by those that all `received` raw rows give.
 
     A late export can split a closed version or move its start, which the versions alone cannot
-    show, so the affected items are derived again from their snapshots. Other items are not.
+    show, so the affected items are derived again from their snapshots. Only the buckets of those
+    whose versions turn out different are rewritten.
     """
-    if history.exists():
-        received = lookup_join(received, new.select("item_id").distinct(), ["item_id"], "left_semi")
-    history.delete_insert(item_history(STAGE_SNAPSHOTS.apply(received)), ["item_id"])
+    if not history.exists():
+        history.overwrite(item_history(STAGE_SNAPSHOTS.apply(received)))
+        return
+    with Workspace(history.spark) as work:
+        items = work.save(new.select("item_id").distinct())
+        derived = work.save(item_history(STAGE_SNAPSHOTS.apply(rows_with_keys(received, items))))
+        stored = rows_with_keys(history.scan((EXPORTED,)).select(*derived.columns), items)
+        changed = work.save(row_changes(stored, derived).select("item_id").distinct())
+        history.delete_insert(rows_with_keys(derived, changed), ["item_id"], delete=changed)
 
 
 def update_history(warehouse: Warehouse, raw: RawTables) -> None:

@@ -33,14 +33,14 @@ def stream_ingest_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live fact after all lines have streamed in: the latest state of every line."""
     box = Sandbox(spark, data_dir)
-    _replay(box, [LINES], partial(marts.start_fact, star=Star(box.raw)))
+    _replay(box, [LINES], partial(marts.start_fact, star=Star(box.raw).with_saved_history()))
     return box.warehouse.read(marts.LIVE_FACT)
 
 
 def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live summary after all lines have streamed in."""
     box = Sandbox(spark, data_dir)
-    _replay(box, [LINES], partial(marts.start_summary, star=Star(box.raw)))
+    _replay(box, [LINES], partial(marts.start_summary, star=Star(box.raw).with_saved_history()))
     return box.warehouse.read(marts.LIVE_SUMMARY).drop("last_batch")
 
 

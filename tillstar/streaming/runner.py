@@ -25,13 +25,19 @@ STATE_SETTINGS = {
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
+# A backlog is worked off in batches of at most this much input. Whole files are taken, so a larger
+# file makes a batch of its own.
+BATCH_BYTES_SETTING = "spark.tillstar.maxBytesPerBatch"
+DEFAULT_BATCH_BYTES = 64 * 2**30
+
 _starting = threading.Lock()
 
 
 def table_stream(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     """The rows of a Parquet table as they are appended to it."""
-    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_FILE_AGE)
-    return reader.parquet(location, recursiveFileLookup=True)
+    limit = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
+    reader = spark.readStream.options(maxFileAge=ANY_FILE_AGE, maxBytesPerTrigger=limit)
+    return reader.schema(schema).parquet(location, recursiveFileLookup=True)
 
 
 def raw_stream(raw: RawTables, feed: Feed) -> DataFrame:
