@@ -1,11 +1,14 @@
 """The command line, from export files to reports."""
 
 import pytest
+from pyspark.errors import ParseException
 
-from tests.support import land, rows_of
+from tests.support import land, rows_of, values_of
 from tests.tables import line, order, snapshot
 from tillstar import cli
 from tillstar.models.star import PublishedStar, Star
+from tillstar.reports.questions import answer
+from tillstar.scratch import scratch_root
 from tillstar.session import concurrently
 from tillstar.sinks.warehouse import Warehouse
 from tillstar.sources.feeds import CATALOG, LINES, ORDERS
@@ -42,6 +45,34 @@ def test_sql_after_maintenance(built, capsys):
     assert cli.main(["maintain", "compact", "refresh-summary", "--warehouse", built]) == 0
     assert cli.main(["sql", "SELECT sum(net_price) FROM fact_sales", "--warehouse", built]) == 0
     assert "20.00" in capsys.readouterr().out
+    question = "SELECT sum(total_margin) FROM incremental_sales_summary;"
+    assert cli.main(["sql", question, "--warehouse", built]) == 0
+    assert "12.00" in capsys.readouterr().out
+
+
+def test_every_stored_table_is_offered_and_none_can_be_changed(spark, built, capsys):
+    assert cli.main(["tables", "--warehouse", built]) == 0
+    offered = capsys.readouterr().out.split()
+    assert {"ingested_files", "quarantine_pos_orders", "run_log", "stage_orders"} < set(offered)
+    counts = [f"SELECT '{{{name}}}', count(*) FROM {name}" for name in offered]
+    everything = " UNION ALL ".join(counts)
+    assert dict(answer(spark, built, everything).collect())["{quarantine_pos_order_lines}"] == 1
+    with pytest.raises(ParseException):
+        answer(spark, built, "INSERT INTO dim_vendor SELECT * FROM dim_vendor")
+
+
+def test_a_command_leaves_no_work_folders(spark, built, capsys):
+    before = set(scratch_root(spark).child_names())
+    assert cli.main(["report", "abc-classes", "--warehouse", built]) == 0
+    assert cli.main(["category", "Kitchen", "Cups", "2026-02-01", "--warehouse", built]) == 0
+    assert "2026-02-20" in capsys.readouterr().out
+    assert set(scratch_root(spark).child_names()) == before
+
+
+def test_the_calendar_follows_the_deliveries(spark, built):
+    question = "SELECT string(date(date_day)) AS day FROM dim_date"
+    days = values_of(answer(spark, built, question), "day")
+    assert (days[0], days[-1]) == ("2026-01-01", "2026-03-31")
 
 
 def test_a_report_can_be_saved(spark, built, tmp_path):
@@ -59,6 +90,7 @@ def test_published_marts_read_like_derived_ones(spark, built):
 
 
 def test_every_report_runs_on_published_marts(spark, built):
+    assert cli.main(["maintain", "refresh-sketches", "refresh-summary", "--warehouse", built]) == 0
     star = PublishedStar(Warehouse(spark, built))
     results = concurrently(spark, lambda report: report(star).collect(), cli.REPORTS.values())
     assert sum(map(bool, results)) > len(results) / 2

@@ -7,16 +7,39 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import Stopped, files_of, land, plan_of, rewritten, rows_of, stop, values_of
+from tests.support import (
+    Stopped,
+    files_of,
+    land,
+    plan_of,
+    rewritten,
+    rows_of,
+    shuffled_rows,
+    stop,
+    values_of,
+)
 from tests.tables import line, order, snapshot
 from tillstar.plans.build import BuildFailed, build_with_gates
-from tillstar.plans.fact import compact_fact, extend_fact, high_water_mark, merge_new_lines
+from tillstar.plans.fact import (
+    backfill_fact,
+    compact_fact,
+    extend_fact,
+    high_water_mark,
+    merge_new_lines,
+)
 from tillstar.plans.history import apply_catalog_corrections, update_history
 from tillstar.plans.nightly import run_warehouse
 from tillstar.plans.summary import INCREMENTAL_SUMMARY, refresh_summary
 from tillstar.reports.lookups import category_days
+from tillstar.reports.queries import category_month_lookup
 from tillstar.sinks.table import StoredTable
-from tillstar.sinks.warehouse import DAILY_SALES_SUMMARY, FACT_SALES, MARTS, raw_table
+from tillstar.sinks.warehouse import (
+    DAILY_SALES_SUMMARY,
+    DIM_ITEM_HISTORY,
+    FACT_SALES,
+    MARTS,
+    raw_table,
+)
 from tillstar.sources.feeds import CATALOG, LINES, ORDERS
 
 LATER_LOAD = datetime(2026, 4, 5, 6)
@@ -55,12 +78,43 @@ def test_extending_skips_late_lines_until_a_full_refresh(shop, warehouse, fact):
     assert stored_ids(fact) == ["a", "a", "b", "c", "late"]
 
 
-def test_a_limit_on_reopening_spares_the_older_months(shop, warehouse, fact):
-    stored = [line("january", "2026-01-31"), line("undated", None), *FIRST_LINES]
-    returning = [line(name, "2026-03-02") for name in ("january", "undated", "a")]
+def test_a_key_that_returns_after_a_year_leaves_one_row(spark, shop, warehouse, fact, as_if_large):
+    others = [line(f"other {number}") for number in range(500)]
+    stored = [line("old", "2025-01-31"), line("undated", None), *others]
+    returning = [line(name, "2026-03-02") for name in ("old", "undated")]
     extend_fact(warehouse, shop(stored))
-    extend_fact(warehouse, shop(stored + returning), reopen_days=20)
-    assert stored_ids(fact) == ["a", "b", "c", "january", "january", "undated"]
+    keys = spark.sql("SELECT md5(col) AS sales_key FROM explode(array('old', 'undated'))")
+    assert max(shuffled_rows(fact.rows_per_partition(keys))) < 10
+    extend_fact(warehouse, shop(stored + returning))
+    assert [name for name in stored_ids(fact) if "other" not in name] == ["old", "undated"]
+
+
+def test_a_backfill_takes_late_lines_and_keeps_replaced_ids_replaced(shop, warehouse, fact):
+    first = [line("across", "2026-01-20"), line("before", "2026-01-20"), line("inside")]
+    returning = [line("across", "2026-03-05"), line("inside", "2026-03-05")]
+    late = [line("before", "2026-03-02"), line("too old", "2026-02-28"), *[line("late")] * 2]
+    extend_fact(warehouse, shop(first))
+    extend_fact(warehouse, shop(first + returning))
+    backfill_fact(warehouse, shop(first + returning + late), days=3)
+    assert rows_of(fact.scan(), "item_selection_id", "day") == [
+        ("across", "2026-03-05"),
+        ("before", "2026-03-02"),
+        ("inside", "2026-03-05"),
+        ("late", "2026-03-01"),
+        ("late", "2026-03-01"),
+    ]
+
+
+def test_a_history_merge_rewrites_only_the_bucket_of_a_changed_item(star_of, warehouse):
+    january = [snapshot(item) for item in "abcdefgh"]
+    april = [row | {"export_date": "2026-04-01", "loaded_at": LATER_LOAD} for row in january]
+    april[0]["price"] = 11
+    history, star = warehouse.table(DIM_ITEM_HISTORY), star_of(snapshots=january + april)
+    update_history(warehouse, star_of(snapshots=january).raw)
+    before = files_of(history)
+    update_history(warehouse, star.raw)
+    assert len(before) > 4 and len(rewritten(before, files_of(history))) == 1
+    assert rows_of(history.read()) == rows_of(star.dim_item_history)
 
 
 def test_an_empty_fact_takes_every_dated_line(shop, warehouse, fact):
@@ -168,6 +222,12 @@ def test_reads_skip_the_months_that_they_do_not_need(shop, warehouse):
     assert february.count() == 2
 
 
+def test_the_category_lookup_opens_only_the_month_and_the_labels(spark, shop):
+    answer = category_month_lookup(spark, shop(FIRST_LINES).raw.folder, "Kitchen", "Cups")
+    assert all("month=2026-02" in path or "dim_category" in path for path in answer.inputFiles())
+    assert values_of(answer, "net_revenue") == [10, 10]
+
+
 def test_a_failed_gate_holds_back_only_its_dependants(spark, shop, warehouse):
     with pytest.raises(BuildFailed) as failure:
         build_with_gates(spark, shop([line(order_id="lost")]).raw.folder, warehouse.root.uri)
@@ -184,14 +244,16 @@ def test_a_run_names_its_failed_stage_and_resumes(spark, tmp_path, warehouse, mo
     land(landing, "s1/20260301", ORDERS, [order()])
     land(landing, "s1/20260301", LINES, [line()])
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr("tillstar.plans.build.extend_fact", stop)
+        patch.setattr("tillstar.plans.audit.extend_fact", stop)
         run_warehouse(spark, str(landing), warehouse.root.uri)
     assert "Run failed in stage build" in caplog.text
 
     assert run_warehouse(spark, str(landing), warehouse.root.uri).succeeded
     assert "Run succeeded" in caplog.text
 
-    land(landing, "s1/20260302", LINES, [line("refund", "2026-03-02", net_price=-10, qty=-1)])
+    refund = line("refund", "2026-03-02", net_price=-10, qty=-1, sent_date="noon")
+    land(landing, "s1/20260302", LINES, [refund])
     report = run_warehouse(spark, str(landing), warehouse.root.uri)
     assert [check.name for check in report.checks.failed] == ["negative_net_price"]
     assert values_of(warehouse.read(DAILY_SALES_SUMMARY), "net_revenue") == [-10, 10]
+    assert report.bad_values == {"pos_order_lines.sent_date": 1}

@@ -17,22 +17,27 @@ from tillstar.models.dimensions import Calendar
 from tillstar.models.staging import all_conversion_losses
 from tillstar.models.star import PublishedStar, Star
 from tillstar.plans.build import (
-    TABLE_NAMES,
     BuildFailed,
     BuildOptions,
     build_marts,
     build_with_gates,
+    delivered_months,
 )
-from tillstar.plans.fact import backfill_fact, compact_fact, merge_new_lines
+from tillstar.plans.fact import BACKFILL_DAYS, backfill_fact, compact_fact, merge_new_lines
 from tillstar.plans.history import apply_catalog_corrections, update_history
+from tillstar.plans.inference import infer_missing_versions
 from tillstar.plans.nightly import run_warehouse
+from tillstar.plans.rollback import roll_back_load
 from tillstar.plans.summary import refresh_summary
 from tillstar.quality import consistency, loads, profile
 from tillstar.quality.quarantine import clean_raw_tables
 from tillstar.quality.suite import check_warehouse
-from tillstar.reports import catalog, estimates, items, margins, revenue, stores
+from tillstar.reports import catalog, estimates, items, lookups, margins, revenue, stores
+from tillstar.reports.questions import answer, stored_tables
+from tillstar.reports.tie_out import tie_out
+from tillstar.scratch import job_scratch
 from tillstar.session import build_session
-from tillstar.sinks.warehouse import Warehouse
+from tillstar.sinks.warehouse import FACT_ORDERS, Warehouse
 from tillstar.sources.landing import open_landing
 from tillstar.sources.raw import RawTables
 from tillstar.streaming import ingest, lines, marts, orphans
@@ -40,13 +45,15 @@ from tillstar.streaming import ingest, lines, marts, orphans
 log = logging.getLogger(__name__)
 
 MAINTENANCE = {
-    "backfill": lambda star: backfill_fact(star.warehouse, star),
-    "merge-lines": lambda star: merge_new_lines(star.warehouse, star),
-    "merge-history": lambda star: update_history(star.warehouse, star.raw),
-    "restate": lambda star: apply_catalog_corrections(star.warehouse, star.raw),
-    "refresh-summary": lambda star: refresh_summary(star.warehouse, Star(star.raw)),
-    "refresh-sketches": lambda star: estimates.publish_sketches(star.warehouse, star),
-    "compact": lambda star: compact_fact(star.warehouse),
+    "backfill": lambda star, options: backfill_fact(star.warehouse, star, options.days),
+    "merge-lines": lambda star, _: merge_new_lines(star.warehouse, star),
+    "merge-history": lambda star, _: update_history(star.warehouse, star.raw),
+    "restate": lambda star, _: apply_catalog_corrections(star.warehouse, star.raw),
+    "infer-versions": lambda star, _: infer_missing_versions(star.warehouse),
+    "refresh-orders": lambda star, _: star.warehouse.publish(FACT_ORDERS, star.fact_orders),
+    "refresh-summary": lambda star, _: refresh_summary(star.warehouse, Star(star.raw)),
+    "refresh-sketches": lambda star, _: estimates.publish_sketches(star.warehouse, star),
+    "compact": lambda star, _: compact_fact(star.warehouse),
 }
 
 STREAMS = {
@@ -78,6 +85,7 @@ REPORTS = {
     "vendor-spellings": catalog.vendor_spellings,
     "baskets-by-hour": stores.baskets_by_hour,
     "leakage": stores.leakage,
+    "distinct-orders": lambda star: estimates.distinct_rollup(star.warehouse),
     "margin-quantiles": estimates.margin_quantiles,
     "best-sellers": estimates.best_sellers,
     "column-profile": lambda star: profile.profile_exports(star.raw),
@@ -86,6 +94,7 @@ REPORTS = {
     "uncovered-sales": consistency.uncovered_sales,
     "till-mismatches": consistency.till_mismatches,
     "ledger-reconciliation": lambda star: loads.reconcile_ledger(star.raw),
+    "tie-out": lambda star: tie_out(star.spark, star.warehouse.root.uri),
     "missing-days": lambda star: loads.missing_days(star.raw.ledger()),
     "freshness": lambda star: loads.freshness(star.raw.ledger()),
     "reexports": lambda star: loads.reexport_differences(star.pos_order_lines),
@@ -110,9 +119,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("tillstar").setLevel(logging.INFO)
     spark = build_session()
     raw = RawTables(spark, options.raw) if options.raw else None
-    calendar = Calendar(*options.calendar)
-    star = PublishedStar(Warehouse(spark, options.warehouse), raw, calendar)
-    return 1 if options.action(star, options) is False else 0
+    star = PublishedStar(Warehouse(spark, options.warehouse), raw)
+    with job_scratch(spark):
+        return 1 if options.action(star, options) is False else 0
 
 
 def _run(star: PublishedStar, options: argparse.Namespace) -> bool:
@@ -151,9 +160,15 @@ def _test(star: PublishedStar, options: argparse.Namespace) -> bool:
 
 
 def _maintain(star: PublishedStar, options: argparse.Namespace) -> None:
-    """Run incremental upkeep jobs, in the order given."""
+    """Run upkeep jobs, in the order given, and show or save the rows that they changed."""
     for job in options.jobs:
-        MAINTENANCE[job](star)
+        if isinstance(changes := MAINTENANCE[job](star, options), DataFrame):
+            _deliver(changes, options, subfolder=job)
+
+
+def _rollback(star: PublishedStar, options: argparse.Namespace) -> None:
+    """Withdraw the loads of one day from the ledger, the raw tables and the marts."""
+    _deliver(roll_back_load(star.spark, options.warehouse, options.day), options)
 
 
 def _watch(star: PublishedStar, options: argparse.Namespace) -> None:
@@ -168,23 +183,36 @@ def _stream(star: PublishedStar, options: argparse.Namespace) -> None:
 
 def _report(star: PublishedStar, options: argparse.Namespace) -> None:
     """Compute a report from the published marts."""
+    star.calendar = _calendar(options) or delivered_months(star.warehouse)
     _deliver(REPORTS[options.name](star), options)
 
 
+def _category(star: PublishedStar, options: argparse.Namespace) -> None:
+    """Look up one category's daily totals in the month of a day."""
+    _deliver(lookups.category_days(star.warehouse, star, options.day, *options.labels), options)
+
+
+def _tables(star: PublishedStar, options: argparse.Namespace) -> None:
+    """List the tables that SQL can name."""
+    print("\n".join(sorted(stored_tables(star.warehouse))))
+
+
 def _sql(star: PublishedStar, options: argparse.Namespace) -> None:
-    """Run Spark SQL over the raw tables, staging views and marts."""
-    for name in TABLE_NAMES:
-        star[name].createOrReplaceTempView(name)
-    _deliver(star.spark.sql(options.statement), options)
+    """Run a Spark SQL query over any stored tables and the staging views."""
+    _deliver(answer(star.spark, options.warehouse, options.statement, options.raw), options)
+
+
+def _calendar(options: argparse.Namespace) -> Calendar | None:
+    return Calendar(*options.calendar) if options.calendar else None
 
 
 def _build_options(options: argparse.Namespace) -> BuildOptions:
-    return BuildOptions(Calendar(*options.calendar), options.full_refresh, options.reopen_days)
+    return BuildOptions(_calendar(options), options.full_refresh)
 
 
-def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
+def _deliver(result: DataFrame, options: argparse.Namespace, subfolder: str = "") -> None:
     if options.output:
-        result.write.parquet(options.output)
+        result.write.parquet(f"{options.output}/{subfolder}")
     else:
         result.show(options.rows, truncate=False)
 
@@ -197,12 +225,11 @@ def _parser() -> argparse.ArgumentParser:
         "--calendar": dict(
             nargs=2,
             type=date.fromisoformat,
-            default=(),
             metavar=("FIRST", "LAST"),
-            help="the days of the date dimension",
+            help="the days to cover; by default the months for which files were loaded",
         ),
         "--full-refresh": dict(action="store_true", help="rebuild the fact from all lines"),
-        "--reopen-days": dict(type=int, metavar="N", help="no order is reopened after N days"),
+        "--days": dict(type=int, default=BACKFILL_DAYS, help="how far back a backfill reaches"),
         "--replace": dict(action="store_true", help="let a file replace its earlier rows"),
         "--gated": dict(action="store_true", help="build nothing downstream of a failed check"),
         "--clean": dict(action="store_true", help="quarantine unfit raw rows first"),
@@ -212,22 +239,27 @@ def _parser() -> argparse.ArgumentParser:
         "jobs": dict(nargs="+", choices=MAINTENANCE),
         "job": dict(choices=STREAMS),
         "name": dict(choices=REPORTS),
+        "day": dict(type=date.fromisoformat, help="a date, as YYYY-MM-DD"),
+        "labels": dict(nargs=2, help="the category's group and its name"),
         "statement": dict(help="a SELECT statement"),
     }
     commands: dict[Callable, Sequence[str]] = {
-        _run: ("--landing", "--full-refresh", "--reopen-days", "--calendar"),
+        _run: ("--landing", "--full-refresh", "--calendar"),
         _pending: ("--landing", "--output", "--rows"),
         _load: ("--landing", "--replace"),
-        _build: ("--raw", "--full-refresh", "--reopen-days", "--gated", "--clean", "--calendar"),
+        _build: ("--raw", "--full-refresh", "--gated", "--clean", "--calendar"),
         _test: ("--raw",),
-        _maintain: ("jobs", "--raw"),
+        _maintain: ("jobs", "--raw", "--days", "--output", "--rows"),
+        _rollback: ("day", "--output", "--rows"),
         _watch: ("--landing", "--every"),
         _stream: ("job", "--raw", "--every"),
         _report: ("name", "--raw", "--calendar", "--output", "--rows"),
+        _category: ("labels", "day", "--output", "--rows"),
+        _tables: (),
         _sql: ("statement", "--raw", "--output", "--rows"),
     }
     parser = argparse.ArgumentParser(prog="tillstar", description=__doc__)
-    parser.set_defaults(raw=None, calendar=())
+    parser.set_defaults(raw=None)
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for action, names in commands.items():
         summary = action.__doc__

@@ -22,6 +22,11 @@ def to_day(text: Column) -> Column:
     return to_local_time(text).cast(DATE)
 
 
+def day_sql(text: str) -> str:
+    """What `to_day` does, as a Spark SQL expression of the column `text`."""
+    return f"if({text} RLIKE r'{_TIME_TEXT}', date(try_cast({text} AS TIMESTAMP_NTZ)), NULL)"
+
+
 def to_money(amount: Column) -> Column:
     """An amount in whole cents, rounded half away from zero."""
     return amount.try_cast(MONEY)

@@ -1,5 +1,7 @@
 """The dimensions: item history, current items, vendors, categories and the calendar."""
 
+from __future__ import annotations
+
 from dataclasses import dataclass
 from datetime import date
 
@@ -29,6 +31,17 @@ class Calendar:
     first_day: date = date(2025, 12, 1)
     last_day: date = date(2026, 12, 31)
 
+    @staticmethod
+    def of_deliveries(ledger: DataFrame) -> Calendar:
+        """The whole months for which files were loaded, going by the names of their folders.
+
+        Unlike the dates of sales, those do not suffer from a till's reset clock.
+        """
+        folder = F.regexp_extract("ledger_key", r"(?:\A|/)(\d{4}-?\d\d-?\d\d)/[^/]*\z", 1)
+        day = F.regexp_replace(folder, r"(\d{4})-?(\d\d)-?", "$1-$2-").try_cast("date")
+        span = ledger.agg(F.trunc(F.min(day), "month"), F.last_day(F.max(day))).first()
+        return Calendar(*span) if span[0] else Calendar()
+
     def days(self) -> Column:
         """A generator of one row per day."""
         return each_day(F.lit(self.first_day), F.lit(self.last_day))

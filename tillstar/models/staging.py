@@ -72,6 +72,17 @@ class Stage:
         ]
         return raw.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
 
+    def intake(self, raw: DataFrame) -> DataFrame:
+        """One row: the number of `rows`, their `last_load`, and each raw column's `lost` values."""
+        converted = {c.source: c for c in self.columns.values() if isinstance(c, Converted)}
+        names = F.lit([f"{self.feed.table}.{source}" for source in converted])
+        lost = F.array(*[F.count(source) - F.count(c.value()) for source, c in converted.items()])
+        return raw.agg(
+            F.count("*").alias("rows"),
+            F.max("loaded_at").alias("last_load"),
+            F.map_from_arrays(names, lost).alias("lost"),
+        )
+
     def publish(self, raw: RawTables) -> DataFrame:
         """Publish the staged rows as a view under the stage's name, and log what they lost."""
         rows = raw.rows(self.feed)

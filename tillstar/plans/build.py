@@ -1,6 +1,7 @@
 """Building the star schema from the raw tables, with or without checks as gates."""
 
 import logging
+from collections.abc import Iterable
 from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstar.models import dimensions, sales
 from tillstar.models.dimensions import Calendar
 from tillstar.models.star import PublishedStar, Star
-from tillstar.plans.fact import extend_fact
+from tillstar.plans.audit import BadValues, extend_and_log
 from tillstar.quality.checks import run_checks
 from tillstar.quality.suite import CHECKS
 from tillstar.schemas import LONG, TEXT, columns
 from tillstar.session import concurrently, small_frame
-from tillstar.sinks.warehouse import MARTS, Warehouse
+from tillstar.sinks.warehouse import LEDGER, MARTS, Warehouse
 from tillstar.sources.raw import RawTables
 
 log = logging.getLogger(__name__)
@@ -51,11 +52,10 @@ _REPORT = columns(table_name=TEXT, status=TEXT, row_count=LONG, failures=LONG)
 
 @dataclass(frozen=True)
 class BuildOptions:
-    """The days of the date dimension, and how `extend_fact` is to treat the stored fact."""
+    """The days of the date dimension, or None for the `delivered_months`, and the fact's mode."""
 
-    calendar: Calendar = Calendar()
+    calendar: Calendar | None = Calendar()
     full_refresh: bool = False
-    reopen_days: int | None = None
 
 
 INCREMENTAL = BuildOptions()
@@ -73,9 +73,10 @@ class Outcome:
 
 @dataclass(frozen=True)
 class BuildReport:
-    """The outcome of every table in a gated build."""
+    """The outcome of every table in a gated build, and the bad values if it reached the fact."""
 
     outcomes: dict[str, Outcome]
+    bad_values: BadValues
 
     def tables(self, status: str) -> list[str]:
         return [name for name, outcome in self.outcomes.items() if outcome.status == status]
@@ -93,17 +94,26 @@ class BuildFailed(RuntimeError):
         self.report = report
 
 
+def delivered_months(warehouse: Warehouse) -> Calendar:
+    """The months for which the warehouse has loaded files, or the default calendar if none."""
+    ledger = warehouse.table(LEDGER)
+    return Calendar.of_deliveries(ledger.read()) if ledger.exists() else Calendar()
+
+
 def build_marts(
     spark: SparkSession, raw_dir: str, warehouse_dir: str, options: BuildOptions = FULL_REFRESH
-) -> None:
+) -> BadValues:
     """Publish the staging views and all seven marts, each from its stored inputs.
 
-    Dimensions and summary are always replaced. `options` say whether the fact is too.
+    Dimensions and summary are always replaced. `options` say whether the fact is too. Returns
+    the unreadable values among the raw rows that were loaded since the last build.
     """
-    star = Star(RawTables(spark, raw_dir), options.calendar)
     warehouse = Warehouse(spark, warehouse_dir)
+    star = Star(RawTables(spark, raw_dir), options.calendar or delivered_months(warehouse))
+    bad_values: BadValues = {}
     for layer in MODEL_LAYERS:
-        concurrently(spark, lambda name: _build(name, star, warehouse, options), layer)
+        bad_values |= _build_all(layer, star, warehouse, options)
+    return bad_values
 
 
 def build_with_gates(
@@ -114,14 +124,14 @@ def build_with_gates(
     Branches that do not depend on a failed table go on. At the end, any failure raises
     `BuildFailed`.
     """
-    star = Star(RawTables(spark, raw_dir), options.calendar)
     warehouse = Warehouse(spark, warehouse_dir)
-    report = BuildReport({})
+    star = Star(RawTables(spark, raw_dir), options.calendar or delivered_months(warehouse))
+    report = BuildReport({}, {})
     for layer in (RAW_LAYER, *MODEL_LAYERS):
         passed = set(report.tables("passed"))
         ready = [name for name, needs in layer.items() if passed.issuperset(needs)]
         if layer is not RAW_LAYER:
-            concurrently(spark, lambda name: _build(name, star, warehouse, options), ready)
+            report.bad_values.update(_build_all(ready, star, warehouse, options))
         checks = [check for check in CHECKS if check.table in ready]
         found = run_checks(PublishedStar(warehouse, star.raw), checks)
         report.outcomes.update(dict.fromkeys(layer, Outcome("skipped")))
@@ -134,14 +144,19 @@ def build_with_gates(
     return report
 
 
-def _build(name: str, star: Star, warehouse: Warehouse, options: BuildOptions) -> None:
-    published = PublishedStar(warehouse, star.raw)
+def _build_all(
+    names: Iterable[str], star: Star, warehouse: Warehouse, options: BuildOptions
+) -> BadValues:
+    found = concurrently(star.spark, lambda name: _build(name, star, warehouse, options), names)
+    return {column: count for bad_values in found for column, count in bad_values.items()}
+
+
+def _build(name: str, star: Star, warehouse: Warehouse, options: BuildOptions) -> BadValues:
+    published, bad_values = PublishedStar(warehouse, star.raw), {}
     if name not in MARTS:
         star[name].createOrReplaceTempView(name)
     elif name == "fact_sales":
-        extend_fact(
-            warehouse, published, full_refresh=options.full_refresh, reopen_days=options.reopen_days
-        )
+        bad_values = extend_and_log(warehouse, published, full_refresh=options.full_refresh)
     elif name == "dim_item":
         warehouse.publish(MARTS[name], dimensions.current_items(published.dim_item_history))
     elif name == "daily_sales_summary":
@@ -149,3 +164,4 @@ def _build(name: str, star: Star, warehouse: Warehouse, options: BuildOptions) -
     else:
         warehouse.publish(MARTS[name], star[name])
     log.info("Published %s", name)
+    return bad_values

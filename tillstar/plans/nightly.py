@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from tillstar.ingest.loader import LoadReport, load_pending
+from tillstar.plans.audit import BadValues
 from tillstar.plans.build import INCREMENTAL, BuildOptions, build_marts
 from tillstar.quality.checks import CheckReport
 from tillstar.quality.suite import check_warehouse
@@ -18,9 +19,10 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class RunReport:
-    """What a run loaded and what its checks found."""
+    """What a run loaded, which of those values were unreadable, and what its checks found."""
 
     load: LoadReport
+    bad_values: BadValues
     checks: CheckReport
 
     @property
@@ -41,14 +43,14 @@ def run_warehouse(
     with _stage("load"):
         load = load_pending(spark, landing_dir, warehouse_dir)
     with _stage("build"):
-        build_marts(spark, raw_dir, warehouse_dir, options)
+        bad_values = build_marts(spark, raw_dir, warehouse_dir, options)
     with _stage("test"):
         checks = check_warehouse(spark, warehouse_dir)
     if checks.passed:
         log.info("Run succeeded")
     else:
         log.error("Run failed in stage test: %s", ", ".join(map(str, checks.failed)))
-    return RunReport(load, checks)
+    return RunReport(load, bad_values, checks)
 
 
 @contextmanager

@@ -6,26 +6,36 @@ raw rows that had been loaded by then, and a last time on all rows.
 
 import logging
 from collections.abc import Iterator, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.models.star import PublishedStar, Star
 from tillstar.operators.rows import union_all
+from tillstar.plans import rollback
+from tillstar.plans.audit import RUN_LOG, extend_and_log
 from tillstar.plans.build import FULL_REFRESH, BuildFailed, build_marts, build_with_gates
-from tillstar.plans.fact import backfill_fact, compact_fact, extend_fact, merge_new_lines
+from tillstar.plans.fact import (
+    BACKFILL_DAYS,
+    backfill_fact,
+    compact_fact,
+    extend_fact,
+    merge_new_lines,
+)
 from tillstar.plans.history import (
     apply_catalog_corrections,
     is_late_snapshot,
     merge_versions,
     update_history,
 )
+from tillstar.plans.inference import infer_missing_versions
 from tillstar.plans.inventory import compare_days, day_totals, fact_partition_totals, mart_sizes
 from tillstar.plans.nightly import run_warehouse
 from tillstar.plans.summary import INCREMENTAL_SUMMARY, refresh_summary
 from tillstar.quality.quarantine import clean_raw_tables
 from tillstar.quality.suite import check_warehouse
+from tillstar.reports.tie_out import tie_out
 from tillstar.sandbox import Sandbox
 from tillstar.scratch import materialize
 from tillstar.sinks.warehouse import DAILY_SALES_SUMMARY, DIM_ITEM_HISTORY, FACT_SALES
@@ -34,6 +44,7 @@ from tillstar.sources.feeds import CATALOG
 log = logging.getLogger(__name__)
 
 REPLAY_CUTOFFS = (datetime(2026, 7, 1), datetime(2026, 12, 1))
+NIGHTLY_CUTOFFS = tuple(datetime(2026, 12, day) for day in (2, 3, 4, 5))
 
 
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,13 +115,16 @@ def fact_sales_full_refresh(
 
 
 def fact_sales_backfill(
-    spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = REPLAY_CUTOFFS
+    spark: SparkSession,
+    data_dir: str,
+    cutoffs: Sequence[datetime] = REPLAY_CUTOFFS,
+    days: int = BACKFILL_DAYS,
 ) -> DataFrame:
     """The incrementally grown fact after its recent months have been rebuilt from all lines."""
     box = Sandbox(spark, data_dir)
     for _, star in _replay(box, cutoffs):
         extend_fact(box.warehouse, star)
-    backfill_fact(box.warehouse, Star(box.raw))
+    backfill_fact(box.warehouse, Star(box.raw), days)
     return box.warehouse.read(FACT_SALES)
 
 
@@ -166,6 +180,47 @@ def daily_summary_incremental(
     return union_all(states)
 
 
+def inferred_item_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The versions inferred for items that sold before they were listed, and the margin gained."""
+    box = Sandbox(spark, data_dir)
+    box.warehouse.publish(DIM_ITEM_HISTORY, Star(box.raw).dim_item_history)
+    extend_fact(box.warehouse, PublishedStar(box.warehouse, box.raw))
+    return infer_missing_versions(box.warehouse)
+
+
+def run_audit_log(
+    spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = NIGHTLY_CUTOFFS
+) -> DataFrame:
+    """The log of several nights' runs: arrivals, unreadable values and changes to the fact."""
+    box = Sandbox(spark, data_dir)
+    for _, star in _replay(box, cutoffs):
+        extend_and_log(box.warehouse, star)
+    return box.warehouse.read(RUN_LOG).drop("seen_before")
+
+
+def roll_back_load(
+    spark: SparkSession, data_dir: str, load_date: date = date(2026, 12, 2)
+) -> DataFrame:
+    """What each table of a built warehouse loses and gains when one night's load is withdrawn."""
+    box = Sandbox(spark, data_dir)
+    box.copy_raw()
+    build_marts(spark, data_dir, box.warehouse_dir)
+    return rollback.roll_back_load(spark, box.warehouse_dir, load_date)
+
+
+def warehouse_tie_out(
+    spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = REPLAY_CUTOFFS
+) -> DataFrame:
+    """Per month, where the raw lines' revenue went on its way to an incrementally kept summary."""
+    box = Sandbox(spark, data_dir)
+    box.copy_raw()
+    clean_raw_tables(box.raw, box.warehouse)
+    for _, star in _replay(box, cutoffs):
+        extend_fact(box.warehouse, star)
+    refresh_summary(box.warehouse, Star(box.raw))
+    return tie_out(spark, box.warehouse_dir)
+
+
 def _replay(box: Sandbox, cutoffs: Sequence[datetime]) -> Iterator[tuple[int, Star]]:
     for run, cutoff in enumerate([*cutoffs, None], start=1):
         yield run, Star(box.raw.loaded_between(None, cutoff))
