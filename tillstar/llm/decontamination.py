@@ -30,6 +30,8 @@ MIN_HITS = 3
 # A shingle of more items than this is a question template. Sketches take those last.
 TEMPLATE_ITEMS = 16
 
+_RUN = 256
+
 
 @dataclass(frozen=True)
 class Decontaminator:
@@ -89,17 +91,27 @@ class Decontaminator:
             )
 
     def _shingles(self, texts: DataFrame, key: Column) -> DataFrame:
-        """The key with each `shingle`, its `hash`, and the number of `places` in its text."""
+        """The key with each `shingle`, its `hash`, and the number of `places` in its text.
+
+        Texts are first cut into overlapping runs of words, so that no row that is about to be
+        multiplied carries, or is computed from, a whole text.
+        """
         words = F.regexp_extract_all(F.lower(whole_text()), F.lit(WORD), 0)
-        count = F.size("words")
-        places = F.greatest(count - self.shingle_words + 1, F.lit(1))
-        window = [F.get("words", F.col("place") + step) for step in range(self.shingle_words)]
+        overlap = self.shingle_words - 1
+
+        def places(array: str) -> Column:
+            return F.greatest(F.size(array) - overlap, F.lit(1))
+
+        starts = F.when(F.size("words") > 0, F.sequence(F.lit(1), places("words"), F.lit(_RUN)))
+        runs = F.transform(starts, lambda start: F.slice("words", start, _RUN + overlap))
+        window = [F.get("run", F.col("place") + step) for step in range(self.shingle_words)]
         return (
             texts.select(key, words.alias("words"))
-            .withColumn("place", F.explode(F.when(count > 0, F.sequence(F.lit(0), places - 1))))
+            .withColumn("places", places("words"))
+            .withColumn("run", F.explode(runs))
+            .withColumn("place", F.explode(F.sequence(F.lit(0), places("run") - 1)))
             .withColumns({"shingle": F.concat_ws(" ", *window), "hash": F.xxhash64(*window)})
-            .withColumn("places", places)
-            .drop("words", "place")
+            .drop("words", "run", "place")
         )
 
     def _item_shingles(self) -> DataFrame:
