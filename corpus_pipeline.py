@@ -21,7 +21,7 @@ from tillstar.llm.queries import (
     production_toxicity_model,
     read_table,
 )
-from tillstar.scratch import Workspace
+from tillstar.scratch import Workspace, job_scratch
 from tillstar.session import build_session
 
 
@@ -73,7 +73,9 @@ def main() -> None:
     parser.add_argument("tables", help="the folder of the documents, labels and benchmark tables")
     parser.add_argument("output", help="a new folder for the packed pieces")
     arguments = parser.parse_args()
-    run(build_session(), arguments.tables).write.parquet(arguments.output)
+    spark = build_session()
+    with job_scratch(spark):
+        run(spark, arguments.tables).write.parquet(arguments.output)
 
 
 if __name__ == "__main__":
