@@ -153,6 +153,13 @@ class TestSuccessors:
         links = rows_of(found, "old_item_id", "new_item_id", "score")
         assert links == [("a", "d", 0.96), ("b", "c", 0.9913)]
 
+    def test_a_crowd_of_namesakes_is_paired_off_in_a_few_passes(self, star_of):
+        january = [snapshot(f"old {number}") for number in range(500)]
+        february = [snapshot(f"new {number}", "2026-02-01", price=11) for number in range(500)]
+        found = likely_successors(star_of(snapshots=january + february))
+        old, new = zip(*rows_of(found, "old_item_id", "new_item_id"))
+        assert len(old) == len(set(old)) == len(set(new)) == 500
+
     def test_hidden_barcode_links_are_found_again(self, spark, data_dir):
         _, links = run_sql(
             """

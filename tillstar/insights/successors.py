@@ -17,6 +17,10 @@ from tillstar.scratch import Workspace, materialize
 MATCH_WEIGHTS = {"name_similarity": 0.55, "same_supplier": 0.25, "price_similarity": 0.2}
 MIN_MATCH_SCORE = 0.75
 
+# In a crowd of namesakes all want the same partner, and a pass would settle just one pair. So after
+# this many passes, every other one pairs a crowd off at once, from the closest prices outwards.
+PLAIN_PASSES = 3
+
 
 def likely_successors(star: Star, exports_to_wait: int = 2) -> DataFrame:
     """Pairs of a discontinued item and the new item that probably replaced it.
@@ -34,8 +38,10 @@ def likely_successors(star: Star, exports_to_wait: int = 2) -> DataFrame:
     with Workspace(star.spark) as work:
         while True:
             ends = work.save(ends)
-            found.append(materialize(_mutual_best(work.save(_scored_pairs(ends)))))
-            if found[-1].isEmpty():
+            in_crowds = len(found) >= PLAIN_PASSES and len(found) % 2 == 1
+            pairs = work.save(_scored(_nearest_namesakes(ends, in_crowds)))
+            found.append(materialize(_mutual_best(pairs)))
+            if not in_crowds and found[-1].isEmpty():
                 return union_all(found)
             taken = F.explode(F.create_map(F.lit(False), "old_item_id", F.lit(True), "new_item_id"))
             paired = found[-1].select(taken.alias("is_new", "item_id"))
@@ -49,8 +55,8 @@ def _mutual_best(pairs: DataFrame) -> DataFrame:
     return of_old.join(of_new, sides, "left_semi").select(*pairs.columns)
 
 
-def _scored_pairs(ends: DataFrame) -> DataFrame:
-    """The nearest namesakes that are alike enough to be reported."""
+def _scored(pairs: DataFrame) -> DataFrame:
+    """The pairs that are alike enough to be reported."""
     old, new = F.col("old"), F.col("new")
     shared_words = F.size(F.array_intersect(old["words"], new["words"]))
     prices = F.abs(old["price"]), F.abs(new["price"])
@@ -61,8 +67,7 @@ def _scored_pairs(ends: DataFrame) -> DataFrame:
     }
     score = sum(F.col(name).cast("double") * weight for name, weight in MATCH_WEIGHTS.items())
     return (
-        _nearest_namesakes(ends)
-        .select(
+        pairs.select(
             "store",
             "replaced_on",
             old["item_id"].alias("old_item_id"),
@@ -125,12 +130,13 @@ def _loose_ends(snapshots: DataFrame, exports_to_wait: int) -> DataFrame:
     )
 
 
-def _nearest_namesakes(ends: DataFrame) -> DataFrame:
+def _nearest_namesakes(ends: DataFrame, in_crowds: bool) -> DataFrame:
     """Pairs of an `old` and a `new` item: each with the closest in price among its namesakes.
 
     Between namesakes, price and supplier decide, so the best partner is a neighbour in price,
     either among all of them or among those of the same supplier. That finds it without pairing
-    everything in a group.
+    everything in a group. With `in_crowds`, old and new items nest like brackets in the order of
+    their prices, and only those at the same depth are neighbours.
     """
     item = F.struct("item_id", "item_name", "words", "supplier", "price")
     blocks = (
@@ -138,8 +144,13 @@ def _nearest_namesakes(ends: DataFrame) -> DataFrame:
         .withColumn("signature", F.explode(_name_signatures(F.col("words"))))
         .withColumn("scope", F.explode(F.array(F.lit(None), "supplier")))
     )
-    block = Window.partitionBy("store", "replaced_on", "signature", "scope")
+    namesakes = ["store", "replaced_on", "signature", "scope"]
     is_new, partner = F.col("is_new"), F.col("partner")
+    if in_crowds:
+        by_price = Window.partitionBy(*namesakes).orderBy("price", "item_id")
+        depth = F.sum(F.when(is_new, -1).otherwise(1)).over(by_price) + is_new.cast("int")
+        blocks, namesakes = blocks.withColumn("depth", depth), [*namesakes, "depth"]
+    block = Window.partitionBy(*namesakes)
 
     def nearest(wanted: Column) -> Column:
         directions = [block.orderBy(way("price"), way("item_id")) for way in (F.asc, F.desc)]

@@ -81,7 +81,9 @@ def _restate_dimensions(
     }
 
     def restate(name: str) -> _Change:
-        return _restate(warehouse.table(MARTS[name]), F.lit(True), derived[name], work)
+        is_history = MARTS[name] is tables.DIM_ITEM_HISTORY
+        scope = F.col("origin") == tables.EXPORTED if is_history else F.lit(True)
+        return _restate(warehouse.table(MARTS[name]), scope, derived[name], work)
 
     return dict(zip(derived, concurrently(warehouse.spark, restate, derived), strict=True))
 
@@ -118,8 +120,8 @@ def _restate_sales(
 
 def _restate(table: StoredTable, scope: Column, rows: DataFrame, work: Workspace) -> _Change:
     """Make `rows` the table's rows within `scope`, and rewrite only the partitions that differ."""
-    changes = work.save(row_changes(table.read().where(scope), rows))
     stored, gain = table.scan(), F.col("gain")
+    changes = work.save(row_changes(stored.where(scope).select(*rows.columns), rows))
     if table.spec is FACT_SALES:
         rows, changes = (_in_stored_days(table, side) for side in (rows, changes))
     differing = table.partitions_of(changes)
