@@ -11,6 +11,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.llm.corpus import ascii_lower
 from tillstar.llm.decontamination import Decontaminator
 from tillstar.llm.exact import ExactDeduplicator
 from tillstar.llm.jaccard import JaccardJoin
@@ -31,8 +32,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep, of documents with the very same text, the one with the smallest id."""
-    return ExactDeduplicator().drop_copies(docs)
+    """Keep the smallest id of documents whose texts differ in the case of A to Z at most."""
+    return ExactDeduplicator(normalize=ascii_lower).drop_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
