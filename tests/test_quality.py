@@ -13,6 +13,7 @@ from tillstar.operators.rows import union_all
 from tillstar.plans.build import TABLE_NAMES
 from tillstar.quality.checks import run_checks
 from tillstar.quality.quarantine import clean_raw_tables, quarantine_listing, quarantine_table
+from tillstar.quality.queries import check_margin_bounds
 from tillstar.quality.suite import CHECKS
 from tillstar.schemas import columns
 from tillstar.session import small_frame
@@ -31,6 +32,16 @@ def test_the_suite_has_41_distinct_checks():
     }
 
 
+def test_margins_of_exactly_plus_and_minus_one_pass(spark, star_of):
+    costs = {"free": 0, "double": 200, "subsidised": -0.01, "ruinous": 200.01}
+    catalog = [snapshot(item, cost=cost) for item, cost in costs.items()]
+    lines = [line(item, item_id=item, net_price=100) for item in costs]
+    lines.append(line("void", item_id="ruinous", void_flag=1))
+    star = star_of(snapshots=catalog, orders=[order()], lines=lines)
+    found = rows_of(check_margin_bounds(spark, star.raw.folder), "item_selection_id", "margin_pct")
+    assert found == [("ruinous", -1.0001), ("subsidised", 1.0001)]
+
+
 def test_every_check_finds_the_one_fault_planted_for_it(spark, star_of):
     star = star_of(snapshots=[snapshot()], orders=[order()], lines=[line()])
     star.calendar = Calendar(first_day=date(2026, 3, 1))
