@@ -41,6 +41,8 @@ PAGES = {
     f"<div><div class=x1>{MENU}</div><div class=x2><h1>T</h1><p>{STORY}</div>"
     f"<div class=x3><p>{NOISE}</div><div class=x4>&copy; us</div></div>": f"T {STORY}",
     f"<div>{NOISE}</div><article><h1>T</h1><p>hi</article><div><p>{NOISE}<p>{NOISE}</div>": "T hi",
+    f"<div>{MENU}</div><div><h1>T</h1><div>{STORY}</div><div>end</div></div>": f"T {STORY} end",
+    f"<div>{MENU}</div><h1>T</h1><p>{STORY}<h2>more</h2><ul><li>one</ul>": f"T {STORY} more one",
     f"<table><tr><td>{MENU}<td><h1>T</h1>{STORY}<td>{NOISE}</table>": f"T {STORY}",
     f"<form><div class=menu>{MENU}</div><div><h1>T</h1><p>{STORY}</div></form>": f"T {STORY}",
     f"<header>site</header><h1>T</h1><p>{STORY}<form><p>{NOISE}<input></form>": f"T {STORY}",

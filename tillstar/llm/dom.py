@@ -90,6 +90,8 @@ class _TreeBuilder(HTMLParser):
             self._pieces.append(" ")
         elif tag in CONTROLS:
             self.nodes[self._open[-1]].controls += 1
+        elif tag == "body":
+            self.nodes[0].attributes |= dict(attrs)
         elif tag == "a":
             self._in_link = "href" in dict(attrs)
 

@@ -72,7 +72,7 @@ class MainTextExtractor:
 
 def marked_states(page: list[Node]) -> list[int]:
     """The state of each node of a labelled page. Of nested equals, the innermost is the content."""
-    states = [WRAPPER]
+    states = [CONTENT if MAIN in page[0].attributes else WRAPPER]
     for node in page[1:]:
         is_main = MAIN in node.attributes or states[node.parent] == CONTENT
         states.append(CONTENT if is_main and SKIP not in node.attributes else BOILERPLATE)

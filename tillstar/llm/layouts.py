@@ -5,6 +5,7 @@ telling class names and with neither, so that the model cannot rely on any one k
 """
 
 from random import Random
+from zlib import crc32
 
 MAIN, SKIP = "data-main", "data-skip"
 
@@ -43,10 +44,12 @@ class _Composer:
 
     def _flat_page(self) -> str:
         """A page whose main text, if it has any, has no element of its own."""
-        text = self._some(0.6, lambda: f"<h1>{self._words(2, 10)}</h1>{self._paragraphs(1, 4)}")
-        text = text.replace("<h1>", f"<h1 {MAIN}>").replace("<p>", f"<p {MAIN}>")
-        top = self._masthead() + self._some(0.5, self._menu, self._advert)
-        return top + text + self._some(0.6, self._sidebar, self._footer)
+        top = self._masthead(SKIP) + self._some(0.5, self._menu, self._advert, mark=SKIP)
+        bottom = self._some(0.6, self._sidebar, self._footer, mark=SKIP)
+        if self.chance.random() < 0.4:
+            return top + bottom
+        text = f"<h1>{self._words(2, 10)}</h1>{self._paragraphs(1, 4)}{self._passage()}"
+        return f"<body {MAIN}>{top}{text}{bottom}"
 
     def _article(self) -> str:
         title = self._some(0.75, lambda: f"<h1>{self._words(2, 10)}</h1>")
@@ -56,7 +59,6 @@ class _Composer:
         if self.chance.random() < 0.4:
             name = self.chance.choice(["entry-content", "article-body", "part"])
             parts = [body, self._paragraphs(1, 2)][: self.chance.randint(1, 2)]
-            parts = parts[:1] if self.manner == "bare" else parts
             body = "".join(self._box("div", name, part) for part in parts)
         if self.manner == "semantic" and self.chance.random() < 0.3:
             body = self._paragraphs(0, 1) + f"<section>{body}</section>"
@@ -136,9 +138,12 @@ class _Composer:
         """An element whose purpose shows in its `tag`, in one of its `names`, or nowhere."""
         if self.manner == "semantic" and tag != "div":
             return f"<{tag} {mark}>{inner}</{tag}>"
-        name = "" if self.manner == "bare" else self.chance.choice(names.split())
+        name = f"x{crc32(names.encode())}" if self.manner == "bare" else self._one_of(names)
         return f'<div class="{name}" {mark}>{inner}</div>'
 
+    def _one_of(self, names: str) -> str:
+        return self.chance.choice(names.split())
+
     def _wrapped(self, inner: str) -> str:
         for _ in range(self.chance.randint(0, 2)):
             inner = self._box("div", "wrap row content page sidebar-layout", inner)

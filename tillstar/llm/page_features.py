@@ -4,7 +4,7 @@ import re
 from bisect import bisect
 from collections.abc import Iterable, Iterator
 
-from tillstar.llm.dom import TEXT, Node
+from tillstar.llm.dom import ROOT, TEXT, Node
 
 # Element names, and words in `class`, `id` and `role`, by what authors use them for.
 _KINDS = {
@@ -61,6 +61,7 @@ class _Outline:
         self.nodes = nodes
         self.kinds = [KIND_OF_TAG.get(node.tag, node.tag) for node in nodes]
         self.hints = list(map(_hints, nodes, self.kinds))
+        self._recognize_paragraphs()
         self.chars = self._totals(len(node.text) for node in nodes)
         self.linked = self._totals(node.linked_chars for node in nodes)
         self.controls = self._totals(node.controls for node in nodes)
@@ -131,6 +132,21 @@ class _Outline:
             totals[self.nodes[number].parent] += totals[number]
         return totals
 
+    def _recognize_paragraphs(self) -> None:
+        """A plain box around one run of text, beside a title or in an article, is a paragraph."""
+        sizes = self._totals(1 for _ in self.nodes)
+        titled = {node.parent for node in self.nodes if node.tag == "h1" and node.parent}
+        for number, node in enumerate(self.nodes):
+            in_text = node.parent in titled or self._announces_text(node.parent)
+            if in_text and sizes[number] == 2 and self._is_plain_box(number):
+                self.kinds[number] = "prose"
+
+    def _announces_text(self, number: int) -> bool:
+        return self.kinds[number] in ("article", "main") or "main" in self.hints[number]
+
+    def _is_plain_box(self, number: int) -> bool:
+        return self.kinds[number] == "box" and not self.hints[number]
+
     def _within_asides(self, spared: set[int]) -> list[bool]:
         within = [False]
         for number, node in enumerate(self.nodes[1:], 1):
@@ -144,28 +160,25 @@ class _Outline:
         container, emphasis = [0], [1]
         mass = [0.0] * len(self.nodes)
         for number, node in enumerate(self.nodes[1:], 1):
-            kind, hints, has_title = self.kinds[number], self.hints[number], self.titles[number]
-            own = 4 if kind in ("article", "main") or "main" in hints else 1
-            own = 1_000 if kind == "article" and has_title else own
+            kind, own = self.kinds[number], 4 if self._announces_text(number) else 1
+            own = 1_000 if kind == "article" and self.titles[number] else own
             emphasis.append(max(emphasis[node.parent], own))
             container.append(container[node.parent] if kind in _HOLDS_TEXT else number)
             is_top = self.kinds[container[-1]] == "header" or "top" in self.hints[container[-1]]
-            worth = 0.1 if is_top else 4 if self.titles[container[-1]] else 1
+            worth = 0.1 if is_top else 12 if self.titles[container[-1]] else 1
             worth *= 1e-6 if in_aside[number] else emphasis[-1]
             mass[container[-1]] += worth * (len(node.text) - 0.99 * node.linked_chars)
-        sizes = self._totals(1 for _ in self.nodes)
         for number, node in enumerate(self.nodes):
             # Paragraphs that each have a plain box of their own belong to the box around them all.
-            if self.kinds[number] == "box" and not self.hints[number] and not self.titles[number]:
-                is_paragraph = emphasis[node.parent] > 1 and sizes[number] == 2
-                mass[container[node.parent]] += (1 if is_paragraph else 0.6) * mass[number]
+            if self._is_plain_box(number) and not self.titles[number]:
+                mass[container[node.parent]] += 0.6 * mass[number]
         return max(range(len(mass)), key=mass.__getitem__)
 
 
 def _hints(node: Node, kind: str) -> list[str]:
     """What an element's name and attributes suggest about it."""
     hints = {"aside"} if kind == "chrome" else set()
-    if attributes := node.attributes:
+    if (attributes := node.attributes) and kind != ROOT:
         for name in ("class", "id", "role", "itemprop"):
             for value in (attributes.get(name) or "").split():
                 found = {HINT_OF_WORD.get(word.lower()) for word in _NAME_WORD.findall(value)}
