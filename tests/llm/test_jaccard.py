@@ -62,7 +62,7 @@ def test_components_are_exact(spark):
 
 
 def test_small_tiles_and_salted_joins_change_nothing(spark, as_if_large):
-    assert_components(spark, JaccardJoin(2, 0.6, chunk_sets=4))
+    assert_components(spark, JaccardJoin(2, 0.6, chunk_sets=2))
 
 
 def test_one_row_of_each_component_stays(spark):
@@ -77,11 +77,24 @@ def test_no_link_between_different_sets_is_lost(spark):
     sets, links, _ = brute_force(5, 0.8)
     set_ids = [least_id(n for n, other in enumerate(sets) if other == own) for own in sets]
     expected = {tuple(sorted((set_ids[a], set_ids[b]))) for a, b in links if sets[a] != sets[b]}
-    pairs, members = JaccardJoin(chunk_sets=8).pairs(table(spark, ROWS))
+    pairs, members = JaccardJoin(chunk_sets=1).pairs(table(spark, ROWS))
     assert sorted(rows_of(pairs)) == sorted(expected)
     assert set(rows_of(members)) == {(row[0], n) for row, n, s in zip(ROWS, set_ids, sets) if s}
 
 
+def test_a_crowd_that_only_shares_a_template_is_not_tiled(spark, monkeypatch):
+    tiled, tiles = [], JaccardJoin._tiles
+
+    def counting(join, members, *rest):
+        tiled.append(members.count())
+        return tiles(join, members, *rest)
+
+    monkeypatch.setattr(JaccardJoin, "_tiles", counting)
+    rows = [(number, f"{prose(85)} {prose(15, number, 10**9)}") for number in range(1, 3_000)]
+    found = JaccardJoin(chunk_sets=16).components(table(spark, rows))
+    assert found.where("doc_id != component_id").isEmpty() and tiled[0] < 300
+
+
 @settings(database=None, deadline=None, derandomize=True, max_examples=300)
 @given(
     shared=st.integers(1, 3000),

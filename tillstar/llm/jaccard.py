@@ -10,7 +10,8 @@
    of bounded size, where Hamming distances and then the sets settle the pairs that are still open.
 
 No step lists the pairs of a family or gathers one in a task. Only members of one family that are
-not linked to its hub cost quadratic time, a few machine words a pair, spread over the tiles.
+not linked to its hub, and have little text of their own either, cost quadratic time: a few machine
+words a pair, spread over the tiles.
 
 Words are the runs between ASCII white space, with A to Z lower-cased. A text with fewer words than
 a shingle has them all as its one shingle. A null or blank text has none and links with nothing, not
@@ -42,6 +43,9 @@ _SKETCHED = (
 )
 _LINKS = "node binary, other binary"
 
+# From this many chunks on, counting a neighbourhood's shingles costs less than tiling all of it.
+_CROWD_CHUNKS = 8
+
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -129,9 +133,9 @@ class JaccardJoin:
             spokes = docs.sparkSession.createDataFrame([], _LINKS)
         ties = hubs.join(spokes, "node", "left")
         ties = ties.select("node", "hub", F.coalesce("other", "node").alias("tie"))
-        members = work.save(_neighbourhoods(postings, ties, work))
+        members = self._thinned(work.save(_neighbourhoods(postings, ties, work)), sets, work)
         scheme = self._scheme
-        tiles = self._tiles(members, sets).groupBy("neighbourhood", "tile")
+        tiles = self._tiles(members, sets, work).groupBy("neighbourhood", "tile")
         return spokes.union(tiles.applyInArrow(lambda t: _link_tile(t, scheme, spanning), _LINKS))
 
     def _sets(self, docs: DataFrame, sketched: DataFrame, hubs: DataFrame) -> DataFrame:
@@ -150,7 +154,38 @@ class JaccardJoin:
         pairs = lookup_join(spokes, hubs, ["other"], "inner")
         return pairs.mapInArrow(partial(_verify_pairs, scheme=self._scheme), _LINKS)
 
-    def _tiles(self, members: DataFrame, sets: DataFrame) -> DataFrame:
+    def _thinned(self, members: DataFrame, sets: DataFrame, work: Workspace) -> DataFrame:
+        """The members without those of a crowd that can be seen to link with no other.
+
+        A shingle that a member alone has is part of its difference from every other. Each member of
+        a pair is allowed a share of that difference, so their two excesses cannot add up to more
+        than zero. This removes the pages of one template, which meet but are not alike enough.
+        """
+        sizes = members.groupBy("neighbourhood").count()
+        crowds = work.save(sizes.where(F.col("count") > _CROWD_CHUNKS * self.chunk_sets))
+        if crowds.isEmpty():
+            return members
+        member = ["neighbourhood", "node"]
+        crowded = work.save(lookup_join(members, crowds, ["neighbourhood"], "left_semi"))
+        starts = F.sequence(F.lit(1), F.octet_length("shingles"), F.lit(8))
+        own = (
+            crowded.join(sets, "node")
+            .withColumn("start", F.explode(starts))
+            .groupBy("neighbourhood", F.substring("shingles", F.col("start"), 8))
+            .agg(F.count("*").alias("holders"), F.min("node").alias("node"))
+            .where(F.col("holders") == 1)
+            .groupBy(*member)
+            .agg(F.count("*").alias("own"))
+        )
+        top, bottom = self._scheme.threshold.as_integer_ratio()
+        excess = F.coalesce("own", F.lit(0)) * (bottom + top) - F.col("n_shingles") * (bottom - top)
+        rated = work.save(crowded.join(own, member, "left").select(*member, excess.alias("excess")))
+        best = rated.groupBy("neighbourhood").agg(F.min("excess").alias("least"))
+        too_far = F.col("excess") + F.col("least") > 0
+        hopeless = lookup_join(rated, best, ["neighbourhood"], "left_semi", where=too_far)
+        return work.save(members.join(hopeless, member, "left_anti"))
+
+    def _tiles(self, members: DataFrame, sets: DataFrame, work: Workspace) -> DataFrame:
         """Each member, with its shingles, in every `tile` that its `chunk` is one side of.
 
         The largest tie of a neighbourhood gets chunks of its own, which need not meet each other.
@@ -166,7 +201,8 @@ class JaccardJoin:
         in_core, draw = F.col("tie") == F.col("core"), F.xxhash64("node")
         chunk = F.when(in_core, loose + F.pmod(draw, core)).otherwise(F.pmod(draw, loose))
         partners = F.sequence(F.lit(0), F.when(in_core, loose).otherwise(loose + core) - 1)
-        placed = lookup_join(members, materialize(layout), ["neighbourhood"], "inner").select(
+        layout = work.save(layout.where(loose > 0))
+        placed = lookup_join(members, layout, ["neighbourhood"], "inner").select(
             "neighbourhood", "node", "tie", chunk.alias("chunk"), partners.alias("partners")
         )
         shingles = possibly_in(sets, "node", members.select("node")).select("node", "shingles")
