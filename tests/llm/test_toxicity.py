@@ -19,8 +19,9 @@ def labels_of(spark, rows):
     return table(spark, rows, doc_id=LONG, toxic=INT)
 
 
-@pytest.fixture(scope="module")
-def model(spark):
+@pytest.fixture(params=[1_000, 0], ids=["labels broadcast", "labels joined"])
+def model(spark, request, monkeypatch):
+    monkeypatch.setattr("tillstar.llm.toxicity.BROADCAST_LABELS", request.param)
     rows = [(n, f"{prose(30, n)} {INSULTS[n % 3] if n % 4 == 0 else ''}") for n in range(400)]
     labels = [(n, int(n % 4 == 0)) for n in range(400)]
     labels += [(0, 0), (1, None), (None, 1), (900, 0), (903, 0), (903, 0), (12345, 1)]

@@ -19,7 +19,7 @@ from tillstar.llm.batches import Batches, binaries, bounds_of, distinct, owners,
 from tillstar.llm.corpus import doc_id, texts_of, whole_text
 from tillstar.llm.optimize import minimize, sigmoid
 from tillstar.llm.tallies import tally
-from tillstar.operators.bloom import possibly_in
+from tillstar.operators.bloom import MAX_WORDS, possibly_in
 from tillstar.operators.joins import lookup_join
 from tillstar.scratch import Workspace
 
@@ -29,6 +29,9 @@ MAX_FEATURES = 2_048
 MAX_EXAMPLES = 50_000
 THRESHOLD = 0.5
 
+# This many labels take no more room than the Bloom filter that would stand in for them.
+BROADCAST_LABELS = MAX_WORDS
+
 # An n-gram is a feature only if its G statistic is this high; chance gets there once in a thousand.
 MIN_EVIDENCE = 10.8
 PENALTY = 1.0
@@ -98,7 +101,7 @@ def train_toxicity_model(
     texts get one score below the threshold.
     """
     with Workspace(docs.sparkSession) as work:
-        examples = work.save(_labelled_texts(docs, labels))
+        examples = work.save(_labelled_texts(docs, work.save(_verdicts(labels))))
         sizes = dict(examples.groupBy("toxic").count().collect())
         sizes = np.array([sizes.get(0, 0), sizes.get(1, 0)])
         counts = tally(examples, _label_cells, 2 << HASH_BITS).reshape(2, -1)
@@ -108,13 +111,18 @@ def train_toxicity_model(
     return ToxicityModel(features, *_regression(*sample, ratios))
 
 
-def _labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    verdicts = (
+def _verdicts(labels: DataFrame) -> DataFrame:
+    return (
         labels.select(doc_id().alias("doc_id"), F.col("toxic").cast("boolean").cast("int"))
         .dropna()
         .groupBy("doc_id")
         .agg(F.max("toxic").alias("toxic"))
     )
+
+
+def _labelled_texts(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    if verdicts.count() <= BROADCAST_LABELS:
+        return texts_of(docs).join(F.broadcast(verdicts), "doc_id")
     texts = texts_of(possibly_in(docs, doc_id(), verdicts.select("doc_id")))
     return lookup_join(texts, verdicts, ["doc_id"], "inner", keys_from=texts_of(docs))
 
