@@ -152,17 +152,22 @@ def _label_cells(examples: pa.RecordBatch) -> np.ndarray:
 
 def _telling_ngrams(counts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The buckets whose presence says most about the label, and their log-count ratios."""
-    buckets = np.flatnonzero(counts.sum(axis=0) > 1)
-    having, sizes = counts[:, buckets].astype(float), sizes[:, None]
-    evidence = np.zeros(len(buckets))
+    sizes = sizes[:, None]
+    evidence = np.concatenate([_g_statistic(part, sizes) for part in np.split(counts, 64, axis=1)])
+    telling = np.flatnonzero((evidence >= MIN_EVIDENCE) & (counts[0] + counts[1] > 1))
+    best = np.sort(telling[np.argsort(-evidence[telling], kind="stable")[:MAX_FEATURES]])
+    rates = np.log((counts[:, best] + 1) / (sizes + 2))
+    return best, rates[1] - rates[0]
+
+
+def _g_statistic(having: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """How far the numbers of clean and of toxic texts `having` an n-gram are from independence."""
+    statistic = np.zeros(having.shape[1])
     for observed in (having, sizes - having):
-        expected = sizes * observed.sum(axis=0) / max(sizes.sum(), 1)
+        expected = sizes * (observed.sum(axis=0) / max(sizes.sum(), 1))
         surprise = np.log(np.maximum(observed, 1e-9) / np.maximum(expected, 1e-9))
-        evidence += 2 * (observed * surprise).sum(axis=0)
-    best = np.argsort(-evidence, kind="stable")[:MAX_FEATURES]
-    best = np.sort(best[evidence[best] >= MIN_EVIDENCE])
-    rates = np.log((having[:, best] + 1) / (sizes + 2))
-    return buckets[best], rates[1] - rates[0]
+        statistic += 2 * (observed * surprise).sum(axis=0)
+    return statistic
 
 
 def _sample(
