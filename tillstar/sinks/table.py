@@ -31,6 +31,12 @@ WHOLE_TABLE: Partition = ()
 
 _REBUILDING = {"rebuilding": True}
 
+# Parquet pages carry checksums. On a mounted folder Hadoop would write a second file for its own.
+_NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 class UnfinishedWrite(RuntimeError):
     """A table was read while a write to it is under way or after one was stopped."""
@@ -243,6 +249,8 @@ class StoredTable:
         if order := [*below, *self.spec.cluster_by]:
             rows = rows.sortWithinPartitions(*order)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
+        if self.path.mounted_path:
+            writer = writer.options(**_NO_CHECKSUM_FILES)
         writer.parquet(self._folder(partition).uri, partitionBy=below or None, compression=CODEC)
         if partition == WHOLE_TABLE and mode == "static":
             self._spec_file.write_text(self.spec.to_json())
