@@ -75,6 +75,15 @@ def test_the_calendar_follows_the_deliveries(spark, built):
     assert (days[0], days[-1]) == ("2026-01-01", "2026-03-31")
 
 
+def test_repair_jobs_show_or_save_what_they_changed(spark, built, tmp_path, capsys):
+    jobs = ["restate", "infer-versions", "refresh-orders"]
+    assert cli.main(["maintain", *jobs, "--warehouse", built, "--output", str(tmp_path)]) == 0
+    assert "old_margin_amount" in spark.read.parquet(str(tmp_path / "restate")).columns
+    assert rows_of(answer(spark, built, "SELECT store, item_count FROM fact_orders")) == [("s1", 1)]
+    assert cli.main(["rollback", "2000-01-01", "--warehouse", built]) == 0
+    assert "rows_removed" in capsys.readouterr().out
+
+
 def test_a_report_can_be_saved(spark, built, tmp_path):
     output = str(tmp_path / "classes")
     assert cli.main(["report", "abc-classes", "--warehouse", built, "--output", output]) == 0
