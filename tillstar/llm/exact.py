@@ -93,5 +93,6 @@ class ExactDeduplicator:
 
 
 def _ids_sharing_a_hash(digests: DataFrame) -> DataFrame:
+    """The ids of all documents that may have a copy. A few of them do not."""
     shared = digests.groupBy("hash").count().where(F.col("count") > 1).select("hash")
-    return lookup_join(digests, shared, ["hash"], "left_semi").select("doc_id")
+    return possibly_in(digests, "hash", shared).select("doc_id")
