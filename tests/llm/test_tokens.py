@@ -20,7 +20,8 @@ from tillstar.llm.shards import TokenShards
 from tillstar.llm.tokens import Encoder, vocabulary_file
 
 ROWS = [(number * 7 % 101, prose(number, number)) for number in range(101)] + ODD_ROWS
-FRAGMENTS = [*" \n\t\r\x1c\x85\xa0\u2028\u3000aÉà'1.漢😀", "  ", "'s", " the", "<|endoftext|>"]
+CHARACTERS = " \n\t\r\x1c\x85\xa0 　aÉà×́'1.,$<漢😀"
+FRAGMENTS = [*CHARACTERS, "  ", "'s", " the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

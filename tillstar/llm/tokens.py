@@ -22,6 +22,10 @@ ENCODING_SLICE_BYTES = 1 << 21
 CACHED_WORDS = 500_000
 _WORDS_PER_CALL = 2_000
 
+_SIGNS = '!"#$%&()*+,-./:;=?@'
+_IS_SIGN = np.isin(np.arange(256), list(_SIGNS.encode()))
+_IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
+
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary in `folder`, by default the one that TOKENIZER_DIR names."""
@@ -31,8 +35,8 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
 class Encoder:
     """Encodes whole texts without added special tokens, and closes each with `end_id`.
 
-    The file is read where the job starts and broadcast. A byte-level vocabulary never merges across
-    the start of a run of white space, so there each distinct word is encoded once and remembered,
+    The file is read where the job starts and broadcast. A byte-level vocabulary never merges a word
+    with the space or sign after it, so there each distinct word is encoded once and remembered,
     which gives the same ids several times faster. Other vocabularies get the texts in one piece.
     """
 
@@ -105,25 +109,29 @@ def tokenize(docs: DataFrame, encoder: Encoder) -> DataFrame:
 
 def _words_are_independent(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
-    added = definition.get("added_tokens", [])
+    added, cut_before = definition.get("added_tokens", []), set(f" \n{_SIGNS}")
     return (
         definition.get("normalizer") is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space", True)
         and not definition["model"].get("dropout")
-        and not any(token["rstrip"] or {" ", "\n"} & set(token["content"]) for token in added)
+        and not any(token["rstrip"] or cut_before & set(token["content"]) for token in added)
     )
 
 
 def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The texts' bounds, and each space or line feed after a character that is surely not blank.
+    """The texts' bounds, and places where the tokenizer surely starts afresh.
 
-    Those are the visible ASCII characters and the two-byte ones from U+00C0 on.
+    Those are a space or line feed after a visible character, and a sign after a letter or digit.
+    Only ASCII and two-byte characters are recognized; cutting less often costs nothing but time.
     """
-    visible = (data > 0x20) & (data < 0x7F)
-    visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    previous, current = data[:-1], data[1:]
+    visible, lettered = (data > 0x20) & (data < 0x7F), _IS_ALPHANUMERIC.take(data)
+    visible[1:] |= (previous >= 0xC3) & (previous <= 0xDF)
+    lettered[1:] |= (previous == 0xC3) & (current != 0x97) & (current != 0xB7)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = visible[:-1] & ((data[1:] == 0x20) | (data[1:] == 0x0A))
+    is_cut[1:-1] = visible[:-1] & ((current == 0x20) | (current == 0x0A))
+    is_cut[1:-1] |= lettered[:-1] & _IS_SIGN.take(current)
     is_cut[bounds] = True
     return np.flatnonzero(is_cut)
