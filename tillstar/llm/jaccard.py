@@ -114,7 +114,7 @@ class JaccardJoin:
             .agg(least.alias("first"), F.count("*").alias("rows"))
             .where(F.col("rows") > 1)
         )
-        return lookup_join(rows, groups, ["root"])
+        return lookup_join(rows, work.save(groups), ["root"])
 
     def _sketch(self, docs: DataFrame) -> DataFrame:
         texts = docs.select(row_key().alias("row_key"), whole_text().alias("text"))
