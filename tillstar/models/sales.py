@@ -9,9 +9,9 @@ from tillstar import schemas
 from tillstar.functions.keys import surrogate_key
 from tillstar.functions.measures import money_sum, rounded_ratio
 from tillstar.models.dimensions import LABELS
-from tillstar.operators.joins import as_of_join, lookup_join, valid_at
+from tillstar.operators.joins import as_of_join, lookup_join, sifted, valid_at, with_salt
 from tillstar.operators.skew import is_small
-from tillstar.scratch import materialize
+from tillstar.scratch import Workspace, materialize
 
 SUMMARY_GRAIN = ("date_key", *LABELS)
 
@@ -30,18 +30,33 @@ AMOUNTS = {
 _SAFE_UNITS = 10**7
 
 
-def with_order_voids(lines: DataFrame, orders: DataFrame) -> DataFrame:
+def with_order_voids(
+    lines: DataFrame, orders: DataFrame, work: Workspace | None = None
+) -> DataFrame:
     """The lines, void if they or their order are.
 
     An order is void if any of its headers says so, and repeated headers never multiply a line.
     A standing line whose header is missing gets a null flag: nobody knows yet.
+
+    Given a workspace, the orders that do not simply stand are found at once and saved there, and
+    only their lines are shuffled. That pays when all lines are going to be read in full.
     """
+    flag = F.col("order_is_voided")
     flags = orders.groupBy("order_id").agg(F.max("is_voided").alias("order_is_voided"))
-    return (
-        lookup_join(lines, flags, ["order_id"])
-        .withColumn("is_voided", F.col("is_voided") | F.col("order_is_voided"))
-        .drop("order_is_voided")
-    )
+    if work is None or is_small(flags) or is_small(lines):
+        flagged = lookup_join(lines, flags, ["order_id"])
+    else:
+        ordered = lines.select("order_id").distinct().join(flags, "order_id", "left")
+        unusual = work.save(ordered.where(flag | flag.isNull()))
+        suspects, standing = sifted(lines, unusual.select("order_id"))
+        is_unusual = F.col("_listed").isNotNull() | F.col("order_id").isNull()
+        flagged = (
+            lookup_join(suspects, unusual.withColumn("_listed", F.lit(True)), ["order_id"])
+            .withColumn("order_is_voided", is_unusual & flag)
+            .drop("_listed")
+            .unionByName(standing.withColumn("order_is_voided", F.lit(False)))
+        )
+    return flagged.withColumn("is_voided", F.col("is_voided") | flag).drop("order_is_voided")
 
 
 def with_catalog(
@@ -112,10 +127,16 @@ def _with_margins(lines: DataFrame) -> DataFrame:
     )
 
 
-def derive_sales(lines: DataFrame, orders: DataFrame, versions: DataFrame) -> DataFrame:
-    """One sale per staged line: the fact's columns, the labels, and the line's other columns."""
-    flagged = with_order_voids(lines, orders).withColumnRenamed("export_date", "date_key")
-    valued = with_catalog(flagged, versions, keys_from=lines)
+def derive_sales(
+    lines: DataFrame, orders: DataFrame, versions: DataFrame, work: Workspace | None = None
+) -> DataFrame:
+    """One sale per staged line: the fact's columns, the labels, and the line's other columns.
+
+    A job that stores the sales passes its workspace; see `with_order_voids`.
+    """
+    flagged = with_order_voids(lines if work is None else with_salt(lines), orders, work)
+    dated = flagged.withColumnRenamed("export_date", "date_key")
+    valued = with_catalog(dated, versions, keys_from=lines).drop("_salt")
     return valued.withColumn("sales_key", surrogate_key(F.col("item_selection_id")))
 
 

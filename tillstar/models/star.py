@@ -16,7 +16,7 @@ from tillstar.models.dimensions import Calendar
 from tillstar.models.staging import STAGE_LINES, STAGE_ORDERS, STAGE_SNAPSHOTS
 from tillstar.operators.joins import narrowed_to
 from tillstar.operators.skew import is_small
-from tillstar.scratch import materialize
+from tillstar.scratch import Workspace, materialize
 from tillstar.sinks import warehouse as tables
 from tillstar.sinks.warehouse import Warehouse
 from tillstar.sources.feeds import CATALOG, LINES, ORDERS
@@ -49,18 +49,21 @@ class Star:
         self.item_versions = dimensions.versions_in_history(self.dim_item_history)
         return self
 
-    def sales_of(self, raw_lines: DataFrame) -> DataFrame:
-        """Any raw lines as labelled sales, valued by these headers and item versions."""
+    def sales_of(self, raw_lines: DataFrame, work: Workspace | None = None) -> DataFrame:
+        """Any raw lines as labelled sales, valued by these headers and item versions.
+
+        A job that stores them passes its workspace, which spares most lines one shuffle.
+        """
         lines = STAGE_LINES.apply(raw_lines)
-        return sales.derive_sales(lines, self.stage_orders, self.item_versions)
+        return sales.derive_sales(lines, self.stage_orders, self.item_versions, work)
 
-    def sales_of_batch(self, raw_lines: DataFrame) -> DataFrame:
+    def sales_of_batch(self, raw_lines: DataFrame, work: Workspace | None = None) -> DataFrame:
         """The `sales_of` a saved batch of lines. Only its own headers and versions are shuffled."""
         if is_small(raw_lines):
-            return self.sales_of(raw_lines)
+            return self.sales_of(raw_lines, work)
         headers = narrowed_to(self.stage_orders, raw_lines.select("order_id"))
         versions = narrowed_to(self.item_versions, raw_lines.select("item_id"))
-        return sales.derive_sales(STAGE_LINES.apply(raw_lines), headers, versions)
+        return sales.derive_sales(STAGE_LINES.apply(raw_lines), headers, versions, work)
 
     def summed_sales(self, only: Column | None = None) -> DataFrame:
         """The counted sales, or `only` some lines of them, in rows that may stand for several."""

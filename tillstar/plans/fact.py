@@ -65,12 +65,12 @@ def extend_fact(
     that has already looked for them passes the partitions that are `losing` a row.
     """
     fact = warehouse.writable(FACT_SALES)
-    if full_refresh or not fact.exists():
-        fact.overwrite(star.sales_of(star.pos_order_lines))
-        return
     with Workspace(warehouse.spark) as work:
+        if full_refresh or not fact.exists():
+            fact.overwrite(star.sales_of(star.pos_order_lines, work))
+            return
         new_days = work.save(star.raw.rows(LINES, dated_after=high_water_mark(warehouse)))
-        fact.delete_insert(star.sales_of_batch(new_days), ["sales_key"], search=losing)
+        fact.delete_insert(star.sales_of_batch(new_days, work), ["sales_key"], search=losing)
 
 
 def backfill_fact(warehouse: Warehouse, star: Star, days: int = BACKFILL_DAYS) -> None:
