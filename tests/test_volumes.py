@@ -5,16 +5,20 @@ from random import Random
 
 import pytest
 
-from tests.support import rows_of, shuffled_by
+from tests.support import configured, rows_of, shuffled_by
 from tests.tables import line, order, snapshot
+from tillstar.plans.build import build_marts
 from tillstar.plans.fact import extend_fact
-from tillstar.sinks.warehouse import FACT_SALES
+from tillstar.plans.rollback import roll_back_load
+from tillstar.sandbox import Sandbox
+from tillstar.sinks.warehouse import DAILY_SALES_SUMMARY, FACT_SALES
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
 ROWS = 200
 ALL_ROWS_BYTES = ROWS * 4_000
 LATER = datetime(2026, 7, 2, 6)
+AS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "10m"}
 
 
 def bulky(number):
@@ -33,3 +37,20 @@ def test_only_lines_of_unusual_orders_are_shuffled_to_their_headers(spark, star_
     star = star_of(snapshots=[snapshot()], orders=headers, lines=lines)
     assert shuffled_by(spark, lambda: extend_fact(warehouse, star)) < 2.5 * ALL_ROWS_BYTES
     assert rows_of(warehouse.read(FACT_SALES)) == rows_of(star.fact_sales)
+
+
+def test_a_rollback_shuffles_only_the_sales_in_doubt(spark, star_of):
+    sound = {"snapshots": [snapshot()], "orders": [order()], "lines": [*bulky_lines(), line()]}
+    withdrawn = {
+        "snapshots": [snapshot(export_date="2026-02-01 09:00:00", cost=9.0, loaded_at=LATER)],
+        "orders": [order("o5", voided=1, loaded_at=LATER)],
+        "lines": [line("stray", order_id=None, loaded_at=LATER)],
+    }
+    box = Sandbox(spark, star_of(**{k: sound[k] + withdrawn[k] for k in sound}).raw.folder)
+    with configured(spark, AS_SMALL):
+        box.copy_raw()
+        build_marts(spark, box.raw.folder, box.warehouse_dir)
+    moved = shuffled_by(spark, lambda: roll_back_load(spark, box.warehouse_dir, LATER.date()))
+    assert moved < ALL_ROWS_BYTES / 2
+    for spec in (FACT_SALES, DAILY_SALES_SUMMARY):
+        assert rows_of(box.warehouse.read(spec)) == rows_of(star_of(**sound)[spec.name])

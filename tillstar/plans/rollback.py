@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from tillstar.functions.measures import or_zero
 from tillstar.models import dimensions, sales
 from tillstar.models.staging import STAGE_LINES, STAGE_ORDERS, STAGE_SNAPSHOTS
+from tillstar.operators.joins import sifted
 from tillstar.operators.rows import row_changes, union_all
 from tillstar.schemas import LONG, TEXT, columns
 from tillstar.scratch import Workspace
 from tillstar.session import concurrently, small_frame
 from tillstar.sinks import warehouse as tables
-from tillstar.sinks.table import Partition, StoredTable, TableSpec
+from tillstar.sinks.table import StoredTable, TableSpec
 from tillstar.sinks.warehouse import FACT_SALES, MARTS, Warehouse, raw_table
 from tillstar.sources.feeds import CATALOG, FEEDS, LINES, ORDERS
 
@@ -39,9 +40,9 @@ class _Change:
 def roll_back_load(spark: SparkSession, warehouse_dir: str, load_date: date) -> DataFrame:
     """Remove the raw rows and ledger entries of a day's loads, and all that the marts had of them.
 
-    Dimensions are derived again. Of the fact, only the days with a withdrawn line, or with a sale
-    of an order or item that lost a raw row, are derived again, and only those that then differ are
-    rewritten. Returns each table's size before and after, and the rows that it lost and gained.
+    Dimensions are derived again. Of the fact, only the sales of orders and items that lost a raw
+    row are derived again, and only the days that then differ are rewritten. Returns each table's
+    size before and after, and the rows that it lost and gained.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     specs = (tables.LEDGER, *map(raw_table, FEEDS), *MARTS.values())
@@ -56,7 +57,7 @@ def roll_back_load(spark: SparkSession, warehouse_dir: str, load_date: date) ->
     with Workspace(spark) as work:
         gone = {feed.table: work.save(warehouse.raw.rows(feed).where(of_load)) for feed in FEEDS}
         changes = _restate_dimensions(warehouse, kept[CATALOG.table], work)
-        changes |= _restate_sales(warehouse, kept, _days_in_doubt(warehouse, gone), work)
+        changes |= _restate_sales(warehouse, kept, gone, work)
     for spec in reversed(specs[: 1 + len(FEEDS)]):
         changes[spec.name] = _delete(warehouse.table(spec), is_withdrawn(spec))
 
@@ -88,45 +89,71 @@ def _restate_dimensions(
     return dict(zip(derived, concurrently(warehouse.spark, restate, derived), strict=True))
 
 
-def _days_in_doubt(warehouse: Warehouse, gone: Mapping[str, DataFrame]) -> set[Partition]:
-    fact = warehouse.table(FACT_SALES)
-    lines = STAGE_LINES.apply(gone[LINES.table]).select(F.col("export_date").alias("date_key"))
-    referring = [
-        fact.rows_per_partition(gone[feed.table].select(feed.id_column), "date_key")
-        for feed in (ORDERS, CATALOG)
-    ]
-    return fact.partitions_of(union_all([lines, *referring]).select("date_key"))
-
-
 def _restate_sales(
-    warehouse: Warehouse, kept: Mapping[str, DataFrame], days: set[Partition], work: Workspace
+    warehouse: Warehouse,
+    kept: Mapping[str, DataFrame],
+    gone: Mapping[str, DataFrame],
+    work: Workspace,
 ) -> dict[str, _Change]:
-    def is_on_those_days(column: str) -> Column:
-        return F.expr(tables.by_day(column)["day"]).isin([day for _, day in days])
+    fact, summary = warehouse.table(FACT_SALES), warehouse.table(tables.DAILY_SALES_SUMMARY)
+    orders = union_all(gone[feed.table].select("order_id") for feed in (ORDERS, LINES))
+    items = work.save(_item_months(gone[CATALOG.table], fact.top_partitions()))
+
+    def in_doubt(rows: DataFrame, day: str) -> tuple[DataFrame, DataFrame]:
+        """The rows that the load may bear on, and the others. A line and its sale go together."""
+        of_orders, others = sifted(rows.withColumn("month", _folder("month", day)), orders)
+        of_items, others = sifted(others, items)
+        return of_orders.unionByName(of_items), others
 
-    lines = STAGE_LINES.apply(kept[LINES.table]).where(is_on_those_days("export_date"))
+    lines = work.save(in_doubt(STAGE_LINES.apply(kept[LINES.table]), "export_date")[0])
     versions = dimensions.versions_in_history(warehouse.read(tables.DIM_ITEM_HISTORY))
-    labelled = sales.derive_sales(lines, STAGE_ORDERS.apply(kept[ORDERS.table]), versions)
-    labelled = work.save(labelled.select(*FACT_SALES.schema.names, *dimensions.LABELS))
-    derived = {
-        FACT_SALES.name: sales.fact_columns(labelled),
-        tables.DAILY_SALES_SUMMARY.name: sales.daily_summary(labelled),
-    }
-    return {
-        name: _restate(warehouse.table(MARTS[name]), is_on_those_days("date_key"), rows, work)
-        for name, rows in derived.items()
-    }
+    derived = sales.derive_sales(lines, STAGE_ORDERS.apply(kept[ORDERS.table]), versions, work)
+    before, others = in_doubt(fact.scan(), "date_key")
+    of_fact = _exchange(fact, before, work.save(sales.fact_columns(derived)), others, work)
+
+    sold = union_all([lines, STAGE_LINES.apply(gone[LINES.table])])
+    days = fact.partitions_of(sold.select(F.col("export_date").alias("date_key")))
+    on_those_days = _folder("day", "date_key").isin([day for _, day in days])
+    rows = fact.scan().where(fact.within({day[:1] for day in days}) & on_those_days)
+    categories = dimensions.categories(union_all([versions, warehouse.read(tables.DIM_CATEGORY)]))
+    totals = sales.daily_summary(sales.with_labels(sales.fact_columns(rows), categories, versions))
+    of_summary = _restate(summary, on_those_days, work.save(totals), work)
+    return {FACT_SALES.name: of_fact, summary.spec.name: of_summary}
+
+
+def _item_months(raw_snapshots: DataFrame, months: list[str]) -> DataFrame:
+    """Each item with those `months` that its snapshots can bear on: none before the first."""
+    first = F.min(_folder("month", "export_date")).alias("first")
+    firsts = STAGE_SNAPSHOTS.apply(raw_snapshots).groupBy("item_id").agg(first)
+    each = firsts.withColumn("month", F.explode(F.lit(months).cast("array<string>")))
+    return each.where(F.col("month") >= F.col("first")).select("item_id", "month")
+
+
+def _folder(level: str, day: str) -> Column:
+    return F.expr(tables.by_day(day)[level])
 
 
 def _restate(table: StoredTable, scope: Column, rows: DataFrame, work: Workspace) -> _Change:
-    """Make `rows` the table's rows within `scope`, and rewrite only the partitions that differ."""
-    stored, gain = table.scan(), F.col("gain")
-    changes = work.save(row_changes(stored.where(scope).select(*rows.columns), rows))
+    """Make `rows` the table's rows within `scope`."""
+    stored = table.scan()
+    return _exchange(table, stored.where(scope), rows, stored.where(~scope), work)
+
+
+def _exchange(
+    table: StoredTable, before: DataFrame, after: DataFrame, others: DataFrame, work: Workspace
+) -> _Change:
+    """Replace some stored rows, keep the `others`, and rewrite only the partitions that differ."""
+    changes, gain = work.save(row_changes(before.select(*after.columns), after)), F.col("gain")
     if table.spec is FACT_SALES:
-        rows, changes = (_in_stored_days(table, side) for side in (rows, changes))
+        after, changes = (_in_stored_days(table, side) for side in (after, changes))
     differing = table.partitions_of(changes)
-    after = table.placed(rows).unionByName(stored.where(~scope))
-    table.replace_partitions(after.where(table.within(differing)), differing)
+    if table.spec is FACT_SALES:
+        # A compacted month may have later day folders too, which are folded in with it.
+        folded = {month for month, day in differing if day == tables.WHOLE_MONTH}
+        differing = {(month,) if month in folded else (month, day) for month, day in differing}
+        others = _in_stored_days(table, others.where(table.within(differing)))
+    inside = table.within(differing)
+    table.replace_partitions(table.placed(after).where(inside), differing, others.where(inside))
     totals = [or_zero(F.sum(F.greatest(signed, F.lit(0)))) for signed in (-gain, gain)]
     return _Change(*changes.agg(*totals).first())
 
@@ -141,5 +168,6 @@ def _in_stored_days(fact: StoredTable, rows: DataFrame) -> DataFrame:
 def _delete(table: StoredTable, doomed: Column) -> _Change:
     stored = table.scan()
     removed, partitions = stored.where(doomed).count(), table.partitions_of(stored.where(doomed))
-    table.replace_partitions(stored.where(table.within(partitions) & ~doomed), partitions)
+    remaining = stored.where(table.within(partitions) & ~doomed)
+    table.replace_partitions(stored.limit(0), partitions, settled=remaining)
     return _Change(removed)
