@@ -5,12 +5,13 @@ from random import Random
 
 import pytest
 
-from tests.support import configured, rows_of, shuffled_by
+from tests.support import Stopped, configured, rows_of, shuffled_by, stop
 from tests.tables import line, order, snapshot
 from tillstar.plans.build import build_marts
 from tillstar.plans.fact import extend_fact
 from tillstar.plans.rollback import roll_back_load
 from tillstar.sandbox import Sandbox
+from tillstar.sinks.table import StoredTable
 from tillstar.sinks.warehouse import DAILY_SALES_SUMMARY, FACT_SALES
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -30,6 +31,14 @@ def bulky_lines():
     return [line(bulky(n), order_id=f"o{n}", item_id=f"i{n}") for n in range(ROWS)]
 
 
+@pytest.fixture
+def fact(spark, star_of, warehouse):
+    """A stored fact of the bulky lines and one plain line, all of the same day."""
+    with configured(spark, AS_SMALL):
+        extend_fact(warehouse, star_of(lines=[*bulky_lines(), line()]))
+    return warehouse.writable(FACT_SALES)
+
+
 def test_only_lines_of_unusual_orders_are_shuffled_to_their_headers(spark, star_of, warehouse):
     headers = [order(f"o{n}") for n in range(2, ROWS)]
     headers += [order("o1", voided=None), order("o2", voided=1), order(None, voided=1)]
@@ -54,3 +63,19 @@ def test_a_rollback_shuffles_only_the_sales_in_doubt(spark, star_of):
     assert moved < ALL_ROWS_BYTES / 2
     for spec in (FACT_SALES, DAILY_SALES_SUMMARY):
         assert rows_of(box.warehouse.read(spec)) == rows_of(star_of(**sound)[spec.name])
+
+
+def test_an_upsert_does_not_shuffle_the_rows_that_stay(spark, star_of, fact):
+    new = [line("l1", "2026-03-02"), line("l2"), line(None)]
+    sales = star_of(lines=new).fact_sales
+    assert shuffled_by(spark, lambda: fact.delete_insert(sales, ["sales_key"])) < ALL_ROWS_BYTES / 2
+    assert rows_of(fact.read()) == rows_of(star_of(lines=bulky_lines() + new).fact_sales)
+
+
+def test_rows_that_stay_survive_a_stopped_upsert(star_of, fact, monkeypatch):
+    new = [line("l1", "2026-03-02")]
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(StoredTable, "_write", stop)
+        fact.delete_insert(star_of(lines=new).fact_sales, ["sales_key"])
+    fact.recover()
+    assert rows_of(fact.read()) == rows_of(star_of(lines=bulky_lines() + new).fact_sales)
