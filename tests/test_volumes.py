@@ -1,9 +1,12 @@
 """How often jobs move whole rows. Bulky values make each such shuffle show in the byte counts."""
 
 from datetime import datetime
+from pathlib import Path
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import Stopped, configured, rows_of, shuffled_by, stop
 from tests.tables import line, order, snapshot
@@ -11,6 +14,7 @@ from tillstar.plans.build import build_marts
 from tillstar.plans.fact import extend_fact
 from tillstar.plans.rollback import roll_back_load
 from tillstar.sandbox import Sandbox
+from tillstar.scratch import materialize
 from tillstar.sinks.table import StoredTable
 from tillstar.sinks.warehouse import DAILY_SALES_SUMMARY, FACT_SALES
 
@@ -79,3 +83,20 @@ def test_rows_that_stay_survive_a_stopped_upsert(star_of, fact, monkeypatch):
         fact.delete_insert(star_of(lines=new).fact_sales, ["sales_key"])
     fact.recover()
     assert rows_of(fact.read()) == rows_of(star_of(lines=bulky_lines() + new).fact_sales)
+
+
+def test_sales_travel_short_and_are_stored_whole_and_clustered(spark, star_of, warehouse):
+    snapshots = [snapshot(f"i{n}", category=f"c{n}") for n in range(3)]
+    lines = [line(f"l{n}", item_id=f"i{n % 3}") for n in range(3_000)]
+    sales = star_of(snapshots=snapshots, lines=lines).fact_sales
+    # Made-up keys that do not follow from their rows.
+    by_hand = {"l1": ("sales_key", None), "l2": ("vendor_key", "AB"), "l3": ("vendor_key", "x")}
+    for line_id, (name, value) in by_hand.items():
+        is_other = F.col("item_selection_id") != line_id
+        sales = sales.withColumn(name, F.when(is_other, F.col(name)).otherwise(value))
+    sales = materialize(sales)
+    assert shuffled_by(spark, lambda: warehouse.publish(FACT_SALES, sales)) < 32 * len(lines)
+    assert rows_of(warehouse.read(FACT_SALES)) == rows_of(sales)
+    [file] = Path(warehouse.table(FACT_SALES).path.mounted_path).rglob("part-*.parquet")
+    keys = pq.ParquetFile(file).read()["category_key"].to_pylist()
+    assert keys == sorted(keys)

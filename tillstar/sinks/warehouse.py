@@ -72,8 +72,19 @@ DIM_ITEM = TableSpec("marts", "dim_item", schemas.DIM_ITEM)
 DIM_VENDOR = TableSpec("marts", "dim_vendor", schemas.DIM_VENDOR)
 DIM_CATEGORY = TableSpec("marts", "dim_category", schemas.DIM_CATEGORY)
 DIM_DATE = TableSpec("marts", "dim_date", schemas.DIM_DATE)
+_MARGIN = f"try_cast(net_price - extended_cost AS {schemas.LINE_MONEY.simpleString()})"
 FACT_SALES = TableSpec(
-    "marts", "fact_sales", schemas.FACT_SALES, by_day("date_key"), cluster_by=("category_key",)
+    "marts",
+    "fact_sales",
+    schemas.FACT_SALES,
+    by_day("date_key"),
+    cluster_by=("category_key",),
+    derived={
+        "sales_key": "md5(item_selection_id)",
+        "margin_amount": _MARGIN,
+        "margin_pct": f"round(try_divide(double({_MARGIN}), double(net_price)) * 1e4) / 1e4",
+    },
+    hex_keys=("item_history_key", "vendor_key"),
 )
 FACT_ORDERS = TableSpec(
     "marts", "fact_orders", schemas.FACT_ORDERS, by_day("date_key"), cluster_by=("store",)
