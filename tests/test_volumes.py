@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from tests.support import Stopped, configured, rows_of, shuffled_by, stop
 from tests.tables import line, order, snapshot
 from tillstar.plans.build import build_marts
-from tillstar.plans.fact import extend_fact
+from tillstar.plans.fact import extend_fact, restate_fact
 from tillstar.plans.rollback import roll_back_load
 from tillstar.sandbox import Sandbox
 from tillstar.scratch import materialize
 from tillstar.sinks.table import StoredTable
-from tillstar.sinks.warehouse import DAILY_SALES_SUMMARY, FACT_SALES
+from tillstar.sinks.warehouse import DAILY_SALES_SUMMARY, DIM_ITEM_HISTORY, FACT_SALES
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -100,3 +100,11 @@ def test_sales_travel_short_and_are_stored_whole_and_clustered(spark, star_of, w
     [file] = Path(warehouse.table(FACT_SALES).path.mounted_path).rglob("part-*.parquet")
     keys = pq.ParquetFile(file).read()["category_key"].to_pylist()
     assert keys == sorted(keys)
+
+
+def test_restating_does_not_shuffle_the_sales_of_other_items(spark, star_of, warehouse, fact):
+    star = star_of(snapshots=[snapshot()], lines=[*bulky_lines(), line()])
+    warehouse.publish(DIM_ITEM_HISTORY, star.dim_item_history)
+    moved = shuffled_by(spark, lambda: restate_fact(warehouse, star.item_snapshots))
+    assert moved < ALL_ROWS_BYTES / 2
+    assert rows_of(fact.read()) == rows_of(star.fact_sales)

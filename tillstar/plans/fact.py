@@ -14,8 +14,9 @@ from tillstar.functions.conversions import to_day
 from tillstar.functions.keys import surrogate_key
 from tillstar.models.sales import EMPTY_MARK, with_catalog
 from tillstar.models.star import PublishedStar, Star
-from tillstar.operators.joins import lookup_join
+from tillstar.operators.joins import lookup_join, narrowed_to, sifted
 from tillstar.operators.rows import greatest_per_key, union_all
+from tillstar.operators.skew import is_small
 from tillstar.scratch import Workspace, materialize
 from tillstar.sinks.progress import unseen_rows
 from tillstar.sinks.table import Partition, StoredTable
@@ -138,15 +139,16 @@ def restate_fact(
         for name in (*_RESTATED, "margin_amount")
         for column in (F.col(f"old_{name}"), F.col(name).alias(f"new_{name}"))
     ]
+    candidates = stored if only is None else stored.where(only)
     changes = materialize(
-        revalued(stored)
+        revalued(candidates if is_small(items) else narrowed_to(candidates, items))
         .where(old_values != F.struct(*_RESTATED))
         .select("item_selection_id", "date_key", "item_id", *side_by_side)
     )
     days = fact.partitions_of(changes)
-    rows = stored.where(fact.within(days))
+    rows, settled = sifted(stored.where(fact.within(days)), changes.select("item_id", "date_key"))
     unaffected = lookup_join(rows, items, ["item_id"], "left_anti", where=only)
-    fact.replace_partitions(union_all([unaffected, revalued(rows)]), days)
+    fact.replace_partitions(union_all([unaffected, revalued(rows)]), days, settled)
     return changes
 
 
