@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import Stopped, configured, rows_of, shuffled_by, stop
 from tests.tables import line, order, snapshot
 from tillstar.plans.build import build_marts
-from tillstar.plans.fact import extend_fact, restate_fact
+from tillstar.plans.fact import extend_fact, merge_new_lines, restate_fact
 from tillstar.plans.rollback import roll_back_load
 from tillstar.sandbox import Sandbox
 from tillstar.scratch import materialize
@@ -108,3 +108,12 @@ def test_restating_does_not_shuffle_the_sales_of_other_items(spark, star_of, war
     moved = shuffled_by(spark, lambda: restate_fact(warehouse, star.item_snapshots))
     assert moved < ALL_ROWS_BYTES / 2
     assert rows_of(fact.read()) == rows_of(star.fact_sales)
+
+
+def test_a_merge_shuffles_only_repeated_lines_to_find_the_latest(spark, star_of, warehouse):
+    standing = [*bulky_lines(), line(qty=2, loaded_at=LATER)]
+    headers = [order(f"o{n}") for n in range(ROWS)]
+    star = star_of(orders=headers, lines=[*standing, line(qty=3), line(None)])
+    assert shuffled_by(spark, lambda: merge_new_lines(warehouse, star)) < 2.5 * ALL_ROWS_BYTES
+    expected = star_of(orders=headers, lines=standing).fact_sales
+    assert rows_of(warehouse.read(FACT_SALES)) == rows_of(expected)

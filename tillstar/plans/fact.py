@@ -14,7 +14,7 @@ from tillstar.functions.conversions import to_day
 from tillstar.functions.keys import surrogate_key
 from tillstar.models.sales import EMPTY_MARK, with_catalog
 from tillstar.models.star import PublishedStar, Star
-from tillstar.operators.joins import lookup_join, narrowed_to, sifted
+from tillstar.operators.joins import lookup_join, narrowed_to, sifted, sifted_repeats
 from tillstar.operators.rows import greatest_per_key, union_all
 from tillstar.operators.skew import is_small
 from tillstar.scratch import Workspace, materialize
@@ -112,7 +112,10 @@ def merge_new_lines(warehouse: Warehouse, star: Star) -> None:
         Workspace(warehouse.spark) as work,
     ):
         lines = unseen if fact.exists() else star.pos_order_lines
-        fact.delete_insert(star.sales_of_batch(work.save(latest_lines(lines))), ["sales_key"])
+        ids = ["item_selection_id"]
+        contested, alone = sifted_repeats(lines.dropna(subset=ids), ids, work)
+        standing = work.save(alone.unionByName(latest_lines(contested)))
+        fact.delete_insert(star.sales_of_batch(standing, work), ["sales_key"])
 
 
 def restate_fact(
