@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import Stopped, configured, rows_of, shuffled_by, stop
 from tests.tables import line, order, snapshot
 from tillstar.plans.build import build_marts
-from tillstar.plans.fact import extend_fact, merge_new_lines, restate_fact
+from tillstar.plans.fact import backfill_fact, extend_fact, merge_new_lines, restate_fact
 from tillstar.plans.rollback import roll_back_load
 from tillstar.sandbox import Sandbox
 from tillstar.scratch import materialize
@@ -117,3 +117,12 @@ def test_a_merge_shuffles_only_repeated_lines_to_find_the_latest(spark, star_of,
     assert shuffled_by(spark, lambda: merge_new_lines(warehouse, star)) < 2.5 * ALL_ROWS_BYTES
     expected = star_of(orders=headers, lines=standing).fact_sales
     assert rows_of(warehouse.read(FACT_SALES)) == rows_of(expected)
+
+
+def test_a_backfill_does_not_shuffle_the_old_days_that_lose_a_row(spark, star_of, warehouse, fact):
+    recent = [line("l2", "2026-09-01"), line("l1", "2026-08-30")]
+    with configured(spark, AS_SMALL):
+        extend_fact(warehouse, star_of(lines=recent[:1]))
+    star = star_of(lines=[*bulky_lines(), line(), *recent])
+    assert shuffled_by(spark, lambda: backfill_fact(warehouse, star)) < ALL_ROWS_BYTES / 2
+    assert rows_of(fact.read()) == rows_of(star_of(lines=bulky_lines() + recent).fact_sales)

@@ -91,17 +91,16 @@ def backfill_fact(warehouse: Warehouse, star: Star, days: int = BACKFILL_DAYS) -
         )
         moved = work.save(moved.where(F.col("first_day") < F.col("last_day")))
         outdated = F.col("date_key") < F.col("last_day")
-        sales = star.sales_of_batch(lines)
+        sales = star.sales_of_batch(lines, work)
         sales = lookup_join(sales, moved, ["item_selection_id"], "left_anti", where=outdated)
         dated = fact.partitions_of(lines.select(day.alias("date_key")))
         months = _months_from(fact, first_day) | {(month,) for month, _ in dated}
 
-        keys = lines.select(surrogate_key(F.col("item_selection_id")).alias("sales_key")).distinct()
-        holding = fact.partitions_of(fact.rows_per_partition(keys))
-        earlier = {partition for partition in holding if partition[:1] not in months}
-        neighbours = fact.scan().where(fact.within(earlier))
-        kept = lookup_join(neighbours, keys, ["sales_key"], "left_anti")
-        fact.replace_partitions(fact.placed(sales).unionByName(kept), months | earlier)
+        keys = lines.select(surrogate_key(F.col("item_selection_id")).alias("sales_key"))
+        other_months = {(month,) for month in fact.top_partitions()} - months
+        returning, earlier = fact.locate(keys, work, other_months)
+        kept, settled = fact.without(returning, earlier)
+        fact.replace_partitions(fact.placed(sales).unionByName(kept), months | earlier, settled)
 
 
 def merge_new_lines(warehouse: Warehouse, star: Star) -> None:
