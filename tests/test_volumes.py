@@ -8,10 +8,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import Stopped, configured, rows_of, shuffled_by, stop
+from tests.support import Stopped, configured, files_of, rows_of, shuffled_by, stop
 from tests.tables import line, order, snapshot
 from tillstar.plans.build import build_marts
-from tillstar.plans.fact import backfill_fact, extend_fact, merge_new_lines, restate_fact
+from tillstar.plans.fact import (
+    backfill_fact,
+    compact_fact,
+    extend_fact,
+    merge_new_lines,
+    restate_fact,
+)
 from tillstar.plans.rollback import roll_back_load
 from tillstar.sandbox import Sandbox
 from tillstar.scratch import materialize
@@ -126,3 +132,13 @@ def test_a_backfill_does_not_shuffle_the_old_days_that_lose_a_row(spark, star_of
     star = star_of(lines=[*bulky_lines(), line(), *recent])
     assert shuffled_by(spark, lambda: backfill_fact(warehouse, star)) < ALL_ROWS_BYTES / 2
     assert rows_of(fact.read()) == rows_of(star_of(lines=bulky_lines() + recent).fact_sales)
+
+
+def test_compaction_merges_files_without_a_shuffle(spark, star_of, warehouse, fact):
+    days = ("2026-03-05", "2026-04-01", "2026-04-02", "2026-05-01")
+    with configured(spark, AS_SMALL):
+        extend_fact(warehouse, star_of(lines=[line(day, day) for day in days]))
+    before = rows_of(fact.read())
+    assert shuffled_by(spark, lambda: compact_fact(warehouse)) < ALL_ROWS_BYTES / 2
+    assert rows_of(fact.read()) == before
+    assert [len(files) for files in files_of(fact).values()] == [1, 1, 1]

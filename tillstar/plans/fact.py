@@ -16,7 +16,7 @@ from tillstar.models.sales import EMPTY_MARK, with_catalog
 from tillstar.models.star import PublishedStar, Star
 from tillstar.operators.joins import lookup_join, narrowed_to, sifted, sifted_repeats
 from tillstar.operators.rows import greatest_per_key, union_all
-from tillstar.operators.skew import is_small
+from tillstar.operators.skew import estimated_bytes, is_small
 from tillstar.scratch import Workspace, materialize
 from tillstar.sinks.progress import unseen_rows
 from tillstar.sinks.table import Partition, StoredTable
@@ -24,6 +24,7 @@ from tillstar.sinks.warehouse import FACT_SALES, UNDATED, WHOLE_MONTH, Warehouse
 from tillstar.sources.feeds import LINES
 
 BACKFILL_DAYS = 60
+COMPACTED_FILE_BYTES = 64 * 2**20
 
 # The fact columns that a catalog correction can change, and those that follow from them.
 _RESTATED = ("item_history_key", "vendor_key", "category_key", "extended_cost")
@@ -167,8 +168,11 @@ def compact_fact(warehouse: Warehouse) -> list[str]:
         for month, day in fact.partition_stamps()
         if month != UNDATED and month < open_month and day != WHOLE_MONTH
     }
-    merged = fact.scan().where(fact.within(months)).withColumn("day", F.lit(WHOLE_MONTH))
-    fact.replace_partitions(merged, months)
+    if months:
+        scans = map(fact.scan, sorted(months))
+        files = (rows.coalesce(estimated_bytes(rows) // COMPACTED_FILE_BYTES + 1) for rows in scans)
+        merged = union_all(files).withColumn("day", F.lit(WHOLE_MONTH))
+        fact.replace_partitions(merged.limit(0), months, settled=merged)
     return sorted(month for (month,) in months)
 
 
