@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import Stopped, configured, files_of, rows_of, shuffled_by, stop
+from tests.support import Stopped, configured, files_of, land, rows_of, shuffled_by, stop
 from tests.tables import line, order, snapshot
 from tillstar.plans.build import build_marts
 from tillstar.plans.fact import (
@@ -23,6 +23,8 @@ from tillstar.sandbox import Sandbox
 from tillstar.scratch import materialize
 from tillstar.sinks.table import StoredTable
 from tillstar.sinks.warehouse import DAILY_SALES_SUMMARY, DIM_ITEM_HISTORY, FACT_SALES
+from tillstar.sources.feeds import LINES
+from tillstar.streaming.ingest import start_ingest
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -142,3 +144,16 @@ def test_compaction_merges_files_without_a_shuffle(spark, star_of, warehouse, fa
     assert shuffled_by(spark, lambda: compact_fact(warehouse)) < ALL_ROWS_BYTES / 2
     assert rows_of(fact.read()) == before
     assert [len(files) for files in files_of(fact).values()] == [1, 1, 1]
+
+
+def test_landed_files_do_not_each_get_a_task(spark, tmp_path, warehouse):
+    for number in range(80):
+        land(tmp_path / "landing", f"s{number // 8}/2026030{number % 8 + 1}", LINES, [line()])
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        query = start_ingest(str(tmp_path / "landing"), warehouse)
+        query.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(query.runId))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) < 40
+    assert warehouse.raw.rows(LINES).count() == 80
