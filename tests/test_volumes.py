@@ -19,6 +19,7 @@ from tillstar.plans.fact import (
     restate_fact,
 )
 from tillstar.plans.rollback import roll_back_load
+from tillstar.quality.quarantine import clean_raw_tables, cleaned_table, quarantine_listing
 from tillstar.sandbox import Sandbox
 from tillstar.scratch import materialize
 from tillstar.sinks.table import StoredTable
@@ -157,3 +158,13 @@ def test_landed_files_do_not_each_get_a_task(spark, tmp_path, warehouse):
     stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
     assert max(stage.numTasks for stage in stages if stage) < 40
     assert warehouse.raw.rows(LINES).count() == 80
+
+
+def test_cleaning_shuffles_only_rows_with_a_rival_or_without_an_order(spark, star_of, warehouse):
+    lines = [line(f"l{n}", menu_item=bulky(n)) for n in range(ROWS)]
+    lines += [line("l1", loaded_at=LATER), line("stray", order_id="o2")]
+    raw = star_of(orders=[order()], lines=lines).raw
+    assert shuffled_by(spark, lambda: clean_raw_tables(raw, warehouse)) < ALL_ROWS_BYTES / 2
+    set_aside = rows_of(quarantine_listing(warehouse), "record_id", "reason")
+    assert set_aside == [("l1", "superseded"), ("stray", "orphan")]
+    assert warehouse.read(cleaned_table(LINES)).count() == ROWS

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.conversions import to_day
-from tillstar.operators.joins import lookup_join
+from tillstar.operators.joins import lookup_join, sifted, sifted_repeats
 from tillstar.operators.rows import greatest_per_key, repeat_rows, union_all
 from tillstar.schemas import TEXT, columns
 from tillstar.scratch import Workspace
@@ -34,24 +34,28 @@ def clean_raw_tables(raw: RawTables, warehouse: Warehouse) -> RawTables:
       load has a greater or identical row;
     - `orphan`: it is a line, and no header of its order is kept.
 
-    Whole rows are shuffled once, to find the winners. The contested ids and the missing orders are
-    saved, so that they can be broadcast when they turn out to be few.
+    Repeated ids and missing orders are found from the ids alone. Whole rows are shuffled only if
+    they may have one of those; all others go straight from their files to the cleaned table.
     """
     with Workspace(raw.spark) as work:
-        saved = concurrently(raw.spark, lambda feed: work.save(_winners(raw, feed)), FEEDS)
-        winners = {feed.table: rows for feed, rows in zip(FEEDS, saved)}
 
         def split(feed: Feed) -> None:
-            kept = winners[feed.table]
+            rows, identity = _usable(raw, feed)
+            rivals, alone = sifted_repeats(rows, identity, work)
+            rivals = work.save(rivals)
+            winners = work.save(_winners(rivals, identity))
+            kept = alone.unionByName(winners.drop("contenders"))
             unusable = raw.rows(feed).withColumn("reason", _defect(feed)).dropna(subset="reason")
-            rejects = [unusable, _superseded(raw, feed, kept, work)]
+            rejects = [unusable, _superseded(rivals, identity, winners, work)]
             if feed is LINES:
-                headers = winners[ORDERS.table].select("order_id")
+                headers = _usable(raw, ORDERS)[0].select("order_id").distinct()
                 wanted = kept.select("order_id").distinct()
                 missing = work.save(wanted.join(headers, "order_id", "left_anti"))
-                orphans = lookup_join(kept, missing, ["order_id"], "left_semi")
+                suspects, kept = sifted(kept, missing)
+                suspects = work.save(suspects)
+                orphans = lookup_join(suspects, missing, ["order_id"], "left_semi")
                 rejects.append(orphans.withColumn("reason", F.lit("orphan")))
-                kept = lookup_join(kept, missing, ["order_id"], "left_anti")
+                kept = kept.unionByName(lookup_join(suspects, missing, ["order_id"], "left_anti"))
             warehouse.publish(cleaned_table(feed), kept)
             warehouse.publish(quarantine_table(feed), union_all(rejects))
 
@@ -89,14 +93,14 @@ def _usable(raw: RawTables, feed: Feed) -> tuple[DataFrame, list[str]]:
     return rows, [feed.id_column]
 
 
-def _winners(raw: RawTables, feed: Feed) -> DataFrame:
-    rows, identity = _usable(raw, feed)
+def _winners(rows: DataFrame, identity: list[str]) -> DataFrame:
     return greatest_per_key(rows, identity, by=["loaded_at"], contenders=F.count("*"))
 
 
-def _superseded(raw: RawTables, feed: Feed, winners: DataFrame, work: Workspace) -> DataFrame:
+def _superseded(
+    rows: DataFrame, identity: list[str], winners: DataFrame, work: Workspace
+) -> DataFrame:
     """All rows of the contested ids, less one copy of each winner."""
-    rows, identity = _usable(raw, feed)
     whole_row = F.struct(*rows.columns)
     contested = winners.where(F.col("contenders") > 1).select(*identity, whole_row.alias("winner"))
     losers = (
