@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import Stopped, configured, files_of, land, rows_of, shuffled_by, stop
 from tests.tables import line, order, snapshot
+from tillstar.models import queries as models
 from tillstar.plans.build import build_marts
 from tillstar.plans.fact import (
     backfill_fact,
@@ -168,3 +169,9 @@ def test_cleaning_shuffles_only_rows_with_a_rival_or_without_an_order(spark, sta
     set_aside = rows_of(quarantine_listing(warehouse), "record_id", "reason")
     assert set_aside == [("l1", "superseded"), ("stray", "orphan")]
     assert warehouse.read(cleaned_table(LINES)).count() == ROWS
+
+
+def test_the_published_fact_shuffles_its_lines_twice(spark, star_of):
+    star = star_of(orders=[order(f"o{n}") for n in range(ROWS)], lines=bulky_lines())
+    moved = shuffled_by(spark, lambda: models.fact_sales(spark, star.raw.folder))
+    assert moved < 2.5 * ALL_ROWS_BYTES

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstar.models import staging
 from tillstar.models.star import Star
 from tillstar.sandbox import Sandbox
+from tillstar.scratch import Workspace
 from tillstar.sinks import warehouse as tables
 from tillstar.sinks.table import TableSpec
 from tillstar.sources.raw import RawTables
@@ -52,7 +53,11 @@ def dim_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order line with the cost, vendor and category of its day of sale."""
-    return _mart(tables.FACT_SALES, Sandbox(spark, data_dir))
+    box = Sandbox(spark, data_dir)
+    star = Star(box.raw)
+    with Workspace(spark) as work:
+        box.warehouse.publish(tables.FACT_SALES, star.sales_of(star.pos_order_lines, work))
+    return box.warehouse.read(tables.FACT_SALES)
 
 
 def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
