@@ -175,3 +175,15 @@ def test_the_published_fact_shuffles_its_lines_twice(spark, star_of):
     star = star_of(orders=[order(f"o{n}") for n in range(ROWS)], lines=bulky_lines())
     moved = shuffled_by(spark, lambda: models.fact_sales(spark, star.raw.folder))
     assert moved < 2.5 * ALL_ROWS_BYTES
+
+
+def test_orders_are_summed_in_as_many_tasks_as_their_rows_need(spark, star_of, monkeypatch):
+    monkeypatch.setattr("tillstar.models.orders.ROWS_PER_TASK", 20)
+    rows = {"snapshots": [snapshot()], "orders": [order(f"o{n}") for n in range(ROWS)]}
+    lines = [line(f"l{n}", order_id=f"o{n}") for n in range(ROWS)]
+    assert star_of(lines=lines, **rows).fact_orders.rdd.getNumPartitions() == 2 * ROWS // 20
+
+    lines += [line(f"m{n}", item_id=f"i{n % 7}") for n in range(ROWS)]
+    with configured(spark, AS_SMALL):
+        with_a_huge_order = rows_of(star_of(lines=lines, **rows).fact_orders)
+    assert rows_of(star_of(lines=lines, **rows).fact_orders) == with_a_huge_order

@@ -10,6 +10,10 @@ from tillstar.functions.measures import or_zero
 from tillstar.models.sales import sales_totals, with_catalog
 from tillstar.models.staging import STAGE_ORDERS
 from tillstar.operators.rows import greatest_per_key
+from tillstar.operators.skew import aggregate_in_tasks, is_small
+from tillstar.session import task_count
+
+ROWS_PER_TASK = 500_000
 
 _SUMMED = ("qty", "net_price", "margin_amount")
 _TOTALS = ("units_sold", "net_revenue", "total_margin", "blended_margin_pct")
@@ -20,13 +24,14 @@ def order_fact(raw_orders: DataFrame, lines: DataFrame, versions: DataFrame) ->
 
     `line_count` covers all of its staged `lines`; the item count and the totals only those that
     count as revenue. Lines are summed per order first, so they are never joined to the headers.
+    The number of tasks follows the number of rows, so their memory does not.
     """
-    headers = greatest_per_key(
-        raw_orders.where(F.col("order_id").isNotNull()),
-        ["order_id"],
-        by=["loaded_at"],
-        any_void=F.max(to_flag(F.col("voided"))),
-    )
+    tasks = None
+    if not (is_small(lines) and is_small(raw_orders)):
+        rows = lines.count() + raw_orders.count()
+        tasks = max(task_count(lines.sparkSession), rows // ROWS_PER_TASK)
+    identified = raw_orders.where(F.col("order_id").isNotNull())
+    headers = aggregate_in_tasks(identified, ["order_id"], _last_headers, tasks)
     staged = STAGE_ORDERS.apply(headers, store_of(F.col("ledger_key")).alias("store"), "any_void")
     stands = ~F.col("any_void")
     derived = {
@@ -36,21 +41,27 @@ def order_fact(raw_orders: DataFrame, lines: DataFrame, versions: DataFrame) ->
         "item_count": or_zero(F.when(stands, F.col("item_count"))),
         **{total: F.when(stands, F.col(total)) for total in _TOTALS},
     }
-    with_totals = staged.join(_line_totals(lines, versions), "order_id", "left")
+    with_totals = staged.join(_line_totals(lines, versions, tasks), "order_id", "left")
     return with_totals.withColumns(derived).select(*schemas.FACT_ORDERS.names)
 
 
-def _line_totals(lines: DataFrame, versions: DataFrame) -> DataFrame:
+def _last_headers(raw_orders: DataFrame) -> DataFrame:
+    any_void = F.max(to_flag(F.col("voided")))
+    return greatest_per_key(raw_orders, ["order_id"], by=["loaded_at"], any_void=any_void)
+
+
+def _line_totals(lines: DataFrame, versions: DataFrame, tasks: int | None) -> DataFrame:
     """Per order, its lines, and the items and totals of those that are not void themselves."""
     stands = ~F.col("is_voided")
     dated = lines.where(F.col("order_id").isNotNull()).withColumnRenamed("export_date", "date_key")
-    return (
-        with_catalog(dated, versions)
-        .withColumns({name: F.when(stands, F.col(name)) for name in ("item_id", *_SUMMED)})
-        .groupBy("order_id")
-        .agg(
-            F.count("*").alias("line_count"),
-            F.count_distinct("item_id").alias("item_count"),
-            *sales_totals(*_TOTALS),
-        )
+    standing = {name: F.when(stands, F.col(name)) for name in ("item_id", *_SUMMED)}
+    valued = with_catalog(dated, versions).withColumns(standing)
+    return aggregate_in_tasks(valued, ["order_id"], _summed_per_order, tasks, keys_from=dated)
+
+
+def _summed_per_order(valued: DataFrame) -> DataFrame:
+    return valued.groupBy("order_id").agg(
+        F.count("*").alias("line_count"),
+        F.count_distinct("item_id").alias("item_count"),
+        *sales_totals(*_TOTALS),
     )
