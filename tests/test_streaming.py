@@ -157,3 +157,13 @@ def test_a_line_waits_exactly_three_days_for_its_header(warehouse, arrive, run):
     orphans.advance_clock(warehouse, deadline + timedelta(hours=1))
     run(orphans.start_orphan_alerts)
     assert values_of(warehouse.read(orphans.ORPHAN_ALERTS), "order_id") == ["too late"]
+
+
+def test_orphan_state_is_written_without_counting_its_rows(warehouse, arrive):
+    arrive(LINES, line())
+    arrive(ORDERS, order())
+    query = orphans.start_orphan_alerts(warehouse.raw, warehouse)
+    query.awaitTermination()
+    stores = query.recentProgress[0].stateOperators
+    assert sorted(store.numRowsUpdated for store in stores) == [0, 1, 1]
+    assert [store.numRowsTotal for store in stores] == [0, 0, 0]
