@@ -4,7 +4,6 @@ import math
 import os
 from contextlib import contextmanager
 from pathlib import Path
-from uuid import uuid4
 
 import duckdb
 
@@ -116,17 +115,14 @@ def shuffled_rows(frame):
 def shuffled_by(spark, job):
     """Run the job, and return how many bytes all of its shuffles wrote."""
     context = spark.sparkContext._jsc.sc()
-    group = uuid4().hex
-    spark.sparkContext.setJobGroup(group, "measured")
-    try:
-        job()
-    finally:
-        context.clearJobGroup()
-    context.listenerBus().waitUntilEmpty()
-    tracker = spark.sparkContext.statusTracker()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages = {stage for found in jobs for stage in found.stageIds}
-    return sum(context.statusStore().lastStageAttempt(s).shuffleWriteBytes() for s in stages)
+
+    def written_so_far():
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = written_so_far()
+    job()
+    return written_so_far() - before
 
 
 def _sort_key(row):

@@ -121,10 +121,11 @@ def test_restating_does_not_shuffle_the_sales_of_other_items(spark, star_of, war
 
 
 def test_a_merge_shuffles_only_repeated_lines_to_find_the_latest(spark, star_of, warehouse):
-    standing = [*bulky_lines(), line(qty=2, loaded_at=LATER)]
+    standing = [line(f"m{n}", order_id=f"o{n}", menu_item=bulky(n)) for n in range(ROWS)]
+    standing.append(line(qty=2, loaded_at=LATER))
     headers = [order(f"o{n}") for n in range(ROWS)]
     star = star_of(orders=headers, lines=[*standing, line(qty=3), line(None)])
-    assert shuffled_by(spark, lambda: merge_new_lines(warehouse, star)) < 2.5 * ALL_ROWS_BYTES
+    assert shuffled_by(spark, lambda: merge_new_lines(warehouse, star)) < ALL_ROWS_BYTES / 2
     expected = star_of(orders=headers, lines=standing).fact_sales
     assert rows_of(warehouse.read(FACT_SALES)) == rows_of(expected)
 
