@@ -173,7 +173,8 @@ def test_cleaning_shuffles_only_rows_with_a_rival_or_without_an_order(spark, sta
 
 
 def test_the_published_fact_shuffles_its_lines_twice(spark, star_of):
-    star = star_of(orders=[order(f"o{n}") for n in range(ROWS)], lines=bulky_lines())
+    headers = [order(f"o{n}") for n in range(ROWS)]
+    star = star_of(snapshots=[snapshot()], orders=headers, lines=bulky_lines())
     moved = shuffled_by(spark, lambda: models.fact_sales(spark, star.raw.folder))
     assert moved < 2.5 * ALL_ROWS_BYTES
 
