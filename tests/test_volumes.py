@@ -1,6 +1,6 @@
 """How often jobs move whole rows. Bulky values make each such shuffle show in the byte counts."""
 
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 from random import Random
 
@@ -189,3 +189,12 @@ def test_orders_are_summed_in_as_many_tasks_as_their_rows_need(spark, star_of, m
     with configured(spark, AS_SMALL):
         with_a_huge_order = rows_of(star_of(lines=lines, **rows).fact_orders)
     assert rows_of(star_of(lines=lines, **rows).fact_orders) == with_a_huge_order
+
+
+def test_raw_tables_are_copied_into_their_months_without_a_shuffle(spark, star_of):
+    raw = star_of(lines=[*bulky_lines(), line("l2", "2026-05-01"), line("l3", None)]).raw
+    box, settings = Sandbox(spark, raw.folder), spark.conf.getAll
+    assert shuffled_by(spark, box.copy_raw) < ALL_ROWS_BYTES / 2
+    assert spark.conf.getAll == settings
+    for day in (None, date(2026, 4, 1)):
+        assert rows_of(box.warehouse.raw.rows(LINES, day)) == rows_of(raw.rows(LINES, day))

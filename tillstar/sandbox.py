@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillstar.scratch import Workspace
 from tillstar.session import concurrently
+from tillstar.sinks.table import TableSpec
 from tillstar.sinks.warehouse import LEDGER, Warehouse, raw_table
 from tillstar.sources.feeds import FEEDS, Feed
 from tillstar.sources.landing import LandingArchive, RestoredFolder
@@ -31,7 +32,11 @@ class Sandbox:
         """Start the warehouse off with the data folder's ledger and these feeds' raw rows."""
         copies = [(raw_table(feed), self.raw.rows(feed)) for feed in feeds]
         copies.append((LEDGER, self.raw.ledger()))
-        concurrently(self.spark, lambda copy: self.warehouse.publish(*copy), copies)
+
+        def store(spec: TableSpec, rows: DataFrame) -> None:
+            self.warehouse.writable(spec).overwrite(rows, settled=True)
+
+        concurrently(self.spark, lambda copy: store(*copy), copies)
 
     def deliver(self, which: Column | None = None) -> str:
         """Add the archived files, or some of them, to a landing folder and return its location."""
