@@ -19,6 +19,7 @@ from tillstar.plans.fact import (
     merge_new_lines,
     restate_fact,
 )
+from tillstar.plans.inference import infer_missing_versions
 from tillstar.plans.rollback import roll_back_load
 from tillstar.quality.quarantine import clean_raw_tables, cleaned_table, quarantine_listing
 from tillstar.sandbox import Sandbox
@@ -198,3 +199,40 @@ def test_raw_tables_are_copied_into_their_months_without_a_shuffle(spark, star_o
     assert spark.conf.getAll == settings
     for day in (None, date(2026, 4, 1)):
         assert rows_of(box.warehouse.raw.rows(LINES, day)) == rows_of(raw.rows(LINES, day))
+
+
+def bulky_orders():
+    return [order(f"o{n}") for n in range(ROWS)]
+
+
+def test_building_and_repairing_the_fact_shuffles_its_lines_once(spark, star_of, warehouse):
+    snapshots = [snapshot(f"i{n}") for n in range(1, ROWS)]
+    star = star_of(snapshots=snapshots, orders=bulky_orders(), lines=bulky_lines())
+    warehouse.publish(DIM_ITEM_HISTORY, star.dim_item_history)
+    moved = shuffled_by(spark, lambda: extend_fact(warehouse, star))
+    moved += shuffled_by(spark, lambda: infer_missing_versions(warehouse))
+    assert moved < 1.75 * ALL_ROWS_BYTES
+    assert warehouse.read(FACT_SALES).dropna(subset="item_history_key").count() == ROWS
+
+
+def test_sales_by_month_are_the_same_sales_and_a_hot_item_is_spread(star_of, monkeypatch):
+    monkeypatch.setattr("tillstar.operators.joins.ROWS_PER_MONTH_TASK", 50)
+    days = ("2026-01-31", "2026-02-01", "2026-02-28", "2026-03-02", "2026-06-01")
+    snapshots = [snapshot(export_date=f"{d} 09:00:00", cost=n + 1.0) for n, d in enumerate(days)]
+    sold_on = (*days, "2026-01-30", "2026-05-31", "1970-01-01", "2099-12-31", None)
+    lines = [line(day, day, item_id=item) for day in sold_on for item in ("mug", "unlisted", None)]
+    star = star_of(snapshots=snapshots, orders=[order()], lines=lines + [line()] * ROWS)
+    sales = star.sales_of(star.pos_order_lines, by_month=True)
+    assert rows_of(sales) == rows_of(star.labelled_sales)
+    tasks = sales.groupBy(F.spark_partition_id(), F.trunc("date_key", "month")).count().collect()
+    assert len({task for task, _, _ in tasks}) == len(tasks)
+    assert max(count for _, _, count in tasks) < 0.6 * ROWS
+
+
+def test_rows_that_stay_are_sorted_in_bounded_shares(fact, monkeypatch):
+    monkeypatch.setattr("tillstar.sinks.table.SORTED_BYTES_PER_TASK", ALL_ROWS_BYTES // 8)
+    before = rows_of(fact.read())
+    fact.replace_partitions(fact.scan().limit(0), fact.partitions_of(fact.scan()), fact.scan())
+    files = Path(fact.path.mounted_path).rglob("part-*.parquet")
+    assert max(pq.read_metadata(file).num_rows for file in files) < 0.6 * ROWS
+    assert rows_of(fact.read()) == before

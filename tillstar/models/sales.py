@@ -1,5 +1,6 @@
 """The sales fact and its daily summary."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +10,14 @@ from tillstar import schemas
 from tillstar.functions.keys import surrogate_key
 from tillstar.functions.measures import money_sum, rounded_ratio
 from tillstar.models.dimensions import LABELS
-from tillstar.operators.joins import as_of_join, lookup_join, sifted, valid_at, with_salt
+from tillstar.operators.joins import (
+    as_of_join,
+    as_of_join_by_month,
+    lookup_join,
+    sifted,
+    valid_at,
+    with_salt,
+)
 from tillstar.operators.skew import is_small
 from tillstar.scratch import Workspace, materialize
 
@@ -71,6 +79,25 @@ def with_catalog(
     return _with_margins(valued)
 
 
+def _with_catalog_by_month(
+    lines: DataFrame, versions: DataFrame, keys_from: DataFrame
+) -> DataFrame:
+    """The rows of `with_catalog`, each task holding some of one month. No hex key is shuffled."""
+    key, usual = F.col("item_history_key"), surrogate_key(F.col("item_id"), F.col("valid_from"))
+    is_usual = F.col("_has_usual_key")
+    narrow = versions.withColumn("_has_usual_key", key.eqNullSafe(usual))
+    narrow = narrow.withColumn("item_history_key", F.when(~is_usual, key))
+
+    def widen(arrived: DataFrame, keep: Sequence[str]) -> DataFrame:
+        keyed = arrived.withColumn("item_history_key", F.when(is_usual, usual).otherwise(key))
+        return _terms(keyed, *keep)
+
+    valued = as_of_join_by_month(
+        lines, narrow, ["item_id"], "date_key", keys_from=keys_from, widen=widen
+    )
+    return _with_margins(valued)
+
+
 def summed_sales(lines: DataFrame, versions: DataFrame) -> DataFrame:
     """Lines valued for readers that only add up: a row may stand for several, counted in `lines`.
 
@@ -102,10 +129,11 @@ def summed_sales(lines: DataFrame, versions: DataFrame) -> DataFrame:
     return valued.withColumns(totals).drop("version_of", "net_total", "margin_pct")
 
 
-def _terms(versions: DataFrame) -> DataFrame:
+def _terms(versions: DataFrame, *keep: str) -> DataFrame:
     group, category = map(F.col, LABELS)
     labelled = group.isNotNull() & category.isNotNull()
     return versions.select(
+        *keep,
         "item_id",
         "valid_from",
         "valid_to",
@@ -128,15 +156,21 @@ def _with_margins(lines: DataFrame) -> DataFrame:
 
 
 def derive_sales(
-    lines: DataFrame, orders: DataFrame, versions: DataFrame, work: Workspace | None = None
+    lines: DataFrame,
+    orders: DataFrame,
+    versions: DataFrame,
+    work: Workspace | None = None,
+    by_month: bool = False,
 ) -> DataFrame:
     """One sale per staged line: the fact's columns, the labels, and the line's other columns.
 
-    A job that stores the sales passes its workspace; see `with_order_voids`.
+    A job that stores the sales passes its workspace; see `with_order_voids`. With `by_month`, each
+    task ends up with sales of one month, which it can store without another shuffle.
     """
     flagged = with_order_voids(lines if work is None else with_salt(lines), orders, work)
-    dated = flagged.withColumnRenamed("export_date", "date_key")
-    valued = with_catalog(dated, versions, keys_from=lines).drop("_salt")
+    dated, plain = (rows.withColumnRenamed("export_date", "date_key") for rows in (flagged, lines))
+    value = _with_catalog_by_month if by_month else with_catalog
+    valued = value(dated, versions, keys_from=plain).drop("_salt")
     return valued.withColumn("sales_key", surrogate_key(F.col("item_selection_id")))
 
 

@@ -49,13 +49,16 @@ class Star:
         self.item_versions = dimensions.versions_in_history(self.dim_item_history)
         return self
 
-    def sales_of(self, raw_lines: DataFrame, work: Workspace | None = None) -> DataFrame:
+    def sales_of(
+        self, raw_lines: DataFrame, work: Workspace | None = None, by_month: bool = False
+    ) -> DataFrame:
         """Any raw lines as labelled sales, valued by these headers and item versions.
 
-        A job that stores them passes its workspace, which spares most lines one shuffle.
+        A job that stores them passes its workspace, which spares most lines one shuffle. Asking
+        for them `by_month` spares another; see `derive_sales`.
         """
         lines = STAGE_LINES.apply(raw_lines)
-        return sales.derive_sales(lines, self.stage_orders, self.item_versions, work)
+        return sales.derive_sales(lines, self.stage_orders, self.item_versions, work, by_month)
 
     def sales_of_batch(self, raw_lines: DataFrame, work: Workspace | None = None) -> DataFrame:
         """The `sales_of` a saved batch of lines. Only its own headers and versions are shuffled."""

@@ -69,7 +69,8 @@ def extend_fact(
     fact = warehouse.writable(FACT_SALES)
     with Workspace(warehouse.spark) as work:
         if full_refresh or not fact.exists():
-            fact.overwrite(star.sales_of(star.pos_order_lines, work))
+            by_month = not is_small(star.pos_order_lines)
+            fact.overwrite(star.sales_of(star.pos_order_lines, work, by_month), settled=by_month)
             return
         new_days = work.save(star.raw.rows(LINES, dated_after=high_water_mark(warehouse)))
         fact.delete_insert(star.sales_of_batch(new_days, work), ["sales_key"], search=losing)
