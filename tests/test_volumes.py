@@ -236,3 +236,11 @@ def test_rows_that_stay_are_sorted_in_bounded_shares(fact, monkeypatch):
     files = Path(fact.path.mounted_path).rglob("part-*.parquet")
     assert max(pq.read_metadata(file).num_rows for file in files) < 0.6 * ROWS
     assert rows_of(fact.read()) == before
+
+
+def test_a_later_run_shuffles_its_new_lines_once(spark, star_of, warehouse):
+    with configured(spark, AS_SMALL):
+        extend_fact(warehouse, star_of(lines=[line(bulky(0), "2026-02-01")]))
+    star = star_of(snapshots=[snapshot()], orders=bulky_orders(), lines=bulky_lines())
+    assert shuffled_by(spark, lambda: extend_fact(warehouse, star)) < 1.5 * ALL_ROWS_BYTES
+    assert rows_of(warehouse.read(FACT_SALES)) == rows_of(star.fact_sales)

@@ -60,13 +60,15 @@ class Star:
         lines = STAGE_LINES.apply(raw_lines)
         return sales.derive_sales(lines, self.stage_orders, self.item_versions, work, by_month)
 
-    def sales_of_batch(self, raw_lines: DataFrame, work: Workspace | None = None) -> DataFrame:
+    def sales_of_batch(
+        self, raw_lines: DataFrame, work: Workspace | None = None, by_month: bool = False
+    ) -> DataFrame:
         """The `sales_of` a saved batch of lines. Only its own headers and versions are shuffled."""
         if is_small(raw_lines):
-            return self.sales_of(raw_lines, work)
+            return self.sales_of(raw_lines, work, by_month)
         headers = narrowed_to(self.stage_orders, raw_lines.select("order_id"))
         versions = narrowed_to(self.item_versions, raw_lines.select("item_id"))
-        return sales.derive_sales(STAGE_LINES.apply(raw_lines), headers, versions, work)
+        return sales.derive_sales(STAGE_LINES.apply(raw_lines), headers, versions, work, by_month)
 
     def summed_sales(self, only: Column | None = None) -> DataFrame:
         """The counted sales, or `only` some lines of them, in rows that may stand for several."""

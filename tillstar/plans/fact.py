@@ -73,7 +73,9 @@ def extend_fact(
             fact.overwrite(star.sales_of(star.pos_order_lines, work, by_month), settled=by_month)
             return
         new_days = work.save(star.raw.rows(LINES, dated_after=high_water_mark(warehouse)))
-        fact.delete_insert(star.sales_of_batch(new_days, work), ["sales_key"], search=losing)
+        by_month = not is_small(new_days)
+        sales = star.sales_of_batch(new_days, work, by_month)
+        fact.delete_insert(sales, ["sales_key"], search=losing, settled=by_month)
 
 
 def backfill_fact(warehouse: Warehouse, star: Star, days: int = BACKFILL_DAYS) -> None:
@@ -116,7 +118,9 @@ def merge_new_lines(warehouse: Warehouse, star: Star) -> None:
         ids = ["item_selection_id"]
         contested, alone = sifted_repeats(lines.dropna(subset=ids), ids, work)
         standing = work.save(alone.unionByName(latest_lines(contested)))
-        fact.delete_insert(star.sales_of_batch(standing, work), ["sales_key"])
+        by_month = not is_small(standing)
+        sales = star.sales_of_batch(standing, work, by_month)
+        fact.delete_insert(sales, ["sales_key"], settled=by_month)
 
 
 def restate_fact(
