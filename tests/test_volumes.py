@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import Stopped, configured, files_of, land, rows_of, shuffled_by, stop
 from tests.tables import line, order, snapshot
 from tillstar.models import queries as models
+from tillstar.operators.violations import dangling_rows, repeated_values
 from tillstar.plans.build import build_marts
 from tillstar.plans.fact import (
     backfill_fact,
@@ -244,3 +245,15 @@ def test_a_later_run_shuffles_its_new_lines_once(spark, star_of, warehouse):
     star = star_of(snapshots=[snapshot()], orders=bulky_orders(), lines=bulky_lines())
     assert shuffled_by(spark, lambda: extend_fact(warehouse, star)) < 1.5 * ALL_ROWS_BYTES
     assert rows_of(warehouse.read(FACT_SALES)) == rows_of(star.fact_sales)
+
+
+def test_checks_shuffle_hex_keys_as_bytes_and_compare_them_exactly(spark):
+    count = 20_000
+    keys = spark.range(count).select(F.md5(F.col("id").cast("string")).alias("key"))
+    # Made-up keys that would be alike if they were all read as hex.
+    alike = ["0a", "0A", "a", "\n", "h\n", "", "é"]
+    rows = keys.union(spark.createDataFrame([[key] for key in [*alike, None] * 2], "key string"))
+    repeats, strays = repeated_values(rows, "key"), dangling_rows(rows, "key", keys, "key")
+    assert shuffled_by(spark, repeats.collect) < 32 * count
+    assert sorted(map(tuple, repeats.collect())) == [(key, 2) for key in sorted(alike)]
+    assert sorted(row.key for row in strays.collect()) == sorted(alike * 2)

@@ -3,24 +3,31 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import lookup_join
+from tillstar.operators.skew import is_small
+from tillstar.schemas import TEXT
+
+_HEX, _PLAIN = b"h", b"p"
 
 
 def repeated_values(rows: DataFrame, column: str) -> DataFrame:
     """Each non-null `value` of the column that has more than one row, with its `occurrences`."""
     values = rows.select(F.col(column).alias("value")).dropna()
-    counts = values.groupBy("value").agg(F.count("*").alias("occurrences"))
-    return counts.where(F.col("occurrences") > 1)
+    pack, unpack = _packing(values, "value")
+    counts = values.withColumns(pack).groupBy("value").agg(F.count("*").alias("occurrences"))
+    return counts.where(F.col("occurrences") > 1).withColumns(unpack)
 
 
 def dangling_rows(rows: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     """The rows whose non-null value is not among the parent's, read as the same type."""
     known = F.col(parent_column).cast(rows.schema[column].dataType).alias(column)
-    referring = rows.where(F.col(column).isNotNull())
-    return lookup_join(referring, parent.select(known).distinct(), [column], "left_anti")
+    pack, unpack = ({}, {}) if is_small(parent.select(known)) else _packing(rows, column)
+    referring = rows.where(F.col(column).isNotNull()).withColumns(pack)
+    present = parent.select(known).withColumns(pack).distinct()
+    return lookup_join(referring, present, [column], "left_anti").withColumns(unpack)
 
 
 def overlapping_intervals(rows: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
@@ -46,3 +53,20 @@ def overlapping_intervals(rows: DataFrame, keys: Sequence[str], start: str, end:
     return a.join(b, list(keys)).where(
         (F.col(f"a_{start}") < b_start) & (b_start < F.col(f"a_{end}"))
     )
+
+
+def _packing(rows: DataFrame, column: str) -> tuple[dict[str, Column], dict[str, Column]]:
+    """How to shorten a column for a shuffle, one to one, and how to get it back.
+
+    Hex keys do not compress, so they travel as bytes. A first byte tells them from other text.
+    """
+    if rows.schema[column].dataType != TEXT:
+        return {}, {}
+    value = F.col(column)
+    is_hex, rest = F.lower(F.hex(F.unhex(value))) == value, F.substr(value, F.lit(2))
+    as_bytes = F.when(is_hex, F.concat(F.lit(_HEX), F.unhex(value)))
+    as_text = F.when(F.startswith(value, F.lit(_HEX)), F.lower(F.hex(rest)))
+    return (
+        {column: as_bytes.otherwise(F.concat(F.lit(_PLAIN), value.cast("binary")))},
+        {column: as_text.otherwise(rest.cast(TEXT))},
+    )
