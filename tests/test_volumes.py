@@ -22,6 +22,7 @@ from tillstar.plans.fact import (
 )
 from tillstar.plans.inference import infer_missing_versions
 from tillstar.plans.rollback import roll_back_load
+from tillstar.plans.summary import INCREMENTAL_SUMMARY, refresh_summary
 from tillstar.quality.quarantine import clean_raw_tables, cleaned_table, quarantine_listing
 from tillstar.sandbox import Sandbox
 from tillstar.scratch import materialize
@@ -257,3 +258,11 @@ def test_checks_shuffle_hex_keys_as_bytes_and_compare_them_exactly(spark):
     assert shuffled_by(spark, repeats.collect) < 32 * count
     assert sorted(map(tuple, repeats.collect())) == [(key, 2) for key in sorted(alike)]
     assert sorted(row.key for row in strays.collect()) == sorted(alike * 2)
+
+
+def test_fact_and_summary_together_shuffle_the_lines_once(spark, star_of, warehouse):
+    star = star_of(snapshots=[snapshot("i1")], orders=bulky_orders(), lines=bulky_lines())
+    moved = shuffled_by(spark, lambda: extend_fact(warehouse, star))
+    moved += shuffled_by(spark, lambda: refresh_summary(warehouse, star))
+    assert moved < 1.5 * ALL_ROWS_BYTES
+    assert rows_of(warehouse.read(INCREMENTAL_SUMMARY)) == rows_of(star.daily_sales_summary)
