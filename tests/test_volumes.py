@@ -12,6 +12,7 @@ from tests.support import Stopped, configured, files_of, land, rows_of, shuffled
 from tests.tables import line, order, snapshot
 from tillstar.models import queries as models
 from tillstar.operators.violations import dangling_rows, repeated_values
+from tillstar.plans.audit import RUN_LOG, extend_and_log
 from tillstar.plans.build import build_marts
 from tillstar.plans.fact import (
     backfill_fact,
@@ -266,3 +267,9 @@ def test_fact_and_summary_together_shuffle_the_lines_once(spark, star_of, wareho
     moved += shuffled_by(spark, lambda: refresh_summary(warehouse, star))
     assert moved < 1.5 * ALL_ROWS_BYTES
     assert rows_of(warehouse.read(INCREMENTAL_SUMMARY)) == rows_of(star.daily_sales_summary)
+
+
+def test_a_logged_run_shuffles_its_lines_once(spark, star_of, warehouse):
+    star = star_of(snapshots=[snapshot("i1")], orders=bulky_orders(), lines=bulky_lines())
+    assert shuffled_by(spark, lambda: extend_and_log(warehouse, star)) < 1.5 * ALL_ROWS_BYTES
+    assert rows_of(warehouse.read(RUN_LOG), "inserted_rows", "fact_rows") == [(ROWS, ROWS)]
