@@ -13,7 +13,7 @@ from tests.tables import line, order, snapshot
 from tillstar.models import queries as models
 from tillstar.operators.violations import dangling_rows, repeated_values
 from tillstar.plans.audit import RUN_LOG, extend_and_log
-from tillstar.plans.build import build_marts
+from tillstar.plans.build import build_marts, build_with_gates
 from tillstar.plans.fact import (
     backfill_fact,
     compact_fact,
@@ -273,3 +273,11 @@ def test_a_logged_run_shuffles_its_lines_once(spark, star_of, warehouse):
     star = star_of(snapshots=[snapshot("i1")], orders=bulky_orders(), lines=bulky_lines())
     assert shuffled_by(spark, lambda: extend_and_log(warehouse, star)) < 1.5 * ALL_ROWS_BYTES
     assert rows_of(warehouse.read(RUN_LOG), "inserted_rows", "fact_rows") == [(ROWS, ROWS)]
+
+
+def test_a_gated_build_shuffles_its_lines_once(spark, star_of, tmp_path):
+    item = "".join(map(bulky, range(20)))
+    lines = [line(f"l{n}", item_id=item) for n in range(ROWS)]
+    raw = star_of(snapshots=[snapshot(item, barcode="b")], orders=[order()], lines=lines).raw
+    moved = shuffled_by(spark, lambda: build_with_gates(spark, raw.folder, str(tmp_path)))
+    assert moved < 1.5 * ROWS * len(item)
