@@ -2,6 +2,7 @@
 
 from collections import Counter
 from itertools import accumulate
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -99,3 +100,12 @@ def test_checksums_and_the_seek_table_reveal_damage():
     for cut in (sound[:-1], sound[1:], b""):
         with pytest.raises(OSError):
             SeekableReader(pa.BufferReader(cut))
+
+
+def test_new_words_are_encoded_once_in_runs_and_without_offsets(plain_ids):
+    encoder = Encoder(vocabulary_file(VOCABULARY), END_ID)
+    encoder._tokenizer = spy = Mock(wraps=encoder._tokenizer)
+    text = " ".join(f"é{number}" for number in range(1_000))
+    for _ in range(2):
+        assert encoded(encoder, [text, text]) == [plain_ids(text)] * 2
+    assert (spy.encode.call_count, spy.encode_batch_fast.call_count) == (0, 1)
