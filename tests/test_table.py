@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.support import Stopped, files_of, rewritten, rows_of, stop
+from tillstar.paths import SharedPath
 from tillstar.schemas import DATE, TEXT, columns
 from tillstar.scratch import Workspace, scratch_root
 from tillstar.session import small_frame
@@ -83,3 +84,28 @@ def test_a_workspace_lies_in_the_checkpoint_folder_and_removes_only_itself(spark
     with Workspace(spark) as work:
         assert rows_of(work.save(events(("a", MON)))) == [("a", MON)]
     assert set(root.iterdir()) == before
+
+
+def test_a_new_day_is_written_once_and_survives_a_stop_between_moves(
+    warehouse, table, events, monkeypatch
+):
+    april = date(2026, 4, 1)
+    new = [("a", WED), ("d", april), ("e", TUE), (None, WED)]
+    move, moved = SharedPath.move_to, []
+
+    def move_one(source, target):
+        if moved:
+            raise Stopped
+        move(source, target)
+        moved.append(Path(target.mounted_path).name)
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(SharedPath, "move_to", move_one)
+        table.delete_insert(events(*new), ["key"], settled=True)
+    with pytest.raises(UnfinishedWrite):
+        table.read()
+    [waiting] = Path(warehouse.root.mounted_path).glob(f"journal/**/day={april}/part-*.parquet")
+    table.recover()
+    assert rows_of(table.read()) == rows_of(events(*new, ("b", TUE), (None, TUE), ("c", None)))
+    assert files_of(table)[f"month=2026-03/day={WED}"] == set(moved)
+    assert files_of(table)[f"month=2026-04/day={april}"] == {waiting.name}

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,13 +81,15 @@ def with_catalog(
 
 
 def _with_catalog_by_month(
-    lines: DataFrame, versions: DataFrame, keys_from: DataFrame
+    lines: DataFrame, versions: DataFrame, keys_from: DataFrame, work: Workspace | None
 ) -> DataFrame:
     """The rows of `with_catalog`, each task holding some of one month. No hex key is shuffled."""
     key, usual = F.col("item_history_key"), surrogate_key(F.col("item_id"), F.col("valid_from"))
     is_usual = F.col("_has_usual_key")
     narrow = versions.withColumn("_has_usual_key", key.eqNullSafe(usual))
     narrow = narrow.withColumn("item_history_key", F.when(~is_usual, key))
+    if work is not None:
+        narrow = work.save(narrow.drop("item_name", "price"))
 
     def widen(arrived: DataFrame, keep: Sequence[str]) -> DataFrame:
         keyed = arrived.withColumn("item_history_key", F.when(is_usual, usual).otherwise(key))
@@ -169,7 +172,7 @@ def derive_sales(
     """
     flagged = with_order_voids(lines if work is None else with_salt(lines), orders, work)
     dated, plain = (rows.withColumnRenamed("export_date", "date_key") for rows in (flagged, lines))
-    value = _with_catalog_by_month if by_month else with_catalog
+    value = partial(_with_catalog_by_month, work=work) if by_month else with_catalog
     valued = value(dated, versions, keys_from=plain).drop("_salt")
     return valued.withColumn("sales_key", surrogate_key(F.col("item_selection_id")))
 
