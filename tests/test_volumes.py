@@ -281,3 +281,14 @@ def test_a_gated_build_shuffles_its_lines_once(spark, star_of, tmp_path):
     raw = star_of(snapshots=[snapshot(item, barcode="b")], orders=[order()], lines=lines).raw
     moved = shuffled_by(spark, lambda: build_with_gates(spark, raw.folder, str(tmp_path)))
     assert moved < 1.5 * ROWS * len(item)
+
+
+def test_a_later_run_shuffles_only_the_snapshots_of_its_own_items(spark, star_of, warehouse):
+    catalog = [snapshot(f"i{n}", name=bulky(n)) for n in range(ROWS)]
+    catalog += [snapshot(), snapshot(export_date="2026-06-01 09:00:00", cost=9.0)]
+    lines = [line(), line("l2", "2026-07-01", loaded_at=LATER)]
+    with configured(spark, AS_SMALL):
+        extend_and_log(warehouse, star_of(snapshots=catalog, orders=[order()], lines=lines[:1]))
+    star = star_of(snapshots=catalog, orders=[order()], lines=lines)
+    assert shuffled_by(spark, lambda: extend_and_log(warehouse, star)) < ALL_ROWS_BYTES / 2
+    assert rows_of(warehouse.read(FACT_SALES)) == rows_of(star.fact_sales)

@@ -65,9 +65,12 @@ def versions_in_history(history: DataFrame) -> DataFrame:
     return history.where(is_lasting()).drop(*ITEM_HISTORY.carried, "is_current")
 
 
-def versions_in_snapshots(snapshots: DataFrame) -> DataFrame:
-    """What `versions_in_history` would give, without building the whole history first."""
-    versions = lasting_versions(snapshots, ITEM_HISTORY)
+def versions_in_snapshots(snapshots: DataFrame, items: DataFrame | None = None) -> DataFrame:
+    """What `versions_in_history` would give, without building the whole history first.
+
+    Given the ids of some `items`, the versions of most others are left out.
+    """
+    versions = lasting_versions(snapshots, ITEM_HISTORY, items)
     return versions.select(_version_key().alias("item_history_key"), "*")
 
 

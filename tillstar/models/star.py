@@ -26,6 +26,8 @@ from tillstar.sources.raw import RawTables
 class Star:
     """Every table, derived from the raw tables. `star["dim_item"]` is `star.dim_item`."""
 
+    _has_stored_history = False
+
     def __init__(self, raw: RawTables, calendar: Calendar = Calendar()):
         self.spark = raw.spark
         self.raw = raw
@@ -47,6 +49,7 @@ class Star:
         """Compute the item history now, for a reader of several tables that build on it."""
         self.dim_item_history = materialize(self.dim_item_history)
         self.item_versions = dimensions.versions_in_history(self.dim_item_history)
+        self._has_stored_history = True
         return self
 
     def sales_of(
@@ -64,10 +67,13 @@ class Star:
         self, raw_lines: DataFrame, work: Workspace | None = None, by_month: bool = False
     ) -> DataFrame:
         """The `sales_of` a saved batch of lines. Only its own headers and versions are shuffled."""
-        if is_small(raw_lines):
-            return self.sales_of(raw_lines, work, by_month)
-        headers = narrowed_to(self.stage_orders, raw_lines.select("order_id"))
-        versions = narrowed_to(self.item_versions, raw_lines.select("item_id"))
+        headers, items = self.stage_orders, raw_lines.select("item_id")
+        if is_large := not is_small(raw_lines):
+            headers = narrowed_to(headers, raw_lines.select("order_id"))
+        if self._has_stored_history or is_small(self.item_snapshots):
+            versions = narrowed_to(self.item_versions, items) if is_large else self.item_versions
+        else:
+            versions = dimensions.versions_in_snapshots(self.stage_item_snapshots, items)
         return sales.derive_sales(STAGE_LINES.apply(raw_lines), headers, versions, work, by_month)
 
     def summed_sales(self, only: Column | None = None) -> DataFrame:
@@ -161,6 +167,8 @@ class Star:
 class PublishedStar(Star):
     """The marts as a warehouse stores them. Take a new one after a mart has been rewritten."""
 
+    _has_stored_history = True
+
     def __init__(
         self, warehouse: Warehouse, raw: RawTables | None = None, calendar: Calendar = Calendar()
     ):

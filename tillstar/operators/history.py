@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.operators.joins import lookup_join
+from tillstar.operators.joins import lookup_join, narrowed_to
 from tillstar.operators.rows import repeat_rows
 from tillstar.operators.skew import split_hot_keys
 
@@ -53,13 +53,18 @@ def all_versions(snapshots: DataFrame, spec: HistorySpec) -> DataFrame:
     return versions.unionByName(_dated(fleeting, spec, closed_at=F.col(spec.observed_at)))
 
 
-def lasting_versions(snapshots: DataFrame, spec: HistorySpec) -> DataFrame:
+def lasting_versions(
+    snapshots: DataFrame, spec: HistorySpec, wanted: DataFrame | None = None
+) -> DataFrame:
     """The versions in force for at least a day: keys, tracked values, `valid_from`, `valid_to`.
 
-    They are all that an as-of join can match, and cost less than `all_versions`.
+    They are all that an as-of join can match, and cost less than `all_versions`. Given a table of
+    `wanted` keys, the snapshots of most other keys are left out before they are shuffled.
     """
     spec = replace(spec, carried=())
     rows, _ = _thinned(snapshots, spec)
+    if wanted is not None:
+        rows = narrowed_to(rows, wanted)
     return _chain(rows, spec).where(is_lasting()).drop("opened_at")
 
 
