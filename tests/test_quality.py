@@ -6,10 +6,11 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from tests.messy import messy_tables
-from tests.support import rows_of, same_rows
+from tests.support import rows_of, same_rows, shuffled_by
 from tests.tables import line, order, snapshot
 from tillstar.models.dimensions import Calendar
 from tillstar.operators.rows import union_all
+from tillstar.operators.violations import repeated_values
 from tillstar.plans.build import TABLE_NAMES
 from tillstar.quality.checks import run_checks
 from tillstar.quality.quarantine import clean_raw_tables, quarantine_listing, quarantine_table
@@ -79,3 +80,19 @@ def test_cleaning_loses_no_row_and_leaves_nothing_to_clean(spark, star_of, wareh
     second = Warehouse(spark, str(tmp_path / "second"))
     clean_raw_tables(cleaned, second)
     assert quarantine_listing(second).isEmpty()
+
+
+def test_a_uniqueness_check_shuffles_only_hashes_of_long_keys(spark, as_if_large):
+    count = 20_000
+    numbers = spark.range(count).union(spark.range(2))
+    keys = numbers.select(F.sha2(F.col("id").cast("string"), 256).alias("key"))
+    repeats = repeated_values(keys, "key")
+    assert shuffled_by(spark, repeats.collect) < 16 * count
+    assert rows_of(repeats) == sorted((row.key, 2) for row in keys.take(2))
+
+
+def test_keys_that_only_share_a_hash_are_not_repeats(spark, as_if_large, monkeypatch):
+    xxhash64 = F.xxhash64
+    monkeypatch.setattr(F, "xxhash64", lambda value: xxhash64(F.length(value)))
+    keys = spark.createDataFrame([[letter * 40] for letter in "abcc"], "key string")
+    assert rows_of(repeated_values(keys, "key")) == [("c" * 40, 2)]

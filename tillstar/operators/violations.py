@@ -6,16 +6,22 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstar.operators.bloom import possibly_in
 from tillstar.operators.joins import lookup_join
 from tillstar.operators.skew import is_small
 from tillstar.schemas import TEXT
 
 _HEX, _PLAIN = b"h", b"p"
 
+# Ids of up to this many bytes mostly count up, and then compress better than their hashes would.
+_SHORT_ID_BYTES = 24
+
 
 def repeated_values(rows: DataFrame, column: str) -> DataFrame:
     """Each non-null `value` of the column that has more than one row, with its `occurrences`."""
     values = rows.select(F.col(column).alias("value")).dropna()
+    if values.schema["value"].dataType == TEXT and not is_small(values):
+        values = _possibly_repeated(values)
     pack, unpack = _packing(values, "value")
     counts = values.withColumns(pack).groupBy("value").agg(F.count("*").alias("occurrences"))
     return counts.where(F.col("occurrences") > 1).withColumns(unpack)
@@ -55,6 +61,16 @@ def overlapping_intervals(rows: DataFrame, keys: Sequence[str], start: str, end:
     )
 
 
+def _possibly_repeated(values: DataFrame) -> DataFrame:
+    """All rows of each repeated text `value`, and few others. Long ones are shuffled as hashes."""
+    value = F.col("value")
+    is_short = F.octet_length(value) <= _SHORT_ID_BYTES
+    digest = F.unhex(F.hex(F.shiftrightunsigned(F.xxhash64(value), 24)))
+    brief = F.when(is_short, value.cast("binary")).otherwise(digest)
+    shared = values.groupBy(brief.alias("brief")).count().where(F.col("count") > 1)
+    return possibly_in(values, brief, shared.select("brief"))
+
+
 def _packing(rows: DataFrame, column: str) -> tuple[dict[str, Column], dict[str, Column]]:
     """How to shorten a column for a shuffle, one to one, and how to get it back.
 
